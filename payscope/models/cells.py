@@ -1,0 +1,93 @@
+"""Reducing training rows to their distinct feature vectors, the *cells*.
+
+Every feature of a posting is a flag, a tier, a small count or a category, so billions of rows
+fall into at most some hundred thousand cells. A squared-error tree is fully determined by each
+cell's row count and target sum. Spark computes those in one pass; without them, every level of
+every tree would be a pass of its own.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from payscope.models.tree import MAX_BINS
+from payscope.operators.encoding import FeatureSpace
+from payscope.runtime import checkpoint
+
+# The most that one task takes on, as cells times candidate split points: about two million
+# cells of the standard features. Larger problems go to Spark ML's distributed tree learner.
+TASK_BUDGET = 150_000_000
+
+# Targets are snapped to multiples of this, so that their sums do not depend on the order of rows.
+_TARGET_STEP = 2.0**-28
+
+
+def coded_rows(rows: DataFrame, space: FeatureSpace, *kept: str) -> DataFrame:
+    """Just the codes of each row, its `fold` (0 if it has none), its `target` and `kept`."""
+    target = F.rint(F.col("log_salary") / _TARGET_STEP) * _TARGET_STEP
+    fold = F.col("fold") if "fold" in rows.columns else F.lit(0)
+    coded = rows.withColumns({**space.codes(), "fold": fold, "target": target})
+    return coded.select(*space.code_names, "fold", "target", *kept)
+
+
+@dataclass(frozen=True)
+class Cells:
+    """`table` has the row count `n` and target sum `total` of each cell in each fold."""
+
+    table: DataFrame
+    size: int
+    n_rows: int
+    folds: int
+    split_points: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, space: FeatureSpace) -> Self:
+        grouped = coded_rows(rows, space).groupBy(*space.code_names, "fold")
+        table = checkpoint(grouped.agg(F.count("*").alias("n"), F.sum("target").alias("total")))
+        varieties = [
+            f"least({MAX_BINS}, hll_sketch_estimate(hll_sketch_agg(xxhash64({name}))))"
+            for name in space.code_names[: len(space.numeric)]
+        ]
+        measures = table.selectExpr("count(*)", "sum(n)", "max(fold) + 1", *varieties)
+        size, n_rows, folds, *bins = measures.first()
+        if not size:
+            raise ValueError("There are no training rows")
+        return cls(table, size, n_rows, folds, sum(bins) + len(space.names) - len(space.numeric))
+
+    @property
+    def fit_in_task(self) -> bool:
+        return self.size * self.split_points <= TASK_BUDGET
+
+
+def code_schema(space: FeatureSpace) -> str:
+    """The code columns, for the schema of what a task returns."""
+    kinds = ["double"] * len(space.numeric) + ["int"] * len(space.vocabularies)
+    return ", ".join(f"{name} {kind}" for name, kind in zip(space.code_names, kinds, strict=True))
+
+
+def read_codes(table: pa.Table | pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
+    """Inside a task: the named columns as one matrix of doubles."""
+    return np.column_stack([table[name].to_numpy() for name in names]).astype(float, copy=False)
+
+
+def code_arrays(codes: np.ndarray, space: FeatureSpace) -> dict[str, np.ndarray]:
+    """Inside a task: a matrix of codes as the columns of `code_schema`."""
+    kinds = [np.float64] * len(space.numeric) + [np.int32] * len(space.vocabularies)
+    columns = (column.astype(kind) for column, kind in zip(codes.T, kinds, strict=True))
+    return dict(zip(space.code_names, columns, strict=True))
+
+
+def read_lists(column: pa.ChunkedArray) -> np.ndarray:
+    """Inside a task: a column of equally long arrays as a matrix."""
+    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """Inside a task: a matrix as a column with one array per row."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())

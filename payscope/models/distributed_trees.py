@@ -1,0 +1,88 @@
+"""Growing trees with Spark ML, for features too varied to be reduced to a task's worth of cells.
+
+The results are converted to the same table of trees, so that everything after fitting is shared.
+"""
+
+import math
+from functools import reduce
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.util import MLWritable
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from payscope.models.tree import MAX_BINS, VALUE_STEP, Tree
+from payscope.operators.encoding import FeatureSpace
+from payscope.runtime import checkpoint, new_folder
+from payscope.settings import Boosting, Forest
+
+_ROWS_PER_PARTITION = 100_000
+_TREES_PER_CHECKPOINT = 10
+
+
+def forest_trees(rows: DataFrame, space: FeatureSpace, forest: Forest, n_rows: int) -> DataFrame:
+    """A forest's trees. Spark ML resamples by position, so each row's `ticket` fixes its place."""
+    ordered = (
+        rows.repartition(math.ceil(n_rows / _ROWS_PER_PARTITION), "ticket")
+        .select(space.vector().alias("features"), F.col("log_salary").alias("label"))
+        .sortWithinPartitions("features", "label")
+        .withColumn("features", array_to_vector("features"))
+    )
+    learner = RandomForestRegressor(
+        numTrees=forest.n_trees,
+        maxDepth=forest.depth,
+        maxBins=MAX_BINS,
+        featureSubsetStrategy="all",
+        cacheNodeIds=True,
+        seed=forest.seed,
+    )
+    nodes = _saved_nodes(rows.sparkSession, learner.fit(checkpoint(ordered)))
+    return _as_trees(nodes.select((F.col("treeID") + 1).alias("tree"), "nodeData.*"))
+
+
+def boosted_trees(rows: DataFrame, space: FeatureSpace, boosting: Boosting) -> DataFrame:
+    """A boosted model's trees.
+
+    `GBTRegressor` starts from a whole tree instead of the mean, and doubles every step. Single
+    trees are fitted here instead, to keep the meaning of `Boosting`'s settings.
+    """
+    cells = (
+        rows.groupBy(space.vector().alias("features"))
+        .agg(F.count("*").alias("weight"), F.avg("log_salary").alias("error"))
+        .withColumn("features", array_to_vector("features"))
+    )
+    grown = []
+    for number in range(boosting.n_trees + 1):
+        if number % _TREES_PER_CHECKPOINT == 0:
+            cells = checkpoint(cells)
+        depth, rate = (boosting.max_depth, boosting.learning_rate) if number else (0, 1.0)
+        learner = DecisionTreeRegressor(
+            maxDepth=depth, maxBins=MAX_BINS, weightCol="weight", seed=boosting.seed
+        )
+        tree = learner.fit(cells.withColumn("label", rate * F.col("error")))
+        error = (F.col("error") - F.col("prediction")).alias("error")
+        cells = tree.transform(cells).select("features", "weight", error)
+        grown.append(_saved_nodes(rows.sparkSession, tree).withColumn("tree", F.lit(number)))
+    return _as_trees(reduce(DataFrame.unionByName, grown))
+
+
+def _saved_nodes(spark: SparkSession, model: MLWritable) -> DataFrame:
+    """PySpark shows a model's nodes only in its saved form, which is a Parquet table."""
+    path = new_folder(spark, "trees")
+    model.save(path)
+    return spark.read.parquet(f"{path}/data")
+
+
+def _as_trees(nodes: DataFrame) -> DataFrame:
+    node = F.struct(
+        "id",
+        F.col("split.featureIndex").alias("feature"),
+        F.zeroifnull(F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
+        F.col("leftChild").alias("left"),
+        F.col("rightChild").alias("right"),
+        (F.rint(F.col("prediction") / VALUE_STEP) * VALUE_STEP).alias("value"),
+        (F.greatest("gain", F.lit(0.0)) * F.col("impurityStats")[0]).alias("gain"),
+    )
+    trees = nodes.groupBy("tree").agg(F.sort_array(F.collect_list(node)).alias("nodes"))
+    return trees.select("tree", *(f"nodes.{field}" for field in Tree._fields))

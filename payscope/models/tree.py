@@ -1,0 +1,134 @@
+"""One squared-error regression tree over aggregated cells. Runs inside tasks."""
+
+from collections.abc import Collection
+from typing import NamedTuple
+
+import numpy as np
+
+from payscope.operators.encoding import FeatureSpace
+
+# A numeric feature is tried at every value it takes, or at this many quantiles if it has more.
+MAX_BINS = 256
+
+# Leaf values are multiples of this, so that sums over trees do not depend on their order.
+VALUE_STEP = 2.0**-36
+
+LEAF = -1
+_LEAST_GAIN_PER_ROW = 1e-18
+_TIE_MARGIN = 1e-9
+
+
+class Tree(NamedTuple):
+    """Parallel arrays with one entry per node. Node 0 is the root; inner nodes have values too."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+    gain: np.ndarray
+
+    def predict(self, vectors: np.ndarray, depths: Collection[int]) -> dict[int, np.ndarray]:
+        """The predictions of this tree cut off at each of the given depths."""
+        node, moving = np.zeros(len(vectors), np.intp), np.arange(len(vectors))
+        predictions = {}
+        for depth in range(max(depths) + 1):
+            if depth in depths:
+                predictions[depth] = self.value[node]
+            moving = moving[self.feature[node[moving]] != LEAF]
+            at = node[moving]
+            above = vectors[moving, self.feature[at]] > self.threshold[at]
+            node[moving] = np.where(above, self.right[at], self.left[at])
+        return predictions
+
+
+class Grower:
+    """Bins a set of cells once, and then grows trees on any weighting of them.
+
+    Each bin is a candidate split: for a number, between this bin and the next; for a category,
+    between it and all the others.
+    """
+
+    def __init__(self, codes: np.ndarray, space: FeatureSpace) -> None:
+        self.vectors = space.expand(codes)
+        self._ordered: list[slice] = []
+        bins, described = [], []
+        for feature, column in enumerate(codes.T[: len(space.numeric)]):
+            values = np.unique(column)
+            ranges = np.array_split(values, min(len(values), MAX_BINS))
+            bins.append(len(described) + np.searchsorted([part[-1] for part in ranges], column))
+            self._ordered.append(slice(len(described), len(described) + len(ranges)))
+            described += [(feature, part[0], part[-1]) for part in ranges]
+        first = len(space.numeric)
+        for column, values in zip(codes.T[first:], space.vocabularies.values(), strict=True):
+            bins.append(len(described) + column.astype(np.intp))
+            indicators = range(first, first + len(values))
+            described += [(feature, 1.0, 1.0) for feature in (LEAF, *indicators)]
+            first += len(values)
+        self._bins = np.array(bins)
+        self._feature, self._least, self._greatest = map(np.array, zip(*described))
+        self._indicator = self._feature >= len(space.numeric)
+
+    def grow(
+        self, weight: np.ndarray, total: np.ndarray, max_depth: int, rng: np.random.Generator
+    ) -> Tree:
+        """Grow level by level, from each cell's weight and its weighted sum of targets."""
+        cell = np.flatnonzero(weight)
+        node, width, next_id = np.zeros(len(cell), np.intp), 1, 1
+        levels = []
+        while width:
+            weights, totals = weight[cell], total[cell]
+            size = np.bincount(node, weights, width)
+            mean = np.bincount(node, totals, width) / size
+            feature, threshold, gain = np.full(width, LEAF), np.zeros(width), np.zeros(width)
+            if len(levels) < max_depth:
+                errors = totals - weights * mean[node]
+                feature, threshold, gain = self._best_splits(cell, node, weights, errors, size, rng)
+            splits = feature != LEAF
+            left = 2 * (np.cumsum(splits) - 1)
+            value = np.rint(mean / VALUE_STEP) * VALUE_STEP
+            levels.append(Tree(feature, threshold, next_id + left, next_id + left + 1, value, gain))
+
+            goes_on = splits[node]
+            cell, node = cell[goes_on], node[goes_on]
+            node = left[node] + (self.vectors[cell, feature[node]] > threshold[node])
+            width = 2 * int(splits.sum())
+            next_id += width
+        return Tree(*map(np.concatenate, zip(*levels)))
+
+    def _best_splits(
+        self,
+        cell: np.ndarray,
+        node: np.ndarray,
+        weights: np.ndarray,
+        errors: np.ndarray,
+        size: np.ndarray,
+        rng: np.random.Generator,
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each node of a level, the split that removes the most squared error."""
+        shape = len(self._feature), len(size)
+        slots = (self._bins.take(cell, axis=1) * len(size) + node).ravel()
+        side, pull = (
+            np.bincount(slots, np.tile(values, len(self._bins)), shape[0] * shape[1]).reshape(shape)
+            for values in (weights, errors)
+        )
+        for span in self._ordered:
+            np.cumsum(side[span], axis=0, out=side[span])
+            np.cumsum(pull[span], axis=0, out=pull[span])
+
+        # Equally good splits are chosen between at random, so that no feature is favoured.
+        luck = (self._feature != LEAF) * (1 + _TIE_MARGIN * rng.random(shape[0]))
+        balance = side * (size - side)
+        balance[balance == 0] = np.inf
+        merit = pull * pull / balance * luck[:, None]
+        best, each = merit.argmax(axis=0), np.arange(len(size))
+        worthwhile = merit[best, each] > _LEAST_GAIN_PER_ROW
+
+        # A number is split half way to the next value that the node really holds.
+        beyond = (side > side[best, each]) & (np.arange(shape[0])[:, None] > best)
+        midpoint = (self._greatest[best] + self._least[beyond.argmax(axis=0)]) / 2
+        return (
+            np.where(worthwhile, self._feature[best], LEAF),
+            np.where(self._indicator[best], 0.5, midpoint),
+            worthwhile * merit[best, each] * size,
+        )
