@@ -1,0 +1,3 @@
+SELECT job_id, job_level, salary_avg,
+       if(place <= (count(*) OVER () + 4) // 5, 'test', 'train') AS split
+FROM seeded_rows
