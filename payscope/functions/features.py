@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from payscope.functions.skills import mentions
 from payscope.settings import DEFAULTS, FeatureRules
 
 # The labels under which reports show senior roles and all others.
@@ -33,24 +32,6 @@ def remote_flag() -> Column:
     return F.col("is_remote").cast("int")
 
 
-def base_feature_names(rules: FeatureRules = DEFAULTS.features) -> tuple[str, ...]:
-    """The numeric model inputs, in the order that models see them."""
-    flags = (f"skill_{skill}" for skill in rules.skills)
-    return ("num_skills", "experience_tier", "is_senior", "is_remote_int", *flags)
-
-
-def base_features(rules: FeatureRules = DEFAULTS.features) -> dict[str, Column]:
-    """The expression for each name in `base_feature_names`. Missing inputs stay null."""
-    values = [
-        F.col("num_skills"),
-        experience_tier(rules),
-        is_senior(rules).cast("int"),
-        remote_flag(),
-        *(found.cast("int") for found in mentions(rules.skills)),
-    ]
-    return dict(zip(base_feature_names(rules), values, strict=True))
-
-
 def set_indicators(rules: FeatureRules = DEFAULTS.features) -> Column:
     """The names of the category indicators that are 1 for the posting."""
     names = [F.concat(F.lit(f"{column}_"), column) for column in sorted(rules.encoded_columns)]

@@ -27,14 +27,8 @@ def is_well_formed(skills: str = "skills") -> Column:
 def skill_items(skills: str = "skills") -> Column:
     """The list's items with order, case and repeats kept; empty for any other text."""
     text = F.when(is_well_formed(skills), F.col(skills)).otherwise("")
-    items = F.regexp_extract_all(text, F.lit(_ITEM), 1)
-    unescaped = F.transform(items, lambda item: F.regexp_replace(item, _ESCAPE, "$1"))
-    return F.when(F.col(skills).contains("\\"), unescaped).otherwise(items)
-
-
-def lower_skill_items(skills: str = "skills") -> Column:
-    """`skill_items` in lower case."""
-    return F.transform(skill_items(skills), lambda item: F.lower(item))
+    items = F.regexp_extract_all(text, F.lit(_ITEM))
+    return F.when(F.col(skills).contains("\\"), F.transform(items, _unescape)).otherwise(items)
 
 
 def skill_count(skills: str = "skills") -> Column:
@@ -42,19 +36,20 @@ def skill_count(skills: str = "skills") -> Column:
     return F.when(is_well_formed(skills), F.regexp_count(skills, F.lit(_ITEM)))
 
 
-def mentions(keywords: Sequence[str], skills: str = "skills") -> list[Column]:
-    """For each keyword, whether a single item contains it, ignoring case. Never null.
+def searchable_skills(keywords: Sequence[str], skills: str = "skills") -> Column:
+    """A lower-case text that contains one of the keywords exactly if a single item does.
 
-    Plain keywords are searched for in the printed list itself. Only unusual ones need the items
-    taken out first, which are then joined by a control character that no keyword has.
+    For plain keywords that is the printed list itself. Only unusual ones need the items taken
+    out, which are then joined by a control character that no keyword has. Null if not a list.
     """
     needles = [keyword.lower() for keyword in keywords]
     if all(_PLAIN_KEYWORD.fullmatch(needle) for needle in needles):
-        text = F.when(is_well_formed(skills), F.col(skills))
-    else:
-        used = set("".join(needles))
-        separator = next(chr(code) for code in count() if chr(code) not in used)
-        items = skill_items(skills)
-        text = F.when(F.size(items) > 0, F.array_join(items, separator))
-    haystack = F.lower(text)
-    return [F.coalesce(haystack.contains(needle), F.lit(False)) for needle in needles]
+        return F.when(is_well_formed(skills), F.lower(skills))
+    used = set("".join(needles))
+    separator = next(chr(code) for code in count() if chr(code) not in used)
+    joined = F.array_join(F.regexp_extract_all(skills, F.lit(_ITEM)), separator)
+    return F.when(is_well_formed(skills) & F.col(skills).rlike(_ITEM), F.lower(_unescape(joined)))
+
+
+def _unescape(text: Column) -> Column:
+    return F.regexp_replace(text, _ESCAPE, "$1")

@@ -43,25 +43,25 @@ class Cells:
     size: int
     n_rows: int
     folds: int
-    split_points: int
+    fit_in_task: bool
 
     @classmethod
     def of(cls, rows: DataFrame, space: FeatureSpace) -> Self:
+        """Aggregate the rows, and measure the result against `TASK_BUDGET`."""
         grouped = coded_rows(rows, space).groupBy(*space.code_names, "fold")
         table = checkpoint(grouped.agg(F.count("*").alias("n"), F.sum("target").alias("total")))
+        numbers = space.code_names[: len(space.numeric)]
         varieties = [
-            f"least({MAX_BINS}, hll_sketch_estimate(hll_sketch_agg(xxhash64({name}))))"
-            for name in space.code_names[: len(space.numeric)]
+            f"hll_sketch_estimate(hll_sketch_agg(xxhash64({columns})))"
+            for columns in (", ".join(space.code_names), *numbers)
         ]
         measures = table.selectExpr("count(*)", "sum(n)", "max(fold) + 1", *varieties)
-        size, n_rows, folds, *bins = measures.first()
+        size, n_rows, folds, distinct_cells, *distinct_values = measures.first()
         if not size:
             raise ValueError("There are no training rows")
-        return cls(table, size, n_rows, folds, sum(bins) + len(space.names) - len(space.numeric))
-
-    @property
-    def fit_in_task(self) -> bool:
-        return self.size * self.split_points <= TASK_BUDGET
+        indicators = len(space.names) - len(numbers)
+        split_points = indicators + sum(min(values, MAX_BINS) for values in distinct_values)
+        return cls(table, size, n_rows, folds, distinct_cells * split_points <= TASK_BUDGET)
 
 
 def code_schema(space: FeatureSpace) -> str:

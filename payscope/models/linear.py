@@ -7,7 +7,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.functions.columns import position_in
 from payscope.models.moments import centred, collect_moments, least_squares
 from payscope.operators.encoding import FeatureSpace
 from payscope.runtime import local_table
@@ -47,7 +46,8 @@ class LinearModel:
             total += number * parameters[index]
         used = len(space.numeric)
         for column, values in space.vocabularies.items():
-            total += F.zeroifnull(parameters[used + position_in(values, F.col(column))])
+            place = space.place(column)
+            total += F.when(place > 0, parameters[used + place]).otherwise(0.0)
             used += len(values)
         return total
 

@@ -7,10 +7,10 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.functions.features import base_features
 from payscope.models.ensemble import TREE_SCHEMA, TreeEnsemble
 from payscope.models.linear import LinearModel
 from payscope.operators.encoding import FeatureSpace
+from payscope.operators.features import with_base_features
 from payscope.runtime import checkpoint
 from payscope.settings import FeatureRules, overridden
 from payscope.sources.storage import exists, read_json, write_json, write_table
@@ -32,7 +32,7 @@ class SalaryModel:
 
     def price(self, postings: DataFrame) -> DataFrame:
         """To raw postings, add `pred_log`, `pred_salary` and `unknown_category`."""
-        return self.price_engineered(postings.withColumns(base_features(self.rules)))
+        return self.price_engineered(with_base_features(postings, self.rules))
 
     def price_engineered(self, rows: DataFrame) -> DataFrame:
         """Like `price`, for rows that already have the base features."""

@@ -11,7 +11,7 @@ from payscope.models.forest import fit_forest
 from payscope.models.linear import LinearModel
 from payscope.models.salary_model import BOOSTING, FOREST, LINEAR, RIDGE, SalaryModel
 from payscope.models.tuning import Search, search_boosting, search_forests, search_ridge
-from payscope.operators.evaluation import scores
+from payscope.operators.evaluation import error_rank, scores
 from payscope.operators.training_set import TrainingSet
 from payscope.runtime import collect_bounded, local_table, run_together
 from payscope.settings import Boosting, Forest
@@ -88,7 +88,7 @@ class Comparison:
     @property
     def best(self) -> SalaryModel:
         """The lowest test MAE wins. Being chosen on them, its test scores are a little kind."""
-        return self.models[min(PREDICTION_COLUMNS, key=lambda name: self.scores[name].mae)]
+        return min(self.models.values(), key=lambda model: error_rank(self.scores[model.name].mae))
 
 
 def compare_models(data: TrainingSet) -> Comparison:

@@ -3,18 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payscope.functions.columns import fingerprint
-from payscope.functions.features import base_features
+from payscope.functions.columns import fingerprint, quoted
 from payscope.functions.salary import (
     can_be_modelled,
     has_usable_salary,
     in_local_currency,
     in_usd,
     is_labelled,
-    log_salary,
 )
 from payscope.schema import POSTING_COLUMNS, SALARY_COLUMNS
-from payscope.settings import DEFAULTS, CurrencyRule, FeatureRules
+from payscope.settings import DEFAULTS, CurrencyRule
 
 
 def labelled(postings: DataFrame) -> DataFrame:
@@ -44,7 +42,8 @@ def distinct_postings(postings: DataFrame, *kept: str, **derived: Column) -> Dat
     need them afterwards. So the fingerprint goes through the shuffle in their place.
     """
     named = [value.alias(name) for name, value in derived.items()]
-    return postings.select(row_key().alias("row_key"), *kept, *named).distinct()
+    columns = [quoted(name) for name in dict.fromkeys(kept)]
+    return postings.select(row_key().alias("row_key"), *columns, *named).distinct()
 
 
 def modelling_rows(postings: DataFrame, *kept: str, **derived: Column) -> DataFrame:
@@ -52,50 +51,36 @@ def modelling_rows(postings: DataFrame, *kept: str, **derived: Column) -> DataFr
     return distinct_postings(postings.where(can_be_modelled()), *kept, **derived)
 
 
-def engineered_rows(
-    postings: DataFrame, rules: FeatureRules = DEFAULTS.features, *kept: str
-) -> DataFrame:
-    """The modelling rows with their target, base features, categories and any `kept` columns."""
-    derived = {"log_salary": log_salary(), **base_features(rules)}
-    wanted = ("job_id", "country", "job_level", "salary_avg", *rules.encoded_columns, *kept)
-    columns = [name for name in dict.fromkeys(wanted) if name not in derived]
-    return modelling_rows(postings, *columns, **derived)
-
-
 def account_for_rows(postings: DataFrame) -> DataFrame:
     """One row that counts what cleaning does with the raw rows, from a single scan."""
-    keyed = postings.select(
-        F.when(is_labelled(), row_key()).alias("row_key"), can_be_modelled().alias("usable")
-    )
-    copies, has_label = F.col("count"), F.col("row_key").isNotNull()
-    return (
-        keyed.groupBy("row_key", "usable")
-        .count()
-        .agg(
-            F.zeroifnull(F.sum(copies)).alias("raw_rows"),
-            F.zeroifnull(F.sum(F.when(~has_label, copies))).alias("unlabelled_rows"),
-            F.zeroifnull(F.sum(F.when(has_label, copies - 1))).alias("duplicate_rows"),
-            F.count_if(has_label).alias("labelled_rows"),
-            F.count_if(has_label & ~F.col("usable")).alias("unusable_rows"),
-        )
-    )
+    fates = _count_fates(postings)
+    return fates.agg(*(F.zeroifnull(F.sum(fate)).alias(f"{fate}_rows") for fate in fates.columns))
 
 
 def rows_set_aside(postings: DataFrame) -> DataFrame:
     """The raw rows that no model sees: their `job_id`, the `reason`, and how many `n_rows`."""
-    keyed = postings.select(
-        "job_id",
-        F.when(is_labelled(), row_key()).alias("row_key"),
-        can_be_modelled().alias("usable"),
+    reasons = ["unlabelled", "duplicate", "unusable"]
+    listed = _count_fates(postings, "job_id").unpivot("job_id", reasons, "reason", "n_rows")
+    return listed.where(F.col("n_rows") > 0)
+
+
+def _count_fates(postings: DataFrame, *kept: str) -> DataFrame:
+    """For each set of copies, how many of its rows meet each fate."""
+    key = F.when(is_labelled(), row_key()).alias("row_key")
+    copies = postings.select(*kept, key, can_be_modelled().alias("usable"))
+    size, has_label = F.col("count"), F.col("row_key").isNotNull()
+    return (
+        copies.groupBy(*copies.columns)
+        .count()
+        .select(
+            *kept,
+            size.alias("raw"),
+            F.when(~has_label, size).alias("unlabelled"),
+            F.when(has_label, size - 1).alias("duplicate"),
+            has_label.cast("long").alias("labelled"),
+            (has_label & ~F.col("usable")).cast("long").alias("unusable"),
+        )
     )
-    copies, has_label = F.col("count"), F.col("row_key").isNotNull()
-    reasons = [
-        F.when(~has_label, copies).alias("unlabelled"),
-        F.when(has_label, copies - 1).alias("duplicate"),
-        (has_label & ~F.col("usable")).cast("long").alias("unusable_salary"),
-    ]
-    counted = keyed.groupBy("job_id", "row_key", "usable").count().select("job_id", *reasons)
-    return counted.unpivot("job_id", None, "reason", "n_rows").where(F.col("n_rows") > 0)
 
 
 def correct_currency(postings: DataFrame, rule: CurrencyRule = DEFAULTS.currency) -> DataFrame:

@@ -15,9 +15,10 @@ from payscope.functions.columns import is_finite, or_unknown, percent, varies
 from payscope.functions.features import segment
 from payscope.functions.salary import log_salary
 from payscope.operators.cleaning import modelling_rows
+from payscope.operators.joins import hot_keys, join_lookup, join_salted
 from payscope.operators.quantiles import box_stats
-from payscope.operators.ranking import top_per_group, value_counts
-from payscope.runtime import checkpoint, collect_bounded, run_together
+from payscope.operators.ranking import top_per_group
+from payscope.runtime import collect_bounded, run_together, stage
 from payscope.settings import DEFAULTS, FeatureRules, Targets
 
 MAX_REGISTERED_MODELS = 10_000
@@ -55,17 +56,24 @@ def with_residuals(rows: DataFrame, rules: FeatureRules = DEFAULTS.features) ->
     )
 
 
-def pair_predictions(
-    postings: DataFrame, predictions: DataFrame, rules: FeatureRules = DEFAULTS.features, *kept: str
-) -> DataFrame:
-    """Join handed-in predictions to the postings they price, and add residuals.
+def pair_predictions(postings: DataFrame, predictions: DataFrame, *kept: str) -> DataFrame:
+    """Join the usable handed-in predictions to the modelling rows that they price.
 
-    Both sides lose their exact copies first, so copies cannot multiply. That also spreads a
-    frequent `job_id` over all map tasks, which lets adaptive execution split its join partition.
+    Both sides lose their exact copies first, so copies cannot multiply. A job with very many
+    different rows or predictions is spread over all tasks.
     """
-    actual = modelling_rows(postings, "job_id", "country", "job_level", "salary_avg", *kept)
-    usable = predictions.where(is_finite("pred_log")).select("job_id", "model_name", "pred_log")
-    return with_residuals(actual.drop("row_key").join(usable.distinct(), "job_id"), rules)
+    job = ["job_id"]
+    actual = modelling_rows(postings, *job, "country", "job_level", "salary_avg", *kept)
+    usable = _usable(predictions)
+    hot = run_together(
+        postings.sparkSession, lambda: hot_keys(postings, job), lambda: hot_keys(usable, job)
+    )
+    return join_salted(actual.drop("row_key"), usable.distinct(), job, "inner", *hot)
+
+
+def _usable(predictions: DataFrame) -> DataFrame:
+    stated = predictions.select("job_id", "model_name", "pred_log")
+    return stated.where(F.col("job_id").isNotNull() & is_finite("pred_log"))
 
 
 def scores(predicted: DataFrame, *groups: str) -> DataFrame:
@@ -133,15 +141,21 @@ def hold_contest(
     listed = registry.groupBy("model_name").agg(F.min("registry_order"))
     order = dict(collect_bounded(listed, MAX_REGISTERED_MODELS, "registered models"))
     registered = predictions.where(F.col("model_name").isin(*order))
-    pairs = checkpoint(pair_predictions(postings, registered, rules))
-    entrants = pairs.select("model_name").distinct().count()
+    pairs = stage(pair_predictions(postings, registered))
+    entrants = collect_bounded(pairs.select("model_name").distinct(), len(order), "entrants")
     coverage = pairs.groupBy("job_id").agg(F.count_distinct("model_name").alias("models"))
-    common = checkpoint(pairs.join(coverage.where(F.col("models") == entrants), "job_id", "semi"))
+    shared_jobs = coverage.where(F.col("models") == len(entrants)).select("job_id")
+    common = with_residuals(join_lookup(pairs, shared_jobs, ["job_id"], "semi"), rules)
     results = collect_bounded(scores(common, "model_name"), len(order), "scored models")
-    results.sort(key=lambda row: (row.mae, order[row.model_name], row.model_name))
+    results.sort(key=lambda row: (error_rank(row.mae), order[row.model_name], row.model_name))
     return Contest(common, results)
 
 
+def error_rank(error: float) -> float:
+    """An error without the digits that depend on the order of a sum, so that equal models tie."""
+    return float(f"{error:.12g}")
+
+
 def report_fields(
     winner: str | None, results: Mapping[str, Row], residuals: DataFrame, targets: Targets
 ) -> dict[str, Any]:
@@ -178,10 +192,10 @@ def residual_boxes(
     """Box-plot statistics of each model's residuals by country, expected level and segment."""
     level = F.when(F.col("level_name").isin(*levels), F.col("level_name"))
     dimensions = [F.col("country_name").alias("country"), level.alias("job_level"), "segment"]
-    values = residuals.select("model_name", F.col("residual").alias("value"), *dimensions)
+    values = stage(residuals.select("model_name", F.col("residual").alias("value"), *dimensions))
     grouped = values.unpivot(["model_name", "value"], None, "dimension", "group_name")
     groups = ["model_name", "dimension", "group_name"]
-    return box_stats(value_counts(grouped.dropna(subset="group_name"), *groups, "value"), groups)
+    return box_stats(grouped.dropna(subset="group_name"), groups)
 
 
 def scatter_points(residuals: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins against lookup tables whose size depends on the data."""
+"""Joins that hold up when one side outgrows a broadcast or one key has much of a table."""
 
 from collections.abc import Sequence
 
@@ -7,52 +7,86 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from payscope.functions.columns import quoted
-from payscope.runtime import checkpoint
+from payscope.runtime import checkpoint, parallelism
 
 BROADCAST_BYTES = 64 * 2**20
 
-# With this many keys set apart, no other key has more than one row in 10,000.
-HOT_KEYS = 10_000
+# A key is hot from about this many rows. Salting only the hottest of them is enough: no other
+# key can have more than one row in 10,000.
+HOT_KEY_ROWS = 10_000
+_MOST_HOT_KEYS = 10_000
+_SIGHTINGS_OF_HOT_KEY = 50
 
 
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equal keys, where null equals null. The key columns come out once."""
     renamed = {key: f"_other_{key}" for key in keys}
-    schema = rows.schema
-    matches = [
-        F.col(key).eqNullSafe(F.col(twin)) if schema[key].nullable else F.col(key) == F.col(twin)
-        for key, twin in renamed.items()
-    ]
+    matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in renamed.items()]
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute and measure one side of a join, and mark it for broadcast only if it fits."""
-    table = checkpoint(table)
-    return F.broadcast(table) if _fits_broadcast(table) else table
-
-
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows, however skewed, to a lookup that has one row per key.
+    """Join rows, however skewed, to a lookup with one row per key: inner, left, semi or anti.
 
-    A lookup that is measured to fit is broadcast, and the rows do not move. Of a larger one,
-    only the entries for the most frequent keys are broadcast; the remaining rows, now evenly
-    spread, take a shuffle join.
+    The lookup is computed and measured first. If it fits, it is broadcast and the rows do not
+    move. If not, both sides are shuffled, with the rows' hot keys salted.
     """
     lookup = checkpoint(lookup)
-    if _fits_broadcast(lookup):
+    if _size_in_bytes(lookup) <= BROADCAST_BYTES:
         return join_on(rows, F.broadcast(lookup), keys, how)
-    frequent = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
-    hot = F.broadcast(checkpoint(frequent.select(*keys)))
-    hot_entries = F.broadcast(join_on(lookup, hot, keys, "semi"))
-    hot_part = join_on(join_on(rows, hot, keys, "semi"), hot_entries, keys, how)
-    cold_part = join_on(join_on(rows, hot, keys, "anti"), lookup.hint("merge"), keys, how)
-    return hot_part.unionByName(cold_part)
+    return join_salted(rows, lookup.hint("merge"), keys, how, hot_keys(rows, keys))
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys that have very many rows.
+
+    They are judged from a sample, which can only affect how a join is spread, never its result.
+    """
+    share = min(1.0, _SIGHTINGS_OF_HOT_KEY / HOT_KEY_ROWS)
+    seen = rows.select(F.xxhash64(*keys).alias("key")).sample(share, seed=0).groupBy("key").count()
+    frequent = seen.where(F.col("count") >= share * HOT_KEY_ROWS).orderBy(F.desc("count"))
+    return [row.key for row in frequent.take(_MOST_HOT_KEYS)]
+
+
+def join_salted(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot_in_rows: Sequence[int],
+    hot_in_other: Sequence[int] = (),
+) -> DataFrame:
+    """A shuffle join that spreads each side's `hot_keys` over all tasks."""
+    if hot_in_other and how != "inner":
+        raise ValueError("Only an inner join can be salted on both sides")
+    salts = []
+    if hot_in_rows:
+        rows, other = _salt(rows, other, keys, hot_in_rows, "_salt")
+        salts.append("_salt")
+    if hot_in_other:
+        other, rows = _salt(other, rows, keys, hot_in_other, "_second_salt")
+        salts.append("_second_salt")
+    return join_on(rows, other, [*keys, *salts], how).drop(*salts)
+
+
+def _salt(
+    skewed: DataFrame, partners: DataFrame, keys: Sequence[str], hot: Sequence[int], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal a hot key's rows into pieces, and give every piece a copy of their partners.
+
+    A row's piece follows from its partition, so unlike a random salt it is the same on a retry.
+    """
+    pieces = F.when(F.xxhash64(*keys).isin(*hot), parallelism(skewed)).otherwise(1)
+    return (
+        skewed.withColumn(salt, F.spark_partition_id() % pieces),
+        partners.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
+    )
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def _size_in_bytes(table: DataFrame) -> int:
+    """For the columns that lookups have: text, numbers, and arrays and structs of numbers."""
     sizes = ["16L"]
     for field in table.schema:
         name = quoted(field.name)
@@ -64,5 +98,4 @@ def _fits_broadcast(table: DataFrame) -> bool:
             sizes.append(str(16 + 8 * len(field.dataType)))
         else:
             sizes.append("8")
-    total = table.selectExpr(f"sum({' + '.join(sizes)})").first()[0]
-    return (total or 0) <= BROADCAST_BYTES
+    return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]

@@ -8,55 +8,41 @@ from pyspark.sql import functions as F
 from payscope.functions.columns import or_unknown, percent, text_array
 from payscope.functions.features import is_senior
 from payscope.functions.salary import is_labelled
-from payscope.functions.skills import mentions, skill_items
+from payscope.functions.skills import skill_items
 from payscope.operators.cleaning import distinct_postings, modelling_rows
+from payscope.operators.features import with_matched_keywords
 from payscope.operators.joins import join_lookup
 from payscope.operators.quantiles import group_medians, group_quantiles, medians_against_rest
 from payscope.operators.ranking import top_per_group, value_counts
-from payscope.runtime import checkpoint
+from payscope.runtime import stage
 from payscope.settings import DEFAULTS, FeatureRules
 
 ALL = "All"
 DISCLOSURE_DIMENSIONS = ("country", "job_level", "search_keyword", "company")
 
 
-def _salary_counts(postings: DataFrame, **groups: Column) -> DataFrame:
-    """The modelling rows, counted by the given groups and by salary as `value`."""
-    rows = modelling_rows(postings, value=F.col("salary_avg"), **groups)
-    return value_counts(rows, *groups, "value")
-
-
-def _recount(counts: DataFrame, *keys: Column | str) -> DataFrame:
-    return counts.groupBy(*keys).agg(F.sum("n").alias("n"))
-
-
-def _rows_where(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("n")).otherwise(0))
-
-
 def pay_bands(postings: DataFrame) -> DataFrame:
     """Mean and quartiles of pay by country, level and job family, with subtotals.
 
     `grain` says how many of the three a row is grouped by; the others read 'All'.
     """
     labels = {"country_name": "country", "level_name": "job_level", "family": "search_keyword"}
-    finest = _salary_counts(postings, **{name: or_unknown(raw) for name, raw in labels.items()})
-    grains = finest.withColumn("grain", F.explode(F.sequence(F.lit(0), F.lit(len(labels)))))
-    rolled_up = [
-        F.when(F.col("grain") > depth, F.col(name)).otherwise(ALL).alias(name)
+    salaries = _salaries(postings, **{name: or_unknown(raw) for name, raw in labels.items()})
+    grains = salaries.withColumn("grain", F.explode(F.sequence(F.lit(0), F.lit(len(labels)))))
+    rolled_up = {
+        name: F.when(F.col("grain") > depth, F.col(name)).otherwise(ALL)
         for depth, name in enumerate(labels)
-    ]
+    }
     groups, quartiles = ["grain", *labels], {"p25": 0.25, "median": 0.5, "p75": 0.75}
-    mean = (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean_salary")
-    bands = group_quantiles(_recount(grains, "grain", *rolled_up, "value"), groups, quartiles, mean)
-    return bands.select(*groups, "n", "mean_salary", *quartiles)
+    bands = group_quantiles(grains.withColumns(rolled_up), groups, quartiles, pay=F.col("value"))
+    return bands.select(*groups, "n", (F.col("pay") / F.col("n")).alias("mean_salary"), *quartiles)
 
 
 def market_scales(postings: DataFrame, threshold: float = DEFAULTS.currency.threshold) -> DataFrame:
     """Each country's median pay against all other countries'. A large ratio betrays a currency."""
-    counts = _salary_counts(postings.where(F.col("country").isNotNull()), country=F.col("country"))
-    millions = _rows_where(F.col("value") >= threshold).alias("n_million")
-    return medians_against_rest(counts, "country", millions).select(
+    rows = modelling_rows(postings.dropna(subset="country"), "country", value=F.col("salary_avg"))
+    is_large = (F.col("value") >= threshold).cast("long")
+    return medians_against_rest(rows, "country", n_million=is_large).select(
         "country",
         "n",
         "n_million",
@@ -83,42 +69,24 @@ def premium_for_seniority(
 ) -> DataFrame:
     """How much more senior roles pay than all others, per country and job family."""
     groups = {"country_name": or_unknown("country"), "family": or_unknown("search_keyword")}
-    counts = _salary_counts(postings, **groups, marked=is_senior(rules))
-    return _premium(counts, list(groups), "premium", "standard")
+    salaries = _salaries(postings, **groups, marked=is_senior(rules))
+    return _premium(salaries, list(groups), "premium", "standard")
 
 
 def premium_for_skills(postings: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    """How much more the postings that ask for each keyword pay than the rest, per country."""
-    found = F.array(*mentions(keywords)).cast("array<boolean>")
-    rows = modelling_rows(
-        postings, country_name=or_unknown("country"), value=F.col("salary_avg"), found=found
-    )
-    per_keyword = rows.select("country_name", "value", F.posexplode("found").alias("slot", "marked"))
-    groups = ["slot", "country_name"]
-    premiums = _premium(value_counts(per_keyword, *groups, "marked", "value"), groups, "with", "without")
-    return premiums.select(text_array(keywords)[F.col("slot")].alias("keyword"), "*").drop("slot")
+    """How much more the postings that ask for each keyword pay than the rest, per country.
 
-
-def _premium(counts: DataFrame, groups: Sequence[str], marked: str, other: str) -> DataFrame:
-    """Compare the median of each group's `marked` rows with that of its other rows."""
-    sides = {marked: F.col("marked"), other: ~F.col("marked")}
-    medians = {name: F.max(F.when(side, F.col("median"))) for name, side in sides.items()}
-    return (
-        group_medians(counts, [*groups, "marked"])
-        .groupBy(*groups)
-        .agg(
-            *(_rows_where(side).alias(f"n_{name}") for name, side in sides.items()),
-            *(median.alias(f"median_{name}") for name, median in medians.items()),
-            (100 * (F.try_divide(medians[marked], medians[other]) - 1)).alias("premium_pct"),
-        )
+    A posting stands for one row per keyword only while a task counts it; none of those is stored
+    or shuffled.
+    """
+    keywords = sorted({keyword.lower() for keyword in keywords})
+    flagged = with_matched_keywords(postings, keywords)
+    per_keyword = (
+        _salaries(flagged, "matched", country_name=or_unknown("country"))
+        .withColumn("keyword", F.explode(text_array(keywords)))
+        .withColumn("marked", F.array_contains("matched", F.col("keyword")))
     )
-
-
-def matched_keywords(postings: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    """Add `matched`, the keywords that a posting's skills mention, and their number."""
-    hits = [F.when(found, word) for word, found in zip(keywords, mentions(keywords), strict=True)]
-    matched = postings.withColumn("matched", F.array_compact(F.array(*hits)).cast("array<string>"))
-    return matched.withColumn("n_matched", F.size("matched"))
+    return _premium(per_keyword, ["keyword", "country_name"], "with", "without")
 
 
 def most_requested_skills(postings: DataFrame, size: int) -> DataFrame:
@@ -142,10 +110,33 @@ def most_requested_skills(postings: DataFrame, size: int) -> DataFrame:
 def pay_index(postings: DataFrame) -> DataFrame:
     """Each employer's median ratio of its pay to the median for the same country and level."""
     market = ["country", "job_level"]
-    offers = checkpoint(_salary_counts(postings, **{name: F.col(name) for name in ["company", *market]}))
-    going_rates = group_medians(_recount(offers, *market, "value"), market)
-    positive_rates = going_rates.where(F.col("median") > 0).drop("n")
-    compared = join_lookup(offers.where(F.col("company").isNotNull()), positive_rates, market)
-    ratios = _recount(compared, "company", (F.col("value") / F.col("median")).alias("value"))
-    above = _rows_where(F.col("value") > 1).alias("n_above_market")
-    return group_medians(ratios, ["company"], above).withColumnRenamed("median", "pay_index")
+    offers = _salaries(postings, "company", *market)
+    going_rates = group_medians(offers, market).where(F.col("median") > 0).drop("n")
+    pay, going_rate = F.col("value"), F.col("median")
+    ratios = join_lookup(offers.dropna(subset="company"), going_rates, market).select(
+        "company", (pay / going_rate).alias("value"), (pay > going_rate).cast("long").alias("above")
+    )
+    indices = group_medians(ratios, ["company"], n_above_market=F.col("above"))
+    return indices.withColumnRenamed("median", "pay_index")
+
+
+def _salaries(postings: DataFrame, *kept: str, **derived: Column) -> DataFrame:
+    """The modelling rows, stored with the given columns and their salary as `value`."""
+    rows = modelling_rows(postings, *kept, **derived, value=F.col("salary_avg"))
+    return stage(rows.drop("row_key"))
+
+
+def _premium(salaries: DataFrame, groups: Sequence[str], marked: str, other: str) -> DataFrame:
+    """Compare the median of each group's `marked` rows with that of its other rows."""
+    sides = {marked: F.col("marked"), other: ~F.col("marked")}
+    sizes = {name: F.sum(F.when(side, F.col("n")).otherwise(0)) for name, side in sides.items()}
+    medians = {name: F.max(F.when(side, F.col("median"))) for name, side in sides.items()}
+    return (
+        group_medians(salaries, [*groups, "marked"])
+        .groupBy(*groups)
+        .agg(
+            *(size.alias(f"n_{name}") for name, size in sizes.items()),
+            *(median.alias(f"median_{name}") for name, median in medians.items()),
+            (100 * (F.try_divide(medians[marked], medians[other]) - 1)).alias("premium_pct"),
+        )
+    )

@@ -30,6 +30,13 @@ def running_counts(counts: DataFrame, groups: Sequence[str], order: Sequence[str
     if size > SINGLE_SORT_ROWS:
         slices = max(parallelism(counts), math.ceil(size / ROWS_PER_SLICE))
         return _in_slices(counts, groups, order, slices)
+    return running_counts_in_task(counts, groups, order)
+
+
+def running_counts_in_task(
+    counts: DataFrame, groups: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """`running_counts` as a plain window, for groups that are known to be small."""
     group = Window.partitionBy(*groups)
     return counts.withColumns({"before": _before(group, order), "total": _total(group, order)})
 
@@ -53,10 +60,8 @@ def _in_slices(
         .where(F.col("_total") > F.col("n"))
         .drop("n")
     )
-    part = Window.partitionBy(*keys)
-    counted = sliced.withColumns({"before": _before(part, order), "total": _total(part, order)})
     return (
-        join_on(counted, F.broadcast(spanning), keys, "left")
+        join_on(running_counts_in_task(sliced, keys, order), F.broadcast(spanning), keys, "left")
         .withColumn("before", F.col("before") + F.zeroifnull("_offset"))
         .withColumn("total", F.coalesce("_total", "total"))
         .drop("_slice", "_offset", "_total")

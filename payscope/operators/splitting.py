@@ -1,42 +1,40 @@
 """Train, test and fold assignments of exact size that do not depend on partitioning.
 
 Rows stand in a seeded order: by the MD5 of seed and `job_id`, then by their content. A split is
-a cut through that order. Rather than sort the table, we find the key at each cut by counting
-rows under ever longer key prefixes. Each row then compares its own key with the cuts, so no row
-is shuffled, whatever the size of its stratum.
+a cut through that order. Rather than sort the table, we find the hash at each cut by counting
+rows under ever longer prefixes of it. Each row then compares its own hash with the cuts, so no
+row is shuffled, whatever the size of its stratum.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payscope.functions.columns import position_in, text_array
+from payscope.functions.columns import text_array
 from payscope.operators.cleaning import row_key
-from payscope.operators.joins import broadcast_if_small
+from payscope.operators.joins import join_lookup
 from payscope.operators.ranking import running_counts
 from payscope.runtime import collect_bounded, stage
 from payscope.schema import POSTING_COLUMNS, require_columns
 from payscope.settings import DEFAULTS, Split
 
-# The first counting pass reads two hexadecimal digits of the key, and each later one three more.
-# Five passes single out one posting among 10^13; none returns over 4,096 counts per cut.
-_FIRST_DIGITS, _MORE_DIGITS, _KEY_DIGITS = 2, 3, 32
+# A row's `draw` is the first 60 bits of its hash. The first counting pass reads 8 of them and
+# each later one 12 more, so four passes single out one posting among 10^13.
+_DRAW_BITS, _FIRST_BITS, _MORE_BITS = 60, 8, 12
 _MAX_BUCKETS = 2_000_000
-_AFTER_ALL_KEYS = "g"
-_VERSION_DIGITS = 19
 
+# Turns the strata's sizes into the number of rows ahead of each of their cuts.
 CutPlanner = Callable[[Mapping[str, int]], dict[str, list[int]]]
 
 
 def with_draw(rows: DataFrame, seed: int) -> DataFrame:
-    """Store distinct postings with `draw`, their key in the seeded order, ready to be cut."""
-    key = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("job_id").cast("string"), F.lit("")))
-    return stage(rows.withColumn("draw", F.md5(key)))
+    """Store distinct postings with `draw`, their place in the seeded order, ready to be cut."""
+    return stage(rows.withColumn("draw", _draw(seed)))
 
 
 def split_train_test(
@@ -54,17 +52,16 @@ def split_train_test(
         stratum = F.coalesce(F.concat(F.lit("="), F.col(split.stratify).cast("string")), stratum)
 
     def plan(sizes: Mapping[str, int]) -> dict[str, list[int]]:
-        return {name: [quota] for name, quota in apportion(sizes, split.test_size).items()}
+        return {name: [quota] for name, quota in apportion(sizes, split.test_share).items()}
 
-    runs = _cut_into_runs(rows, postings, stratum, plan)
+    runs = _cut_into_runs(rows.withColumn("_stratum", stratum), postings, split.seed, plan)
     side = F.when(F.col("_run") == 0, "test").otherwise("train")
     return runs.withColumn("split", side).drop("_run")
 
 
-def assign_folds(rows: DataFrame, postings: DataFrame, folds: int) -> DataFrame:
+def assign_folds(rows: DataFrame, postings: DataFrame, split: Split = DEFAULTS.split) -> DataFrame:
     """Add `fold`: consecutive runs of the seeded order, the first ones a row longer if need be."""
-    if folds < 2:
-        raise ValueError("Cross-validation needs at least two folds")
+    folds = split.folds
 
     def plan(sizes: Mapping[str, int]) -> dict[str, list[int]]:
         return {
@@ -72,19 +69,13 @@ def assign_folds(rows: DataFrame, postings: DataFrame, folds: int) -> DataFrame:
             for name, n in sizes.items()
         }
 
-    return _cut_into_runs(rows, postings, F.lit(""), plan).withColumnRenamed("_run", "fold")
+    runs = _cut_into_runs(rows.withColumn("_stratum", F.lit("")), postings, split.seed, plan)
+    return runs.withColumnRenamed("_run", "fold")
 
 
-def held_out_share(test_size: float) -> Fraction:
-    """The share as the exact decimal it was written as, so that 0.2 of 15 rows is 3, not 4."""
-    if not 0 < test_size < 1:
-        raise ValueError("test_size must lie between 0 and 1")
-    return Fraction(str(test_size))
-
-
-def apportion(sizes: Mapping[str, int], test_size: float) -> dict[str, int]:
-    """Share out ceil(test_size * n) test rows by the largest remainder method, ties by name."""
-    total, share = sum(sizes.values()), held_out_share(test_size)
+def apportion(sizes: Mapping[str, int], share: Fraction) -> dict[str, int]:
+    """Share out ceil(share * n) test rows by the largest remainder method, ties by name."""
+    total = sum(sizes.values())
     wanted = -(-total * share.numerator // share.denominator)
     quotas = {name: size * wanted // total for name, size in sizes.items()}
     claims = sorted(sizes, key=lambda name: (-(sizes[name] * wanted % total), name))
@@ -93,101 +84,103 @@ def apportion(sizes: Mapping[str, int], test_size: float) -> dict[str, int]:
     return quotas
 
 
+def _digest(seed: int) -> Column:
+    return F.md5(F.concat_ws("", F.lit(f"{seed}:"), F.col("job_id").cast("string")))
+
+
+def _draw(seed: int) -> Column:
+    return F.conv(F.substring(_digest(seed), 1, _DRAW_BITS // 4), 16, 10).cast("long")
+
+
 @dataclass
 class _Cut:
-    """A cut lies `offset` rows into those rows of its stratum whose key starts with `prefix`."""
+    """A cut lies `offset` rows into a bucket: the `size` rows whose draws begin at `start`."""
 
     stratum: str
     offset: int
-    prefix: str = ""
-    bucket: Row | None = None
-
-    @property
-    def settled(self) -> bool:
-        return self.offset == 0 or len(self.prefix) == _KEY_DIGITS
-
-    @property
-    def among_few_jobs(self) -> bool:
-        return self.bucket.n <= 16**_MORE_DIGITS or self.bucket.first_job == self.bucket.last_job
-
-    @property
-    def key(self) -> str:
-        """The least key of the rows after the cut."""
-        return self.prefix + (str(self.offset).zfill(_VERSION_DIGITS) if self.offset else "")
-
-    def descend(self, buckets: list[Row]) -> None:
-        """Move into the bucket, among those of a longer prefix, that holds the cut."""
-        for bucket in buckets:
-            if bucket.prefix.startswith(self.prefix):
-                if self.offset < bucket.n:
-                    self.prefix, self.bucket = bucket.prefix, bucket
+    start: int = 0
+    size: int = 0
+
+    def narrow(self, buckets: Sequence[tuple[int, int]]) -> None:
+        """Move into the one that holds the cut, among smaller buckets given in order."""
+        for start, size in buckets:
+            if start >= self.start:
+                if self.offset < size:
+                    self.start, self.size = start, size
                     return
-                self.offset -= bucket.n
-        self.prefix = _AFTER_ALL_KEYS
-
-
-def _cut_into_runs(
-    rows: DataFrame, postings: DataFrame, stratum: Column, plan: CutPlanner
-) -> DataFrame:
-    """Add `_run`, the number of its stratum's cuts that lie ahead of a row.
-
-    `plan` turns the strata's sizes into the number of rows ahead of each cut.
-    """
-    keyed = rows.withColumn("_stratum", stratum)
-    cuts = _locate_cuts(keyed, plan)
-    key = F.col("draw")
-    tied_jobs = {cut.bucket.first_job for group in cuts.values() for cut in group if cut.offset}
-    if tied_jobs:
-        keyed = keyed.join(_versions(keyed, postings, tied_jobs), "row_key", "left")
-        key = F.concat_ws("", key, F.lpad(F.col("_version").cast("string"), _VERSION_DIGITS, "0"))
-    slot = position_in(list(cuts), F.col("_stratum"))
-    passed = [
-        (key >= F.element_at(text_array([cut.key for cut in nth_cuts]), slot)).cast("int")
-        for nth_cuts in zip(*cuts.values(), strict=True)
-    ]
-    runs = keyed.withColumn("_run", sum(passed, F.lit(0))).drop("_stratum", "_version")
-    return stage(runs) if tied_jobs else runs
-
-
-def _locate_cuts(keyed: DataFrame, plan: CutPlanner) -> dict[str, list[_Cut]]:
-    width = _FIRST_DIGITS
-    buckets = _count_buckets(keyed, width)
-    sizes = {name: sum(bucket.n for bucket in group) for name, group in buckets.items()}
-    cuts = {name: [_Cut(name, ahead) for ahead in places] for name, places in plan(sizes).items()}
-    pending = [cut for group in cuts.values() for cut in group]
+                self.offset -= size
+        self.start = 1 << _DRAW_BITS
+
+
+def _cut_into_runs(rows: DataFrame, postings: DataFrame, seed: int, plan: CutPlanner) -> DataFrame:
+    """Replace `_stratum` with `_run`, the number of the stratum's cuts that lie ahead of a row."""
+    cuts = _locate_cuts(rows, plan)
+    starts = _by_stratum(cuts, lambda cut: cut.start)
+    places = range(sum(cut.stratum == cuts[0].stratum for cut in cuts))
+    draw = F.col("draw")
+    passed = [draw >= F.get(starts, place) for place in places]
+
+    shared_draws = [cut.start for cut in cuts if cut.offset]
+    if shared_draws:
+        versions = _versions(rows, postings, seed, shared_draws)
+        rows = join_lookup(rows, versions, ["row_key"], "left")
+        offsets, version = _by_stratum(cuts, lambda cut: cut.offset), F.zeroifnull("_version")
+        passed = [
+            F.array(draw, version) >= F.array(F.get(starts, place), F.get(offsets, place))
+            for place in places
+        ]
+    run = sum((is_past.cast("int") for is_past in passed), F.lit(0))
+    runs = rows.withColumn("_run", run).drop("_stratum", "_version")
+    return stage(runs) if shared_draws else runs
+
+
+def _locate_cuts(rows: DataFrame, plan: CutPlanner) -> list[_Cut]:
+    """Narrow each cut down until it is at the start of its bucket, or the bucket is one draw."""
+    bits = _DRAW_BITS - _FIRST_BITS
+    buckets = _count_buckets(rows, bits)
+    sizes = {name: sum(size for _, size in group) for name, group in buckets.items()}
+    cuts = [_Cut(name, ahead) for name, places in plan(sizes).items() for ahead in places]
+    pending = cuts
     while True:
         for cut in pending:
-            cut.descend(buckets[cut.stratum])
-        pending = [cut for cut in pending if not cut.settled]
-        if not pending:
+            cut.narrow(buckets[cut.stratum])
+        pending = [cut for cut in pending if cut.offset]
+        if not pending or not bits:
             return cuts
-        place = F.concat(F.substring("draw", 1, width), "_stratum")
-        near_cuts = keyed.where(place.isin([cut.prefix + cut.stratum for cut in pending]))
-        width = _KEY_DIGITS if all(cut.among_few_jobs for cut in pending) else width + _MORE_DIGITS
-        buckets = _count_buckets(near_cuts, width)
-
-
-def _count_buckets(keyed: DataFrame, width: int) -> dict[str, list[Row]]:
-    """Each stratum's row counts by key prefix, in key order."""
-    counts = keyed.groupBy("_stratum", F.substring("draw", 1, width).alias("prefix")).agg(
-        F.count("*").alias("n"),
-        F.min("job_id").alias("first_job"),
-        F.max("job_id").alias("last_job"),
-    )
+        near_cuts = F.array_contains(_by_stratum(pending, lambda cut: cut.start), _bucket(bits))
+        few_rows = all(cut.size <= 1 << _MORE_BITS for cut in pending)
+        bits = 0 if few_rows else max(0, bits - _MORE_BITS)
+        buckets = _count_buckets(rows.where(near_cuts), bits)
+
+
+def _bucket(bits: int) -> Column:
+    """The start of a row's bucket: its draw with the last `bits` cleared."""
+    return F.shiftleft(F.shiftright("draw", bits), bits)
+
+
+def _count_buckets(rows: DataFrame, bits: int) -> dict[str, list[tuple[int, int]]]:
+    """The start and size of each stratum's buckets, in order."""
+    counts = rows.groupBy("_stratum", _bucket(bits)).count()
     buckets = defaultdict(list)
-    for bucket in sorted(collect_bounded(counts, _MAX_BUCKETS, "buckets across the strata")):
-        buckets[bucket["_stratum"]].append(bucket)
+    for name, start, size in sorted(collect_bounded(counts, _MAX_BUCKETS, "buckets of strata")):
+        buckets[name].append((start, size))
     return buckets
 
 
-def _versions(keyed: DataFrame, postings: DataFrame, jobs: set[int | None]) -> DataFrame:
-    """Number the different rows of the given jobs by content, from 0 in each stratum."""
-    chosen = F.col("job_id").isin([job for job in jobs if job is not None])
-    if None in jobs:
-        chosen |= F.col("job_id").isNull()
-    contents = postings.where(chosen).select(*POSTING_COLUMNS).distinct()
-    members = keyed.where(chosen).select("row_key", "_stratum", F.lit(1).alias("n"))
-    tied = contents.withColumn("row_key", row_key()).join(members, "row_key")
-    order = [name for name in POSTING_COLUMNS if name != "job_id"]
-    ranked = running_counts(tied, ["_stratum", "job_id"], order)
-    return broadcast_if_small(ranked.select("row_key", F.col("before").alias("_version")))
+def _by_stratum(cuts: Sequence[_Cut], number: Callable[[_Cut], int]) -> Column:
+    """An array with a number for each cut of the row's stratum."""
+    numbers = defaultdict(list)
+    for cut in cuts:
+        numbers[cut.stratum].append(number(cut))
+    arrays = F.lit(list(numbers.values())).cast("array<array<bigint>>")
+    return F.map_from_arrays(text_array(list(numbers)), arrays)[F.col("_stratum")]
+
+
+def _versions(rows: DataFrame, postings: DataFrame, seed: int, draws: Sequence[int]) -> DataFrame:
+    """Number the rows that share each of the given draws by content, from 0 in each stratum."""
+    members = rows.where(F.col("draw").isin(*draws)).select("row_key", "_stratum", "draw")
+    contents = postings.where(_draw(seed).isin(*draws)).select(*POSTING_COLUMNS).distinct()
+    keyed = contents.withColumns({"row_key": row_key(), "digest": _digest(seed), "n": F.lit(1)})
+    tied = join_lookup(keyed, members, ["row_key"])
+    ranked = running_counts(tied, ["_stratum", "draw"], ["digest", *POSTING_COLUMNS])
+    return ranked.select("row_key", F.col("before").alias("_version"))

@@ -13,6 +13,29 @@ def terms(text: str = "description") -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_TERM), 0)
 
 
+def term_counts(documents: DataFrame, *kept: str) -> DataFrame:
+    """One row per document and `term`, with its count `tf`; one with nulls if there is no term.
+
+    Equal terms are counted as runs in the document's sorted array. Grouping the unfolded words
+    instead would build a hash table with an entry for nearly every word of the corpus.
+    """
+    words, ends = F.col("words"), F.col("ends")
+
+    def end_of_run(word: Column, index: Column) -> Column:
+        return F.when(~word.eqNullSafe(F.get(words, index + 1)), index + 1)
+
+    def counted(end: Column, index: Column) -> Column:
+        length = end - F.zeroifnull(F.get(ends, index - 1))
+        return F.struct(F.get(words, end - 1).alias("term"), length.alias("tf"))
+
+    return (
+        documents.withColumn("words", F.sort_array(terms()))
+        .withColumn("ends", F.array_compact(F.transform(words, end_of_run)))
+        .withColumn("runs", F.transform(ends, counted))
+        .select(*kept, F.inline_outer("runs"))
+    )
+
+
 def document_frequencies(documents: DataFrame) -> DataFrame:
     """For each `term`, the number of descriptions `df` that contain it."""
     occurrences = documents.select(F.explode(F.array_distinct(terms())).alias("term"))
@@ -27,13 +50,15 @@ def inverse_frequency(n_documents: int) -> Column:
 def tfidf(documents: DataFrame, training: DataFrame, *kept: str) -> DataFrame:
     """One row per document and term known from `training`, with unit-length `weight`s.
 
-    Documents are spread by their `row_key` before they unfold into terms. Counting and scaling
-    then happen where the document is, and the far more numerous term rows stay put for as long
+    Documents are spread and sorted by their `row_key` before they unfold into terms. Scaling
+    then happens where the document is, and the far more numerous term rows stay put for as long
     as the vocabulary can be broadcast.
     """
-    words = documents.repartition("row_key").select("row_key", *kept, F.explode(terms()).alias("term"))
-    counts = words.groupBy("row_key", *kept, "term").agg(F.count("*").cast("int").alias("tf"))
-    known = join_lookup(counts, document_frequencies(training), ["term"])
-    weighted = known.withColumn("raw", F.col("tf") * inverse_frequency(training.count()))
-    length = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("row_key")))
-    return weighted.select(*kept, "term", "tf", "df", (F.col("raw") / length).alias("weight"))
+    vocabulary = document_frequencies(training)
+    vocabulary = vocabulary.withColumn("idf", inverse_frequency(training.count()))
+    key = documents.select("row_key.*").columns
+    placed = documents.select("*", "row_key.*").repartition(*key).sortWithinPartitions(*key)
+    known = join_lookup(term_counts(placed, *key, *kept), vocabulary, ["term"])
+    raw = F.col("tf") * F.col("idf")
+    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*key)))
+    return known.select(*kept, "term", "tf", "df", (raw / length).alias("weight"))

@@ -7,17 +7,11 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payscope.functions.features import base_feature_names
-from payscope.operators.cleaning import engineered_rows
 from payscope.operators.encoding import FeatureSpace
+from payscope.operators.features import engineered_rows, learn_space
 from payscope.operators.splitting import assign_folds, split_train_test, with_draw
 from payscope.runtime import run_together
-from payscope.settings import DEFAULTS, FeatureRules, Settings
-
-
-def learn_space(rows: DataFrame, rules: FeatureRules = DEFAULTS.features) -> FeatureSpace:
-    """The base features, followed by an indicator for every category among the rows."""
-    return FeatureSpace.learn(rows, base_feature_names(rules), rules.encoded_columns)
+from payscope.settings import DEFAULTS, Settings
 
 
 @dataclass
@@ -57,4 +51,4 @@ class TrainingSet:
     @cached_property
     def folds(self) -> DataFrame:
         """The training rows with their cross-validation `fold`."""
-        return assign_folds(self.train, self.postings, self.settings.split.folds)
+        return assign_folds(self.train, self.postings, self.settings.split)

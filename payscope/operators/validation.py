@@ -11,7 +11,7 @@ from payscope.functions.columns import is_finite, is_outside, percent, quoted, v
 from payscope.functions.salary import is_labelled
 from payscope.functions.skills import skill_count
 from payscope.operators.cleaning import row_key
-from payscope.operators.joins import broadcast_if_small
+from payscope.operators.joins import join_lookup
 from payscope.settings import DEFAULTS, Categories
 
 log = logging.getLogger(__name__)
@@ -82,18 +82,15 @@ def conflicting_ids(postings: DataFrame) -> DataFrame:
     compared, with hashes standing in for text.
     """
     ids = postings.groupBy("job_id").count()
-    repeated = broadcast_if_small(ids.where(F.col("count") > 1).select("job_id"))
+    repeated = ids.where(F.col("count") > 1).select("job_id")
     compared = {}
     for field in postings.drop("job_id").schema:
         value = F.col(field.name)
         is_text = isinstance(field.dataType, StringType)
         compared[field.name] = F.when(value.isNotNull(), F.xxhash64(value)) if is_text else value
-    versions = (
-        postings.withColumns({"row_key": row_key(), **compared})
-        .join(repeated, "job_id", "semi")
-        .groupBy("job_id", "row_key", *compared)
-        .count()
-    )
+    hashed = postings.withColumns({"row_key": row_key(), **compared})
+    suspects = join_lookup(hashed, repeated, ["job_id"])
+    versions = suspects.groupBy("job_id", "row_key", *compared).count()
     differing = [
         F.when(varies(name) | F.count(name).between(1, F.count("*") - 1), name) for name in compared
     ]

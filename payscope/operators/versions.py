@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payscope.operators.joins import broadcast_if_small
+from payscope.operators.joins import join_lookup
 from payscope.schema import POSTING_COLUMNS
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
@@ -59,9 +59,8 @@ def changes_from_feed(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     `origin` refers to the table before any merge, so a job that an earlier merge inserted stays
     'inserted'.
     """
-    touched = broadcast_if_small(deliveries.select("job_id").distinct())
     held = (
-        stored.join(touched, "job_id", "semi")
+        join_lookup(stored, deliveries.select("job_id").distinct(), ["job_id"])
         .groupBy("job_id")
         .agg(F.max(_recency()).alias("held"), F.bool_or(F.col("origin") != INSERTED).alias("known"))
     )

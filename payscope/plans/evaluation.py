@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from payscope.functions.columns import position_in
 from payscope.operators import evaluation
-from payscope.runtime import local_table, new_folder, run_together
+from payscope.runtime import local_table, new_folder
 from payscope.settings import DEFAULTS, Settings
 from payscope.sources.storage import write_json, write_table
 from payscope.sources.tables import read_postings, read_table
@@ -35,11 +35,8 @@ def evaluation_report(
     contest = _contest(spark, data_dir, settings)
     results = {row.model_name: row for row in contest.standings}
     pairs = contest.winning_pairs.select(*evaluation.RESIDUAL_COLUMNS)
-    report, _ = run_together(
-        spark,
-        lambda: evaluation.report_fields(contest.winner, results, pairs, settings.targets),
-        lambda: write_table(pairs, f"{out_dir}/residuals"),
-    )
+    pairs = write_table(pairs, f"{out_dir}/residuals")
+    report = evaluation.report_fields(contest.winner, results, pairs, settings.targets)
     write_json(spark, f"{out_dir}/metrics.json", report)
     stored = spark.read.json(f"{out_dir}/metrics.json", _REPORT_SCHEMA, multiLine=True)
     return _flatten(stored.where(F.col("best_model").isNotNull()))
@@ -128,7 +125,8 @@ def _pairs(
 ) -> DataFrame:
     postings = read_postings(spark, data_dir)
     predictions = read_table(spark, data_dir, "model_predictions")
-    return evaluation.pair_predictions(postings, predictions, settings.features, *kept)
+    pairs = evaluation.pair_predictions(postings, predictions, *kept)
+    return evaluation.with_residuals(pairs, settings.features)
 
 
 def _contest(spark: SparkSession, data_dir: str, settings: Settings) -> evaluation.Contest:

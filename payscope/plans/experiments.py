@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.functions.columns import or_unknown
-from payscope.functions.features import base_features
 from payscope.functions.salary import in_usd, log_salary
 from payscope.models.linear import LinearModel
 from payscope.models.moments import moments_by
@@ -17,10 +16,10 @@ from payscope.models.self_training import self_train
 from payscope.models.text_model import predict_with_text
 from payscope.operators.cleaning import distinct_postings, unlabelled
 from payscope.operators.evaluation import errors_by, scores, with_residuals
+from payscope.operators.features import with_base_features
 from payscope.operators.joins import join_lookup
 from payscope.operators.propagation import GROUPINGS, group_keys
 from payscope.operators.quantiles import group_medians
-from payscope.operators.ranking import value_counts
 from payscope.operators.training_set import TrainingSet
 from payscope.plans.training import load_training_set
 from payscope.runtime import collect_bounded, local_table, run_together, stage
@@ -37,7 +36,7 @@ def median_baseline(
     salaries = data.train.withColumn("value", F.col("salary_avg"))
 
     def medians(*groups: str) -> DataFrame:
-        return group_medians(value_counts(salaries, *groups, "value"), groups).drop("n")
+        return group_medians(salaries, groups).drop("n")
 
     model, overall, test = run_together(
         spark,
@@ -137,8 +136,8 @@ def semi_supervised_training(
     Salaries are converted to USD first, so that no estimate is borrowed from a rupee figure.
     """
     postings = read_postings(spark, data_dir)
-    derived = base_features(settings.features) | group_keys()
-    others = distinct_postings(unlabelled(postings), *settings.features.encoded_columns, **derived)
+    featured = with_base_features(unlabelled(postings), settings.features)
+    others = distinct_postings(featured, *settings.features.inputs, **group_keys())
     data, pool = run_together(
         spark,
         lambda: TrainingSet.prepare(postings, settings, *GROUPINGS.values()),

@@ -1,15 +1,16 @@
 """Turning postings into model inputs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payscope.functions import features, skills
 from payscope.functions.columns import quoted
 from payscope.functions.salary import can_be_modelled, log_salary
-from payscope.operators.cleaning import engineered_rows, modelling_rows, unusable
+from payscope.operators.cleaning import modelling_rows, unusable
 from payscope.operators.encoding import FeatureSpace
-from payscope.operators.market import matched_keywords
+from payscope.operators.features import engineered_rows, learn_space, with_matched_keywords
 from payscope.operators.text import tfidf
-from payscope.operators.training_set import TrainingSet, learn_space
+from payscope.operators.training_set import TrainingSet
 from payscope.runtime import local_table, new_folder, run_together
 from payscope.settings import DEFAULTS, Settings
 from payscope.sources.storage import read_json, write_json, write_table
@@ -28,7 +29,7 @@ def build_features(
     engineered = engineered_rows(postings, rules).select(
         "job_id",
         "log_salary",
-        *map(quoted, features.base_feature_names(rules)),
+        *map(quoted, rules.base_features),
         features.set_indicators(rules).alias("indicators"),
     )
     stored, _ = run_together(
@@ -50,8 +51,8 @@ def parse_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keywords of the `skill_keywords` table that each posting asks for."""
-    flagged = matched_keywords(read_postings(spark, data_dir), read_keywords(spark, data_dir))
-    return flagged.select("job_id", "matched", "n_matched")
+    flagged = with_matched_keywords(read_postings(spark, data_dir), read_keywords(spark, data_dir))
+    return flagged.select("job_id", "matched", F.size("matched").alias("n_matched"))
 
 
 def log_target(spark: SparkSession, data_dir: str) -> DataFrame:

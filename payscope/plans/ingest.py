@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.operators.joins import broadcast_if_small
+from payscope.operators.joins import join_lookup
 from payscope.operators.training_set import TrainingSet
 from payscope.operators.validation import validate
 from payscope.operators.versions import changes_from_feed, initial_store
@@ -14,7 +14,13 @@ from payscope.schema import POSTING_COLUMNS
 from payscope.settings import DEFAULTS, Settings
 from payscope.sources import exports
 from payscope.sources.keyed_table import KeyedTable
-from payscope.sources.storage import committed_folders, mark_committed, write_json, write_table
+from payscope.sources.storage import (
+    commit_table,
+    committed_folders,
+    read_committed,
+    write_json,
+    write_table,
+)
 from payscope.sources.tables import read_feed, read_posting_files, read_postings
 
 log = logging.getLogger(__name__)
@@ -29,22 +35,20 @@ def ingest_posting_files(
     not read again. A load is complete once its verdicts are; a restart redoes one that is not.
     """
     out_dir = out_dir or new_folder(spark, "ingest")
-    earlier = [f"{out_dir}/files/{name}" for name in committed_folders(spark, f"{out_dir}/files")]
-    files = read_posting_files(spark, data_dir)
-    if earlier:
-        known = spark.read.parquet(*earlier)
+    ledger = f"{out_dir}/files"
+    files, loads = read_posting_files(spark, data_dir), len(committed_folders(spark, ledger))
+    if loads:
+        known = read_committed(spark, ledger, exports.VERDICT_SCHEMA)
         fresh = files.select("file_id").join(known, "file_id", "anti")
         if fresh.isEmpty():
             return known
-        files = files.join(broadcast_if_small(fresh), "file_id", "semi")
+        files = join_lookup(files, fresh, ["file_id"], "semi")
 
-    load = f"load={len(earlier)}"
     decoded = stage(exports.decode_exports(files))
-    postings = write_table(exports.loaded_postings(decoded), f"{out_dir}/postings/{load}")
+    postings = write_table(exports.loaded_postings(decoded), f"{out_dir}/postings/load={loads}")
     validate(postings, settings.categories)
-    verdicts = _record_verdicts(decoded, f"{out_dir}/files/{load}", settings)
-    mark_committed(spark, f"{out_dir}/files/{load}")
-    return spark.read.schema(verdicts.schema).parquet(*earlier, f"{out_dir}/files/{load}")
+    _record_verdicts(decoded, f"{ledger}/load={loads}", settings)
+    return read_committed(spark, ledger, exports.VERDICT_SCHEMA)
 
 
 def scan_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -110,7 +114,7 @@ def _scan(spark: SparkSession, data_dir: str, suffix: str, out_dir: str) -> Data
 
 
 def _record_verdicts(decoded: DataFrame, path: str, settings: Settings) -> DataFrame:
-    verdicts = write_table(exports.file_verdicts(decoded, settings.categories), path)
+    verdicts = commit_table(exports.file_verdicts(decoded, settings.categories), path)
     refused = verdicts.where(F.col("status") != exports.LOADED).count()
     if refused:
         log.warning("Skipped %d files; the reasons are in %s", refused, path)

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.functions.dates import utc_week
-from payscope.functions.features import base_features
 from payscope.functions.salary import can_be_modelled, in_usd, log_salary
 from payscope.models.salary_model import SalaryModel
 from payscope.models.selection import forest_model, ridge_model
 from payscope.operators.cleaning import distinct_postings, unlabelled
 from payscope.operators.drift import stability_index
+from payscope.operators.features import with_base_features
 from payscope.operators.propagation import group_keys, propagate
 from payscope.plans.training import load_training_set
 from payscope.runtime import new_folder
@@ -44,11 +44,8 @@ def score_unlabelled(
     model_dir = model_dir or save_pricing_model(spark, data_dir, f"{out_dir}/model", settings)
     model = SalaryModel.load(spark, model_dir)
     shown = ["job_id", "country", "job_level"]
-    rows = distinct_postings(
-        unlabelled(read_postings(spark, data_dir)),
-        *dict.fromkeys([*shown, *model.rules.encoded_columns]),
-        **base_features(model.rules),
-    )
+    postings = with_base_features(unlabelled(read_postings(spark, data_dir)), model.rules)
+    rows = distinct_postings(postings, *shown, *model.rules.inputs)
     estimates = model.price_engineered(rows).select(*shown, *ESTIMATE_COLUMNS)
     return write_table(estimates, f"{out_dir}/estimates")
 
@@ -97,6 +94,6 @@ def feature_drift_psi(
 ) -> DataFrame:
     """The weekly population stability index of the feed's features against the training rows."""
     data = load_training_set(spark, data_dir, settings)
-    derived = {"week_start": utc_week("scraped_at"), **base_features(settings.features)}
-    incoming = read_feed(spark, data_dir).withColumns(derived)
+    deliveries = read_feed(spark, data_dir).withColumn("week_start", utc_week("scraped_at"))
+    incoming = with_base_features(deliveries, settings.features)
     return stability_index(data.train, incoming, data.space, "week_start")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from payscope.operators import validation
 from payscope.operators.cleaning import account_for_rows
-from payscope.operators.splitting import held_out_share
 from payscope.settings import DEFAULTS, Settings
 from payscope.sources.tables import read_postings
 
@@ -34,7 +33,7 @@ def consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_counts(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Account for every raw row: unlabelled, a copy, unusable, in training or in the test set."""
-    share = held_out_share(settings.split.test_size)
+    share = settings.split.test_share
     usable = "(labelled_rows - unusable_rows)"
     test = f"({usable} * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"
     return account_for_rows(read_postings(spark, data_dir)).withColumns(

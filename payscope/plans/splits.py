@@ -29,7 +29,7 @@ def kfold_assign(spark: SparkSession, data_dir: str, *, settings: Settings = DEF
     """The cross-validation fold of each training row."""
     postings = read_postings(spark, data_dir)
     train = _split(postings, settings.split).where("split = 'train'")
-    return assign_folds(train, postings, settings.split.folds).select(*_SHOWN, "fold")
+    return assign_folds(train, postings, settings.split).select(*_SHOWN, "fold")
 
 
 def _split(postings: DataFrame, split: Split) -> DataFrame:

@@ -64,13 +64,25 @@ def checkpoint(table: DataFrame) -> DataFrame:
 
 
 def stage(table: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: for row-level tables that are read a few columns at a time."""
+    """Like `checkpoint`, but as Parquet: for large tables that are read a few columns at a time.
+
+    The folder made here is removed when the application ends.
+    """
     spark = table.sparkSession
     path = new_folder(spark, "stage")
     table.write.parquet(path)
+    file_system, folder = locate(spark, path)
+    file_system.deleteOnExit(folder)
     return spark.read.schema(table.schema).parquet(path)
 
 
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds a path, and the path as it knows it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(location)
+
+
 def collect_bounded(table: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a summary. One that outgrows its bound is an error, never cut short."""
     rows = table.limit(limit + 1).collect()

@@ -2,6 +2,7 @@
 
 import tomllib
 from dataclasses import dataclass, fields, is_dataclass, replace
+from fractions import Fraction
 from itertools import product
 from typing import Any
 
@@ -26,6 +27,21 @@ class FeatureRules:
     missing_tier: int = 1
     encoded_columns: tuple[str, ...] = ("country", "job_level")
 
+    @property
+    def skill_flags(self) -> dict[str, str]:
+        """The name of each skill's flag, with the skill."""
+        return {f"skill_{skill}": skill for skill in self.skills}
+
+    @property
+    def base_features(self) -> tuple[str, ...]:
+        """The numeric model inputs, in the order that models see them."""
+        return ("num_skills", "experience_tier", "is_senior", "is_remote_int", *self.skill_flags)
+
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """All the columns that a model reads."""
+        return (*self.base_features, *self.encoded_columns)
+
 
 @dataclass(frozen=True)
 class Split:
@@ -36,6 +52,17 @@ class Split:
     folds: int = 5
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if not 0 < self.test_size < 1:
+            raise ValueError("test_size must lie between 0 and 1")
+        if self.folds < 2:
+            raise ValueError("Cross-validation needs at least two folds")
+
+    @property
+    def test_share(self) -> Fraction:
+        """The exact decimal that `test_size` was written as, so that 0.2 of 15 rows is 3, not 4."""
+        return Fraction(str(self.test_size))
+
 
 @dataclass(frozen=True)
 class Ridge:
@@ -130,6 +157,8 @@ class Feed:
 
 @dataclass(frozen=True)
 class Settings:
+    """All sections together. Jobs take one as `settings`."""
+
     categories: Categories = Categories()
     features: FeatureRules = FeatureRules()
     split: Split = Split()

@@ -30,6 +30,11 @@ UNSUPPORTED = "unsupported"
 UNREADABLE = "unreadable"
 MISSING_COLUMNS = "missing_columns"
 
+VERDICT_SCHEMA = (
+    "file_id bigint, file_name string, status string, missing_columns string, n_rows bigint, "
+    "n_missing_salary bigint, n_unexpected bigint"
+)
+
 _DECODED = pa.schema(
     [
         ("file_id", pa.int64()),

@@ -1,65 +1,59 @@
 """Upserts on plain Parquet, for clusters without a table format that has MERGE."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from payscope.operators.joins import broadcast_if_small
+from payscope.operators.joins import join_lookup
 from payscope.operators.ranking import top_per_group
 from payscope.sources import storage
 
 _SNAPSHOTS, _CHANGES = "snapshots", "changes"
 
 
+@dataclass(frozen=True)
 class KeyedTable:
     """A full snapshot plus numbered sets of changed rows, each in a folder of its own.
 
-    An upsert writes only the changed rows, however large the table is, and reading lays them
-    over the snapshot. A folder counts once it is complete and is never written again, so a stop
-    at any point leaves the table as it was before the commit or after it. There must be only one
-    writer at a time.
+    An upsert writes only its own rows, however large the table is, and reading lays them over
+    the snapshot. They replace the earlier rows of their keys, unless `combine` is given to
+    reduce a key's old and new rows to one.
+
+    A folder counts once it is complete and is never written again, so a stop at any point leaves
+    the table as it was before the commit or after it. There must be only one writer at a time.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str],
-        compact_after: int = 16,
-    ) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
-        self.keys = list(keys)
-        self.compact_after = compact_after
+    spark: SparkSession
+    path: str
+    schema: StructType
+    keys: Sequence[str]
+    combine: Callable[[DataFrame], DataFrame] | None = None
+    compact_after: int = 16
 
     def last_commit(self) -> int:
         """The number of the newest complete commit; -1 before the first."""
         return max([-1, *self._commits(_SNAPSHOTS), *self._commits(_CHANGES)])
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those whose keys are among the rows of `only`."""
+    def read(self) -> DataFrame:
+        """The current rows."""
         snapshot, changes = self._live_commits()
-        base, changed = self._load(_SNAPSHOTS, snapshot), self._load(_CHANGES, changes)
-        if only is not None and snapshot:
-            wanted = broadcast_if_small(only.select(*self.keys).distinct())
-            base, changed = (part.join(wanted, self.keys, "semi") for part in (base, changed))
+        rows = self._load(_SNAPSHOTS, snapshot)
         if changes:
-            replaced = broadcast_if_small(changed.select(*self.keys))
-            if len(changes) > 1:
-                changed = top_per_group(changed, self.keys, [F.desc("commit")], 1).drop("position")
-            base = base.join(replaced, self.keys, "anti").unionByName(changed)
-        return base.select(*self.schema.fieldNames())
+            rows = self._lay_over(rows, self._load(_CHANGES, changes))
+        return rows.select(*self.schema.fieldNames())
 
     def upsert(self, rows: DataFrame, commit: int) -> None:
-        """Replace all stored rows of each given key. A commit that was made before is ignored.
+        """Store rows under a commit number. One that was made before is ignored, as a replay.
 
-        The first commit is the initial content and may repeat keys; later ones must not.
+        Without `combine`, only the first commit, which is the initial content, may repeat keys.
         """
         last = self.last_commit()
         if commit <= last:
             return
+        rows = self.combine(rows) if self.combine else rows
         self._write(rows, _SNAPSHOTS if last < 0 else _CHANGES, commit)
         if len(self._live_commits()[1]) >= self.compact_after:
             self.compact()
@@ -79,6 +73,16 @@ class KeyedTable:
             if commit not in live[kind]
         ]
 
+    def _lay_over(self, snapshot: DataFrame, changed: DataFrame) -> DataFrame:
+        touched = changed.select(*self.keys).distinct().withColumn("_touched", F.lit(True))
+        marked = join_lookup(snapshot, touched, self.keys, "left")
+        if self.combine:
+            current = self.combine(marked.where("_touched").drop("_touched").unionByName(changed))
+        else:
+            current = top_per_group(changed, self.keys, [F.desc("commit")], 1)
+        untouched = marked.where(F.col("_touched").isNull())
+        return untouched.unionByName(current, allowMissingColumns=True)
+
     def _live_commits(self) -> tuple[list[int], list[int]]:
         snapshot = self._commits(_SNAPSHOTS)[-1:]
         return snapshot, [commit for commit in self._commits(_CHANGES) if commit > snapshot[0]]
@@ -97,5 +101,4 @@ class KeyedTable:
         return reader.parquet(*(self._folder(kind, commit) for commit in commits))
 
     def _write(self, rows: DataFrame, kind: str, commit: int) -> None:
-        storage.write_table(rows.select(*self.schema.fieldNames()), self._folder(kind, commit))
-        storage.mark_committed(self.spark, self._folder(kind, commit))
+        storage.commit_table(rows.select(*self.schema.fieldNames()), self._folder(kind, commit))

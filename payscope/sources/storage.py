@@ -8,8 +8,9 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from payscope.runtime import run_together
+from payscope.runtime import locate, run_together
 
 _COMMIT_MARKER = "_SUCCESS"
 
@@ -33,25 +34,33 @@ def write_tables(
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
-def mark_committed(spark: SparkSession, folder: str) -> None:
-    """Declare a folder complete, whether or not the cluster's committer leaves its own marker."""
-    file_system, marker = _locate(spark, f"{folder}/{_COMMIT_MARKER}")
+def commit_table(table: DataFrame, folder: str) -> DataFrame:
+    """`write_table`, then mark the folder as complete if the cluster's committer has not."""
+    stored = write_table(table, folder)
+    file_system, marker = locate(table.sparkSession, f"{folder}/{_COMMIT_MARKER}")
     if not file_system.exists(marker):
         file_system.create(marker).close()
+    return stored
+
+
+def read_committed(spark: SparkSession, parent: str, schema: StructType | str) -> DataFrame:
+    """The rows of all complete folders in `parent`; none if there is no such folder yet."""
+    folders = [f"{parent}/{name}" for name in committed_folders(spark, parent)]
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def committed_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the complete folders in `parent`. A write that was stopped is not listed."""
-    file_system, location = _locate(spark, parent)
+    file_system, location = locate(spark, parent)
     if not file_system.exists(location):
         return []
     names = sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -61,7 +70,7 @@ def committed_folders(spark: SparkSession, parent: str) -> list[str]:
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
     """Write one JSON file, creating its folders. Readers never see half of it."""
     text = json.dumps(_strict(document), indent=2, ensure_ascii=False, allow_nan=False)
-    file_system, target = _locate(spark, path)
+    file_system, target = locate(spark, path)
     hadoop = spark._jvm.org.apache.hadoop.fs
     draft = hadoop.Path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft)
@@ -77,7 +86,7 @@ def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None
 
 def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read a document that `write_json` wrote."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(path)
     stream = file_system.open(location)
@@ -96,9 +105,3 @@ def _strict(value: Any) -> Any:
     if isinstance(value, float) and not math.isfinite(value):
         return json.dumps(value)
     return value
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    return file_system, file_system.makeQualified(location)

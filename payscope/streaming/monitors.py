@@ -11,13 +11,14 @@ from pyspark.sql.types import StructType
 from payscope.functions.columns import is_outside, or_unknown, percent
 from payscope.functions.dates import utc_day, utc_week
 from payscope.operators.evaluation import with_residuals
-from payscope.runtime import checkpoint, new_folder
+from payscope.runtime import new_folder
 from payscope.settings import DEFAULTS, Settings
 from payscope.sources.keyed_table import KeyedTable
 from payscope.streaming.feed import catch_up, each_batch, read_feed_stream
 from payscope.streaming.pricing import pricing_model
 from payscope.streaming.tables import new_labelled_rows
 
+_WEEKLY = ("week_start", "country_name")
 _ERROR_SUMS = "week_start date, country_name string, n bigint, signed double, absolute double"
 
 
@@ -67,12 +68,9 @@ def stream_bias_monitor(
     out_dir = out_dir or new_folder(spark, "stream-bias")
     feed = read_feed_stream(spark, data_dir, settings.feed.files_per_batch)
     model = pricing_model(spark, data_dir, out_dir, model_dir, settings)
-    keys = ["week_start", "country_name"]
-    table = KeyedTable(spark, f"{out_dir}/weekly_errors", StructType.fromDDL(_ERROR_SUMS), keys)
-
-    def add_up(errors: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("n", "signed", "absolute")]
-        return errors.groupBy(*keys).agg(*sums)
+    table = KeyedTable(
+        spark, f"{out_dir}/weekly_errors", StructType.fromDDL(_ERROR_SUMS), _WEEKLY, _add_up
+    )
 
     def add_batch(batch: DataFrame, number: int) -> None:
         errors = with_residuals(model.price_engineered(batch)).select(
@@ -82,16 +80,20 @@ def stream_bias_monitor(
             F.col("residual").alias("signed"),
             F.abs("residual").alias("absolute"),
         )
-        added = checkpoint(add_up(errors))
-        table.upsert(add_up(table.read(only=added).unionByName(added)), number)
+        table.upsert(errors, number)
 
     scrapes = new_labelled_rows(feed, model.rules, "scraped_at")
     catch_up(spark, out_dir, weekly_errors=each_batch(scrapes, add_batch))
     mae = F.col("absolute") / F.col("n")
     return table.read().select(
-        *keys,
+        *_WEEKLY,
         "n",
         (F.col("signed") / F.col("n")).alias("mean_residual"),
         mae.alias("mae"),
         (mae > settings.targets.legacy_mae).alias("worse_than_legacy"),
     )
+
+
+def _add_up(errors: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("n", "signed", "absolute")]
+    return errors.groupBy(*_WEEKLY).agg(*sums)

@@ -7,16 +7,21 @@ from pyspark.sql import functions as F
 from payscope.models.linear import LinearModel
 from payscope.models.moments import collect_moments
 from payscope.models.salary_model import RIDGE, SalaryModel
-from payscope.operators.joins import broadcast_if_small
+from payscope.operators.joins import join_lookup
 from payscope.plans.pricing import ESTIMATE_COLUMNS, save_pricing_model
 from payscope.plans.training import load_training_set
 from payscope.runtime import new_folder
 from payscope.settings import DEFAULTS, Settings
-from payscope.sources.storage import exists, read_json, write_json, write_table
+from payscope.sources.storage import commit_table, exists, read_committed, read_json, write_json
 from payscope.sources.tables import read_postings
 from payscope.streaming.feed import catch_up, each_batch, read_feed_stream
 from payscope.streaming.tables import new_labelled_rows
 
+_ESTIMATES = (
+    "delivery_id bigint, job_id bigint, unknown_category boolean, pred_log double, "
+    "pred_salary double"
+)
+
 
 def pricing_model(
     spark: SparkSession, data_dir: str, out_dir: str, model_dir: str | None, settings: Settings
@@ -47,10 +52,10 @@ def stream_price_postings(
 
     def append(batch: DataFrame, number: int) -> None:
         estimates = model.price(batch).select("delivery_id", "job_id", *ESTIMATE_COLUMNS)
-        write_table(estimates, f"{out_dir}/estimates/batch={number}")
+        commit_table(estimates, f"{out_dir}/estimates/batch={number}")
 
     catch_up(spark, out_dir, estimates=feed.writeStream.foreachBatch(append))
-    return spark.read.parquet(f"{out_dir}/estimates").drop("batch")
+    return read_committed(spark, f"{out_dir}/estimates", _ESTIMATES)
 
 
 def stream_ridge_refresh(
@@ -84,10 +89,9 @@ def stream_ridge_refresh(
     def refresh(batch: DataFrame, number: int) -> None:
         state = read_json(spark, state_path)
         if number > state["batch"]:
-            arrived = broadcast_if_small(batch.select("job_id").distinct())
-            known = broadcast_if_small(stored_jobs.join(arrived, "job_id", "semi").distinct())
-            added = collect_moments(batch.join(known, "job_id", "anti"), space)
-            publish(np.array(state["moments"]) + added, number)
+            known = join_lookup(stored_jobs, batch.select("job_id").distinct(), ["job_id"], "semi")
+            new_jobs = join_lookup(batch, known.distinct(), ["job_id"], "anti")
+            publish(np.array(state["moments"]) + collect_moments(new_jobs, space), number)
 
     catch_up(spark, out_dir, model=each_batch(new_labelled_rows(feed, rules), refresh))
     n_train = int(read_json(spark, state_path)["moments"][0][0])

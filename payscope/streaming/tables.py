@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.functions.features import base_features
+from payscope.functions.columns import quoted
 from payscope.functions.salary import can_be_modelled, is_labelled, log_salary
 from payscope.operators.cleaning import row_key
+from payscope.operators.features import with_base_features
 from payscope.operators.versions import as_histories, combine_histories
 from payscope.runtime import new_folder
 from payscope.settings import DEFAULTS, FeatureRules, Settings
@@ -40,10 +41,11 @@ def new_labelled_rows(feed: DataFrame, rules: FeatureRules, *also_by: str) -> Da
     A copy can come at any time, so nothing expires; the state holds only fingerprints, and the
     `also_by` columns if deliveries must agree in those too to count as copies.
     """
-    derived = {"log_salary": log_salary(), **base_features(rules), "row_key": row_key()}
-    kept = dict.fromkeys(["job_id", "country", "job_level", *rules.encoded_columns, "salary_avg"])
-    rows = feed.where(can_be_modelled()).select(
-        *kept, *also_by, *(value.alias(name) for name, value in derived.items())
+    kept = ["job_id", "country", "job_level", "salary_avg", "log_salary", *rules.inputs, *also_by]
+    rows = (
+        with_base_features(feed.where(can_be_modelled()), rules)
+        .withColumns({"log_salary": log_salary(), "row_key": row_key()})
+        .select("row_key", *map(quoted, dict.fromkeys(kept)))
     )
     return rows.dropDuplicates(["row_key", *also_by]).drop("row_key")
 
@@ -53,14 +55,10 @@ def stream_latest_postings(
 ) -> DataFrame:
     """Keep each posting's newest version, and a count of its deliveries, in the table `postings`.
 
-    The table itself is the state: each batch is combined with the stored rows of its own jobs.
+    The table itself is the state, and a batch costs the same however large it has grown.
     """
     out_dir = out_dir or new_folder(spark, "stream-latest")
-    histories = as_histories(read_feed_stream(spark, data_dir, settings.feed.files_per_batch))
-    table = KeyedTable(spark, f"{out_dir}/postings", histories.schema, ["job_id"])
-
-    def upsert(batch: DataFrame, number: int) -> None:
-        table.upsert(combine_histories(table.read(only=batch).unionByName(batch)), number)
-
-    catch_up(spark, out_dir, postings=histories.writeStream.foreachBatch(upsert))
+    feed = as_histories(read_feed_stream(spark, data_dir, settings.feed.files_per_batch))
+    table = KeyedTable(spark, f"{out_dir}/postings", feed.schema, ["job_id"], combine_histories)
+    catch_up(spark, out_dir, postings=feed.writeStream.foreachBatch(table.upsert))
     return table.read()
