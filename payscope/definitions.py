@@ -5,22 +5,23 @@ clarity rather than scale, and the tests hold each job to its statement.
 """
 
 import re
+from functools import cache
 from importlib.resources import files
-from importlib.resources.abc import Traversable
 
-_FOLDERS = (files("payscope.plans") / "sql", files("payscope.streaming") / "sql")
-_SHARED = files("payscope.plans") / "sql" / "shared"
 
+def defined_jobs() -> list[str]:
+    """The names of the jobs that have a statement."""
+    return list(_job_statements())
 
-def sql_definitions() -> dict[str, str]:
-    """A complete statement over the input tables for each job that has one."""
-    statements = (item for folder in _FOLDERS for item in _statements(folder).items())
-    return {name: with_shared_steps(statement) for name, statement in statements}
+
+def sql_definition(job: str) -> str:
+    """A job's complete statement over the input tables."""
+    return with_shared_steps(_job_statements()[job])
 
 
 def with_shared_steps(statement: str) -> str:
     """Put the shared steps that a statement reads, and those they read, in front of it."""
-    shared, needed = _statements(_SHARED), {}
+    shared, needed = _statements("payscope.plans", "sql/shared"), {}
 
     def include(text: str) -> None:
         for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
@@ -33,8 +34,13 @@ def with_shared_steps(statement: str) -> str:
     return "WITH " + ",\n".join(steps) + "\nSELECT * FROM result"
 
 
-def _statements(folder: Traversable) -> dict[str, str]:
-    found = (path for path in folder.iterdir() if path.name.endswith(".sql"))
+def _job_statements() -> dict[str, str]:
+    return _statements("payscope.plans", "sql") | _statements("payscope.streaming", "sql")
+
+
+@cache
+def _statements(package: str, folder: str) -> dict[str, str]:
+    found = (path for path in (files(package) / folder).iterdir() if path.name.endswith(".sql"))
     return {
         path.name.removesuffix(".sql"): path.read_text(encoding="utf-8").strip()
         for path in sorted(found, key=lambda path: path.name)

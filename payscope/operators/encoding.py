@@ -78,7 +78,8 @@ class FeatureSpace:
         return dict(zip(self.code_names, [*self.numbers(), *places], strict=True))
 
     def numbers(self) -> list[Column]:
-        return [F.expr(f"coalesce(nanvl(double({quoted(name)}), NULL), 0D)") for name in self.numeric]
+        """The numeric features as doubles, with 0 for a missing one."""
+        return [F.expr(f"nvl(nanvl(double({quoted(name)}), 0D), 0D)") for name in self.numeric]
 
     def place(self, column: str) -> Column:
         """The place of a row's category in the vocabulary, from 1; 0 if null or unseen."""

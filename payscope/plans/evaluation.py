@@ -8,21 +8,10 @@ from payscope.operators import evaluation
 from payscope.runtime import local_table, new_folder
 from payscope.settings import DEFAULTS, Settings
 from payscope.sources.storage import write_json, write_table
-from payscope.sources.tables import read_postings, read_table
+from payscope.sources.tables import read_postings, read_report, read_table
 
 MISSES_PER_COMPANY = 3
 
-_REPORT_SCHEMA = """
-    best_model string,
-    results map<string, struct<MAE: double, RMSE: double, R2: double>>,
-    legacy_mae double,
-    industry_target_mae double,
-    bias_country map<string, double>,
-    bias_level map<string, double>,
-    segment_mae map<string, double>,
-    test_rows double
-"""
-
 
 def evaluation_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
@@ -38,7 +27,7 @@ def evaluation_report(
     pairs = write_table(pairs, f"{out_dir}/residuals")
     report = evaluation.report_fields(contest.winner, results, pairs, settings.targets)
     write_json(spark, f"{out_dir}/metrics.json", report)
-    stored = spark.read.json(f"{out_dir}/metrics.json", _REPORT_SCHEMA, multiLine=True)
+    stored = read_report(spark, f"{out_dir}/metrics.json")
     return _flatten(stored.where(F.col("best_model").isNotNull()))
 
 
@@ -148,7 +137,7 @@ def _flatten(report: DataFrame) -> DataFrame:
         "best_model": F.create_map(winner, by_model("MAE")[winner]),
         **{name: F.col(name) for name in ("bias_country", "bias_level", "segment_mae")},
         **{
-            name: F.create_map(F.lit("all"), name)
+            name: F.create_map(F.lit("all"), F.col(name).cast("double"))
             for name in ("legacy_mae", "industry_target_mae", "test_rows")
         },
     }

@@ -58,6 +58,11 @@ def vif(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) ->
     return inflation_factors(data.train, data.space.numeric, settings.diagnostics.vif_limit)
 
 
+def vif_flags(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """The base features whose VIF is above the limit; none for a healthy set of features."""
+    return vif(spark, data_dir, settings=settings).where("is_high").select("feature", "vif")
+
+
 def fit_linear(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The least-squares model's prediction for every training and test row."""
     data = load_training_set(spark, data_dir, settings)

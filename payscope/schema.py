@@ -48,6 +48,25 @@ FEED_SCHEMA = StructType(
     ]
 )
 
+# The fields of `metrics.json`. A report on outside models has none of those about training.
+REPORT_SCHEMA = """
+    best_model string,
+    results map<string, struct<MAE: double, RMSE: double, R2: double>>,
+    legacy_mae double,
+    industry_target_mae double,
+    bias_country map<string, double>,
+    bias_level map<string, double>,
+    segment_mae map<string, double>,
+    rf_best_params struct<max_depth: int, n_estimators: int>,
+    gb_best_params struct<learning_rate: double, max_depth: int, n_estimators: int>,
+    best_ridge_alpha double,
+    overfit_depth int,
+    vif_table array<struct<Feature: string, VIF: double>>,
+    train_rows bigint,
+    test_rows bigint,
+    feature_cols array<string>
+"""
+
 
 def require_columns(table: DataFrame, required: Iterable[str] = POSTING_COLUMNS) -> None:
     """Raise a ValueError that names every required column the table lacks."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.runtime import collect_bounded, parallelism, stage
-from payscope.schema import FEED_SCHEMA, conform, require_columns
+from payscope.schema import FEED_SCHEMA, REPORT_SCHEMA, conform, require_columns
 from payscope.sources import exports, storage
 from payscope.sources.text_values import typed_postings
 
@@ -71,6 +71,25 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(read_table(spark, data_dir, "posting_feed"), FEED_SCHEMA)
 
 
+def read_feed_stream(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The `posting_feed` table as a stream of deliveries, with its declared schema.
+
+    A declared schema reads an absent column as nulls, so the files are checked first.
+    """
+    path = table_path(spark, data_dir, "posting_feed")
+    require_columns(spark.read.parquet(path), FEED_SCHEMA.fieldNames())
+    if not storage.is_folder(spark, path):
+        # A file stream takes a folder or a pattern, so a single file is given as a pattern.
+        parent, _, name = path.rpartition("/")
+        path = f"{parent}/{{{name}}}"
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return conform(reader.parquet(path), FEED_SCHEMA)
+
+
 def read_keywords(spark: SparkSession, data_dir: str) -> list[str]:
     """The configured skill keywords: lower-cased, distinct and in code point order."""
     keywords = read_table(spark, data_dir, "skill_keywords").select(F.lower("keyword"))
@@ -78,6 +97,11 @@ def read_keywords(spark: SparkSession, data_dir: str) -> list[str]:
     return sorted(row[0] for row in rows)
 
 
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """One row for each `metrics.json` that the path or pattern names."""
+    return spark.read.json(path, REPORT_SCHEMA, multiLine=True, mode="FAILFAST")
+
+
 def _read_workbook(spark: SparkSession, path: str) -> DataFrame:
     decoded = exports.decode_exports(exports.read_drop_folder(spark, path))
     decoded = stage(decoded.repartition(parallelism(decoded)))

@@ -1,4 +1,4 @@
-"""Reading the feed as a stream, and running streaming queries so that they can resume."""
+"""Running streaming queries over the feed so that they can resume."""
 
 from collections.abc import Callable
 
@@ -6,33 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from payscope.runtime import checkpoint
-from payscope.schema import FEED_SCHEMA, conform, require_columns
-from payscope.sources.storage import is_folder
-from payscope.sources.tables import table_path
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_feed_stream(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The `posting_feed` table as a stream of deliveries, with its declared schema.
-
-    A declared schema reads an absent column as nulls, so the files are checked first.
-    """
-    path = table_path(spark, data_dir, "posting_feed")
-    require_columns(spark.read.parquet(path), FEED_SCHEMA.fieldNames())
-    if not is_folder(spark, path):
-        # A file stream takes a folder or a pattern, so a single file is given as a pattern.
-        parent, _, name = path.rpartition("/")
-        path = f"{parent}/{{{name}}}"
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return conform(reader.parquet(path), FEED_SCHEMA)
-
-
 def each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:

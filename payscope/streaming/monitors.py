@@ -14,7 +14,8 @@ from payscope.operators.evaluation import with_residuals
 from payscope.runtime import new_folder
 from payscope.settings import DEFAULTS, Settings
 from payscope.sources.keyed_table import KeyedTable
-from payscope.streaming.feed import catch_up, each_batch, read_feed_stream
+from payscope.sources.tables import read_feed_stream
+from payscope.streaming.feed import catch_up, each_batch
 from payscope.streaming.pricing import pricing_model
 from payscope.streaming.tables import new_labelled_rows
 

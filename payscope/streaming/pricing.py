@@ -13,8 +13,8 @@ from payscope.plans.training import load_training_set
 from payscope.runtime import new_folder
 from payscope.settings import DEFAULTS, Settings
 from payscope.sources.storage import commit_table, exists, read_committed, read_json, write_json
-from payscope.sources.tables import read_postings
-from payscope.streaming.feed import catch_up, each_batch, read_feed_stream
+from payscope.sources.tables import read_feed_stream, read_postings
+from payscope.streaming.feed import catch_up, each_batch
 from payscope.streaming.tables import new_labelled_rows
 
 _ESTIMATES = (

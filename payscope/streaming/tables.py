@@ -11,7 +11,8 @@ from payscope.operators.versions import as_histories, combine_histories
 from payscope.runtime import new_folder
 from payscope.settings import DEFAULTS, FeatureRules, Settings
 from payscope.sources.keyed_table import KeyedTable
-from payscope.streaming.feed import catch_up, read_feed_stream
+from payscope.sources.tables import read_feed_stream
+from payscope.streaming.feed import catch_up
 
 
 def stream_labelled_features(
