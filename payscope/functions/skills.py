@@ -1,6 +1,6 @@
 """Reading the `skills` column, which holds a list printed as text: ['python', "sql"]."""
 
-import re
+import string
 from collections.abc import Sequence
 from itertools import count
 
@@ -15,8 +15,10 @@ _WHOLE_LIST = rf"(?s)\A\s*+\[\s*+(?:{_QUOTED}\s*+(?:,\s*+|(?=\])))*+\]\s*+\z"
 _ITEM = rf"""(?s)['"]((?<='){_IN_SINGLE_QUOTES}|(?<="){_IN_DOUBLE_QUOTES})['"]"""
 _ESCAPE = r"""\\(['"\\])"""
 
-# Such a keyword cannot match a list's own punctuation, nor run from one item into the next.
-_PLAIN_KEYWORD = re.compile(r"[ .+#/-]*[a-z0-9][a-z0-9 .+#/-]*")
+# What a list has between its items, and what can read differently once an item is taken out of
+# it: quotes, escapes, and the one letter whose lower case depends on its neighbours.
+_PUNCTUATION = set("[]," + string.whitespace)
+_CONTEXTUAL = set("'\"\\σς")
 
 
 def is_well_formed(skills: str = "skills") -> Column:
@@ -42,10 +44,10 @@ def searchable_skills(keywords: Sequence[str], skills: str = "skills") -> Column
     For plain keywords that is the printed list itself. Only unusual ones need the items taken
     out, which are then joined by a control character that no keyword has. Null if not a list.
     """
-    needles = [keyword.lower() for keyword in keywords]
-    if all(_PLAIN_KEYWORD.fullmatch(needle) for needle in needles):
+    letters = [set(keyword.lower()) for keyword in keywords]
+    used = set().union(*letters)
+    if used.isdisjoint(_CONTEXTUAL) and not any(own <= _PUNCTUATION for own in letters):
         return F.when(is_well_formed(skills), F.lower(skills))
-    used = set("".join(needles))
     separator = next(chr(code) for code in count() if chr(code) not in used)
     joined = F.array_join(F.regexp_extract_all(skills, F.lit(_ITEM)), separator)
     return F.when(is_well_formed(skills) & F.col(skills).rlike(_ITEM), F.lower(_unescape(joined)))

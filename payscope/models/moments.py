@@ -5,7 +5,7 @@ add up across sets, so one Spark pass serves every fold, market, penalty and str
 """
 
 from collections import defaultdict
-from collections.abc import Hashable
+from collections.abc import Hashable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -58,6 +58,12 @@ def moments_by(
     return moments
 
 
+def without_features(moments: np.ndarray, positions: Sequence[int]) -> np.ndarray:
+    """The moments that the rows would have if the given features were always 0."""
+    kept = np.isin(np.arange(len(moments)) - 1, positions, invert=True)
+    return moments * np.outer(kept, kept)
+
+
 def centred(moments: np.ndarray) -> np.ndarray:
     """Sums of products of (features, target) around their means; exactly 0 for a constant."""
     if moments[0, 0] <= 0:

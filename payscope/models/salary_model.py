@@ -41,7 +41,11 @@ class SalaryModel:
         return priced.withColumns({"unknown_category": unknown, "pred_salary": F.expm1("pred_log")})
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write `model.json`, and a tree model's `trees` table, in place of any earlier model."""
+        """Write `model.json`, and a tree model's table of trees, in place of any earlier model.
+
+        Trees go to whichever of two folders is not in use, and `model.json` is switched last. A
+        stop therefore leaves the earlier model whole.
+        """
         regressor = self.regressor
         document = {
             "name": self.name,
@@ -50,7 +54,10 @@ class SalaryModel:
             "features": regressor.space.to_document(),
         }
         if isinstance(regressor, TreeEnsemble):
-            write_table(regressor.trees, f"{path}/trees")
+            earlier = read_json(spark, f"{path}/model.json") if self.is_saved(spark, path) else {}
+            folder = "trees-b" if earlier.get("tree_table") == "trees-a" else "trees-a"
+            write_table(regressor.trees, f"{path}/{folder}")
+            document["tree_table"] = folder
             document["trees"] = {
                 "n_trees": regressor.n_trees,
                 "depth": regressor.depth,
@@ -70,8 +77,8 @@ class SalaryModel:
         document = read_json(spark, f"{path}/model.json")
         space = FeatureSpace.from_document(document["features"])
         if "trees" in document:
-            trees = checkpoint(spark.read.schema(TREE_SCHEMA).parquet(f"{path}/trees"))
-            regressor = TreeEnsemble(space, trees, **document["trees"])
+            trees = spark.read.schema(TREE_SCHEMA).parquet(f"{path}/{document['tree_table']}")
+            regressor = TreeEnsemble(space, checkpoint(trees), **document["trees"])
         else:
             regressor = LinearModel(space, document["intercept"], tuple(document["coefficients"]))
         rules = overridden(FeatureRules(), document["rules"])

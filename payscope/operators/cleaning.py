@@ -41,9 +41,15 @@ def distinct_postings(postings: DataFrame, *kept: str, **derived: Column) -> Dat
     Rows are compared on all posting columns, but descriptions are most of the bytes and few jobs
     need them afterwards. So the fingerprint goes through the shuffle in their place.
     """
+    return counted_postings(postings, *kept, **derived).drop("copies")
+
+
+def counted_postings(postings: DataFrame, *kept: str, **derived: Column) -> DataFrame:
+    """`distinct_postings`, each with the number of its `copies`, itself included."""
     named = [value.alias(name) for name, value in derived.items()]
     columns = [quoted(name) for name in dict.fromkeys(kept)]
-    return postings.select(row_key().alias("row_key"), *columns, *named).distinct()
+    rows = postings.select(row_key().alias("row_key"), *columns, *named)
+    return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("copies"))
 
 
 def modelling_rows(postings: DataFrame, *kept: str, **derived: Column) -> DataFrame:
@@ -53,34 +59,30 @@ def modelling_rows(postings: DataFrame, *kept: str, **derived: Column) -> DataFr
 
 def account_for_rows(postings: DataFrame) -> DataFrame:
     """One row that counts what cleaning does with the raw rows, from a single scan."""
-    fates = _count_fates(postings)
-    return fates.agg(*(F.zeroifnull(F.sum(fate)).alias(f"{fate}_rows") for fate in fates.columns))
+    key = F.when(is_labelled(), row_key()).alias("row_key")
+    sets_of_copies = postings.groupBy(key, can_be_modelled().alias("usable")).count()
+    size, has_label = F.col("count"), F.col("row_key").isNotNull()
+    counts = {
+        "raw_rows": F.sum(size),
+        "unlabelled_rows": F.sum(F.when(~has_label, size)),
+        "duplicate_rows": F.sum(F.when(has_label, size - 1)),
+        "labelled_rows": F.count_if(has_label),
+        "unusable_rows": F.count_if(has_label & ~F.col("usable")),
+    }
+    return sets_of_copies.agg(*(F.zeroifnull(n).alias(name) for name, n in counts.items()))
 
 
-def rows_set_aside(postings: DataFrame) -> DataFrame:
+def rows_set_aside(postings: DataFrame, counted_labelled: DataFrame) -> DataFrame:
     """The raw rows that no model sees: their `job_id`, the `reason`, and how many `n_rows`."""
-    reasons = ["unlabelled", "duplicate", "unusable"]
-    listed = _count_fates(postings, "job_id").unpivot("job_id", reasons, "reason", "n_rows")
-    return listed.where(F.col("n_rows") > 0)
-
-
-def _count_fates(postings: DataFrame, *kept: str) -> DataFrame:
-    """For each set of copies, how many of its rows meet each fate."""
-    key = F.when(is_labelled(), row_key()).alias("row_key")
-    copies = postings.select(*kept, key, can_be_modelled().alias("usable"))
-    size, has_label = F.col("count"), F.col("row_key").isNotNull()
-    return (
-        copies.groupBy(*copies.columns)
-        .count()
-        .select(
-            *kept,
-            size.alias("raw"),
-            F.when(~has_label, size).alias("unlabelled"),
-            F.when(has_label, size - 1).alias("duplicate"),
-            has_label.cast("long").alias("labelled"),
-            (has_label & ~F.col("usable")).cast("long").alias("unusable"),
-        )
+    without_pay = unlabelled(postings).select(
+        "job_id", F.lit("unlabelled").alias("reason"), F.lit(1).alias("n_rows")
     )
+    losses = [
+        (F.col("copies") - 1).alias("duplicate"),
+        (~has_usable_salary()).cast("long").alias("unusable"),
+    ]
+    dropped = counted_labelled.unpivot("job_id", losses, "reason", "n_rows")
+    return without_pay.unionByName(dropped.where(F.col("n_rows") > 0))
 
 
 def correct_currency(postings: DataFrame, rule: CurrencyRule = DEFAULTS.currency) -> DataFrame:

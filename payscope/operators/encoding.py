@@ -72,6 +72,11 @@ class FeatureSpace:
     def code_names(self) -> list[str]:
         return [f"_x{index}" for index in range(len(self.columns))]
 
+    def positions(self, column: str) -> list[int]:
+        """The places in the vector, from 0, of the features that are read from a column."""
+        sources = [*self.numeric, *(source for source, _ in self._categories())]
+        return [index for index, source in enumerate(sources) if source == column]
+
     def codes(self) -> dict[str, Column]:
         """The numbers, then each category's place in its vocabulary (0 if it has none)."""
         places = [self.place(column) for column in self.vocabularies]

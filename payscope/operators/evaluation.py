@@ -24,6 +24,9 @@ from payscope.settings import DEFAULTS, FeatureRules, Targets
 MAX_REGISTERED_MODELS = 10_000
 MAX_REPORT_GROUPS = 100_000
 
+# A 95% confidence interval reaches this many standard errors to either side.
+_Z_95 = 1.96
+
 RESIDUAL_COLUMNS = (
     "model_name",
     "job_id",
@@ -64,16 +67,26 @@ def pair_predictions(postings: DataFrame, predictions: DataFrame, *kept: str) ->
     """
     job = ["job_id"]
     actual = modelling_rows(postings, *job, "country", "job_level", "salary_avg", *kept)
-    usable = _usable(predictions)
-    hot = run_together(
-        postings.sparkSession, lambda: hot_keys(postings, job), lambda: hot_keys(usable, job)
+    stated = predictions.select("job_id", "model_name", "pred_log")
+    usable = stated.where(F.col("job_id").isNotNull() & is_finite("pred_log"))
+    (actual, hot_in_actual), (usable, hot_in_usable) = run_together(
+        postings.sparkSession,
+        lambda: _with_hot_jobs(actual.drop("row_key"), postings),
+        lambda: _with_hot_jobs(usable.distinct(), usable),
     )
-    return join_salted(actual.drop("row_key"), usable.distinct(), job, "inner", *hot)
+    return join_salted(actual, usable, job, "inner", hot_in_actual, hot_in_usable)
 
 
-def _usable(predictions: DataFrame) -> DataFrame:
-    stated = predictions.select("job_id", "model_name", "pred_log")
-    return stated.where(F.col("job_id").isNotNull() & is_finite("pred_log"))
+def _with_hot_jobs(distinct: DataFrame, raw: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Rows without copies, and the jobs that are hot among them.
+
+    Usually the raw ids show that there are none. If not, the rows are measured themselves: to
+    salt a job that has only copies would multiply all of its partners for nothing.
+    """
+    if not hot_keys(raw, ["job_id"]):
+        return distinct, []
+    stored = stage(distinct)
+    return stored, hot_keys(stored, ["job_id"])
 
 
 def scores(predicted: DataFrame, *groups: str) -> DataFrame:
@@ -151,6 +164,33 @@ def hold_contest(
     return Contest(common, results)
 
 
+def margins_of_victory(contest: Contest) -> DataFrame:
+    """By how much each rival's absolute error exceeds the winner's, job by job.
+
+    Models miss on the same hard postings, so these paired differences are far less noisy than
+    the two MAEs. `is_clear` means that the margin's 95% confidence interval lies above zero.
+    """
+    miss = F.avg(F.abs("residual")).alias("miss")
+    by_job = stage(contest.pairs.groupBy("job_id", "model_name").agg(miss))
+    is_winner = F.col("model_name") == contest.winner
+    winning = by_job.where(is_winner).select("job_id", F.col("miss").alias("winning_miss"))
+    gap, n = F.col("miss") - F.col("winning_miss"), F.count("*")
+    standard_error = F.stddev_samp(gap) / F.sqrt(n)
+    is_clear = F.coalesce(F.avg(gap) > _Z_95 * standard_error, F.lit(False))
+    return (
+        by_job.where(~is_winner)
+        .join(winning, "job_id")
+        .groupBy("model_name", F.lit(contest.winner).cast("string").alias("winner"))
+        .agg(
+            n.alias("n_jobs"),
+            F.avg(gap).alias("margin"),
+            standard_error.alias("standard_error"),
+            percent(F.count_if(gap < 0), n).alias("closer_pct"),
+            is_clear.alias("is_clear"),
+        )
+    )
+
+
 def error_rank(error: float) -> float:
     """An error without the digits that depend on the order of a sum, so that equal models tie."""
     return float(f"{error:.12g}")
@@ -212,6 +252,21 @@ def scatter_points(residuals: DataFrame) -> DataFrame:
     )
 
 
+def calibration(residuals: DataFrame, bands_per_log_unit: int = 10) -> DataFrame:
+    """Each model's predicted and stated pay within narrow bands of its predictions."""
+    band = F.floor(F.col("pred_log") * bands_per_log_unit)
+    return residuals.groupBy(
+        "model_name",
+        F.expm1(band / bands_per_log_unit).alias("band_low"),
+        F.expm1((band + 1) / bands_per_log_unit).alias("band_high"),
+    ).agg(
+        F.count("*").alias("n"),
+        F.avg("pred_sal").alias("mean_predicted"),
+        F.avg("actual_sal").alias("mean_actual"),
+        F.avg(F.abs("residual")).alias("mae"),
+    )
+
+
 def scores_leaving_out(residuals: DataFrame, column: str) -> DataFrame:
     """Each model's scores without one value of `column` at a time, from a single aggregation.
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from payscope.functions.columns import text_array
 from payscope.functions.features import experience_tier, is_senior, remote_flag
-from payscope.functions.salary import log_salary
+from payscope.functions.salary import has_usable_salary, log_salary
 from payscope.functions.skills import searchable_skills
-from payscope.operators.cleaning import modelling_rows
+from payscope.operators.cleaning import counted_postings, labelled
 from payscope.operators.encoding import FeatureSpace
 from payscope.settings import DEFAULTS, FeatureRules
 
@@ -35,20 +35,28 @@ def with_base_features(postings: DataFrame, rules: FeatureRules = DEFAULTS.featu
 def with_matched_keywords(postings: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """Add `matched`: the keywords, in lower case, that some item of the skills list contains."""
     needles = text_array([keyword.lower() for keyword in keywords])
-    matched = F.filter(needles, lambda needle: F.col(_SKILL_TEXT).contains(needle))
+    text = F.col(_SKILL_TEXT)
+    # Were the text named only inside the loop, the optimizer would move its parsing there.
+    matched = F.when(text.isNotNull(), F.filter(needles, lambda needle: text.contains(needle)))
     searchable = postings.withColumn(_SKILL_TEXT, searchable_skills(keywords))
-    return searchable.withColumn("matched", matched).drop(_SKILL_TEXT)
+    return searchable.withColumn("matched", matched.otherwise(text_array([]))).drop(_SKILL_TEXT)
 
 
-def engineered_rows(
+def engineered_labelled(
     postings: DataFrame, rules: FeatureRules = DEFAULTS.features, *kept: str
 ) -> DataFrame:
-    """The modelling rows with their target, base features, categories and any `kept` columns."""
+    """Each different labelled posting with its `copies`, target, features and `kept` columns."""
     shown = ("job_id", "country", "job_level", "salary_avg")
-    rows = modelling_rows(with_base_features(postings, rules), *shown, *rules.inputs, *kept)
+    featured = with_base_features(labelled(postings), rules)
+    rows = counted_postings(featured, *shown, *rules.inputs, *kept)
     return rows.withColumn("log_salary", log_salary())
 
 
+def engineered_rows(postings: DataFrame, rules: FeatureRules = DEFAULTS.features) -> DataFrame:
+    """The modelling rows with their target, base features and categories."""
+    return engineered_labelled(postings, rules).where(has_usable_salary()).drop("copies")
+
+
 def learn_space(rows: DataFrame, rules: FeatureRules = DEFAULTS.features) -> FeatureSpace:
     """The base features, followed by an indicator for every category among the rows."""
     return FeatureSpace.learn(rows, rules.base_features, rules.encoded_columns)

@@ -34,7 +34,7 @@ def join_lookup(
     move. If not, both sides are shuffled, with the rows' hot keys salted.
     """
     lookup = checkpoint(lookup)
-    if _size_in_bytes(lookup) <= BROADCAST_BYTES:
+    if fits_in_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how)
     return join_salted(rows, lookup.hint("merge"), keys, how, hot_keys(rows, keys))
 
@@ -85,8 +85,8 @@ def _salt(
     )
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """For the columns that lookups have: text, numbers, and arrays and structs of numbers."""
+def fits_in_broadcast(table: DataFrame) -> bool:
+    """Measure a stored table of text, numbers, and arrays and structs of numbers."""
     sizes = ["16L"]
     for field in table.schema:
         name = quoted(field.name)
@@ -98,4 +98,5 @@ def _size_in_bytes(table: DataFrame) -> int:
             sizes.append(str(16 + 8 * len(field.dataType)))
         else:
             sizes.append("8")
-    return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+    size = table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+    return size <= BROADCAST_BYTES

@@ -60,8 +60,9 @@ def _in_slices(
         .where(F.col("_total") > F.col("n"))
         .drop("n")
     )
+    within = running_counts_in_task(sliced.repartitionById(slices, "_slice"), keys, order)
     return (
-        join_on(running_counts_in_task(sliced, keys, order), F.broadcast(spanning), keys, "left")
+        join_on(within, F.broadcast(spanning), keys, "left")
         .withColumn("before", F.col("before") + F.zeroifnull("_offset"))
         .withColumn("total", F.coalesce("_total", "total"))
         .drop("_slice", "_offset", "_total")

@@ -3,10 +3,18 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payscope.operators.joins import join_lookup
+from payscope.operators.joins import fits_in_broadcast, join_lookup
+from payscope.runtime import checkpoint, stage
 
 _TERM = r"[\p{L}\p{Nd}]{2,}+"
 
+# Of a vocabulary that is too large to broadcast, at most this many short terms still are.
+COMMON_TERMS = 500_000
+_SHORT_TERM_BYTES = 64
+
+# The two halves of a document's `row_key`.
+_KEY = ["high", "low"]
+
 
 def terms(text: str = "description") -> Column:
     """The text's lower-cased runs of two or more letters and digits, in order."""
@@ -14,32 +22,28 @@ def terms(text: str = "description") -> Column:
 
 
 def term_counts(documents: DataFrame, *kept: str) -> DataFrame:
-    """One row per document and `term`, with its count `tf`; one with nulls if there is no term.
+    """One row per document and `term`, with its count `tf`.
 
     Equal terms are counted as runs in the document's sorted array. Grouping the unfolded words
     instead would build a hash table with an entry for nearly every word of the corpus.
     """
-    words, ends = F.col("words"), F.col("ends")
-
-    def end_of_run(word: Column, index: Column) -> Column:
-        return F.when(~word.eqNullSafe(F.get(words, index + 1)), index + 1)
-
-    def counted(end: Column, index: Column) -> Column:
-        length = end - F.zeroifnull(F.get(ends, index - 1))
-        return F.struct(F.get(words, end - 1).alias("term"), length.alias("tf"))
-
-    return (
+    words = F.col("words")
+    places = F.sequence(F.lit(0), F.size(words))
+    edges = F.filter(places, lambda at: ~F.get(words, at - 1).eqNullSafe(F.get(words, at)))
+    # An inner explode would add a check for empty arrays, which works them out a second time.
+    runs = (
         documents.withColumn("words", F.sort_array(terms()))
-        .withColumn("ends", F.array_compact(F.transform(words, end_of_run)))
-        .withColumn("runs", F.transform(ends, counted))
-        .select(*kept, F.inline_outer("runs"))
+        .withColumn("edges", edges)
+        .select(*kept, "words", "edges", F.posexplode_outer("edges").alias("run", "start"))
     )
+    length = F.get("edges", F.col("run") + 1) - F.col("start")
+    counted = runs.select(*kept, F.get(words, "start").alias("term"), length.alias("tf"))
+    return counted.where(F.col("tf").isNotNull())
 
 
 def document_frequencies(documents: DataFrame) -> DataFrame:
     """For each `term`, the number of descriptions `df` that contain it."""
-    occurrences = documents.select(F.explode(F.array_distinct(terms())).alias("term"))
-    return occurrences.groupBy("term").agg(F.count("*").alias("df"))
+    return _occurrences(documents).groupBy("term").agg(F.count("*").alias("df"))
 
 
 def inverse_frequency(n_documents: int) -> Column:
@@ -50,15 +54,44 @@ def inverse_frequency(n_documents: int) -> Column:
 def tfidf(documents: DataFrame, training: DataFrame, *kept: str) -> DataFrame:
     """One row per document and term known from `training`, with unit-length `weight`s.
 
-    Documents are spread and sorted by their `row_key` before they unfold into terms. Scaling
-    then happens where the document is, and the far more numerous term rows stay put for as long
-    as the vocabulary can be broadcast.
+    Term rows far outnumber documents, so they are never shuffled. Documents are spread and sorted
+    by their `row_key` before they unfold, and meet the vocabulary where they are: its common terms
+    by broadcast, and its rare ones, if it is too large for that, as a column of their own.
     """
-    vocabulary = document_frequencies(training)
-    vocabulary = vocabulary.withColumn("idf", inverse_frequency(training.count()))
-    key = documents.select("row_key.*").columns
-    placed = documents.select("*", "row_key.*").repartition(*key).sortWithinPartitions(*key)
-    known = join_lookup(term_counts(placed, *key, *kept), vocabulary, ["term"])
-    raw = F.col("tf") * F.col("idf")
-    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*key)))
+    documents = documents.select("*", "row_key.*")
+    vocabulary = checkpoint(document_frequencies(training))
+    if fits_in_broadcast(vocabulary):
+        common = vocabulary
+        documents = documents.withColumn("rare", F.lit(None).cast("map<string, bigint>"))
+    else:
+        common = _common_terms(vocabulary)
+        documents = documents.join(_rare_terms(documents, vocabulary, common), _KEY, "left")
+
+    placed = documents.repartition(*_KEY).sortWithinPartitions(*_KEY)
+    known = (
+        term_counts(placed, *_KEY, *kept, "rare")
+        .join(F.broadcast(common), "term", "left")
+        .withColumn("df", F.coalesce("df", F.try_element_at("rare", "term")))
+        .where(F.col("df").isNotNull())
+    )
+    raw = F.col("tf") * inverse_frequency(training.count())
+    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*_KEY)))
     return known.select(*kept, "term", "tf", "df", (raw / length).alias("weight"))
+
+
+def _occurrences(documents: DataFrame, *kept: str) -> DataFrame:
+    return documents.select(*kept, F.explode(F.array_distinct(terms())).alias("term"))
+
+
+def _common_terms(vocabulary: DataFrame) -> DataFrame:
+    """The short terms with such a share of all occurrences that only `COMMON_TERMS` can have it."""
+    least = vocabulary.agg(F.sum("df")).first()[0] / COMMON_TERMS
+    return vocabulary.where((F.col("df") >= least) & (F.octet_length("term") <= _SHORT_TERM_BYTES))
+
+
+def _rare_terms(documents: DataFrame, vocabulary: DataFrame, common: DataFrame) -> DataFrame:
+    """For each document that has other known terms, a map `rare` from those to their `df`."""
+    uncommon = _occurrences(documents, *_KEY).join(F.broadcast(common), "term", "anti")
+    known = join_lookup(stage(uncommon), vocabulary, ["term"])
+    frequencies = F.map_from_entries(F.collect_list(F.struct("term", "df")))
+    return known.groupBy(*_KEY).agg(frequencies.alias("rare"))

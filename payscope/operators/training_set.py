@@ -7,8 +7,9 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payscope.functions.salary import has_usable_salary
 from payscope.operators.encoding import FeatureSpace
-from payscope.operators.features import engineered_rows, learn_space
+from payscope.operators.features import engineered_labelled, learn_space
 from payscope.operators.splitting import assign_folds, split_train_test, with_draw
 from payscope.runtime import run_together
 from payscope.settings import DEFAULTS, Settings
@@ -19,11 +20,13 @@ class TrainingSet:
     """The modelling rows, engineered and split.
 
     The raw postings are scanned once. `rows` is a stored table without their text, so the many
-    passes of fitting and tuning read a few bytes per posting.
+    passes of fitting and tuning read a few bytes per posting. `labelled` is that table before the
+    split, with the rows that have no usable salary.
     """
 
     rows: DataFrame
     space: FeatureSpace
+    labelled: DataFrame
     postings: DataFrame
     settings: Settings
 
@@ -32,13 +35,15 @@ class TrainingSet:
         """Clean, engineer and split raw postings, carrying any `kept` columns along."""
         split = settings.split
         strata = [split.stratify] if split.stratify else []
-        rows = with_draw(engineered_rows(postings, settings.features, *strata, *kept), split.seed)
+        engineered = engineered_labelled(postings, settings.features, *strata, *kept)
+        labelled = with_draw(engineered, split.seed)
+        rows = labelled.where(has_usable_salary()).drop("copies")
         sides, space = run_together(
             postings.sparkSession,
             lambda: split_train_test(rows, postings, split),
             lambda: learn_space(rows, settings.features),
         )
-        return cls(sides, space, postings, settings)
+        return cls(sides, space, labelled, postings, settings)
 
     @property
     def train(self) -> DataFrame:

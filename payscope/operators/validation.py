@@ -7,17 +7,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-from payscope.functions.columns import is_finite, is_outside, percent, quoted, varies
+from payscope.functions.columns import fingerprint, is_finite, is_outside, percent, quoted, varies
 from payscope.functions.salary import is_labelled
 from payscope.functions.skills import skill_count
 from payscope.operators.cleaning import row_key
 from payscope.operators.joins import join_lookup
+from payscope.runtime import stage
+from payscope.schema import CONTENT_COLUMNS
 from payscope.settings import DEFAULTS, Categories
 
 log = logging.getLogger(__name__)
 
 MIDPOINT_TOLERANCE = 0.01
 _VALUES_IN_WARNING = 50
+_SPACING = r"[ \t\r\n\u00a0]+"
 
 
 def validate(postings: DataFrame, expected: Categories = DEFAULTS.categories) -> None:
@@ -100,3 +103,30 @@ def conflicting_ids(postings: DataFrame) -> DataFrame:
         F.concat_ws(",", *differing).alias("differing_columns"),
     )
     return jobs.where(F.col("n_versions") > 1)
+
+
+def reposts(postings: DataFrame) -> DataFrame:
+    """The job ids whose advert, equal in every other column, also stands under another id."""
+    advert = fingerprint(CONTENT_COLUMNS).alias("advert")
+    listings = stage(postings.select(advert, "job_id", is_labelled().alias("labelled")).distinct())
+    adverts = listings.groupBy("advert").agg(
+        F.min("job_id").alias("first_job_id"), F.count("*").alias("n_job_ids")
+    )
+    repeated = join_lookup(listings, adverts.where(F.col("n_job_ids") > 1), ["advert"])
+    return repeated.select("job_id", "first_job_id", "n_job_ids", "labelled")
+
+
+def spelling_variants(postings: DataFrame, column: str) -> DataFrame:
+    """The names that differ from another only in case and spacing, with the `usual_name`.
+
+    That is the spelling with the most rows, or the first of those in code point order.
+    """
+    folded = F.trim(F.regexp_replace(F.lower(column), _SPACING, " "))
+    counts = postings.dropna(subset=column).groupBy(column).agg(F.count("*").alias("n_rows"))
+    spellings = stage(counts.withColumn("folded", folded))
+    names = spellings.groupBy("folded").agg(
+        F.min_by(column, F.struct(-F.col("n_rows"), column)).alias("usual_name"),
+        F.count("*").alias("n_spellings"),
+    )
+    variants = join_lookup(spellings, names.where(F.col("n_spellings") > 1), ["folded"])
+    return variants.select(column, "usual_name", "n_rows", "n_spellings")

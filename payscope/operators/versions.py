@@ -1,14 +1,16 @@
-"""Keeping the newest scrape of each posting."""
+"""Keeping the newest scrape of each posting, and comparing it with the first."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payscope.functions.columns import percent
+from payscope.functions.salary import can_be_modelled
 from payscope.operators.joins import join_lookup
-from payscope.schema import POSTING_COLUMNS
+from payscope.schema import CONTENT_COLUMNS, POSTING_COLUMNS
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
-_CONTENT = [name for name in POSTING_COLUMNS if name != "job_id"]
+_MICROS_PER_DAY = 86_400e6
 
 
 def _recency() -> Column:
@@ -33,7 +35,7 @@ def combine_histories(histories: DataFrame) -> DataFrame:
     Results can be combined again in any order, so it does not matter how deliveries are batched,
     and a job with very many of them is reduced before the shuffle.
     """
-    version = F.struct(*_CONTENT, "delivery_id", "scraped_at")
+    version = F.struct(*CONTENT_COLUMNS, "delivery_id", "scraped_at")
     jobs = histories.groupBy("job_id").agg(
         F.max_by(version, _recency()).alias("newest"),
         F.min("first_scraped_at").alias("first_scraped_at"),
@@ -42,6 +44,31 @@ def combine_histories(histories: DataFrame) -> DataFrame:
     return jobs.select("job_id", "newest.*", "first_scraped_at", "n_deliveries")
 
 
+def pay_revisions(deliveries: DataFrame) -> DataFrame:
+    """The jobs whose newest scrape states other pay than their first, and what the `change` is."""
+    pay = F.when(can_be_modelled(), F.col("salary_avg"))
+    jobs = deliveries.groupBy("job_id").agg(
+        F.min_by(pay, _recency()).alias("first_salary"),
+        F.max_by(pay, _recency()).alias("last_salary"),
+        (F.unix_micros(F.max("scraped_at")) - F.unix_micros(F.min("scraped_at"))).alias("micros"),
+    )
+    first, last = F.col("first_salary"), F.col("last_salary")
+    change = (
+        F.when(first.isNull(), "disclosed")
+        .when(last.isNull(), "withdrawn")
+        .when(last > first, "raised")
+        .otherwise("cut")
+    )
+    return jobs.where(~first.eqNullSafe(last)).select(
+        "job_id",
+        change.alias("change"),
+        first,
+        last,
+        percent(last - first, first).alias("change_pct"),
+        (F.col("micros") / _MICROS_PER_DAY).alias("days_apart"),
+    )
+
+
 def initial_store(postings: DataFrame) -> DataFrame:
     """The different postings as a stored table that no scrape has touched yet."""
     return postings.distinct().withColumns(

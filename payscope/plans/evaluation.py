@@ -54,6 +54,11 @@ def best_model(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAU
     return scorecard(spark, data_dir, settings=settings).where("is_best").drop("is_best")
 
 
+def winner_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winner's lead over each other registered model, and whether it is more than chance."""
+    return evaluation.margins_of_victory(_contest(spark, data_dir, DEFAULTS))
+
+
 def baseline_comparison(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -98,6 +103,14 @@ def actual_vs_predicted(
     return evaluation.scatter_points(_contest(spark, data_dir, settings).winning_pairs)
 
 
+def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's mean stated pay per band of predicted pay, to show where it prices too low.
+
+    Unlike the points of `actual_vs_predicted`, the bands are few enough to draw at any scale.
+    """
+    return evaluation.calibration(_pairs(spark, data_dir))
+
+
 def scores_without_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's scores with one country left out, to show which market causes the error."""
     return evaluation.scores_leaving_out(_pairs(spark, data_dir), "country_name")

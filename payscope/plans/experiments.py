@@ -6,10 +6,10 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.functions.columns import or_unknown
+from payscope.functions.columns import UNKNOWN, or_unknown
 from payscope.functions.salary import in_usd, log_salary
 from payscope.models.linear import LinearModel
-from payscope.models.moments import moments_by
+from payscope.models.moments import collect_moments, moments_by, without_features
 from payscope.models.salary_model import RIDGE
 from payscope.models.selection import ridge_model
 from payscope.models.self_training import self_train
@@ -26,6 +26,9 @@ from payscope.runtime import collect_bounded, local_table, run_together, stage
 from payscope.settings import DEFAULTS, Settings
 from payscope.sources.tables import read_postings
 
+# What is left out of the model that the others are compared with.
+NOTHING = "(nothing)"
+
 
 def median_baseline(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
@@ -90,24 +93,52 @@ def remote_experience_interaction(
     return scored.select("variant", "n", coefficient, "mae", "rmse", "r2")
 
 
+def feature_ablation(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The ridge model's test scores when it is refitted without each input column in turn.
+
+    This ranks the inputs when a linear model wins, which has no importances of its own. A column
+    that the others can stand in for loses nothing. One pass fits all the models.
+    """
+    data = load_training_set(spark, data_dir, settings)
+    space, moments = data.space, collect_moments(data.train, data.space)
+
+    def refitted(left_out: str) -> Column:
+        remaining = without_features(moments, space.positions(left_out))
+        return LinearModel.from_moments(remaining, space, settings.ridge.alpha).prediction()
+
+    predictions = {name: refitted(name) for name in (NOTHING, *space.columns)}
+    scored = collect_bounded(_score_each(data.test, predictions, "name"), len(predictions), "fits")
+    (full,) = (row for row in scored if row.name == NOTHING)
+    table = [(*row, row.mae - full.mae) for row in scored]
+    schema = "left_out string, n bigint, mae double, rmse double, r2 double, mae_change double"
+    return local_table(spark, table, schema)
+
+
 def per_country_models(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each market's own ridge model against the global one. One pass fits them all."""
+    """Each market's own ridge model against the global one. One pass fits all the markets."""
     data = load_training_set(spark, data_dir, settings)
     market, alpha = or_unknown("country"), settings.ridge.alpha
-    moments = moments_by(data.train, data.space, market)
+    # Country indicators are constant within a market, and so have no weight. The exception is
+    # the market that missing countries share with a country spelled like their label.
+    vocabularies = data.space.vocabularies.items()
+    space = replace(
+        data.space,
+        vocabularies={name: (UNKNOWN,) if name == "country" else v for name, v in vocabularies},
+    )
+    moments, overall = run_together(
+        spark, lambda: moments_by(data.train, space, market), lambda: ridge_model(data).regressor
+    )
     fitted = [
-        (name, int(own[0, 0]), LinearModel.from_moments(own, data.space, alpha).parameters())
+        (name, int(own[0, 0]), LinearModel.from_moments(own, space, alpha).parameters())
         for name, own in moments.items()
     ]
     models = local_table(spark, fitted, "country_name string, n_train bigint, own array<double>")
-    overall = LinearModel.from_moments(sum(moments.values()), data.space, alpha)
 
-    predictions = {
-        "local": LinearModel.apply(data.space, F.col("own")),
-        "global": overall.prediction(),
-    }
+    predictions = {"local": LinearModel.apply(space, F.col("own")), "global": overall.prediction()}
     misses = {f"mae_{name}": F.expm1(p) - F.col("salary_avg") for name, p in predictions.items()}
     misses |= {f"log_mae_{name}": p - F.col("log_salary") for name, p in predictions.items()}
     tested = join_lookup(data.test.withColumn("country_name", market), models, ["country_name"])

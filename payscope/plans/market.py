@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from payscope.operators import market
+from payscope.operators.versions import pay_revisions
 from payscope.runtime import new_folder
 from payscope.settings import DEFAULTS, Settings
 from payscope.sources.storage import write_table
-from payscope.sources.tables import read_keywords, read_postings
+from payscope.sources.tables import read_feed, read_keywords, read_postings
 
 SKILLS_PER_GROUP = 20
 
@@ -51,3 +52,11 @@ def skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_pay_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employer's pay against the market for the same country and level."""
     return market.pay_index(read_postings(spark, data_dir))
+
+
+def salary_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adverts in the feed whose pay was raised, cut, disclosed or withdrawn between scrapes.
+
+    Many of them mean that a stored salary soon goes stale as a label.
+    """
+    return pay_revisions(read_feed(spark, data_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from payscope.functions.dates import utc_week
 from payscope.functions.salary import can_be_modelled, in_usd, log_salary
+from payscope.models.ranges import with_ranges
 from payscope.models.salary_model import SalaryModel
 from payscope.models.selection import forest_model, ridge_model
 from payscope.operators.cleaning import distinct_postings, unlabelled
@@ -43,13 +44,24 @@ def score_unlabelled(
     out_dir = out_dir or new_folder(spark, "pricing")
     model_dir = model_dir or save_pricing_model(spark, data_dir, f"{out_dir}/model", settings)
     model = SalaryModel.load(spark, model_dir)
-    shown = ["job_id", "country", "job_level"]
-    postings = with_base_features(unlabelled(read_postings(spark, data_dir)), model.rules)
-    rows = distinct_postings(postings, *shown, *model.rules.inputs)
-    estimates = model.price_engineered(rows).select(*shown, *ESTIMATE_COLUMNS)
+    estimates = _price_unlabelled(model, read_postings(spark, data_dir))
     return write_table(estimates, f"{out_dir}/estimates")
 
 
+def price_ranges(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """A likely range of pay for every distinct posting that discloses none, written as `ranges`.
+
+    The range is as wide as the ridge model's errors on the test rows of the same market.
+    """
+    data = load_training_set(spark, data_dir, settings)
+    model = ridge_model(data)
+    estimates = _price_unlabelled(model, data.postings)
+    ranges = with_ranges(estimates, model.regressor.predict(data.test), settings.ranges)
+    return write_table(ranges, f"{out_dir or new_folder(spark, 'ranges')}/ranges")
+
+
 def predict(
     spark: SparkSession,
     data_dir: str,
@@ -97,3 +109,10 @@ def feature_drift_psi(
     deliveries = read_feed(spark, data_dir).withColumn("week_start", utc_week("scraped_at"))
     incoming = with_base_features(deliveries, settings.features)
     return stability_index(data.train, incoming, data.space, "week_start")
+
+
+def _price_unlabelled(model: SalaryModel, postings: DataFrame) -> DataFrame:
+    shown = ["job_id", "country", "job_level"]
+    featured = with_base_features(unlabelled(postings), model.rules)
+    rows = distinct_postings(featured, *shown, *model.rules.inputs)
+    return model.price_engineered(rows).select(*shown, *ESTIMATE_COLUMNS)

@@ -26,6 +26,19 @@ def job_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.conflicting_ids(read_postings(spark, data_dir))
 
 
+def reposted_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adverts that were posted again under a new job id, one row for each of their ids.
+
+    Dropping copies does not catch them, so a labelled one can be both learned from and tested on.
+    """
+    return validation.reposts(read_postings(spark, data_dir))
+
+
+def employer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employers that go by several spellings, which splits them in reports by company."""
+    return validation.spelling_variants(read_postings(spark, data_dir), "company")
+
+
 def consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many postings contradict themselves in their salary, flag or skill columns."""
     return validation.broken_rules(read_postings(spark, data_dir))

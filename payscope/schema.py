@@ -37,6 +37,7 @@ POSTING_SCHEMA = StructType(
     ]
 )
 POSTING_COLUMNS = tuple(POSTING_SCHEMA.fieldNames())
+CONTENT_COLUMNS = tuple(name for name in POSTING_COLUMNS if name != "job_id")
 SALARY_COLUMNS = ("salary_min", "salary_max", "salary_avg")
 
 FEED_SCHEMA = StructType(

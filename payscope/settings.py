@@ -138,6 +138,18 @@ class Targets:
     target_mae: float = 8_000.0
 
 
+@dataclass(frozen=True)
+class Ranges:
+    """The share of salaries that a range should hold, and the test rows that a market needs."""
+
+    coverage: float = 0.8
+    least_rows: int = 30
+
+    def __post_init__(self) -> None:
+        if not 0 < self.coverage < 1:
+            raise ValueError("coverage must lie between 0 and 1")
+
+
 @dataclass(frozen=True)
 class CurrencyRule:
     """Salaries of `country` from `threshold` upwards are in local currency, worth `rate` USD."""
@@ -169,6 +181,7 @@ class Settings:
     boosting_grid: BoostingGrid = BoostingGrid()
     diagnostics: Diagnostics = Diagnostics()
     targets: Targets = Targets()
+    ranges: Ranges = Ranges()
     currency: CurrencyRule = CurrencyRule()
     feed: Feed = Feed()
 

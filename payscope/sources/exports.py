@@ -9,7 +9,8 @@ import csv
 import io
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 from xml.etree.ElementTree import ParseError
 
@@ -50,6 +51,9 @@ _DECODED_DDL = (
 _ROWS_PER_BATCH = 4096
 _LONGEST_FIELD = 2**31 - 1
 
+# The records of a larger file are not held in memory. It is read twice instead.
+HELD_FILE_BYTES = 8 * 2**20
+
 # How damaged text, archives and XML make themselves known.
 _DAMAGE = (
     ValueError,
@@ -147,8 +151,9 @@ def _decode_file(
         return
     split = _csv_records if name.lower().endswith(CSV) else sheet_records
     try:
-        header, *records = split(content or b"")
-    except _DAMAGE:
+        records = _checked_records(split, content or b"")
+        header = next(records)
+    except (*_DAMAGE, StopIteration):
         yield file_id, name, UNREADABLE, None, None
         return
     complete = set(POSTING_COLUMNS).issubset(header)
@@ -160,10 +165,19 @@ def _decode_file(
             yield file_id, None, None, None, [record[place] for place in places]
 
 
-def _csv_records(content: bytes) -> list[list[str]]:
+def _checked_records(split: Callable[[bytes], Iterator[list]], content: bytes) -> Iterator[list]:
+    if len(content) <= HELD_FILE_BYTES:
+        return iter(list(split(content)))
+    deque(split(content), maxlen=0)
+    return split(content)
+
+
+def _csv_records(content: bytes) -> Iterator[list[str]]:
     csv.field_size_limit(_LONGEST_FIELD)
     text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-    records = [record for record in csv.reader(text, strict=True) if record]
-    if any(len(record) > len(records[0]) for record in records):
-        raise ValueError("A record has more fields than the header")
-    return records
+    width = None
+    for record in filter(None, csv.reader(text, strict=True)):
+        width = width or len(record)
+        if len(record) > width:
+            raise ValueError("A record has more fields than the header")
+        yield record

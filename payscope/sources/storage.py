@@ -60,11 +60,9 @@ def read_committed(spark: SparkSession, parent: str, schema: StructType | str) -
 
 def committed_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the complete folders in `parent`. A write that was stopped is not listed."""
-    file_system, location = locate(spark, parent)
-    if not file_system.exists(location):
-        return []
-    names = sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
-    return [name for name in names if exists(spark, f"{parent}/{name}/{_COMMIT_MARKER}")]
+    file_system, pattern = locate(spark, f"{parent}/*/{_COMMIT_MARKER}")
+    markers = file_system.globStatus(pattern) or []
+    return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:

@@ -61,9 +61,12 @@ def read_posting_files(spark: SparkSession, path: str) -> DataFrame:
     """The uploaded exports: a data folder's `posting_files` table, or else the files at `path`."""
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"No exports at {path}")
-    if storage.exists(spark, f"{path}/posting_files.parquet"):
-        return read_table(spark, path, "posting_files")
-    return exports.read_drop_folder(spark, str(path))
+    if not storage.exists(spark, f"{path}/posting_files.parquet"):
+        return exports.read_drop_folder(spark, str(path))
+    files = read_table(spark, path, "posting_files")
+    # Decoding is so much work per stored byte that even a table of few splits is worth spreading.
+    tasks = parallelism(files)
+    return files.repartition(tasks, "file_id") if files.rdd.getNumPartitions() < tasks else files
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,22 @@
 """Running streaming queries over the feed so that they can resume."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from payscope.runtime import checkpoint
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def append_to(stream: DataFrame, path: str) -> DataStreamWriter:
+    """Append each row of a stream to a Parquet table exactly once."""
+    return stream.writeStream.format("parquet").option("path", path)
+
+
 def each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
@@ -22,7 +28,7 @@ def each_batch(
     return writer.foreachBatch(lambda batch, number: handle(checkpoint(batch), number))
 
 
-def catch_up(spark: SparkSession, out_dir: str, **writers: DataStreamWriter) -> None:
+def catch_up(out_dir: str, **writers: DataStreamWriter) -> None:
     """Run the queries until they have seen all deliveries so far.
 
     Each keeps its progress in `out_dir`, under its name, and resumes from there next time.
@@ -31,7 +37,7 @@ def catch_up(spark: SparkSession, out_dir: str, **writers: DataStreamWriter) ->
     try:
         for name, writer in writers.items():
             resumable = writer.option("checkpointLocation", f"{out_dir}/progress/{name}")
-            running.append(_start(spark, resumable.trigger(availableNow=True)))
+            running.append(resumable.trigger(availableNow=True).start())
         for query in running:
             query.awaitTermination()
     finally:
@@ -39,12 +45,14 @@ def catch_up(spark: SparkSession, out_dir: str, **writers: DataStreamWriter) ->
             query.stop()
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Keep state on disk unless the session says otherwise: no watermark ever drops any of it."""
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Keep state that grows with the feed off the heap, unless the session names a store."""
+    if spark.conf.get(STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE_SETTING, _ROCKSDB)
     try:
-        return writer.start()
+        yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        spark.conf.unset(STATE_STORE_SETTING)

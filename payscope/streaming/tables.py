@@ -1,18 +1,22 @@
 """Tables that grow from the feed."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.functions.columns import quoted
+from payscope.functions.columns import fingerprint, quoted
 from payscope.functions.salary import can_be_modelled, is_labelled, log_salary
-from payscope.operators.cleaning import row_key
 from payscope.operators.features import with_base_features
 from payscope.operators.versions import as_histories, combine_histories
 from payscope.runtime import new_folder
+from payscope.schema import POSTING_COLUMNS
 from payscope.settings import DEFAULTS, FeatureRules, Settings
 from payscope.sources.keyed_table import KeyedTable
 from payscope.sources.tables import read_feed_stream
-from payscope.streaming.feed import catch_up
+from payscope.streaming.feed import append_to, catch_up, state_on_disk
 
 
 def stream_labelled_features(
@@ -27,28 +31,40 @@ def stream_labelled_features(
     features = new_labelled_rows(feed, settings.features).drop("salary_avg")
     reason = F.when(is_labelled(), "unusable_salary").otherwise("unlabelled")
     set_aside = feed.where(~can_be_modelled()).withColumn("reason", reason)
-    catch_up(
-        spark,
-        out_dir,
-        features=features.writeStream.format("parquet").option("path", f"{out_dir}/features"),
-        set_aside=set_aside.writeStream.format("parquet").option("path", f"{out_dir}/set_aside"),
-    )
+    with state_on_disk(spark):
+        catch_up(
+            out_dir,
+            features=append_to(features, f"{out_dir}/features"),
+            set_aside=append_to(set_aside, f"{out_dir}/set_aside"),
+        )
     return spark.read.schema(features.schema).parquet(f"{out_dir}/features")
 
 
 def new_labelled_rows(feed: DataFrame, rules: FeatureRules, *also_by: str) -> DataFrame:
     """The engineered rows of deliveries that can be modelled, each different posting once.
 
-    A copy can come at any time, so nothing expires; the state holds only fingerprints, and the
-    `also_by` columns if deliveries must agree in those too to count as copies.
+    Deliveries are copies if they agree in the posting columns and in those of `also_by`. A copy
+    can come at any time, so nothing expires, but the state holds only fingerprints.
     """
     kept = ["job_id", "country", "job_level", "salary_avg", "log_salary", *rules.inputs, *also_by]
+    key = fingerprint([*POSTING_COLUMNS, *also_by])
     rows = (
         with_base_features(feed.where(can_be_modelled()), rules)
-        .withColumns({"log_salary": log_salary(), "row_key": row_key()})
+        .withColumns({"log_salary": log_salary(), "row_key": key})
         .select("row_key", *map(quoted, dict.fromkeys(kept)))
     )
-    return rows.dropDuplicates(["row_key", *also_by]).drop("row_key")
+    return rows.mapInArrow(_thin_out, rows.schema).dropDuplicates(["row_key"]).drop("row_key")
+
+
+def _thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the copies within each Arrow batch.
+
+    On a stream, Spark combines nothing ahead of the shuffle that finds copies, so a flood of one
+    advert would all go to one task.
+    """
+    for batch in batches:
+        keys = np.column_stack([half.to_numpy() for half in batch["row_key"].flatten()])
+        yield batch.take(np.unique(keys, axis=0, return_index=True)[1])
 
 
 def stream_latest_postings(
@@ -56,10 +72,11 @@ def stream_latest_postings(
 ) -> DataFrame:
     """Keep each posting's newest version, and a count of its deliveries, in the table `postings`.
 
-    The table itself is the state, and a batch costs the same however large it has grown.
+    The table itself is the state. A batch writes only its own jobs, and every so many batches
+    the table is compacted.
     """
     out_dir = out_dir or new_folder(spark, "stream-latest")
     feed = as_histories(read_feed_stream(spark, data_dir, settings.feed.files_per_batch))
     table = KeyedTable(spark, f"{out_dir}/postings", feed.schema, ["job_id"], combine_histories)
-    catch_up(spark, out_dir, postings=feed.writeStream.foreachBatch(table.upsert))
+    catch_up(out_dir, postings=feed.writeStream.foreachBatch(table.upsert))
     return table.read()

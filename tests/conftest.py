@@ -5,16 +5,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from payscope.runtime import CHECKPOINT_SETTING, build_session
+from payscope.runtime import build_session
+from tests import brute_force, building
 
 pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+def spark() -> Iterator[SparkSession]:
+    """A session in a time zone far from UTC, which no result may depend on."""
     conf = {
-        CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -34,3 +36,28 @@ def sample_dir() -> str:
 def larger_sample_dir() -> str:
     """A data folder with enough postings for held-out accuracy to mean something."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward() -> dict[str, list[building.Record]]:
+    """Small tables with missing, infinite, repeated, conflicting and misspelled values."""
+    return building.awkward_tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(awkward: dict, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The awkward tables as a data folder, each in several files."""
+    return building.data_folder(tmp_path_factory.mktemp("awkward"), files=3, **awkward)
+
+
+@pytest.fixture(scope="session")
+def matrix(awkward: dict) -> brute_force.Matrix:
+    """The model inputs of the awkward postings, worked out without Spark."""
+    return brute_force.matrix_of(awkward["postings"])
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder whose tables have no rows."""
+    tables = dict.fromkeys(building.SCHEMAS, [])
+    return building.data_folder(tmp_path_factory.mktemp("empty"), **tables)
