@@ -1,6 +1,7 @@
 """One squared-error regression tree over aggregated cells. Runs inside tasks."""
 
 from collections.abc import Collection
+from itertools import accumulate, pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -30,15 +31,17 @@ class Tree(NamedTuple):
 
     def predict(self, vectors: np.ndarray, depths: Collection[int]) -> dict[int, np.ndarray]:
         """The predictions of this tree cut off at each of the given depths."""
-        node, moving = np.zeros(len(vectors), np.intp), np.arange(len(vectors))
+        stays = np.flatnonzero(self.feature == LEAF)
+        steps = np.column_stack([self.left, self.right])
+        steps[stays] = stays[:, None]
+        node, rows = np.zeros(len(vectors), np.intp), np.arange(len(vectors))
         predictions = {}
         for depth in range(max(depths) + 1):
+            if depth:
+                above = _pick(vectors, rows, self.feature[node]) > self.threshold[node]
+                node = _pick(steps, node, above)
             if depth in depths:
                 predictions[depth] = self.value[node]
-            moving = moving[self.feature[node[moving]] != LEAF]
-            at = node[moving]
-            above = vectors[moving, self.feature[at]] > self.threshold[at]
-            node[moving] = np.where(above, self.right[at], self.left[at])
         return predictions
 
 
@@ -51,23 +54,22 @@ class Grower:
 
     def __init__(self, codes: np.ndarray, space: FeatureSpace) -> None:
         self.vectors = space.expand(codes)
-        self._ordered: list[slice] = []
+        self._numbers = first = len(space.numeric)
         bins, described = [], []
-        for feature, column in enumerate(codes.T[: len(space.numeric)]):
+        for feature, column in enumerate(codes.T[:first]):
             values = np.unique(column)
             ranges = np.array_split(values, min(len(values), MAX_BINS))
-            bins.append(len(described) + np.searchsorted([part[-1] for part in ranges], column))
-            self._ordered.append(slice(len(described), len(described) + len(ranges)))
-            described += [(feature, part[0], part[-1]) for part in ranges]
-        first = len(space.numeric)
+            bins.append(np.searchsorted([part[-1] for part in ranges], column))
+            described.append([(feature, part[0], part[-1]) for part in ranges])
         for column, values in zip(codes.T[first:], space.vocabularies.values(), strict=True):
-            bins.append(len(described) + column.astype(np.intp))
+            bins.append(column.astype(np.intp))
             indicators = range(first, first + len(values))
-            described += [(feature, 1.0, 1.0) for feature in (LEAF, *indicators)]
+            described.append([(feature, 1.0, 1.0) for feature in (LEAF, *indicators)])
             first += len(values)
-        self._bins = np.array(bins)
-        self._feature, self._least, self._greatest = map(np.array, zip(*described))
-        self._indicator = self._feature >= len(space.numeric)
+        self._bins = bins
+        self._spans = list(starmap(slice, pairwise(accumulate(map(len, described), initial=0))))
+        features, self._least, self._greatest = np.vstack(described).T
+        self._feature = features.astype(np.intp)
 
     def grow(
         self, weight: np.ndarray, total: np.ndarray, max_depth: int, rng: np.random.Generator
@@ -77,21 +79,23 @@ class Grower:
         node, width, next_id = np.zeros(len(cell), np.intp), 1, 1
         levels = []
         while width:
-            weights, totals = weight[cell], total[cell]
-            size = np.bincount(node, weights, width)
-            mean = np.bincount(node, totals, width) / size
+            size = np.bincount(node, weight[cell], width)
+            mean = np.bincount(node, total[cell], width) / size
             feature, threshold, gain = np.full(width, LEAF), np.zeros(width), np.zeros(width)
-            if len(levels) < max_depth:
-                errors = totals - weights * mean[node]
-                feature, threshold, gain = self._best_splits(cell, node, weights, errors, size, rng)
+            divisible = np.bincount(node) > 1
+            if len(levels) < max_depth and divisible.any():
+                cell, node = cell[divisible[node]], node[divisible[node]]
+                errors = total[cell] - weight[cell] * mean[node]
+                place = (np.cumsum(divisible) - 1)[node]
+                found = self._best_splits(cell, place, weight[cell], errors, size[divisible], rng)
+                feature[divisible], threshold[divisible], gain[divisible] = found
             splits = feature != LEAF
             left = 2 * (np.cumsum(splits) - 1)
             value = np.rint(mean / VALUE_STEP) * VALUE_STEP
             levels.append(Tree(feature, threshold, next_id + left, next_id + left + 1, value, gain))
 
-            goes_on = splits[node]
-            cell, node = cell[goes_on], node[goes_on]
-            node = left[node] + (self.vectors[cell, feature[node]] > threshold[node])
+            cell, node = cell[splits[node]], node[splits[node]]
+            node = left[node] + (_pick(self.vectors, cell, feature[node]) > threshold[node])
             width = 2 * int(splits.sum())
             next_id += width
         return Tree(*map(np.concatenate, zip(*levels)))
@@ -106,18 +110,16 @@ class Grower:
         rng: np.random.Generator,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each node of a level, the split that removes the most squared error."""
-        shape = len(self._feature), len(size)
-        slots = (self._bins.take(cell, axis=1) * len(size) + node).ravel()
-        side, pull = (
-            np.bincount(slots, np.tile(values, len(self._bins)), shape[0] * shape[1]).reshape(shape)
-            for values in (weights, errors)
-        )
-        for span in self._ordered:
-            np.cumsum(side[span], axis=0, out=side[span])
-            np.cumsum(pull[span], axis=0, out=pull[span])
+        # The weight on one side of each candidate, and the sum of the errors there.
+        side, pull = np.empty((2, len(self._feature), len(size)))
+        for column, (bins, span) in enumerate(zip(self._bins, self._spans, strict=True)):
+            slots = bins[cell] * len(size) + node
+            for sums, values in ((side[span], weights), (pull[span], errors)):
+                found = np.bincount(slots, values, sums.size).reshape(sums.shape)
+                sums[:] = found.cumsum(axis=0) if column < self._numbers else found
 
         # Equally good splits are chosen between at random, so that no feature is favoured.
-        luck = (self._feature != LEAF) * (1 + _TIE_MARGIN * rng.random(shape[0]))
+        luck = (self._feature != LEAF) * (1 + _TIE_MARGIN * rng.random(len(side)))
         balance = side * (size - side)
         balance[balance == 0] = np.inf
         merit = pull * pull / balance * luck[:, None]
@@ -125,10 +127,15 @@ class Grower:
         worthwhile = merit[best, each] > _LEAST_GAIN_PER_ROW
 
         # A number is split half way to the next value that the node really holds.
-        beyond = (side > side[best, each]) & (np.arange(shape[0])[:, None] > best)
+        beyond = (side > side[best, each]) & (np.arange(len(side))[:, None] > best)
         midpoint = (self._greatest[best] + self._least[beyond.argmax(axis=0)]) / 2
         return (
             np.where(worthwhile, self._feature[best], LEAF),
-            np.where(self._indicator[best], 0.5, midpoint),
+            np.where(self._feature[best] < self._numbers, midpoint, 0.5),
             worthwhile * merit[best, each] * size,
         )
+
+
+def _pick(matrix: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """`matrix[rows, columns]`, in about half the time."""
+    return matrix.ravel().take(rows * matrix.shape[1] + columns)

@@ -1,9 +1,9 @@
 """Train, test and fold assignments of exact size that do not depend on partitioning.
 
-Rows stand in a seeded order: by the MD5 of seed and `job_id`, then by their content. A split is
-a cut through that order. Rather than sort the table, we find the hash at each cut by counting
-rows under ever longer prefixes of it. Each row then compares its own hash with the cuts, so no
-row is shuffled, whatever the size of its stratum.
+Rows stand in a seeded order: by the MD5 of the seed and their `job_id` (or their fingerprint),
+then by their content. A split is a cut through that order. Rather than sort the table, we find
+the hash at each cut by counting rows under ever longer prefixes of it. Each row then compares its
+own hash with the cuts, so no row is shuffled, whatever the size of its stratum.
 """
 
 from collections import defaultdict
@@ -32,9 +32,9 @@ _MAX_BUCKETS = 2_000_000
 CutPlanner = Callable[[Mapping[str, int]], dict[str, list[int]]]
 
 
-def with_draw(rows: DataFrame, seed: int) -> DataFrame:
+def with_draw(rows: DataFrame, split: Split = DEFAULTS.split) -> DataFrame:
     """Store distinct postings with `draw`, their place in the seeded order, ready to be cut."""
-    return stage(rows.withColumn("draw", _draw(seed)))
+    return stage(rows.withColumn("draw", _draw(split)))
 
 
 def split_train_test(
@@ -54,7 +54,7 @@ def split_train_test(
     def plan(sizes: Mapping[str, int]) -> dict[str, list[int]]:
         return {name: [quota] for name, quota in apportion(sizes, split.test_share).items()}
 
-    runs = _cut_into_runs(rows.withColumn("_stratum", stratum), postings, split.seed, plan)
+    runs = _cut_into_runs(rows.withColumn("_stratum", stratum), postings, split, plan)
     side = F.when(F.col("_run") == 0, "test").otherwise("train")
     return runs.withColumn("split", side).drop("_run")
 
@@ -69,7 +69,7 @@ def assign_folds(rows: DataFrame, postings: DataFrame, split: Split = DEFAULTS.s
             for name, n in sizes.items()
         }
 
-    runs = _cut_into_runs(rows.withColumn("_stratum", F.lit("")), postings, split.seed, plan)
+    runs = _cut_into_runs(rows.withColumn("_stratum", F.lit("")), postings, split, plan)
     return runs.withColumnRenamed("_run", "fold")
 
 
@@ -84,12 +84,13 @@ def apportion(sizes: Mapping[str, int], share: Fraction) -> dict[str, int]:
     return quotas
 
 
-def _digest(seed: int) -> Column:
-    return F.md5(F.concat_ws("", F.lit(f"{seed}:"), F.col("job_id").cast("string")))
+def _digest(split: Split) -> Column:
+    drawn = ["job_id"] if split.by_job else ["row_key.high", "row_key.low"]
+    return F.md5(F.concat_ws(":", F.lit(split.seed), *drawn))
 
 
-def _draw(seed: int) -> Column:
-    return F.conv(F.substring(_digest(seed), 1, _DRAW_BITS // 4), 16, 10).cast("long")
+def _draw(split: Split) -> Column:
+    return F.conv(F.substring(_digest(split), 1, _DRAW_BITS // 4), 16, 10).cast("long")
 
 
 @dataclass
@@ -112,7 +113,9 @@ class _Cut:
         self.start = 1 << _DRAW_BITS
 
 
-def _cut_into_runs(rows: DataFrame, postings: DataFrame, seed: int, plan: CutPlanner) -> DataFrame:
+def _cut_into_runs(
+    rows: DataFrame, postings: DataFrame, split: Split, plan: CutPlanner
+) -> DataFrame:
     """Replace `_stratum` with `_run`, the number of the stratum's cuts that lie ahead of a row."""
     cuts = _locate_cuts(rows, plan)
     starts = _by_stratum(cuts, lambda cut: cut.start)
@@ -122,7 +125,7 @@ def _cut_into_runs(rows: DataFrame, postings: DataFrame, seed: int, plan: CutPla
 
     shared_draws = [cut.start for cut in cuts if cut.offset]
     if shared_draws:
-        versions = _versions(rows, postings, seed, shared_draws)
+        versions = _versions(rows, postings, split, shared_draws)
         rows = join_lookup(rows, versions, ["row_key"], "left")
         offsets, version = _by_stratum(cuts, lambda cut: cut.offset), F.zeroifnull("_version")
         passed = [
@@ -176,11 +179,14 @@ def _by_stratum(cuts: Sequence[_Cut], number: Callable[[_Cut], int]) -> Column:
     return F.map_from_arrays(text_array(list(numbers)), arrays)[F.col("_stratum")]
 
 
-def _versions(rows: DataFrame, postings: DataFrame, seed: int, draws: Sequence[int]) -> DataFrame:
+def _versions(
+    rows: DataFrame, postings: DataFrame, split: Split, draws: Sequence[int]
+) -> DataFrame:
     """Number the rows that share each of the given draws by content, from 0 in each stratum."""
     members = rows.where(F.col("draw").isin(*draws)).select("row_key", "_stratum", "draw")
-    contents = postings.where(_draw(seed).isin(*draws)).select(*POSTING_COLUMNS).distinct()
-    keyed = contents.withColumns({"row_key": row_key(), "digest": _digest(seed), "n": F.lit(1)})
-    tied = join_lookup(keyed, members, ["row_key"])
+    keyed = postings.select(*POSTING_COLUMNS, row_key().alias("row_key"))
+    contents = keyed.where(_draw(split).isin(*draws)).distinct()
+    counted = contents.withColumns({"digest": _digest(split), "n": F.lit(1)})
+    tied = join_lookup(counted, members, ["row_key"])
     ranked = running_counts(tied, ["_stratum", "draw"], ["digest", *POSTING_COLUMNS])
     return ranked.select("row_key", F.col("before").alias("_version"))

@@ -36,7 +36,7 @@ class TrainingSet:
         split = settings.split
         strata = [split.stratify] if split.stratify else []
         engineered = engineered_labelled(postings, settings.features, *strata, *kept)
-        labelled = with_draw(engineered, split.seed)
+        labelled = with_draw(engineered, split)
         rows = labelled.where(has_usable_salary()).drop("copies")
         sides, space = run_together(
             postings.sparkSession,

@@ -13,7 +13,7 @@ from payscope.runtime import new_folder, run_together, stage
 from payscope.schema import POSTING_COLUMNS
 from payscope.settings import DEFAULTS, Settings
 from payscope.sources import exports
-from payscope.sources.keyed_table import KeyedTable
+from payscope.sources.posting_stores import merged_postings
 from payscope.sources.storage import (
     commit_table,
     committed_folders,
@@ -96,11 +96,11 @@ def merge_feed_into_postings(
     The first run stores the distinct postings. A merge writes only the rows that change, and
     takes effect all at once or not at all.
     """
-    start = initial_store(read_postings(spark, data_dir))
-    path = f"{out_dir or new_folder(spark, 'merge')}/postings"
-    table = KeyedTable(spark, path, start.schema, ["job_id"])
-    table.upsert(start, commit=0)
-    changes = stage(changes_from_feed(table.read(), read_feed(spark, data_dir)))
+    feed = read_feed(spark, data_dir)
+    table = merged_postings(spark, f"{out_dir or new_folder(spark, 'merge')}/postings")
+    if table.last_commit() < 0:
+        table.upsert(initial_store(read_postings(spark, data_dir)), commit=0)
+    changes = stage(changes_from_feed(table.read(), feed))
     if not changes.isEmpty():
         table.upsert(changes, table.last_commit() + 1)
     return table.read().select(*POSTING_COLUMNS, "origin")

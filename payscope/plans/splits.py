@@ -20,9 +20,9 @@ def split_stratified(
 
 
 def split_random(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """A seeded train and test split of exact size, without strata."""
-    unstratified = replace(settings.split, stratify=None)
-    return _split(read_postings(spark, data_dir), unstratified).select(*_SHOWN, "split")
+    """A seeded train and test split of exact size, in which every row is drawn on its own."""
+    uniform = replace(settings.split, stratify=None, by_job=False)
+    return _split(read_postings(spark, data_dir), uniform).select(*_SHOWN, "split")
 
 
 def kfold_assign(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -34,5 +34,5 @@ def kfold_assign(spark: SparkSession, data_dir: str, *, settings: Settings = DEF
 
 def _split(postings: DataFrame, split: Split) -> DataFrame:
     columns = dict.fromkeys([*_SHOWN, split.stratify or "job_id"])
-    rows = with_draw(modelling_rows(postings, *columns), split.seed)
+    rows = with_draw(modelling_rows(postings, *columns), split)
     return split_train_test(rows, postings, split)

@@ -45,10 +45,15 @@ class FeatureRules:
 
 @dataclass(frozen=True)
 class Split:
-    """How rows are held out for testing and cross-validation."""
+    """How rows are held out for testing and cross-validation.
+
+    With `by_job`, rows that share a `job_id` are drawn together, so that a model is not tested on
+    another version of a posting that it learned from. Otherwise every row is drawn on its own.
+    """
 
     test_size: float = 0.2
     stratify: str | None = "job_level"
+    by_job: bool = True
     folds: int = 5
     seed: int = 42
 

@@ -33,6 +33,16 @@ class KeyedTable:
     combine: Callable[[DataFrame], DataFrame] | None = None
     compact_after: int = 16
 
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        """Whether a table at `path` has had its first commit."""
+        return bool(storage.committed_folders(spark, f"{path}/{_SNAPSHOTS}"))
+
+    def has_declared_columns(self) -> bool:
+        """Whether an existing table was written with this schema's columns."""
+        newest = self._folder(_SNAPSHOTS, self._commits(_SNAPSHOTS)[-1])
+        return self.spark.read.parquet(newest).columns == self.schema.fieldNames()
+
     def last_commit(self) -> int:
         """The number of the newest complete commit; -1 before the first."""
         return max([-1, *self._commits(_SNAPSHOTS), *self._commits(_CHANGES)])

@@ -16,9 +16,17 @@ _COMMIT_MARKER = "_SUCCESS"
 
 
 def write_table(table: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at `path`, and return it as stored."""
+    """Write a Parquet table, and return it as stored.
+
+    It takes the place of an earlier table at `path`, but never of anything else that lies there.
+    """
+    spark = table.sparkSession
+    if exists(spark, path):
+        others = _count_matches(spark, f"{path}/*") - _count_matches(spark, path + "/{part-*,_*}")
+        if others or not is_folder(spark, path):
+            raise FileExistsError(f"{path} holds something other than a table, so it is kept")
     table.write.mode("overwrite").parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def write_tables(
@@ -43,6 +51,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
+def is_table(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds the part files or the partitions of a table that Spark wrote."""
+    return _count_matches(spark, folder + "/{part-*,*=*}") > 0
+
+
 def commit_table(table: DataFrame, folder: str) -> DataFrame:
     """`write_table`, then mark the folder as complete if the cluster's committer has not."""
     stored = write_table(table, folder)
@@ -94,6 +107,11 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
         stream.close()
 
 
+def _count_matches(spark: SparkSession, pattern: str) -> int:
+    file_system, location = locate(spark, pattern)
+    return len(file_system.globStatus(location) or [])
+
+
 def _strict(value: Any) -> Any:
     """Spell out the numbers that JSON cannot hold, the way Spark's reader expects them."""
     if isinstance(value, dict):

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from payscope.runtime import collect_bounded, parallelism, stage
 from payscope.schema import FEED_SCHEMA, REPORT_SCHEMA, conform, require_columns
 from payscope.sources import exports, storage
+from payscope.sources.keyed_table import KeyedTable
+from payscope.sources.posting_stores import read_store
 from payscope.sources.text_values import typed_postings
 
 MAX_KEYWORDS = 10_000
@@ -26,7 +28,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_postings(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw postings from a data folder, or from a .parquet, .csv or .xlsx path.
+    """Read postings from a data folder, a table that a job wrote, or a .parquet, .csv or .xlsx.
 
     Raises FileNotFoundError if nothing is there, and ValueError for another format or for
     absent required columns.
@@ -40,7 +42,7 @@ def read_postings(spark: SparkSession, path: str) -> DataFrame:
     if suffix == exports.CSV:
         return read_postings_csv(spark, path)
     if storage.is_folder(spark, path):
-        return conform(read_table(spark, path, "postings"))
+        return conform(_read_folder(spark, path))
     if suffix == exports.WORKBOOK:
         return _read_workbook(spark, path)
     raise ValueError(f"Unsupported file type {suffix!r}: use .parquet, .csv or .xlsx")
@@ -105,6 +107,15 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(path, REPORT_SCHEMA, multiLine=True, mode="FAILFAST")
 
 
+def _read_folder(spark: SparkSession, path: str) -> DataFrame:
+    if not storage.exists(spark, f"{path}/postings.parquet"):
+        if KeyedTable.exists(spark, path):
+            return read_store(spark, path)
+        if storage.is_table(spark, path):
+            return spark.read.parquet(path)
+    return read_table(spark, path, "postings")
+
+
 def _read_workbook(spark: SparkSession, path: str) -> DataFrame:
     decoded = exports.decode_exports(exports.read_drop_folder(spark, path))
     decoded = stage(decoded.repartition(parallelism(decoded)))

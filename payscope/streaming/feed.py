@@ -6,11 +6,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from payscope.runtime import checkpoint
+from payscope.runtime import checkpoint, is_local
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A cluster may have few of its executors yet when a stream starts.
+_FEWEST_ON_CLUSTER = 200
+
 
 def append_to(stream: DataFrame, path: str) -> DataStreamWriter:
     """Append each row of a stream to a Parquet table exactly once."""
@@ -46,13 +50,21 @@ def catch_up(out_dir: str, **writers: DataStreamWriter) -> None:
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep state that grows with the feed off the heap, unless the session names a store."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, _ROCKSDB)
+def state_settings(spark: SparkSession, on_disk: bool = True) -> Iterator[None]:
+    """Size and place the state of the queries started within, where the session has no setting.
+
+    A stream keeps its first number of partitions for life, and each writes files in every batch.
+    State that grows with the feed belongs `on_disk` rather than on the heap.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    wanted = {PARTITIONS_SETTING: cores if is_local(spark) else max(cores, _FEWEST_ON_CLUSTER)}
+    if on_disk:
+        wanted[STATE_STORE_SETTING] = _ROCKSDB
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, wanted[name])
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)

@@ -15,7 +15,7 @@ from payscope.runtime import new_folder
 from payscope.settings import DEFAULTS, Settings
 from payscope.sources.keyed_table import KeyedTable
 from payscope.sources.tables import read_feed_stream
-from payscope.streaming.feed import catch_up, each_batch, state_on_disk
+from payscope.streaming.feed import catch_up, each_batch, state_settings
 from payscope.streaming.pricing import pricing_model
 from payscope.streaming.tables import new_labelled_rows
 
@@ -32,7 +32,8 @@ def stream_validation_monitor(
     counts = daily_checks(feed, settings)
     keys = ["scrape_day", "country_name"]
     table = KeyedTable(spark, f"{out_dir}/daily_checks", counts.schema, keys)
-    catch_up(out_dir, daily_checks=each_batch(counts, table.upsert, mode="update"))
+    with state_settings(spark, on_disk=False):
+        catch_up(out_dir, daily_checks=each_batch(counts, table.upsert, mode="update"))
     return table.read()
 
 
@@ -84,7 +85,7 @@ def stream_bias_monitor(
         table.upsert(errors, number)
 
     scrapes = new_labelled_rows(feed, model.rules, "scraped_at")
-    with state_on_disk(spark):
+    with state_settings(spark):
         catch_up(out_dir, weekly_errors=each_batch(scrapes, add_batch))
     mae = F.col("absolute") / F.col("n")
     return table.read().select(

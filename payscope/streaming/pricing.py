@@ -14,7 +14,7 @@ from payscope.runtime import new_folder
 from payscope.settings import DEFAULTS, Settings
 from payscope.sources.storage import commit_table, exists, read_committed, read_json, write_json
 from payscope.sources.tables import read_feed_stream, read_postings
-from payscope.streaming.feed import catch_up, each_batch, state_on_disk
+from payscope.streaming.feed import catch_up, each_batch, state_settings
 from payscope.streaming.tables import new_labelled_rows
 
 _ESTIMATES = (
@@ -93,7 +93,7 @@ def stream_ridge_refresh(
             new_jobs = join_lookup(batch, known.distinct(), ["job_id"], "anti")
             publish(np.array(state["moments"]) + collect_moments(new_jobs, space), number)
 
-    with state_on_disk(spark):
+    with state_settings(spark):
         catch_up(out_dir, model=each_batch(new_labelled_rows(feed, rules), refresh))
     n_train = int(read_json(spark, state_path)["moments"][0][0])
     coefficients = SalaryModel.load(spark, model_dir).regressor.coefficient_table(spark)

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from payscope.functions.columns import fingerprint, quoted
 from payscope.functions.salary import can_be_modelled, is_labelled, log_salary
 from payscope.operators.features import with_base_features
-from payscope.operators.versions import as_histories, combine_histories
+from payscope.operators.versions import as_histories
 from payscope.runtime import new_folder
 from payscope.schema import POSTING_COLUMNS
 from payscope.settings import DEFAULTS, FeatureRules, Settings
-from payscope.sources.keyed_table import KeyedTable
+from payscope.sources.posting_stores import latest_postings
 from payscope.sources.tables import read_feed_stream
-from payscope.streaming.feed import append_to, catch_up, state_on_disk
+from payscope.streaming.feed import append_to, catch_up, state_settings
 
 
 def stream_labelled_features(
@@ -31,7 +31,7 @@ def stream_labelled_features(
     features = new_labelled_rows(feed, settings.features).drop("salary_avg")
     reason = F.when(is_labelled(), "unusable_salary").otherwise("unlabelled")
     set_aside = feed.where(~can_be_modelled()).withColumn("reason", reason)
-    with state_on_disk(spark):
+    with state_settings(spark):
         catch_up(
             out_dir,
             features=append_to(features, f"{out_dir}/features"),
@@ -77,6 +77,6 @@ def stream_latest_postings(
     """
     out_dir = out_dir or new_folder(spark, "stream-latest")
     feed = as_histories(read_feed_stream(spark, data_dir, settings.feed.files_per_batch))
-    table = KeyedTable(spark, f"{out_dir}/postings", feed.schema, ["job_id"], combine_histories)
+    table = latest_postings(spark, f"{out_dir}/postings")
     catch_up(out_dir, postings=feed.writeStream.foreachBatch(table.upsert))
     return table.read()

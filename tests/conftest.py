@@ -10,6 +10,11 @@ from tests import brute_force, building
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# On a local disk, the default starts several processes for each file that it renames.
+_QUICK_ON_LOCAL_FILES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -18,6 +23,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.streaming.checkpointFileManagerClass": _QUICK_ON_LOCAL_FILES,
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", conf)

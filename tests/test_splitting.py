@@ -52,15 +52,27 @@ def test_fewer_rows_than_folds_fill_the_first_ones(spark, tmp_path):
     assert sorted(row.fold for row in splits.kfold_assign(spark, data_dir).collect()) == [0, 1, 2]
 
 
-def test_a_random_split_is_even_and_follows_its_seed(spark, tmp_path):
-    data_dir = data_folder(tmp_path, files=3, postings=[posting(n) for n in range(8_000)])
-
-    def tested(**changes):
-        settings = replace(DEFAULTS, split=Split(**changes))
-        rows = rows_of(splits.split_random(spark, data_dir, settings=settings))
-        return {row[0] for row in rows if row[-1] == "test"}
-
-    first, other = tested(), tested(seed=1, test_size=0.35)
-    assert (len(first), len(other)) == (1_600, 2_800)
-    assert all(340 <= n <= 460 for n in Counter(job_id // 2_000 for job_id in first).values())
-    assert len(first & other) == pytest.approx(0.35 * 1_600, rel=0.15)
+def _tested(spark, data_dir, **changes):
+    """The salaries of the rows that a random split holds out."""
+    settings = replace(DEFAULTS, split=Split(**changes))
+    rows = rows_of(splits.split_random(spark, data_dir, settings=settings))
+    return {int(salary) for *_, salary, side in rows if side == "test"}
+
+
+def test_a_random_split_is_even_although_one_job_has_a_third_of_the_rows(spark, tmp_path):
+    postings = [posting(max(n, 3_000), salary_avg=float(n)) for n in range(9_000)]
+    data_dir = data_folder(tmp_path, files=3, postings=postings)
+    first, other = _tested(spark, data_dir), _tested(spark, data_dir, seed=1, test_size=0.35)
+    assert (len(first), len(other)) == (1_800, 3_150)
+    by_range = Counter(salary // 1_500 for salary in first)
+    assert list(by_range.values()) == pytest.approx([300] * 6, rel=0.15)
+    assert len(first & other) == pytest.approx(0.35 * 1_800, rel=0.15)
+
+
+def test_a_random_split_ignores_row_order(spark, awkward, awkward_dir, matrix, tmp_path):
+    result = rows_of(splits.split_random(spark, awkward_dir))
+    shown = [(row["job_id"], row["job_level"], row["salary_avg"]) for row in matrix.rows]
+    assert_same_rows([row[:3] for row in result], shown)
+    assert sum(row[3] == "test" for row in result) == matrix.test.sum()
+    reordered = data_folder(tmp_path, postings=awkward["postings"][::-1] * 2)
+    assert_same_rows(splits.split_random(spark, reordered), result)

@@ -15,7 +15,7 @@ from payscope.definitions import sql_definition
 from payscope.settings import DEFAULTS, Feed
 from payscope.sources.keyed_table import KeyedTable
 from payscope.streaming import monitors, pricing, tables
-from payscope.streaming.feed import STATE_STORE_SETTING
+from payscope.streaming.feed import PARTITIONS_SETTING, STATE_STORE_SETTING, state_settings
 from tests import brute_force
 from tests.building import add_rows, data_folder, delivery, posting
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -65,7 +65,6 @@ def test_copies_are_dropped_across_batches(spark, run_in_parts, awkward, awkward
     ]
     written = spark.read.parquet(f"{tmp_path}/out/set_aside")
     assert_same_rows(written.select("delivery_id", "reason"), set_aside)
-    assert spark.conf.get(STATE_STORE_SETTING, None) is None
 
 
 def test_every_delivery_is_priced_once(run_in_parts, awkward, matrix):
@@ -130,6 +129,19 @@ def test_a_flood_of_copies_is_thinned_out_before_the_shuffle():
     assert sorted(thinned["arrival"].to_pylist()) == list(range(6))
 
 
+def test_state_settings_fill_only_what_the_session_leaves_open(spark):
+    session = spark.newSession()
+    session.conf.set(PARTITIONS_SETTING, 3)
+    with state_settings(session):
+        assert session.conf.get(PARTITIONS_SETTING) == "3"
+        assert "RocksDB" in session.conf.get(STATE_STORE_SETTING)
+    session.conf.unset(PARTITIONS_SETTING)
+    with state_settings(session, on_disk=False):
+        assert int(session.conf.get(PARTITIONS_SETTING)) == spark.sparkContext.defaultParallelism
+        assert "RocksDB" not in session.conf.get(STATE_STORE_SETTING)
+    assert session.conf.get(PARTITIONS_SETTING, None) is None
+
+
 def test_a_feed_without_required_columns_is_refused_at_the_start(spark, tmp_path):
     advert = delivery(1, posting(1))
     del advert["country"], advert["scraped_at"]
