@@ -86,6 +86,11 @@ def _salt(
 
 
 def fits_in_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is small enough to be sent to every executor."""
+    return size_in_bytes(table) <= BROADCAST_BYTES
+
+
+def size_in_bytes(table: DataFrame) -> int:
     """Measure a stored table of text, numbers, and arrays and structs of numbers."""
     sizes = ["16L"]
     for field in table.schema:
@@ -98,5 +103,4 @@ def fits_in_broadcast(table: DataFrame) -> bool:
             sizes.append(str(16 + 8 * len(field.dataType)))
         else:
             sizes.append("8")
-    size = table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
-    return size <= BROADCAST_BYTES
+    return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]

@@ -7,7 +7,7 @@ from payscope.operators.joins import join_lookup
 from payscope.runtime import checkpoint, stage
 
 ITERATIONS = 20
-LINKS_PER_SHARD = 1_000_000
+LINKS_PER_SHARD = 50_000
 _ITERATIONS_PER_CHECKPOINT = 5
 
 # A posting belongs to the group of its employer and to that of its title, within its country.
@@ -35,58 +35,77 @@ def propagate(rows: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     if start is None:
         return unknown.limit(0).withColumn("estimate", F.lit(None).cast("double"))
 
-    groups, links = _group_graph(rows)
-    means = groups.withColumn("mean", F.col("anchor") + F.col("unknown") / F.col("size") * start)
-    for done in range(1, iterations):
-        means = _iterate(means, links)
-        if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations - 1:
-            means = checkpoint(means)
-
+    overlaps = _overlaps(rows)
+    groups = _groups(overlaps)
+    nodes = _iterate(groups, _links(groups, overlaps), start, iterations)
+    means = checkpoint(groups.join(nodes, "node").select("group", "mean"))
     for name in GROUPINGS:
-        lookup = means.select(F.col("group").alias(name), F.col("mean").alias(f"{name}_mean"))
-        unknown = join_lookup(unknown, lookup, [name])
+        unknown = join_lookup(unknown, means.toDF(name, f"{name}_mean"), [name])
     return unknown.withColumn("estimate", (F.col("employer_mean") + F.col("title_mean")) / 2)
 
 
-def _group_graph(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Write one iteration as links: a target's new mean sums `constant + weight * mean`.
-
-    Each unknown row draws half of its value from the group itself and half from its other
-    group. A group with very many partners has its outgoing links split into shards.
-    """
-    cells = rows.groupBy(*GROUPINGS).agg(
+def _overlaps(rows: DataFrame) -> DataFrame:
+    """Sum up the rows that a `group` shares with a `partner`, once from each one's side."""
+    shared = rows.groupBy(*GROUPINGS).agg(
         F.count("*").alias("size"),
         F.count_if(F.col("known").isNull()).alias("unknown"),
         F.zeroifnull(F.sum("known")).alias("known_sum"),
     )
     both_ways = F.stack(F.lit(2), *GROUPINGS, *reversed(GROUPINGS)).alias("group", "partner")
-    sides = checkpoint(cells.select(both_ways, "size", "unknown", "known_sum"))
-    groups = checkpoint(
-        sides.groupBy("group").agg(
-            F.sum("size").alias("size"),
-            F.sum("unknown").alias("unknown"),
-            (F.sum("known_sum") / F.sum("size")).alias("anchor"),
-            F.ceil(F.count("*") / LINKS_PER_SHARD).alias("shards"),
-        )
-    )
-    shared = sides.where(F.col("unknown") > 0).select("group", "partner", "unknown")
-    own = groups.select("group", F.col("group").alias("partner"), "unknown", "anchor")
-    edges = own.unionByName(shared, allowMissingColumns=True)
-    edges = join_lookup(edges, groups.select("group", "size", "shards"), ["group"])
-    fan_out = groups.select(F.col("group").alias("partner"), F.col("shards").alias("fan_out"))
-    links = join_lookup(edges, fan_out, ["partner"]).select(
-        F.col("partner").alias("source"),
-        F.pmod(F.xxhash64("group"), F.col("fan_out")).alias("shard"),
-        "group",
-        "shards",
-        F.zeroifnull("anchor").alias("constant"),
-        (F.col("unknown") / (2 * F.col("size"))).alias("weight"),
+    return checkpoint(shared).select(both_ways, "size", "unknown", "known_sum")
+
+
+def _groups(overlaps: DataFrame) -> DataFrame:
+    """Each group with a `node` number, and its `anchor`: the known rows' part of its mean.
+
+    The numbers are stored before they are read, so a retry cannot change them.
+    """
+    groups = overlaps.groupBy("group").agg(
+        F.sum("size").alias("size"),
+        F.sum("unknown").alias("unknown"),
+        (F.sum("known_sum") / F.sum("size")).alias("anchor"),
+        F.ceil(F.count("*") / LINKS_PER_SHARD).cast("int").alias("shards"),
     )
-    return groups, checkpoint(links)
+    return checkpoint(groups.withColumn("node", F.monotonically_increasing_id()))
+
 
+def _links(groups: DataFrame, overlaps: DataFrame) -> DataFrame:
+    """For each node, arrays of the `target`s that its mean flows to, and the `weight` it has there.
 
-def _iterate(means: DataFrame, links: DataFrame) -> DataFrame:
+    Each unknown row draws half of its value from the group itself and half from its other
+    group. A node with very many targets has them split over several rows, its shards.
+    """
+    own = groups.select("group", F.col("group").alias("partner"), "unknown")
+    edges = own.unionByName(overlaps.where(F.col("unknown") > 0).select(*own.columns))
+    targets = groups.selectExpr("group", "node AS target", "shards AS target_shards", "size")
+    sources = groups.selectExpr("group AS partner", "node", "shards", "anchor")
+    edges = join_lookup(join_lookup(edges, targets, ["group"]), sources, ["partner"])
+    shard = F.pmod(F.hash("target"), F.col("shards")).alias("shard")
+    weight = (F.col("unknown") / (2 * F.col("size"))).alias("weight")
+    links = F.collect_list(F.struct("target", "target_shards", weight)).alias("links")
+    packed = edges.groupBy("node", shard, "anchor").agg(links)
+    arrays = ["links.target", "links.target_shards", "links.weight"]
+    return checkpoint(packed.select("node", "shard", "anchor", *arrays))
+
+
+def _iterate(groups: DataFrame, links: DataFrame, start: float, iterations: int) -> DataFrame:
+    """Each node's `mean` as the last iteration sees it."""
+    # Without shards, the sums are already partitioned for the next join, which saves a shuffle.
+    keys = ["node"] if groups.agg(F.max("shards")).first()[0] == 1 else ["node", "shard"]
+    first = F.col("anchor") + F.col("unknown") / F.col("size") * start
+    means = groups.select("node", "shards", first.alias("mean"))
+    for done in range(1, iterations):
+        means = _flow(means, links, keys)
+        if done % _ITERATIONS_PER_CHECKPOINT == 0:
+            means = checkpoint(means)
+    return means
+
+
+def _flow(means: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
     shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    copies = means.select(F.col("group").alias("source"), shard, "mean")
-    pulled = F.sum(F.col("constant") + F.col("weight") * F.col("mean")).alias("mean")
-    return links.join(copies, ["source", "shard"]).groupBy("group", "shards").agg(pulled)
+    sources = links.join(means.select("node", shard, "mean").hint("merge"), keys)
+    flows = sources.select("*", F.posexplode_outer("target").alias("link", "receiver"))
+    return flows.groupBy(F.col("receiver").alias("node")).agg(
+        F.expr("max(target_shards[link])").alias("shards"),
+        F.expr("sum(weight[link] * mean + if(receiver = node, anchor, 0))").alias("mean"),
+    )

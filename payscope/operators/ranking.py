@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from payscope.operators.joins import join_on
+from payscope.operators.joins import join_on, size_in_bytes
 from payscope.runtime import checkpoint, parallelism
 
-# Up to this many distinct values, all groups together, a plain window is the cheaper plan.
-SINGLE_SORT_ROWS = 500_000
-ROWS_PER_SLICE = 4_000_000
+# Up to this size, all groups together, a plain window is the cheaper plan. Sizes are in bytes
+# because the values can be anything from a number to a whole advert.
+SINGLE_SORT_BYTES = 8 * 2**20
+BYTES_PER_SLICE = 256 * 2**20
 
 
 def value_counts(rows: DataFrame, *columns: str) -> DataFrame:
@@ -26,9 +27,9 @@ def running_counts(counts: DataFrame, groups: Sequence[str], order: Sequence[str
     whole group. A value therefore holds the positions `before` to `before + n - 1`.
     """
     counts = checkpoint(counts)
-    size = counts.count()
-    if size > SINGLE_SORT_ROWS:
-        slices = max(parallelism(counts), math.ceil(size / ROWS_PER_SLICE))
+    size = size_in_bytes(counts)
+    if size > SINGLE_SORT_BYTES:
+        slices = max(parallelism(counts), math.ceil(size / BYTES_PER_SLICE))
         return _in_slices(counts, groups, order, slices)
     return running_counts_in_task(counts, groups, order)
 

@@ -182,11 +182,16 @@ def _by_stratum(cuts: Sequence[_Cut], number: Callable[[_Cut], int]) -> Column:
 def _versions(
     rows: DataFrame, postings: DataFrame, split: Split, draws: Sequence[int]
 ) -> DataFrame:
-    """Number the rows that share each of the given draws by content, from 0 in each stratum."""
-    members = rows.where(F.col("draw").isin(*draws)).select("row_key", "_stratum", "draw")
-    keyed = postings.select(*POSTING_COLUMNS, row_key().alias("row_key"))
-    contents = keyed.where(_draw(split).isin(*draws)).distinct()
-    counted = contents.withColumns({"digest": _digest(split), "n": F.lit(1)})
-    tied = join_lookup(counted, members, ["row_key"])
+    """Number the rows that share each of the given draws by content, from 0 in each stratum.
+
+    Their content is fetched by `job_id`, which unlike a hash lets the scan skip row groups.
+    """
+    members = rows.where(F.col("draw").isin(*draws))
+    jobs = collect_bounded(members.select("job_id").distinct(), _MAX_BUCKETS, "jobs at cuts")
+    ids = [job_id for (job_id,) in jobs if job_id is not None]
+    candidates = postings.where(F.col("job_id").isin(*ids) | F.col("job_id").isNull())
+    keyed = candidates.select(*POSTING_COLUMNS, row_key().alias("row_key"))
+    contents = join_lookup(keyed, members.select("row_key", "_stratum", "draw"), ["row_key"])
+    tied = contents.distinct().withColumns({"digest": _digest(split), "n": F.lit(1)})
     ranked = running_counts(tied, ["_stratum", "draw"], ["digest", *POSTING_COLUMNS])
     return ranked.select("row_key", F.col("before").alias("_version"))

@@ -10,7 +10,7 @@ from payscope.cli import available_jobs
 from payscope.definitions import sql_definition
 from payscope.operators import evaluation, joins, propagation, quantiles, ranking, text
 from payscope.runtime import local_table
-from tests.building import posting, postings_table, prediction
+from tests.building import data_folder, posting, postings_table, prediction
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -19,7 +19,7 @@ def as_if_large(monkeypatch):
     """Nothing fits a broadcast or a single sort, and twenty rows make a key hot."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
-    monkeypatch.setattr(ranking, "SINGLE_SORT_ROWS", 0)
+    monkeypatch.setattr(ranking, "SINGLE_SORT_BYTES", 0)
     monkeypatch.setattr(propagation, "LINKS_PER_SHARD", 4)
     monkeypatch.setattr(text, "COMMON_TERMS", 30)
 
@@ -111,3 +111,21 @@ def test_every_term_of_a_very_long_description_is_counted(spark):
     words = [f"w{number % 1_000}" for number in range(200_000)] + ["last"]
     documents = local_table(spark, [(" ".join(words),), (None,), ("a ?",)], "description string")
     assert dict(rows_of(text.term_counts(documents))) == Counter(words)
+
+
+def test_a_few_very_long_texts_are_not_sorted_in_one_task(spark):
+    long_text = F.rpad(F.format_string("%03d", "id"), ranking.SINGLE_SORT_BYTES // 50, "x")
+    counts = spark.range(100).withColumns({"job": F.lit(1), "text": long_text, "n": F.lit(1)})
+    ranked = ranking.running_counts(counts, ["job"], ["text"]).select("id", "before", "total")
+    assert "_slice" in ranked._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(ranked, [(number, number, 100) for number in range(100)])
+
+
+@pytest.mark.parametrize("job_id", [7, None])
+def test_folds_cut_through_the_versions_of_one_job(spark, tmp_path, job_id):
+    versions = [posting(job_id, description=f"v{n % 7}", salary_avg=1e5 + n) for n in range(40)]
+    data_dir = data_folder(tmp_path, postings=versions * 2)
+    training = sorted(versions, key=lambda row: (row["description"], row["salary_avg"]))[8:]
+    folds = np.repeat(range(5), [7, 7, 6, 6, 6]).tolist()
+    expected = [(job_id, "Mid", row["salary_avg"], fold) for row, fold in zip(training, folds)]
+    assert_same_rows(available_jobs()["kfold_assign"](spark, data_dir), expected)
