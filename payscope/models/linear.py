@@ -58,6 +58,17 @@ class LinearModel:
     def predict(self, rows: DataFrame, name: str = "pred_log") -> DataFrame:
         return rows.withColumn(name, self.prediction())
 
+    def effects(self, means: np.ndarray) -> dict[str, Column]:
+        """What each input column adds to the prediction for a row whose features are `means`."""
+        effects = {}
+        for column, code in zip(self.space.columns, self.space.codes().values(), strict=True):
+            positions = self.space.positions(column)
+            weights = [self.coefficients[position] for position in positions]
+            is_category = column in self.space.vocabularies
+            own = F.lit([0.0, *weights])[code] if is_category else code * weights[0]
+            effects[column] = own - float(means[positions] @ weights)
+        return effects
+
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         """The intercept at position 0, then each feature's coefficient."""
         names = ["intercept", *self.space.names]

@@ -96,6 +96,13 @@ def least_squares(gram: np.ndarray, products: np.ndarray, alpha: float = 0.0) ->
     return solution
 
 
+def rank(gram: np.ndarray) -> int:
+    """The number of independent directions among the features, by `least_squares`'s standard."""
+    live = np.flatnonzero(np.diag(gram) > 0)
+    values, _ = _scaled_eigenpairs(gram[np.ix_(live, live)])
+    return int((values > NOISE).sum())
+
+
 def _scaled_eigenpairs(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     scale = np.sqrt(np.diag(matrix))
     values, vectors = np.linalg.eigh(matrix / np.outer(scale, scale))

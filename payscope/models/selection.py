@@ -75,6 +75,21 @@ def tuned_boosting(data: TrainingSet) -> tuple[SalaryModel, Search[Boosting]]:
     return boosted_model(data, search.best), search
 
 
+def cross_validate_models(data: TrainingSet) -> dict[str, Search]:
+    """Search all four kinds of model on the same folds, without refitting any of them."""
+    rows, space, settings = data.folds, data.space, data.settings
+    forests = settings.forest_grid.candidates(settings.forest.seed)
+    boosted = settings.boosting_grid.candidates(settings.boosting.seed)
+    searches = run_together(
+        rows.sparkSession,
+        lambda: search_ridge(rows, space, [0.0]),
+        lambda: search_ridge(rows, space, settings.ridge.search),
+        lambda: search_forests(rows, space, forests),
+        lambda: search_boosting(rows, space, boosted),
+    )
+    return dict(zip(PREDICTION_COLUMNS, searches, strict=True))
+
+
 @dataclass(frozen=True)
 class Comparison:
     """The four tuned models, their predictions for every row, and their scores on the test rows."""

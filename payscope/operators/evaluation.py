@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from payscope.functions.columns import is_finite, or_unknown, percent, varies
 from payscope.functions.features import segment
+from payscope.functions.normal import Z_95
 from payscope.functions.salary import log_salary
 from payscope.operators.cleaning import modelling_rows
 from payscope.operators.joins import hot_keys, join_lookup, join_salted
@@ -24,9 +25,6 @@ from payscope.settings import DEFAULTS, FeatureRules, Targets
 MAX_REGISTERED_MODELS = 10_000
 MAX_REPORT_GROUPS = 100_000
 
-# A 95% confidence interval reaches this many standard errors to either side.
-_Z_95 = 1.96
-
 RESIDUAL_COLUMNS = (
     "model_name",
     "job_id",
@@ -176,7 +174,7 @@ def margins_of_victory(contest: Contest) -> DataFrame:
     winning = by_job.where(is_winner).select("job_id", F.col("miss").alias("winning_miss"))
     gap, n = F.col("miss") - F.col("winning_miss"), F.count("*")
     standard_error = F.stddev_samp(gap) / F.sqrt(n)
-    is_clear = F.coalesce(F.avg(gap) > _Z_95 * standard_error, F.lit(False))
+    is_clear = F.coalesce(F.avg(gap) > Z_95 * standard_error, F.lit(False))
     return (
         by_job.where(~is_winner)
         .join(winning, "job_id")

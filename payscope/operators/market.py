@@ -13,7 +13,7 @@ from payscope.operators.cleaning import distinct_postings, modelling_rows
 from payscope.operators.features import with_matched_keywords
 from payscope.operators.joins import join_lookup
 from payscope.operators.quantiles import group_medians, group_quantiles, medians_against_rest
-from payscope.operators.ranking import top_per_group, value_counts
+from payscope.operators.ranking import running_counts, top_per_group, value_counts
 from payscope.runtime import stage
 from payscope.settings import DEFAULTS, FeatureRules
 
@@ -120,6 +120,21 @@ def pay_index(postings: DataFrame) -> DataFrame:
     return indices.withColumnRenamed("median", "pay_index")
 
 
+def percentiles_in_market(postings: DataFrame) -> DataFrame:
+    """The share of the same country and level that pays less, plus half of what pays the same.
+
+    Only distinct salaries are ranked, so it does not matter how many postings share one.
+    """
+    market = ["country", "job_level"]
+    offers, keys = _salaries(postings, "job_id", *market), [*market, "value"]
+    ranked = running_counts(value_counts(offers, *keys), market, ["value"]).select(
+        *keys,
+        F.col("total").alias("n_market"),
+        percent(F.col("before") + F.col("n") / 2, F.col("total")).alias("percentile"),
+    )
+    return join_lookup(offers, ranked, keys).withColumnRenamed("value", "salary_avg")
+
+
 def _salaries(postings: DataFrame, *kept: str, **derived: Column) -> DataFrame:
     """The modelling rows, stored with the given columns and their salary as `value`."""
     rows = modelling_rows(postings, *kept, **derived, value=F.col("salary_avg"))

@@ -1,10 +1,14 @@
-"""Pay benchmarks straight from the postings, without a model."""
+"""Pay benchmarks straight from the postings, without a pricing model."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payscope.functions.salary import in_usd, log_salary
+from payscope.models.premiums import premiums_by_country
 from payscope.operators import market
+from payscope.operators.encoding import FeatureSpace
+from payscope.operators.features import engineered_rows
 from payscope.operators.versions import pay_revisions
-from payscope.runtime import new_folder
+from payscope.runtime import new_folder, stage
 from payscope.settings import DEFAULTS, Settings
 from payscope.sources.storage import write_table
 from payscope.sources.tables import read_feed, read_keywords, read_postings
@@ -44,6 +48,21 @@ def skill_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.premium_for_skills(read_postings(spark, data_dir), read_keywords(spark, data_dir))
 
 
+def adjusted_premiums(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """What remote work and each flagged skill add to pay in each country, all else being equal.
+
+    Level, experience and the other skills are held fixed. Rupee salaries are converted first.
+    """
+    rules = settings.features
+    rows = engineered_rows(read_postings(spark, data_dir), rules).drop("row_key")
+    rows = stage(rows.withColumn("log_salary", log_salary(in_usd("salary_avg", settings.currency))))
+    controls = [column for column in rules.encoded_columns if column != "country"]
+    space = FeatureSpace.learn(rows, rules.base_features, controls)
+    return premiums_by_country(rows, space, ["is_remote_int", *rules.skill_flags])
+
+
 def skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most requested skills per country and job family, to choose which deserve a flag."""
     return market.most_requested_skills(read_postings(spark, data_dir), SKILLS_PER_GROUP)
@@ -54,6 +73,11 @@ def company_pay_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.pay_index(read_postings(spark, data_dir))
 
 
+def market_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each disclosed salary's exact percentile among the postings of its country and level."""
+    return market.percentiles_in_market(read_postings(spark, data_dir))
+
+
 def salary_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adverts in the feed whose pay was raised, cut, disclosed or withdrawn between scrapes.
 

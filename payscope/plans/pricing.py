@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from payscope.functions.dates import utc_week
 from payscope.functions.salary import can_be_modelled, in_usd, log_salary
+from payscope.models.linear import LinearModel
+from payscope.models.moments import collect_moments
 from payscope.models.ranges import with_ranges
 from payscope.models.salary_model import SalaryModel
 from payscope.models.selection import forest_model, ridge_model
@@ -14,11 +16,12 @@ from payscope.operators.features import with_base_features
 from payscope.operators.propagation import group_keys, propagate
 from payscope.plans.training import load_training_set
 from payscope.runtime import new_folder
-from payscope.settings import DEFAULTS, Settings
+from payscope.settings import DEFAULTS, FeatureRules, Settings
 from payscope.sources.storage import write_table
 from payscope.sources.tables import read_feed, read_postings
 
 ESTIMATE_COLUMNS = ("unknown_category", "pred_log", "pred_salary")
+_SHOWN = ("job_id", "country", "job_level")
 
 
 def save_pricing_model(
@@ -62,6 +65,26 @@ def price_ranges(
     return write_table(ranges, f"{out_dir or new_folder(spark, 'ranges')}/ranges")
 
 
+def price_breakdown(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Why each posting without disclosed pay gets its estimate from the ridge model.
+
+    `typical_log` is the prediction for the average training posting. Each input has an `effect_`
+    column that says how far it moves this posting from there; together they give `pred_log`.
+    """
+    data = load_training_set(spark, data_dir, settings)
+    moments = collect_moments(data.train, data.space)
+    model = LinearModel.from_moments(moments, data.space, settings.ridge.alpha)
+    means = moments[0, 1:] / moments[0, 0]
+    return _unlabelled_inputs(data.postings, settings.features).select(
+        *_SHOWN,
+        model.prediction().alias("pred_log"),
+        F.lit(float(means[-1])).alias("typical_log"),
+        *(effect.alias(f"effect_{name}") for name, effect in model.effects(means[:-1]).items()),
+    )
+
+
 def predict(
     spark: SparkSession,
     data_dir: str,
@@ -112,7 +135,10 @@ def feature_drift_psi(
 
 
 def _price_unlabelled(model: SalaryModel, postings: DataFrame) -> DataFrame:
-    shown = ["job_id", "country", "job_level"]
-    featured = with_base_features(unlabelled(postings), model.rules)
-    rows = distinct_postings(featured, *shown, *model.rules.inputs)
-    return model.price_engineered(rows).select(*shown, *ESTIMATE_COLUMNS)
+    rows = _unlabelled_inputs(postings, model.rules)
+    return model.price_engineered(rows).select(*_SHOWN, *ESTIMATE_COLUMNS)
+
+
+def _unlabelled_inputs(postings: DataFrame, rules: FeatureRules) -> DataFrame:
+    featured = with_base_features(unlabelled(postings), rules)
+    return distinct_postings(featured, *_SHOWN, *rules.inputs)

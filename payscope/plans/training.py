@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from payscope.models import selection, tuning
 from payscope.models.collinearity import inflation_factors
 from payscope.models.salary_model import SalaryModel
-from payscope.operators.evaluation import errors_by, with_residuals
+from payscope.operators.evaluation import error_rank, errors_by, with_residuals
 from payscope.operators.training_set import TrainingSet
 from payscope.runtime import local_table, new_folder
 from payscope.settings import DEFAULTS, Settings
@@ -42,6 +42,25 @@ def train_all(
     )
 
 
+def cross_validated_scorecard(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each kind of model's best cross-validated error, and the winner by that measure.
+
+    `train_all` picks its winner on the test rows. This shows whether the training rows alone lead
+    to the same choice. Errors are in log salary, so no single market's currency dominates them.
+    """
+    searches = selection.cross_validate_models(load_training_set(spark, data_dir, settings))
+    errors = {name: min(search.errors) for name, search in searches.items()}
+    winner = min(errors, key=lambda name: error_rank(errors[name]))
+    rows = [
+        (name, len(search.candidates), errors[name], name == winner)
+        for name, search in searches.items()
+    ]
+    schema = "model_name string, n_candidates int, cv_mae double, is_best boolean"
+    return local_table(spark, rows, schema)
+
+
 def linear_bias_by_country(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -29,6 +29,7 @@ def as_if_large(monkeypatch):
     [
         "company_pay_index",
         "description_tfidf",
+        "market_position",
         "market_scale_check",
         "merge_feed_into_postings",
         "propagate_salary_labels",

@@ -180,6 +180,27 @@ def test_a_grid_search_saves_its_winner(spark, awkward_dir, tmp_path, job, candi
     assert saved.parameters == dict(zip(names, candidates[best], strict=True))
 
 
+def test_the_cross_validated_scorecard_has_the_best_of_each_search(spark, awkward_dir, matrix):
+    def linear_error(alpha):
+        x, y = matrix.x, matrix.y
+        fits = [(brute_force.ridge(x[seen], y[seen], alpha), new) for seen, new in matrix.folds()]
+        return float(np.mean([np.abs(model(x[new]) - y[new]).mean() for model, new in fits]))
+
+    def grid_errors(job):
+        return [row.cv_mae for row in job(spark, awkward_dir, settings=SMALL).collect()]
+
+    searches = {
+        "Linear Regression": [linear_error(0.0)],
+        "Ridge Regression": list(map(linear_error, SMALL.ridge.search)),
+        "Random Forest": grid_errors(training.grid_search_forest),
+        "Gradient Boosting": grid_errors(training.grid_search_boosting),
+    }
+    winner = min(searches, key=lambda name: min(searches[name]))
+    expected = [(name, len(own), min(own), name == winner) for name, own in searches.items()]
+    result = training.cross_validated_scorecard(spark, awkward_dir, settings=SMALL)
+    assert_same_rows(result, expected)
+
+
 def test_the_depth_curve_equals_a_forest_fitted_at_that_depth(spark, awkward_dir):
     curve = sorted(rows_of(training.depth_curve(spark, awkward_dir, settings=SMALL)))
     fitted = rows_of(training.fit_random_forest(spark, awkward_dir, settings=SMALL))
