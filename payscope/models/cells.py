@@ -12,11 +12,12 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope.models.tree import MAX_BINS
 from payscope.operators.encoding import FeatureSpace
+from payscope.operators.joins import join_lookup
 from payscope.runtime import checkpoint
 
 # The most that one task takes on, as cells times candidate split points: about two million
@@ -64,6 +65,22 @@ class Cells:
         return cls(table, size, n_rows, folds, distinct_cells * split_points <= TASK_BUDGET)
 
 
+def join_cells(rows: DataFrame, by_cell: DataFrame, space: FeatureSpace, *keys: str) -> DataFrame:
+    """Give each row the `predictions` that `by_cell` has for its cell and any other `keys`.
+
+    A 128-bit hash stands in for the codes. Joining on that many doubles is several times slower,
+    and the optimizer would try every way of substituting them into a linear prediction.
+    """
+    hashes = _cell_hash(list(map(F.col, space.code_names)))
+    lookup = by_cell.withColumns(hashes).select(*hashes, *keys, "predictions")
+    keyed = rows.withColumns(_cell_hash(list(space.codes().values())))
+    return join_lookup(keyed, lookup, [*hashes, *keys], "left").drop(*hashes)
+
+
+def _cell_hash(codes: Sequence[Column]) -> dict[str, Column]:
+    return {"_high": F.xxhash64(F.lit(1), *codes), "_low": F.xxhash64(F.lit(2), *reversed(codes))}
+
+
 def code_schema(space: FeatureSpace) -> str:
     """The code columns, for the schema of what a task returns."""
     kinds = ["double"] * len(space.numeric) + ["int"] * len(space.vocabularies)

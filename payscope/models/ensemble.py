@@ -15,10 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payscope.models.cells import as_lists, code_arrays, code_schema, read_codes
+from payscope.models.cells import as_lists, code_arrays, code_schema, join_cells, read_codes
 from payscope.models.tree import LEAF, Tree
 from payscope.operators.encoding import FeatureSpace
-from payscope.operators.joins import join_lookup
 from payscope.runtime import checkpoint, collect_bounded, parallelism
 
 TREE_SCHEMA = (
@@ -56,13 +55,8 @@ class TreeEnsemble:
 
     def predict_stages(self, rows: DataFrame, stages: Sequence[Stage]) -> DataFrame:
         """Add `predictions`, an array with the predicted log salary of each stage."""
-        # One struct is the key. With a column per code, the optimizer would try every way of
-        # substituting them into a linear prediction that the rows may already have.
-        cell = F.struct(*(code.alias(name) for name, code in self.space.codes().items()))
-        keyed = rows.withColumn("_cell", cell)
-        by_cell = self.predict_cells(keyed.select("_cell.*"), stages)
-        lookup = by_cell.select(F.struct(*self.space.code_names).alias("_cell"), "predictions")
-        return join_lookup(keyed, lookup, ["_cell"], "left").drop("_cell")
+        by_cell = self.predict_cells(rows.withColumns(self.space.codes()), stages)
+        return join_cells(rows, by_cell, self.space)
 
     def predict_cells(self, coded: DataFrame, stages: Sequence[Stage]) -> DataFrame:
         """The distinct codes among the rows, each with its `predictions`.
