@@ -18,13 +18,11 @@ _COMMIT_MARKER = "_SUCCESS"
 def write_table(table: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table, and return it as stored.
 
-    It takes the place of an earlier table at `path`, but never of anything else that lies there.
+    It takes the place of an earlier table at `path`, but never of its own input or of other files.
     """
     spark = table.sparkSession
     if exists(spark, path):
-        others = _count_matches(spark, f"{path}/*") - _count_matches(spark, path + "/{part-*,_*}")
-        if others or not is_folder(spark, path):
-            raise FileExistsError(f"{path} holds something other than a table, so it is kept")
+        _check_replaceable(table, path)
     table.write.mode("overwrite").parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
@@ -107,6 +105,17 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
         stream.close()
 
 
+def _check_replaceable(table: DataFrame, path: str) -> None:
+    """Spark empties the folder before it reads a row, so a mistake here could not be undone."""
+    spark = table.sparkSession
+    others = _count_matches(spark, f"{path}/*") - _count_matches(spark, path + "/{part-*,_*}")
+    if others or not is_folder(spark, path):
+        raise FileExistsError(f"{path} holds something other than a table, so it is kept")
+    earlier = spark.read.schema(table.schema).parquet(path)
+    if not set(earlier.inputFiles()).isdisjoint(table.inputFiles()):
+        raise FileExistsError(f"{path} is an input of this job: choose another output folder")
+
+
 def _count_matches(spark: SparkSession, pattern: str) -> int:
     file_system, location = locate(spark, pattern)
     return len(file_system.globStatus(location) or [])
