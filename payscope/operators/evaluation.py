@@ -61,7 +61,7 @@ def pair_predictions(postings: DataFrame, predictions: DataFrame, *kept: str) ->
     """Join the usable handed-in predictions to the modelling rows that they price.
 
     Both sides lose their exact copies first, so copies cannot multiply. A job with very many
-    different rows or predictions is spread over all tasks.
+    different rows or predictions is spread over many tasks.
     """
     job = ["job_id"]
     actual = modelling_rows(postings, *job, "country", "job_level", "salary_avg", *kept)
@@ -75,14 +75,14 @@ def pair_predictions(postings: DataFrame, predictions: DataFrame, *kept: str) ->
     return join_salted(actual, usable, job, "inner", hot_in_actual, hot_in_usable)
 
 
-def _with_hot_jobs(distinct: DataFrame, raw: DataFrame) -> tuple[DataFrame, list[int]]:
+def _with_hot_jobs(distinct: DataFrame, raw: DataFrame) -> tuple[DataFrame, dict[int, int]]:
     """Rows without copies, and the jobs that are hot among them.
 
     Usually the raw ids show that there are none. If not, the rows are measured themselves: to
     salt a job that has only copies would multiply all of its partners for nothing.
     """
     if not hot_keys(raw, ["job_id"]):
-        return distinct, []
+        return distinct, {}
     stored = stage(distinct)
     return stored, hot_keys(stored, ["job_id"])
 

@@ -1,13 +1,14 @@
 """Joins that hold up when one side outgrows a broadcast or one key has much of a table."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from payscope.functions.columns import quoted
-from payscope.runtime import checkpoint, parallelism
+from payscope.runtime import checkpoint
 
 BROADCAST_BYTES = 64 * 2**20
 
@@ -16,6 +17,7 @@ BROADCAST_BYTES = 64 * 2**20
 HOT_KEY_ROWS = 10_000
 _MOST_HOT_KEYS = 10_000
 _SIGHTINGS_OF_HOT_KEY = 50
+_MOST_PIECES = 2**14
 
 
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -33,21 +35,38 @@ def join_lookup(
     The lookup is computed and measured first. If it fits, it is broadcast and the rows do not
     move. If not, both sides are shuffled, with the rows' hot keys salted.
     """
-    lookup = checkpoint(lookup)
+    return join_stored(rows, checkpoint(lookup), keys, how)
+
+
+def join_stored(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`join_lookup` for a lookup that is stored already, and so is cheap to measure."""
     if fits_in_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how)
     return join_salted(rows, lookup.hint("merge"), keys, how, hot_keys(rows, keys))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys that have very many rows.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hashes of the keys that have very many rows, and how many pieces each one needs.
 
     They are judged from a sample, which can only affect how a join is spread, never its result.
     """
     share = min(1.0, _SIGHTINGS_OF_HOT_KEY / HOT_KEY_ROWS)
     seen = rows.select(F.xxhash64(*keys).alias("key")).sample(share, seed=0).groupBy("key").count()
     frequent = seen.where(F.col("count") >= share * HOT_KEY_ROWS).orderBy(F.desc("count"))
-    return [row.key for row in frequent.take(_MOST_HOT_KEYS)]
+    return {
+        key: min(2 ** math.ceil(sightings / share / HOT_KEY_ROWS).bit_length(), _MOST_PIECES)
+        for key, sightings in frequent.take(_MOST_HOT_KEYS)
+    }
+
+
+def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
+    """Whether a row's key is among the `hot_keys`."""
+    if not hot:
+        return F.lit(False)
+    listed = ", ".join(f"{key}L" for key in hot)
+    return F.expr(f"xxhash64({', '.join(map(quoted, keys))}) IN ({listed})")
 
 
 def join_salted(
@@ -55,10 +74,10 @@ def join_salted(
     other: DataFrame,
     keys: Sequence[str],
     how: str,
-    hot_in_rows: Sequence[int],
-    hot_in_other: Sequence[int] = (),
+    hot_in_rows: Mapping[int, int],
+    hot_in_other: Mapping[int, int] | None = None,
 ) -> DataFrame:
-    """A shuffle join that spreads each side's `hot_keys` over all tasks."""
+    """A shuffle join that spreads each side's `hot_keys` over many tasks."""
     if hot_in_other and how != "inner":
         raise ValueError("Only an inner join can be salted on both sides")
     salts = []
@@ -72,13 +91,16 @@ def join_salted(
 
 
 def _salt(
-    skewed: DataFrame, partners: DataFrame, keys: Sequence[str], hot: Sequence[int], salt: str
+    skewed: DataFrame, partners: DataFrame, keys: Sequence[str], hot: Mapping[int, int], salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deal a hot key's rows into pieces, and give every piece a copy of their partners.
 
     A row's piece follows from its partition, so unlike a random salt it is the same on a retry.
     """
-    pieces = F.when(F.xxhash64(*keys).isin(*hot), parallelism(skewed)).otherwise(1)
+    pieces = F.lit(1)
+    for count in set(hot.values()):
+        as_hot = [key for key, needed in hot.items() if needed == count]
+        pieces = F.when(is_hot(keys, as_hot), count).otherwise(pieces)
     return (
         skewed.withColumn(salt, F.spark_partition_id() % pieces),
         partners.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
@@ -98,9 +120,12 @@ def size_in_bytes(table: DataFrame) -> int:
         if isinstance(field.dataType, StringType | BinaryType):
             sizes.append(f"16 + coalesce(octet_length({name}), 0)")
         elif isinstance(field.dataType, ArrayType):
-            sizes.append(f"24 + 8 * coalesce(array_size({name}), 0)")
-        elif isinstance(field.dataType, StructType):
-            sizes.append(str(16 + 8 * len(field.dataType)))
+            each = _fixed_bytes(field.dataType.elementType)
+            sizes.append(f"24 + {each}L * coalesce(array_size({name}), 0)")
         else:
-            sizes.append("8")
+            sizes.append(str(_fixed_bytes(field.dataType)))
     return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+
+
+def _fixed_bytes(kind: DataType) -> int:
+    return 16 + 8 * len(kind) if isinstance(kind, StructType) else 8

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -73,12 +74,23 @@ def stage(table: DataFrame) -> DataFrame:
 
     The folder made here is removed when the application ends.
     """
-    spark = table.sparkSession
-    path = new_folder(spark, "stage")
-    table.write.parquet(path)
-    file_system, folder = locate(spark, path)
+    path = new_folder(table.sparkSession, "stage")
+    stored = _store(table, path)
+    file_system, folder = locate(table.sparkSession, path)
     file_system.deleteOnExit(folder)
-    return spark.read.schema(table.schema).parquet(path)
+    return stored
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `stage` whose tables are removed at the end of the block, for a step's working data."""
+    path = new_folder(spark, "scratch")
+    file_system, folder = locate(spark, path)
+    file_system.mkdirs(folder)
+    try:
+        yield lambda table: _store(table, f"{path}/{uuid.uuid4().hex}")
+    finally:
+        file_system.delete(folder, True)
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -109,3 +121,8 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def _store(table: DataFrame, path: str) -> DataFrame:
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
