@@ -1,93 +1,38 @@
-"""A fitted forest or boosted model, kept as a table with one row per tree.
-
-Deep forests run to gigabytes, so the trees stay on the cluster. They are applied to the distinct
-cells of a table, and the results are joined back to its rows.
-"""
+"""A forest or boosted model fitted by Spark ML, and what the two kinds share in fitting."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payscope.models.cells import as_lists, code_arrays, code_schema, join_cells, read_codes
-from payscope.models.tree import LEAF, Tree
 from payscope.operators.encoding import FeatureSpace
-from payscope.runtime import checkpoint, collect_bounded, parallelism
-
-TREE_SCHEMA = (
-    "tree int, feature array<int>, threshold array<double>, left array<int>, right array<int>, "
-    "value array<double>, gain array<double>"
-)
-_NODE_TYPES = (np.int32, np.float64, np.int32, np.int32, np.float64, np.float64)
-
-# Prediction work is cut so that a task holds between these many nodes, and this many numbers.
-_FEWEST_NODES, _MOST_NODES = 50_000, 5_000_000
-_FEATURE_VALUES_PER_TASK = 1_000_000
+from payscope.runtime import checkpoint
 
+ROWS_PER_PARTITION = 100_000
 
-class Stage(NamedTuple):
-    """A smaller model inside a fitted one: its first `n_trees` trees, cut off at `depth`."""
+# Targets are snapped to multiples of this, so that their sums do not depend on the order of rows.
+_TARGET_STEP = 2.0**-28
 
-    n_trees: int
-    depth: int
+# Spark ML squares the number of bins in 32-bit arithmetic.
+_LARGEST_ROOT = math.isqrt(2**31 - 1)
 
 
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """Trees count from 1. A forest averages them; boosting adds them to a constant tree 0."""
+    """A Spark ML model of log salary less `offset`, over the `tree_inputs` of a feature space."""
 
     space: FeatureSpace
-    trees: DataFrame
-    n_trees: int
-    depth: int
-    averaged: bool
+    model: RandomForestRegressionModel | GBTRegressionModel
+    offset: float = 0.0
 
     def predict(self, rows: DataFrame, name: str = "pred_log") -> DataFrame:
         """Add the predicted log salary."""
-        predicted = self.predict_stages(rows, [Stage(self.n_trees, self.depth)])
-        return predicted.withColumn(name, F.col("predictions")[0]).drop("predictions")
-
-    def predict_stages(self, rows: DataFrame, stages: Sequence[Stage]) -> DataFrame:
-        """Add `predictions`, an array with the predicted log salary of each stage."""
-        by_cell = self.predict_cells(rows.withColumns(self.space.codes()), stages)
-        return join_cells(rows, by_cell, self.space)
-
-    def predict_cells(self, coded: DataFrame, stages: Sequence[Stage]) -> DataFrame:
-        """The distinct codes among the rows, each with its `predictions`.
-
-        Each task applies one share of the trees to one shard of the cells.
-        """
-        space = self.space
-        cells = checkpoint(coded.select(*space.code_names).distinct())
-        shards = max(1, math.ceil(cells.count() * len(space.names) / _FEATURE_VALUES_PER_TASK))
-        shares = self._shares
-
-        def apply(cell_table: pa.Table, tree_rows: pa.Table) -> pa.Table:
-            codes = read_codes(cell_table, space.code_names)
-            sums = sum_stages(_read_trees(tree_rows), space.expand(codes), stages)
-            return pa.table({**code_arrays(codes, space), "predictions": as_lists(sums)})
-
-        tasks = shards * shares
-        shard = F.pmod(F.hash(*space.code_names), shards)
-        first = F.col("tree") % shares * shards
-        every_share = F.explode(F.sequence(shard, F.lit(tasks - 1), F.lit(shards)))
-        every_shard = F.explode(F.sequence(first, first + shards - 1))
-        cell_groups = cells.withColumn("task", every_share).repartitionById(tasks, "task")
-        tree_groups = self.trees.withColumn("task", every_shard).repartitionById(tasks, "task")
-        sums = (
-            cell_groups.groupBy("task")
-            .cogroup(tree_groups.groupBy("task"))
-            .applyInArrow(apply, f"{code_schema(space)}, predictions array<double>")
-        )
-        if shares == 1 and not self.averaged:
-            return sums
-        return add_shares(sums, space.code_names, stages, self.averaged)
+        inputs = rows.drop(name).select(F.struct("*").alias("row"), feature_vector(self.space))
+        prediction = (F.col("prediction") + self.offset).alias(name)
+        return self.model.transform(inputs).select("row.*", prediction)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the squared error that the splits remove.
@@ -95,59 +40,39 @@ class TreeEnsemble:
         In a forest every tree counts the same. In a boosted model the later trees, which have
         little left to explain, count less.
         """
-        nodes = self.trees.select("tree", F.inline(F.arrays_zip("feature", "gain")))
-        splits = nodes.where(F.col("feature") != LEAF)
-        gains = splits.groupBy("tree", "feature").agg(F.sum("gain").alias("gain"))
-        if self.averaged:
-            whole_tree = F.sum("gain").over(Window.partitionBy("tree"))
-            gains = gains.withColumn("gain", F.col("gain") / whole_tree)
-        names = self.space.names
-        totals = dict(collect_bounded(gains.groupBy("feature").sum("gain"), len(names), "features"))
-        whole = math.fsum(totals.values()) or 1.0
-        return {name: totals.get(index, 0.0) / whole for index, name in enumerate(names)}
-
-    @cached_property
-    def _shares(self) -> int:
-        nodes = self.trees.agg(F.sum(F.size("feature"))).first()[0]
-        worth_a_task = min(parallelism(self.trees), math.ceil(nodes / _FEWEST_NODES))
-        return max(1, min(self.n_trees, max(worth_a_task, math.ceil(nodes / _MOST_NODES))))
-
-
-def add_shares(
-    sums: DataFrame, keys: Sequence[str], stages: Sequence[Stage], averaged: bool
-) -> DataFrame:
-    """Combine the `predictions` that different tasks summed over their own share of the trees."""
-    totals = [
-        f"sum(predictions[{index}]) / {stage.n_trees if averaged else 1}"
-        for index, stage in enumerate(stages)
-    ]
-    return sums.groupBy(*keys).agg(F.expr(f"array({', '.join(totals)}) AS predictions"))
-
-
-def sum_stages(
-    trees: Iterable[tuple[int, Tree]], vectors: np.ndarray, stages: Sequence[Stage]
-) -> np.ndarray:
-    """Inside a task: for each vector and stage, the sum over those trees that belong to it."""
-    sums = np.zeros((len(stages), len(vectors)))
-    depths = {stage.depth for stage in stages}
-    for number, tree in trees:
-        by_depth = tree.predict(vectors, depths)
-        for total, stage in zip(sums, stages, strict=True):
-            if number <= stage.n_trees:
-                total += by_depth[stage.depth]
-    return sums.T
-
-
-def tree_table(trees: Iterable[tuple[int, Tree]]) -> pa.Table:
-    """Inside a task: numbered trees as rows of `TREE_SCHEMA`."""
-    numbers, grown = zip(*trees, strict=True)
-    offsets = np.cumsum([0, *(len(tree.value) for tree in grown)], dtype=np.int32)
-    columns = {"tree": np.array(numbers, np.int32)}
-    for name, kind, parts in zip(Tree._fields, _NODE_TYPES, zip(*grown), strict=True):
-        columns[name] = pa.ListArray.from_arrays(offsets, np.concatenate(parts).astype(kind))
-    return pa.table(columns)
-
-
-def _read_trees(table: pa.Table) -> Iterator[tuple[int, Tree]]:
-    for number, *arrays in zip(table["tree"], *(table[name] for name in Tree._fields)):
-        yield number.as_py(), Tree(*(array.values.to_numpy() for array in arrays))
+        gains = self.model.featureImportances.toArray()[:-1].tolist()
+        whole = math.fsum(gains) or 1.0
+        return {name: gain / whole for name, gain in zip(self.space.names, gains, strict=True)}
+
+
+def tree_inputs(space: FeatureSpace) -> Column:
+    """A row's features as an array, with a spare last one that is 0 for every posting."""
+    return F.array_append(space.vector(), 0.0).alias("inputs")
+
+
+def feature_vector(space: FeatureSpace) -> Column:
+    return array_to_vector(tree_inputs(space)).alias("features")
+
+
+def snapped_target() -> Column:
+    return F.rint(F.col("log_salary") / _TARGET_STEP) * _TARGET_STEP
+
+
+def fixed_layout(rows: DataFrame, n_rows: int, key: str, *order: str) -> DataFrame:
+    """Store rows in partitions and an order that follow from their content alone.
+
+    Spark ML draws resamples and adds up sums by position, so this is what makes a fit repeatable.
+    """
+    partitions = math.ceil(n_rows / ROWS_PER_PARTITION)
+    return checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key, *order))
+
+
+def bins_for_every_split(rows: DataFrame, n_rows: int) -> int:
+    """The `maxBins` with which Spark ML tries a split between any two values of the `inputs`.
+
+    It must cover the most varied feature. Its square must also cover the rows, or Spark ML looks
+    for values in a sample only. Bins that no value needs cost nothing.
+    """
+    values = rows.select("inputs").distinct().select(F.posexplode("inputs")).distinct()
+    most_varied = values.groupBy("pos").count().agg(F.max("count")).first()[0]
+    return max(most_varied, min(math.isqrt(n_rows) + 1, _LARGEST_ROOT))

@@ -5,7 +5,8 @@ add up across sets, so one Spark pass serves every fold, market, penalty and str
 """
 
 from collections import defaultdict
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,42 @@ MAX_BLOCKS = 500_000
 NOISE = 1e-13
 
 
+@dataclass(frozen=True)
+class GroupMoments(Mapping[Hashable, np.ndarray]):
+    """The moments of each group; all zero for a group without rows.
+
+    They are held as a few sums per combination of categories. The matrix of a group, which grows
+    with the square of the vocabularies, is built only while it is asked for.
+    """
+
+    space: FeatureSpace
+    blocks: Mapping[Hashable, list[tuple]]
+
+    def __getitem__(self, group: Hashable) -> np.ndarray:
+        space = self.space
+        size, target = len(space.names) + 2, len(space.numeric) + 1
+        starts = np.cumsum([len(space.numeric), *map(len, space.vocabularies.values())])
+        moments, upper = np.zeros((size, size)), np.triu_indices(target + 1)
+        for *codes, values in self.blocks.get(group, ()):
+            block = np.zeros((target + 1, target + 1))
+            block[upper] = block.T[upper] = values
+            # An indicator that is set behaves like the constant term, which is first in the block.
+            indicators = [start + code for start, code in zip(starts, codes) if code]
+            there = [*range(target), *indicators, size - 1]
+            here = [*range(target), *[0] * len(indicators), target]
+            moments[np.ix_(there, there)] += block[np.ix_(here, here)]
+        return moments
+
+    def __contains__(self, group: object) -> bool:
+        return group in self.blocks
+
+    def __iter__(self) -> Iterator[Hashable]:
+        return iter(self.blocks)
+
+    def __len__(self) -> int:
+        return len(self.blocks)
+
+
 def collect_moments(
     rows: DataFrame, space: FeatureSpace, weight: Column | None = None
 ) -> np.ndarray:
@@ -29,8 +66,8 @@ def collect_moments(
 
 def moments_by(
     rows: DataFrame, space: FeatureSpace, group: Column, weight: Column | None = None
-) -> defaultdict[Hashable, np.ndarray]:
-    """The moments of each group; all zero for a group without rows.
+) -> GroupMoments:
+    """The moments of each group, from one pass over the rows.
 
     Indicators are constant within a combination of categories. So Spark groups by those and sums
     only products of the numeric columns, at a cost that does not grow with the vocabularies.
@@ -43,19 +80,11 @@ def moments_by(
     sums = F.expr(f"array({', '.join(f'sum(w * z{i} * z{j})' for i, j in zip(*upper))}) AS sums")
     blocks = rows.withColumns(inputs).groupBy("part", *places).agg(sums)
 
-    size, target = len(space.names) + 2, len(terms) - 1
-    starts = np.cumsum([len(space.numeric), *map(len, space.vocabularies.values())])
-    moments = defaultdict(lambda: np.zeros((size, size)))
+    by_group = defaultdict(list)
     collected = collect_bounded(blocks, MAX_BLOCKS, "combinations of categories")
-    for part, *codes, values in sorted(collected, key=lambda block: block[1:-1]):
-        block = np.zeros((len(terms), len(terms)))
-        block[upper] = block.T[upper] = values
-        # An indicator that is set behaves like the constant term, which comes first in the block.
-        indicators = [start + code for start, code in zip(starts, codes) if code]
-        there = [*range(target), *indicators, size - 1]
-        here = [*range(target), *[0] * len(indicators), target]
-        moments[part][np.ix_(there, there)] += block[np.ix_(here, here)]
-    return moments
+    for part, *block in sorted(collected, key=lambda block: (str(block[0]), block[1:-1])):
+        by_group[part].append(tuple(block))
+    return GroupMoments(space, dict(by_group))
 
 
 def without_features(moments: np.ndarray, positions: Sequence[int]) -> np.ndarray:

@@ -1,17 +1,19 @@
 """A model that prices raw postings, and its saved form."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any, Self
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.models.ensemble import TREE_SCHEMA, TreeEnsemble
+from payscope.models.ensemble import TreeEnsemble
 from payscope.models.linear import LinearModel
 from payscope.operators.encoding import FeatureSpace
 from payscope.operators.features import with_base_features
-from payscope.runtime import checkpoint
+from payscope.operators.target_encoding import TargetEncoder
 from payscope.settings import FeatureRules, overridden
 from payscope.sources.storage import exists, read_json, write_json, write_table
 
@@ -29,6 +31,12 @@ class SalaryModel:
     regressor: LinearModel | TreeEnsemble
     rules: FeatureRules
     parameters: Mapping[str, Any] = field(default_factory=dict)
+    encoder: TargetEncoder | None = None
+
+    @property
+    def encoded_by_pay(self) -> list[str]:
+        """The raw columns that the model reads through its `encoder`."""
+        return list(self.encoder.tables) if self.encoder else []
 
     def price(self, postings: DataFrame) -> DataFrame:
         """To raw postings, add `pred_log`, `pred_salary` and `unknown_category`."""
@@ -37,14 +45,14 @@ class SalaryModel:
     def price_engineered(self, rows: DataFrame) -> DataFrame:
         """Like `price`, for rows that already have the base features."""
         unknown = self.regressor.space.has_unknown_category()
-        priced = self.regressor.predict(rows)
+        priced = self.regressor.predict(self.encoder.encode(rows) if self.encoder else rows)
         return priced.withColumns({"unknown_category": unknown, "pred_salary": F.expm1("pred_log")})
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write `model.json`, and a tree model's table of trees, in place of any earlier model.
+        """Write `model.json`, and a tree model in Spark ML's format, in place of any earlier one.
 
-        Trees go to whichever of two folders is not in use, and `model.json` is switched last. A
-        stop therefore leaves the earlier model whole.
+        Trees and encodings go to new folders, and `model.json` is switched to them last. A stop
+        therefore leaves the earlier model whole.
         """
         regressor = self.regressor
         document = {
@@ -54,17 +62,15 @@ class SalaryModel:
             "features": regressor.space.to_document(),
         }
         if isinstance(regressor, TreeEnsemble):
-            earlier = read_json(spark, f"{path}/model.json") if self.is_saved(spark, path) else {}
-            folder = "trees-b" if earlier.get("tree_table") == "trees-a" else "trees-a"
-            write_table(regressor.trees, f"{path}/{folder}")
-            document["tree_table"] = folder
-            document["trees"] = {
-                "n_trees": regressor.n_trees,
-                "depth": regressor.depth,
-                "averaged": regressor.averaged,
-            }
+            document |= {"trees": f"trees-{uuid.uuid4().hex}", "offset": regressor.offset}
+            PipelineModel([regressor.model]).save(f"{path}/{document['trees']}")
         else:
             document |= {"intercept": regressor.intercept, "coefficients": regressor.coefficients}
+        if self.encoder:
+            folders = {column: f"codes-{uuid.uuid4().hex}" for column in self.encoder.tables}
+            for column, folder in folders.items():
+                write_table(self.encoder.tables[column], f"{path}/{folder}")
+            document["encodings"] = {"tables": folders, "mean": self.encoder.mean}
         write_json(spark, f"{path}/model.json", document)
 
     @staticmethod
@@ -77,9 +83,14 @@ class SalaryModel:
         document = read_json(spark, f"{path}/model.json")
         space = FeatureSpace.from_document(document["features"])
         if "trees" in document:
-            trees = spark.read.schema(TREE_SCHEMA).parquet(f"{path}/{document['tree_table']}")
-            regressor = TreeEnsemble(space, checkpoint(trees), **document["trees"])
+            (trees,) = PipelineModel.load(f"{path}/{document['trees']}").stages
+            regressor = TreeEnsemble(space, trees, document["offset"])
         else:
             regressor = LinearModel(space, document["intercept"], tuple(document["coefficients"]))
         rules = overridden(FeatureRules(), document["rules"])
-        return cls(document["name"], regressor, rules, document["parameters"])
+        encoder = None
+        if saved := document.get("encodings"):
+            folders = saved["tables"].items()
+            tables = {column: spark.read.parquet(f"{path}/{folder}") for column, folder in folders}
+            encoder = TargetEncoder(tables, saved["mean"])
+        return cls(document["name"], regressor, rules, document["parameters"], encoder)

@@ -4,11 +4,13 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from payscope.models.boosting import fit_boosting
+from payscope.models.boosting import cell_sums, fit_boosting
 from payscope.models.ensemble import TreeEnsemble
 from payscope.models.forest import fit_forest
 from payscope.models.linear import LinearModel
+from payscope.models.moments import moments_by
 from payscope.models.salary_model import BOOSTING, FOREST, LINEAR, RIDGE, SalaryModel
 from payscope.models.tuning import Search, search_boosting, search_forests, search_ridge
 from payscope.operators.evaluation import error_rank, scores
@@ -44,21 +46,32 @@ def forest_model(data: TrainingSet, forest: Forest | None = None) -> SalaryModel
     return SalaryModel(FOREST, fitted, data.settings.features, parameters)
 
 
-def boosted_model(data: TrainingSet, boosting: Boosting | None = None) -> SalaryModel:
+def boosted_model(
+    data: TrainingSet, boosting: Boosting | None = None, sums: DataFrame | None = None
+) -> SalaryModel:
+    """`sums` are the `cell_sums` of the training rows, if those are at hand."""
     boosting = boosting or data.settings.boosting
+    sums = cell_sums(data.train, data.space) if sums is None else sums
     parameters = {
         "learning_rate": boosting.learning_rate,
         "max_depth": boosting.max_depth,
         "n_estimators": boosting.n_trees,
     }
-    fitted = fit_boosting(data.train, data.space, boosting)
+    fitted = fit_boosting(sums, data.space, boosting)
     return SalaryModel(BOOSTING, fitted, data.settings.features, parameters)
 
 
-def tuned_ridge(data: TrainingSet) -> tuple[SalaryModel, Search[float]]:
-    """Cross-validate on the training rows, then refit the winner on all of them."""
-    search = search_ridge(data.folds, data.space, data.settings.ridge.search)
-    return ridge_model(data, search.best), search
+def tuned_linear_models(data: TrainingSet) -> tuple[SalaryModel, SalaryModel, Search[float]]:
+    """The least-squares model, and the ridge model with the penalty that cross-validates best.
+
+    The moments of the folds add up to those of all training rows, so refitting reads no row.
+    """
+    by_fold, rules = moments_by(data.folds, data.space, F.col("fold")), data.settings.features
+    search = search_ridge(data.folds, by_fold, data.settings.ridge.search)
+    moments = sum(by_fold.values())
+    linear, ridge = (LinearModel.from_moments(moments, data.space, a) for a in (0.0, search.best))
+    chosen = {"alpha": search.best}
+    return SalaryModel(LINEAR, linear, rules), SalaryModel(RIDGE, ridge, rules, chosen), search
 
 
 def tuned_forest(data: TrainingSet) -> tuple[SalaryModel, Search[Forest]]:
@@ -71,8 +84,9 @@ def tuned_forest(data: TrainingSet) -> tuple[SalaryModel, Search[Forest]]:
 def tuned_boosting(data: TrainingSet) -> tuple[SalaryModel, Search[Boosting]]:
     """Cross-validate on the training rows, then refit the winner on all of them."""
     candidates = data.settings.boosting_grid.candidates(data.settings.boosting.seed)
-    search = search_boosting(data.folds, data.space, candidates)
-    return boosted_model(data, search.best), search
+    sums = cell_sums(data.folds, data.space, "fold")
+    search = search_boosting(data.folds, sums, data.space, candidates)
+    return boosted_model(data, search.best, sums), search
 
 
 def cross_validate_models(data: TrainingSet) -> dict[str, Search]:
@@ -80,13 +94,14 @@ def cross_validate_models(data: TrainingSet) -> dict[str, Search]:
     rows, space, settings = data.folds, data.space, data.settings
     forests = settings.forest_grid.candidates(settings.forest.seed)
     boosted = settings.boosting_grid.candidates(settings.boosting.seed)
-    searches = run_together(
+    alphas = [0.0, *settings.ridge.search]
+    both, *trees = run_together(
         rows.sparkSession,
-        lambda: search_ridge(rows, space, [0.0]),
-        lambda: search_ridge(rows, space, settings.ridge.search),
+        lambda: search_ridge(rows, moments_by(rows, space, F.col("fold")), alphas),
         lambda: search_forests(rows, space, forests),
-        lambda: search_boosting(rows, space, boosted),
+        lambda: search_boosting(rows, cell_sums(rows, space, "fold"), space, boosted),
     )
+    searches = Search(alphas[:1], both.errors[:1]), Search(alphas[1:], both.errors[1:]), *trees
     return dict(zip(PREDICTION_COLUMNS, searches, strict=True))
 
 
@@ -109,10 +124,9 @@ class Comparison:
 def compare_models(data: TrainingSet) -> Comparison:
     """Tune, fit and score all four models. The three searches share the cluster."""
     train_rows = data.folds.count()
-    linear, (ridge, ridge_search), (forest, _), (boosted, _) = run_together(
+    (linear, ridge, ridge_search), (forest, _), (boosted, _) = run_together(
         data.rows.sparkSession,
-        lambda: linear_model(data),
-        lambda: tuned_ridge(data),
+        lambda: tuned_linear_models(data),
         lambda: tuned_forest(data),
         lambda: tuned_boosting(data),
     )

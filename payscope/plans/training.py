@@ -11,14 +11,14 @@ from payscope.operators.training_set import TrainingSet
 from payscope.runtime import local_table, new_folder
 from payscope.settings import DEFAULTS, Settings
 from payscope.sources.storage import write_json
-from payscope.sources.tables import read_postings
+from payscope.sources.tables import load_postings
 
 
 def load_training_set(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> TrainingSet:
     """Read, clean, engineer and split the postings."""
-    return TrainingSet.prepare(read_postings(spark, data_dir), settings)
+    return TrainingSet.prepare(load_postings(spark, data_dir, settings), settings)
 
 
 def train_all(
@@ -74,7 +74,8 @@ def linear_bias_by_country(
 def vif(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Variance inflation factors of the base features, flagging those that repeat the others."""
     data = load_training_set(spark, data_dir, settings)
-    return inflation_factors(data.train, data.space.numeric, settings.diagnostics.vif_limit)
+    features = settings.features.base_features
+    return inflation_factors(data.train, features, settings.diagnostics.vif_limit)
 
 
 def vif_flags(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -115,7 +116,7 @@ def ridge_alpha_search(
 ) -> DataFrame:
     """The cross-validated error of every ridge penalty, with the best one marked."""
     data = load_training_set(spark, data_dir, settings)
-    search = tuning.search_ridge(data.folds, data.space, settings.ridge.search)
+    *_, search = selection.tuned_linear_models(data)
     return tuning.alpha_curve(spark, search)
 
 

@@ -24,6 +24,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Keeps a table in the shared folder, and returns it as stored.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The jobs also run in any other session."""
@@ -64,9 +67,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(table: DataFrame) -> DataFrame:
-    """Compute a table once and keep it in the shared folder, safe from executor loss."""
+    """Compute a table once and keep it in the shared folder, safe from executor loss.
+
+    The files made here are removed when the application ends, if Spark has not done so by then.
+    """
     shared_folder(table.sparkSession)
-    return table.checkpoint()
+    stored = table.checkpoint()
+    files = stored._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if files.isDefined():
+        _remove_at_exit(table.sparkSession, files.get())
+    return stored
 
 
 def stage(table: DataFrame) -> DataFrame:
@@ -76,23 +86,29 @@ def stage(table: DataFrame) -> DataFrame:
     """
     path = new_folder(table.sparkSession, "stage")
     stored = _store(table, path)
-    file_system, folder = locate(table.sparkSession, path)
-    file_system.deleteOnExit(folder)
+    _remove_at_exit(table.sparkSession, path)
     return stored
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A `stage` whose tables are removed at the end of the block, for a step's working data."""
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder for a step's working data, which is removed at the end of the block."""
     path = new_folder(spark, "scratch")
     file_system, folder = locate(spark, path)
     file_system.mkdirs(folder)
     try:
-        yield lambda table: _store(table, f"{path}/{uuid.uuid4().hex}")
+        yield path
     finally:
         file_system.delete(folder, True)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A `stage` whose tables lie in a `scratch_folder`, and so last only for the block."""
+    with scratch_folder(spark) as path:
+        yield lambda table: _store(table, f"{path}/{uuid.uuid4().hex}")
+
+
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds a path, and the path as it knows it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
@@ -126,3 +142,8 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 def _store(table: DataFrame, path: str) -> DataFrame:
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, folder = locate(spark, own_folder)
+    file_system.deleteOnExit(folder)

@@ -19,13 +19,18 @@ class Categories:
 
 @dataclass(frozen=True)
 class FeatureRules:
-    """How model inputs are derived from a posting. Saved with every model."""
+    """How model inputs are derived from a posting. Saved with every model.
+
+    A model gets one indicator per value of the `encoded_columns`. More than `max_categories`
+    values suggest free text, and are refused by the jobs that need indicators.
+    """
 
     skills: tuple[str, ...] = ("python", "sql", "spark", "aws")
     senior_levels: tuple[str, ...] = ("Senior", "Lead")
     tier_bounds: tuple[float, ...] = (2, 5, 9)
     missing_tier: int = 1
     encoded_columns: tuple[str, ...] = ("country", "job_level")
+    max_categories: int = 5_000
 
     @property
     def skill_flags(self) -> dict[str, str]:
@@ -43,6 +48,19 @@ class FeatureRules:
         return (*self.base_features, *self.encoded_columns)
 
 
+@dataclass(frozen=True)
+class TargetEncoding:
+    """The columns to encode by pay, and how many rows of average pay each value starts with."""
+
+    columns: tuple[str, ...] = ("company", "job_title", "location")
+    smoothing: float = 10.0
+
+    @property
+    def codes(self) -> dict[str, str]:
+        """Each column with the name of its code."""
+        return {column: f"{column.removeprefix('job_')}_code" for column in self.columns}
+
+
 @dataclass(frozen=True)
 class Split:
     """How rows are held out for testing and cross-validation.
@@ -164,6 +182,13 @@ class CurrencyRule:
     rate: float = 0.012
 
 
+@dataclass(frozen=True)
+class Csv:
+    """Whether a field may hold a CR or an LF. If not, one large file is read in parallel."""
+
+    multi_line: bool = True
+
+
 @dataclass(frozen=True)
 class Feed:
     """How the feed is consumed, and when a delivery counts as late."""
@@ -178,6 +203,7 @@ class Settings:
 
     categories: Categories = Categories()
     features: FeatureRules = FeatureRules()
+    target_encoding: TargetEncoding = TargetEncoding()
     split: Split = Split()
     ridge: Ridge = Ridge()
     forest: Forest = Forest()
@@ -188,6 +214,7 @@ class Settings:
     targets: Targets = Targets()
     ranges: Ranges = Ranges()
     currency: CurrencyRule = CurrencyRule()
+    csv: Csv = Csv()
     feed: Feed = Feed()
 
 
@@ -211,7 +238,10 @@ def overridden(section: Any, values: dict[str, Any]) -> Any:
     changes = {}
     for name, value in values.items():
         current = getattr(section, name)
-        changes[name] = overridden(current, value) if is_dataclass(current) else _frozen(value)
+        if is_dataclass(current):
+            changes[name] = overridden(current, value)
+        else:
+            changes[name] = value if isinstance(current, bool) else _frozen(value)
     return replace(section, **changes)
 
 

@@ -5,8 +5,10 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payscope.operators.validation import validate
 from payscope.runtime import collect_bounded, parallelism, stage
 from payscope.schema import FEED_SCHEMA, REPORT_SCHEMA, conform, require_columns
+from payscope.settings import DEFAULTS, Settings
 from payscope.sources import exports, storage
 from payscope.sources.keyed_table import KeyedTable
 from payscope.sources.posting_stores import read_store
@@ -27,7 +29,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(spark, data_dir, name))
 
 
-def read_postings(spark: SparkSession, path: str) -> DataFrame:
+def read_postings(spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read postings from a data folder, a table that a job wrote, or a .parquet, .csv or .xlsx.
 
     Raises FileNotFoundError if nothing is there, and ValueError for another format or for
@@ -40,7 +42,7 @@ def read_postings(spark: SparkSession, path: str) -> DataFrame:
     if suffix == ".parquet":
         return conform(spark.read.parquet(path))
     if suffix == exports.CSV:
-        return read_postings_csv(spark, path)
+        return read_postings_csv(spark, path, settings.csv.multi_line)
     if storage.is_folder(spark, path):
         return conform(_read_folder(spark, path))
     if suffix == exports.WORKBOOK:
@@ -48,11 +50,19 @@ def read_postings(spark: SparkSession, path: str) -> DataFrame:
     raise ValueError(f"Unsupported file type {suffix!r}: use .parquet, .csv or .xlsx")
 
 
+def load_postings(spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """`read_postings`, with a warning about any unexpected countries and levels."""
+    postings = read_postings(spark, path, settings)
+    validate(postings, settings.categories)
+    return postings
+
+
 def read_postings_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read CSV files of any size that share one header, binding columns by name.
 
     Spark cannot split a file whose fields may hold line breaks. Pass `multi_line=False` for
-    exports known to have none, and a single large file is read in parallel.
+    exports known to have none, and a single large file is read in parallel. Records follow the
+    same rules as in `payscope.sources.exports`.
     """
     text = spark.read.csv(path, header=True, multiLine=multi_line, escape='"', enforceSchema=False)
     require_columns(text)

@@ -6,11 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from payscope.models import cells, ensemble
-from payscope.models.boosting import fit_boosting
-from payscope.models.forest import fit_forest
+from payscope.models import ensemble
+from payscope.models.boosting import cell_sums, fit_boosting
+from payscope.models.forest import Stage, fit_forest, predict_stages
 from payscope.models.salary_model import SalaryModel
-from payscope.models.tree import MAX_BINS, Grower
+from payscope.models.selection import forest_model
 from payscope.models.tuning import first_overfit_depth, search_boosting, search_forests
 from payscope.operators.encoding import FeatureSpace
 from payscope.plans import pricing, training
@@ -57,23 +57,23 @@ def _predicted(model, rows):
     return [p for _, p in sorted(rows_of(model.predict(rows).select("log_salary", "pred_log")))]
 
 
-@pytest.mark.parametrize("depth", [0, 1, 3, 30])
-def test_a_tree_on_cell_sums_equals_a_tree_on_the_rows(grid, depth):
-    codes, _, y = grid
-    distinct, cell = np.unique(codes, axis=0, return_inverse=True)
-    sums = np.bincount(cell).astype(float), np.bincount(cell, y)
-    tree = Grower(distinct, SPACE).grow(*sums, depth, np.random.default_rng(0))
-    between = SPACE.expand(np.vstack([codes, codes + [0.4, 0, 0], codes + [0.6, 0, 0]]))
-    expected = brute_force.tree(SPACE.expand(codes), y, depth)(between)
-    assert tree.predict(between, [depth])[depth] == pytest.approx(expected)
-    assert tree.gain.sum() == pytest.approx(len(y) * expected[: len(y)].var(), abs=1e-6)
+@pytest.mark.parametrize("depth", [0, 1, 4, 9])
+def test_boosting_on_cell_sums_equals_boosting_on_the_rows(grid, grid_rows, monkeypatch, depth):
+    monkeypatch.setattr(ensemble, "ROWS_PER_PARTITION", 15)
+    x, y = SPACE.expand(grid[0]), grid[2]
+    boosted = fit_boosting(cell_sums(grid_rows, SPACE, "fold"), SPACE, Boosting(3, depth, 0.5))
+    expected = brute_force.boosting(x, y, 3, depth, 0.5)(x[np.argsort(y)])
+    assert _predicted(boosted, grid_rows) == pytest.approx(expected)
+    importances = boosted.importances()
+    assert sum(importances.values()) == pytest.approx(min(depth, 1))
+    assert importances["country_USA"] == max(importances.values())
 
 
-def test_a_feature_with_more_values_than_bins_is_still_split_near_its_step():
-    values = np.arange(4.0 * MAX_BINS)[:, None]
-    grower = Grower(values, FeatureSpace(("x",)))
-    tree = grower.grow(np.ones(len(values)), 1.0 * (values[:, 0] > 700), 1, np.random.default_rng())
-    assert tree.threshold[0] == pytest.approx(700, abs=4)
+def test_a_step_is_found_exactly_among_very_many_values(spark):
+    step = (F.col("id") > 7_777).cast("double").alias("log_salary")
+    rows, space = spark.range(12_000).select(F.col("id").alias("x"), step), FeatureSpace(("x",))
+    boosted = fit_boosting(cell_sums(rows, space), space, Boosting(1, 1, 1.0))
+    assert boosted.predict(rows).where("abs(pred_log - log_salary) > 1e-9").isEmpty()
 
 
 def test_boosting_predicts_the_training_rows_as_plain_boosting_does(spark, awkward_dir, matrix):
@@ -94,7 +94,8 @@ def test_boosting_predicts_the_training_rows_as_plain_boosting_does(spark, awkwa
     assert is_best == [n == np.argmin(test_rmse) for n in n_trees]
 
 
-def test_a_forest_is_close_to_a_plain_one_whatever_the_partitioning(grid, grid_rows):
+def test_a_forest_is_close_to_a_plain_one_whatever_the_partitioning(grid, grid_rows, monkeypatch):
+    monkeypatch.setattr(ensemble, "ROWS_PER_PARTITION", 100)
     codes, _, y = grid
     forest = Forest(n_trees=100, max_depth=3)
     predicted = _predicted(fit_forest(grid_rows, SPACE, forest), grid_rows)
@@ -103,24 +104,21 @@ def test_a_forest_is_close_to_a_plain_one_whatever_the_partitioning(grid, grid_r
     assert predicted == _predicted(fit_forest(grid_rows.repartition(7), SPACE, forest), grid_rows)
 
 
-def test_a_model_too_large_for_one_task_predicts_the_same(grid_rows, monkeypatch):
-    model = fit_forest(grid_rows, SPACE, Forest(n_trees=6, max_depth=None))
-    expected = _predicted(model, grid_rows)
-    monkeypatch.setattr(ensemble, "_MOST_NODES", 150)
-    monkeypatch.setattr(ensemble, "_FEATURE_VALUES_PER_TASK", 50)
-    assert _predicted(replace(model), grid_rows) == expected
+def test_boosting_does_not_depend_on_the_partitioning(grid_rows):
+    layouts = (cell_sums(rows, SPACE) for rows in (grid_rows, grid_rows.repartition(7)))
+    first, second = (fit_boosting(sums, SPACE, Boosting(4, 3, 0.3)) for sums in layouts)
+    assert _predicted(first, grid_rows) == _predicted(second, grid_rows)
 
 
-def test_too_many_cells_for_a_task_are_fitted_across_the_cluster(grid, grid_rows, monkeypatch):
-    monkeypatch.setattr(cells, "TASK_BUDGET", 0)
-    x, y = SPACE.expand(grid[0]), grid[2]
-    ordered = x[np.argsort(y)]
-    boosted = _predicted(fit_boosting(grid_rows, SPACE, Boosting(3, 2, 0.5)), grid_rows)
-    assert boosted == pytest.approx(brute_force.boosting(x, y, 3, 2, 0.5)(ordered))
-    forest = fit_forest(grid_rows, SPACE, Forest(n_trees=100, max_depth=3))
-    plain = brute_force.forest(x, y, 100, 3)(ordered)
-    assert _predicted(forest, grid_rows) == pytest.approx(plain, abs=0.08)
-    assert max(forest.importances(), key=forest.importances().get) == "country_USA"
+def test_a_stage_predicts_like_the_first_trees_of_a_forest_of_its_depth(grid_rows):
+    deep, shallow = (fit_forest(grid_rows, SPACE, Forest(6, depth)) for depth in (None, 2))
+    predicted = shallow.predict(deep.predict(grid_rows, "deep"), "shallow")
+    vectors = predicted.select("*", ensemble.feature_vector(SPACE))
+    predicted = deep.model.trees[0].transform(vectors).drop("features")
+    stages = [Stage(6, 30), Stage(6, 2), Stage(1, 30)]
+    for row in predict_stages(deep, predicted, stages).collect():
+        expected = [row.deep, row.shallow, row.prediction + deep.offset]
+        assert row.predictions == pytest.approx(expected)
 
 
 def _cross_validated(grid, fit, *settings):
@@ -136,7 +134,7 @@ def test_the_boosting_search_equals_one_fit_per_candidate_and_fold(grid, grid_ro
         _cross_validated(grid, brute_force.boosting, own.n_trees, own.max_depth, own.learning_rate)
         for own in candidates
     ]
-    search = search_boosting(grid_rows, SPACE, candidates)
+    search = search_boosting(grid_rows, cell_sums(grid_rows, SPACE, "fold"), SPACE, candidates)
     assert search.errors == pytest.approx(expected)
     assert search.best == candidates[np.argmin(expected)]
 
@@ -147,15 +145,6 @@ def test_the_forest_search_is_close_to_one_fit_per_candidate_and_fold(grid, grid
     assert search_forests(grid_rows, SPACE, candidates).errors == pytest.approx(expected, rel=0.05)
 
 
-def test_searches_across_the_cluster_agree_with_those_in_tasks(grid_rows, monkeypatch):
-    rows = grid_rows.where(F.col("fold") < 2)
-    boosted, forests = [Boosting(1, 2, 0.5), Boosting(2, 2, 0.5)], [Forest(30, 1), Forest(30, 3)]
-    expected = search_boosting(rows, SPACE, boosted), search_forests(rows, SPACE, forests)
-    monkeypatch.setattr(cells, "TASK_BUDGET", 0)
-    assert search_boosting(rows, SPACE, boosted).errors == pytest.approx(expected[0].errors)
-    assert search_forests(rows, SPACE, forests).errors == pytest.approx(expected[1].errors, rel=0.1)
-
-
 @pytest.mark.parametrize(
     ("job", "candidates", "names"),
     [
@@ -251,7 +240,7 @@ def test_a_reloaded_forest_prices_as_before(spark, awkward, awkward_dir, matrix,
     assert all(low <= before == after <= high for *_, before, after in result)
 
     first = SalaryModel.load(spark, f"{tmp_path}/model")
-    stump = replace(first, regressor=replace(first.regressor, depth=0))
+    stump = forest_model(training.load_training_set(spark, awkward_dir), Forest(2, max_depth=0))
     for _ in range(2):
         stump.save(spark, f"{tmp_path}/model")
     adverts = postings_table(spark, awkward["posting_feed"])
