@@ -1,62 +1,57 @@
 """A ridge model over the structured features and the TF-IDF weights of the description."""
 
-import math
-
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, VectorAssembler
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payscope.operators.text import document_frequencies, inverse_frequency, terms
+from payscope.models.ensemble import fixed_layout
+from payscope.operators.text import terms
 from payscope.operators.training_set import TrainingSet
 from payscope.runtime import stage
 
-VOCABULARY_SIZE = 1_000
+HASH_BUCKETS = 2**18
 ALPHA = 1.0
 
-# A term has to be in this many training descriptions, and in this share of them, to get a weight.
-LEAST_DOCUMENTS, LEAST_SHARE = 5, 0.001
-
 
 def predict_with_text(
-    data: TrainingSet, vocabulary_size: int = VOCABULARY_SIZE, alpha: float = ALPHA
+    data: TrainingSet, buckets: int = HASH_BUCKETS, alpha: float = ALPHA
 ) -> DataFrame:
     """Add `pred_log` to rows that have a `description`, learning from the training rows alone.
 
-    With up to 4,096 features Spark ML solves the fit in one pass; beyond that it iterates.
+    Every term counts, however rare. Terms are hashed, so no vocabulary has to be kept or cut.
     """
     n, spread = data.train.agg(F.count("*"), F.stddev_pop("log_salary")).first()
+    if not n:
+        raise ValueError("There are no training rows")
     inputs = data.rows.withColumns(
         {"terms": terms(), "structured": array_to_vector(data.space.vector())}
     )
-    vectorised = _vectoriser(data.train, n, vocabulary_size).transform(inputs)
-    rows = stage(vectorised.drop("description", "terms", "structured", "counts", "raw", "text"))
+    hasher = HashingTF(inputCol="terms", outputCol="counts", numFeatures=buckets)
+    counted = stage(hasher.transform(inputs).drop("description", "terms"))
+    is_training = F.col("split") == "train"
+    weighting = [
+        IDF(inputCol="counts", outputCol="raw", minDocFreq=1),
+        Normalizer(inputCol="raw", outputCol="text"),
+    ]
+    weighted = Pipeline(stages=weighting).fit(counted.where(is_training)).transform(counted)
+    assembler = VectorAssembler(inputCols=["structured", "text"], outputCol="features")
+    rows = assembler.transform(weighted).drop("structured", "counts", "raw", "text")
+    # The assembler describes every bucket by name, which would travel with each task.
+    rows = rows.withMetadata("features", {})
     # Spark ML averages the loss and rescales the target; this makes `alpha` mean what it does
     # for the other ridge models.
     learner = LinearRegression(
         labelCol="log_salary",
         predictionCol="pred_log",
-        regParam=alpha * spread / n,
+        regParam=alpha * round(spread, 6) / n,
         standardization=False,
+        solver="l-bfgs",
+        maxIter=300,
+        tol=1e-8,
     )
-    return learner.fit(rows.where(F.col("split") == "train")).transform(rows).drop("features")
-
-
-def _vectoriser(training: DataFrame, n: int, vocabulary_size: int) -> PipelineModel:
-    """The vocabulary is chosen here because `CountVectorizer` breaks ties by chance."""
-    common = F.col("df") >= max(LEAST_DOCUMENTS, math.ceil(LEAST_SHARE * n))
-    weighted = document_frequencies(training).where(common).withColumn("idf", inverse_frequency(n))
-    vocabulary = weighted.orderBy(F.desc("df"), "term").take(vocabulary_size)
-    if not vocabulary:
-        return PipelineModel([VectorAssembler(inputCols=["structured"], outputCol="features")])
-    words, weights = [row.term for row in vocabulary], [row.idf for row in vocabulary]
-    return PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(words, inputCol="terms", outputCol="counts"),
-            ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="raw"),
-            Normalizer(inputCol="raw", outputCol="text"),
-            VectorAssembler(inputCols=["structured", "text"], outputCol="features"),
-        ]
-    )
+    ticket = F.xxhash64("features", "log_salary").alias("ticket")
+    training = rows.where(is_training).select(ticket, "features", "log_salary")
+    return learner.fit(fixed_layout(training, n, "ticket")).transform(rows).drop("features")

@@ -7,13 +7,14 @@ from payscope.functions.columns import quoted
 from payscope.operators.encoding import FeatureSpace
 from payscope.operators.joins import join_on
 from payscope.operators.ranking import value_counts
+from payscope.settings import FeatureRules
 
 # Shares are raised to this floor, so that a value missing on one side adds a finite amount.
 SHARE_FLOOR = 0.0001
 
 
 def stability_index(
-    training: DataFrame, incoming: DataFrame, space: FeatureSpace, period: str
+    training: DataFrame, incoming: DataFrame, rules: FeatureRules, period: str
 ) -> DataFrame:
     """The population stability index `psi` of each input column in each `period` of `incoming`.
 
@@ -21,14 +22,14 @@ def stability_index(
     without any of them, and corrects that for the values it does have.
     """
     floor = F.lit(SHARE_FLOOR)
-    expected = _shares(training, space).select("feature", "value", F.col("share").alias("expected"))
+    expected = _shares(training, rules).select("feature", "value", F.col("share").alias("expected"))
     if_all_absent = expected.groupBy("feature").agg(
         F.sum(_divergence(floor, F.col("expected"))).alias("start")
     )
     baseline = F.coalesce("expected", floor)
     correction = _divergence(F.col("share"), baseline) - _divergence(floor, baseline)
     corrections = (
-        join_on(_shares(incoming, space, period), expected, ["feature", "value"], "left")
+        join_on(_shares(incoming, rules, period), expected, ["feature", "value"], "left")
         .groupBy(period, "feature")
         .agg(F.sum("n").alias("n"), F.sum(correction).alias("correction"))
     )
@@ -38,10 +39,11 @@ def stability_index(
     )
 
 
-def _shares(rows: DataFrame, space: FeatureSpace, *groups: str) -> DataFrame:
-    filled = rows.withColumns(dict(zip(space.numeric, space.numbers(), strict=True)))
-    cells = value_counts(filled, *groups, *map(quoted, space.columns))
-    as_text = [F.col(quoted(name)).cast("string").alias(name) for name in space.columns]
+def _shares(rows: DataFrame, rules: FeatureRules, *groups: str) -> DataFrame:
+    numbers = FeatureSpace(rules.base_features).numbers()
+    filled = rows.withColumns(dict(zip(rules.base_features, numbers, strict=True)))
+    cells = value_counts(filled, *groups, *map(quoted, rules.inputs))
+    as_text = [F.col(quoted(name)).cast("string").alias(name) for name in rules.inputs]
     counts = (
         cells.unpivot([*groups, "n"], as_text, "feature", "value")
         .groupBy(*groups, "feature", "value")

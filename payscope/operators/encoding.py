@@ -1,10 +1,13 @@
 """The ordered list of model inputs, and the encoding of rows against it."""
 
+import re
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
 from typing import Any, Self
+from urllib.parse import unquote
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,9 +16,7 @@ from pyspark.sql import functions as F
 from payscope.functions.columns import UNKNOWN, quoted, text_array
 from payscope.runtime import collect_bounded
 from payscope.schema import SALARY_COLUMNS
-
-# A column with more values than this is free text, and no material for indicators.
-MAX_INDICATORS = 5_000
+from payscope.settings import DEFAULTS
 
 # The target and the columns it is computed from.
 FORBIDDEN_FEATURES = (*SALARY_COLUMNS, "log_salary")
@@ -41,12 +42,18 @@ class FeatureSpace:
             raise ValueError(f"Salary columns cannot be features: {', '.join(leaks)}")
 
     @classmethod
-    def learn(cls, rows: DataFrame, numeric: Sequence[str], encoded: Sequence[str]) -> Self:
+    def learn(
+        cls,
+        rows: DataFrame,
+        numeric: Sequence[str],
+        encoded: Sequence[str],
+        max_categories: int = DEFAULTS.features.max_categories,
+    ) -> Self:
         """Take every non-null value of the `encoded` columns, in code point order."""
         found = {column: [] for column in sorted(encoded)}
         if found:
             values = rows.unpivot([], list(found), "source", "value").dropna().distinct()
-            for source, value in sorted(collect_bounded(values, MAX_INDICATORS, "categories")):
+            for source, value in sorted(collect_bounded(values, max_categories, "categories")):
                 found[source].append(value)
         return cls(tuple(numeric), {column: tuple(values) for column, values in found.items()})
 
@@ -125,9 +132,43 @@ def _flag(column: str, value: str) -> Column:
 
 
 def one_hot_columns(rows: DataFrame, space: FeatureSpace) -> DataFrame:
-    """Replace the encoded columns with their named indicator columns."""
-    indicators = [flag.alias(name) for name, flag in space.indicators().items()]
-    return rows.select("*", *indicators).drop(*space.vocabularies)
+    """Replace the encoded columns with their indicator columns, under their `stored_names`."""
+    flags = space.indicators()
+    named = zip(stored_names(list(flags)), flags.values(), strict=True)
+    return rows.select("*", *(flag.alias(name) for name, flag in named)).drop(*space.vocabularies)
+
+
+def stored_names(names: Sequence[str]) -> list[str]:
+    """Column names that any tool can read, and that `urllib.parse.unquote` turns back.
+
+    All but ASCII letters, digits and underscores is percent-encoded. So are the capitals of names
+    that differ only in case, which Spark and most databases would take for the same column.
+    """
+
+    def escaped(match: re.Match) -> str:
+        return "".join(f"%{byte:02X}" for byte in match[0].encode())
+
+    spellings = Counter(name.lower() for name in names)
+    unsafe = {True: "[^a-z0-9_]", False: "[^A-Za-z0-9_]"}
+    return [re.sub(unsafe[spellings[name.lower()] > 1], escaped, name) for name in names]
+
+
+def column_summary(table: DataFrame, n_indicators: int) -> DataFrame:
+    """How many values each column has. For the indicators, which come last, also how many rows
+    have them set, and the mean `log_salary` of those."""
+    summaries, first_indicator = [], len(table.columns) - n_indicators
+    for index, name in enumerate(table.columns):
+        value, is_indicator = F.col(quoted(name)), index >= first_indicator
+        is_set = value == 1 if is_indicator else F.lit(None).cast("boolean")
+        summary = F.struct(
+            F.lit(index + 1).alias("position"),
+            F.lit(unquote(name) if is_indicator else name).alias("column_name"),
+            F.count(value).alias("n_filled"),
+            F.sum(is_set.cast("long")).alias("n_set"),
+            F.avg(F.when(is_set, F.col("log_salary"))).alias("mean_log_salary"),
+        )
+        summaries.append(summary)
+    return table.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
 
 
 def decode_categories(matrix: DataFrame, names: Sequence[str]) -> DataFrame:

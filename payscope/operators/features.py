@@ -52,11 +52,14 @@ def engineered_labelled(
     return rows.withColumn("log_salary", log_salary())
 
 
-def engineered_rows(postings: DataFrame, rules: FeatureRules = DEFAULTS.features) -> DataFrame:
-    """The modelling rows with their target, base features and categories."""
-    return engineered_labelled(postings, rules).where(has_usable_salary()).drop("copies")
+def engineered_rows(
+    postings: DataFrame, rules: FeatureRules = DEFAULTS.features, *kept: str
+) -> DataFrame:
+    """The modelling rows with their target, base features, categories and `kept` columns."""
+    return engineered_labelled(postings, rules, *kept).where(has_usable_salary()).drop("copies")
 
 
 def learn_space(rows: DataFrame, rules: FeatureRules = DEFAULTS.features) -> FeatureSpace:
     """The base features, followed by an indicator for every category among the rows."""
-    return FeatureSpace.learn(rows, rules.base_features, rules.encoded_columns)
+    limit = rules.max_categories
+    return FeatureSpace.learn(rows, rules.base_features, rules.encoded_columns, limit)

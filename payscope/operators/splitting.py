@@ -26,7 +26,7 @@ from payscope.settings import DEFAULTS, Split
 # A row's `draw` is the first 60 bits of its hash. The first counting pass reads 8 of them and
 # each later one 12 more, so four passes single out one posting among 10^13.
 _DRAW_BITS, _FIRST_BITS, _MORE_BITS = 60, 8, 12
-_MAX_BUCKETS = 2_000_000
+_MAX_BUCKETS = 500_000
 
 # Turns the strata's sizes into the number of rows ahead of each of their cuts.
 CutPlanner = Callable[[Mapping[str, int]], dict[str, list[int]]]

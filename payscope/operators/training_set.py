@@ -11,7 +11,6 @@ from payscope.functions.salary import has_usable_salary
 from payscope.operators.encoding import FeatureSpace
 from payscope.operators.features import engineered_labelled, learn_space
 from payscope.operators.splitting import assign_folds, split_train_test, with_draw
-from payscope.runtime import run_together
 from payscope.settings import DEFAULTS, Settings
 
 
@@ -25,7 +24,6 @@ class TrainingSet:
     """
 
     rows: DataFrame
-    space: FeatureSpace
     labelled: DataFrame
     postings: DataFrame
     settings: Settings
@@ -38,12 +36,12 @@ class TrainingSet:
         engineered = engineered_labelled(postings, settings.features, *strata, *kept)
         labelled = with_draw(engineered, split)
         rows = labelled.where(has_usable_salary()).drop("copies")
-        sides, space = run_together(
-            postings.sparkSession,
-            lambda: split_train_test(rows, postings, split),
-            lambda: learn_space(rows, settings.features),
-        )
-        return cls(sides, space, labelled, postings, settings)
+        return cls(split_train_test(rows, postings, split), labelled, postings, settings)
+
+    @cached_property
+    def space(self) -> FeatureSpace:
+        """The model inputs. The categories are learned only by jobs that ask for them."""
+        return learn_space(self.rows, self.settings.features)
 
     @property
     def train(self) -> DataFrame:

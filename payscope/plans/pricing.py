@@ -47,7 +47,7 @@ def score_unlabelled(
     out_dir = out_dir or new_folder(spark, "pricing")
     model_dir = model_dir or save_pricing_model(spark, data_dir, f"{out_dir}/model", settings)
     model = SalaryModel.load(spark, model_dir)
-    estimates = _price_unlabelled(model, read_postings(spark, data_dir))
+    estimates = _price_unlabelled(model, read_postings(spark, data_dir, settings))
     return write_table(estimates, f"{out_dir}/estimates")
 
 
@@ -97,7 +97,7 @@ def predict(
         model = SalaryModel.load(spark, model_dir)
     else:
         model = ridge_model(load_training_set(spark, data_dir, settings))
-    priced = model.price(read_postings(spark, data_dir))
+    priced = model.price(read_postings(spark, data_dir, settings))
     return priced.select("job_id", "salary_avg", *ESTIMATE_COLUMNS)
 
 
@@ -118,7 +118,8 @@ def propagate_salary_labels(
 ) -> DataFrame:
     """Estimate undisclosed salaries from known ones at the same employer or with the same title."""
     known = F.when(can_be_modelled(), log_salary(in_usd("salary_avg", settings.currency)))
-    rows = distinct_postings(read_postings(spark, data_dir), "job_id", known=known, **group_keys())
+    postings = read_postings(spark, data_dir, settings)
+    rows = distinct_postings(postings, "job_id", known=known, **group_keys())
     return propagate(rows.drop("row_key")).select(
         "job_id", F.col("estimate").alias("est_log"), F.expm1("estimate").alias("est_salary")
     )
@@ -131,7 +132,7 @@ def feature_drift_psi(
     data = load_training_set(spark, data_dir, settings)
     deliveries = read_feed(spark, data_dir).withColumn("week_start", utc_week("scraped_at"))
     incoming = with_base_features(deliveries, settings.features)
-    return stability_index(data.train, incoming, data.space, "week_start")
+    return stability_index(data.train, incoming, settings.features, "week_start")
 
 
 def _price_unlabelled(model: SalaryModel, postings: DataFrame) -> DataFrame:

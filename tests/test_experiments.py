@@ -79,6 +79,22 @@ def test_descriptions_help_when_their_wording_bears_on_pay(spark, tmp_path):
     assert with_text < 0.8 * without_text
 
 
+def test_a_rare_word_among_thousands_moves_the_prediction(spark, tmp_path):
+    def advert(n):
+        words = " ".join(f"w{(n * 7 + k) % 3_000}" for k in range(30))
+        is_rare = n in rare
+        return posting(n, description="zyzzyva" if is_rare else words, salary_avg=1e5 * 3**is_rare)
+
+    matrix = brute_force.matrix_of([posting(n) for n in range(1_000)])
+    ids = np.array([row["job_id"] for row in matrix.rows])
+    rare = [*ids[matrix.train][:3], ids[matrix.test][0]]
+    data_dir = data_folder(tmp_path, postings=[advert(n) for n in range(1_000)])
+    result = experiments.description_salary_model(spark, data_dir)
+    found = result.where(f"job_id = {rare[-1]}").first()
+    # Three training rows against a penalty of one carry three quarters of the effect.
+    assert found.pred_log - found.pred_base == pytest.approx(0.75 * np.log(3), abs=0.02)
+
+
 def test_the_text_model_ignores_case_and_row_order(spark, awkward, awkward_dir, tmp_path):
     shouted = [
         row | {"description": row["description"] and row["description"].upper()}
