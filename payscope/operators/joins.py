@@ -69,6 +69,15 @@ def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
     return F.expr(f"xxhash64({', '.join(map(quoted, keys))}) IN ({listed})")
 
 
+def pieces_of(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
+    """How many pieces a row's key needs, given the `hot_keys`."""
+    pieces = F.lit(1)
+    for count in set(hot.values()):
+        as_hot = [key for key, needed in hot.items() if needed == count]
+        pieces = F.when(is_hot(keys, as_hot), count).otherwise(pieces)
+    return pieces
+
+
 def join_salted(
     rows: DataFrame,
     other: DataFrame,
@@ -97,10 +106,7 @@ def _salt(
 
     A row's piece follows from its partition, so unlike a random salt it is the same on a retry.
     """
-    pieces = F.lit(1)
-    for count in set(hot.values()):
-        as_hot = [key for key, needed in hot.items() if needed == count]
-        pieces = F.when(is_hot(keys, as_hot), count).otherwise(pieces)
+    pieces = pieces_of(keys, hot)
     return (
         skewed.withColumn(salt, F.spark_partition_id() % pieces),
         partners.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),

@@ -44,6 +44,15 @@ def combine_histories(histories: DataFrame) -> DataFrame:
     return jobs.select("job_id", "newest.*", "first_scraped_at", "n_deliveries")
 
 
+def combine_two_histories(one: Column, other: Column) -> Column:
+    """`combine_histories` for two rows of a job, each given as a struct."""
+    first, second = (F.struct(row.scraped_at, row.delivery_id) for row in (one, other))
+    newest = F.when(second > first, other).otherwise(one)
+    earliest = F.least(one.first_scraped_at, other.first_scraped_at)
+    deliveries = one.n_deliveries + other.n_deliveries
+    return newest.withField("first_scraped_at", earliest).withField("n_deliveries", deliveries)
+
+
 def pay_revisions(deliveries: DataFrame) -> DataFrame:
     """The jobs whose newest scrape states other pay than their first, and what the `change` is."""
     pay = F.when(can_be_modelled(), F.col("salary_avg"))

@@ -2,25 +2,34 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from payscope.operators.joins import join_lookup
 from payscope.operators.ranking import top_per_group
 from payscope.sources import storage
+from payscope.sources.buckets import Buckets
 
 _SNAPSHOTS, _CHANGES = "snapshots", "changes"
 
 
+class Combiner(NamedTuple):
+    """One rule for reducing the rows of a key to one: for a table, and for two rows as structs."""
+
+    table: Callable[[DataFrame], DataFrame]
+    pair: Callable[[Column, Column], Column]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A full snapshot plus numbered sets of changed rows, each in a folder of its own.
 
     An upsert writes only its own rows, however large the table is, and reading lays them over
-    the snapshot. They replace the earlier rows of their keys, unless `combine` is given to
-    reduce a key's old and new rows to one.
+    the snapshot, which is bucketed by key and so is scanned once and never shuffled. They replace
+    the earlier rows of their keys, unless `combine` is given to reduce old and new rows to one.
+    The snapshot is rewritten once there are `compact_after` sets with `compact_share` of its size.
 
     A folder counts once it is complete and is never written again, so a stop at any point leaves
     the table as it was before the commit or after it. There must be only one writer at a time.
@@ -30,8 +39,9 @@ class KeyedTable:
     path: str
     schema: StructType
     keys: Sequence[str]
-    combine: Callable[[DataFrame], DataFrame] | None = None
+    combine: Combiner | None = None
     compact_after: int = 16
+    compact_share: float = 0.1
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
@@ -40,8 +50,8 @@ class KeyedTable:
 
     def has_declared_columns(self) -> bool:
         """Whether an existing table was written with this schema's columns."""
-        newest = self._folder(_SNAPSHOTS, self._commits(_SNAPSHOTS)[-1])
-        return self.spark.read.parquet(newest).columns == self.schema.fieldNames()
+        stored = self._snapshot(self._commits(_SNAPSHOTS)[-1]).rows
+        return stored.drop("slot").columns == self.schema.fieldNames()
 
     def last_commit(self) -> int:
         """The number of the newest complete commit; -1 before the first."""
@@ -50,9 +60,10 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows."""
         snapshot, changes = self._live_commits()
-        rows = self._load(_SNAPSHOTS, snapshot)
-        if changes:
-            rows = self._lay_over(rows, self._load(_CHANGES, changes))
+        if not snapshot:
+            return self.spark.createDataFrame([], self.schema)
+        stored = self._snapshot(*snapshot)
+        rows = self._lay_over(stored, self._changes(changes)) if changes else stored.rows
         return rows.select(*self.schema.fieldNames())
 
     def upsert(self, rows: DataFrame, commit: int) -> None:
@@ -63,9 +74,12 @@ class KeyedTable:
         last = self.last_commit()
         if commit <= last:
             return
-        rows = self.combine(rows) if self.combine else rows
+        rows = self.combine.table(rows) if self.combine else rows
         self._write(rows, _SNAPSHOTS if last < 0 else _CHANGES, commit)
-        if len(self._live_commits()[1]) >= self.compact_after:
+        snapshot, changes = self._live_commits()
+        if len(changes) < self.compact_after:
+            return
+        if self._bytes(_CHANGES, changes) >= self.compact_share * self._bytes(_SNAPSHOTS, snapshot):
             self.compact()
 
     def compact(self) -> None:
@@ -83,15 +97,11 @@ class KeyedTable:
             if commit not in live[kind]
         ]
 
-    def _lay_over(self, snapshot: DataFrame, changed: DataFrame) -> DataFrame:
-        touched = changed.select(*self.keys).distinct().withColumn("_touched", F.lit(True))
-        marked = join_lookup(snapshot, touched, self.keys, "left")
+    def _lay_over(self, snapshot: Buckets, changed: DataFrame) -> DataFrame:
         if self.combine:
-            current = self.combine(marked.where("_touched").drop("_touched").unionByName(changed))
-        else:
-            current = top_per_group(changed, self.keys, [F.desc("commit")], 1)
-        untouched = marked.where(F.col("_touched").isNull())
-        return untouched.unionByName(current, allowMissingColumns=True)
+            return snapshot.merged(self.combine.table(changed), self.combine.pair)
+        newest = top_per_group(changed, self.keys, [F.desc("commit")], 1)
+        return snapshot.without(changed).unionByName(newest, allowMissingColumns=True)
 
     def _live_commits(self) -> tuple[list[int], list[int]]:
         snapshot = self._commits(_SNAPSHOTS)[-1:]
@@ -104,11 +114,21 @@ class KeyedTable:
     def _folder(self, kind: str, commit: int) -> str:
         return f"{self.path}/{kind}/commit={commit}"
 
-    def _load(self, kind: str, commits: list[int]) -> DataFrame:
+    def _bytes(self, kind: str, commits: list[int]) -> int:
+        return sum(storage.size_of(self.spark, self._folder(kind, commit)) for commit in commits)
+
+    def _snapshot(self, commit: int) -> Buckets:
+        return Buckets.read(self.spark, self._folder(_SNAPSHOTS, commit))
+
+    def _changes(self, commits: list[int]) -> DataFrame:
         reader = self.spark.read.schema(StructType([*self.schema]).add("commit", "long"))
-        if commits:
-            reader = reader.option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*(self._folder(kind, commit) for commit in commits))
+        reader = reader.option("basePath", f"{self.path}/{_CHANGES}")
+        return reader.parquet(*(self._folder(_CHANGES, commit) for commit in commits))
 
     def _write(self, rows: DataFrame, kind: str, commit: int) -> None:
-        storage.commit_table(rows.select(*self.schema.fieldNames()), self._folder(kind, commit))
+        rows, folder = rows.select(*self.schema.fieldNames()), self._folder(kind, commit)
+        if kind == _CHANGES:
+            storage.commit_table(rows, folder)
+        else:
+            Buckets.write(rows, folder, self.keys)
+            storage.mark_complete(self.spark, folder)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from payscope.operators.versions import combine_histories
+from payscope.operators.versions import combine_histories, combine_two_histories
 from payscope.schema import POSTING_SCHEMA
-from payscope.sources.keyed_table import KeyedTable
+from payscope.sources.keyed_table import Combiner, KeyedTable
 
 
 def merged_postings(spark: SparkSession, path: str) -> KeyedTable:
@@ -16,7 +16,8 @@ def merged_postings(spark: SparkSession, path: str) -> KeyedTable:
 def latest_postings(spark: SparkSession, path: str) -> KeyedTable:
     """Each job of the feed once: its newest version, its first scrape and its deliveries."""
     schema = _schema("first_scraped_at timestamp, n_deliveries bigint")
-    return KeyedTable(spark, path, schema, ["job_id"], combine_histories)
+    combine = Combiner(combine_histories, combine_two_histories)
+    return KeyedTable(spark, path, schema, ["job_id"], combine)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:

@@ -57,10 +57,20 @@ def is_table(spark: SparkSession, folder: str) -> bool:
 def commit_table(table: DataFrame, folder: str) -> DataFrame:
     """`write_table`, then mark the folder as complete if the cluster's committer has not."""
     stored = write_table(table, folder)
-    file_system, marker = locate(table.sparkSession, f"{folder}/{_COMMIT_MARKER}")
+    mark_complete(table.sparkSession, folder)
+    return stored
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    file_system, marker = locate(spark, f"{folder}/{_COMMIT_MARKER}")
     if not file_system.exists(marker):
         file_system.create(marker).close()
-    return stored
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
 
 
 def read_committed(spark: SparkSession, parent: str, schema: StructType | str) -> DataFrame:

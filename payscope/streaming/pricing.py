@@ -12,6 +12,7 @@ from payscope.plans.pricing import ESTIMATE_COLUMNS, save_pricing_model
 from payscope.plans.training import load_training_set
 from payscope.runtime import new_folder
 from payscope.settings import DEFAULTS, Settings
+from payscope.sources.buckets import Buckets
 from payscope.sources.storage import commit_table, exists, read_committed, read_json, write_json
 from payscope.sources.tables import read_feed_stream, read_postings
 from payscope.streaming.feed import catch_up, each_batch, state_settings
@@ -65,7 +66,8 @@ def stream_ridge_refresh(
 
     No old row is read again: a batch's moments are added to those in `moments.json`, which also
     names the last batch it includes. Jobs of the postings table are passed over, so that a test
-    posting can never come back as a training row.
+    posting can never come back as a training row. The first run stores their ids in buckets, as
+    `known_jobs`, and each batch moves only its own ids there.
     """
     out_dir = out_dir or new_folder(spark, "stream-refresh")
     model_dir, state_path = f"{out_dir}/model", f"{out_dir}/moments.json"
@@ -84,13 +86,15 @@ def stream_ridge_refresh(
         data = load_training_set(spark, data_dir, settings)
         space, rules = data.space, settings.features
         publish(collect_moments(data.train, space), -1)
-    stored_jobs = read_postings(spark, data_dir).select("job_id")
+    if not Buckets.exist(spark, jobs_path := f"{out_dir}/known_jobs"):
+        jobs = read_postings(spark, data_dir, settings).select("job_id").distinct()
+        Buckets.write(jobs, jobs_path, ["job_id"])
+    known_jobs = Buckets.read(spark, jobs_path)
 
     def refresh(batch: DataFrame, number: int) -> None:
         state = read_json(spark, state_path)
         if number > state["batch"]:
-            known = join_lookup(stored_jobs, batch.select("job_id").distinct(), ["job_id"], "semi")
-            new_jobs = join_lookup(batch, known.distinct(), ["job_id"], "anti")
+            new_jobs = join_lookup(batch, known_jobs.new_keys(batch), ["job_id"], "semi")
             publish(np.array(state["moments"]) + collect_moments(new_jobs, space), number)
 
     with state_settings(spark):

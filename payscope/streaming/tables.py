@@ -72,8 +72,8 @@ def stream_latest_postings(
 ) -> DataFrame:
     """Keep each posting's newest version, and a count of its deliveries, in the table `postings`.
 
-    The table itself is the state. A batch writes only its own jobs, and every so many batches
-    the table is compacted.
+    The table itself is the state. A batch writes only its own jobs, and the table is compacted
+    once enough of it has changed.
     """
     out_dir = out_dir or new_folder(spark, "stream-latest")
     feed = as_histories(read_feed_stream(spark, data_dir, settings.feed.files_per_batch))

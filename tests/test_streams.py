@@ -103,6 +103,20 @@ def test_the_refreshed_model_equals_a_fit_on_all_rows(run_in_parts, awkward, mat
     assert_same_rows(run_in_parts(pricing.stream_ridge_refresh), expected)
 
 
+def test_refreshing_reads_the_postings_only_at_the_start(spark, tmp_path):
+    stored = [posting(n) for n in range(5)]
+    first = data_folder(tmp_path, postings=stored, posting_feed=[delivery(0, posting(10))])
+    assert pricing.stream_ridge_refresh(spark, first, f"{tmp_path}/out").first().n_train == 5
+    # The damage is made up for the test: any further read of the postings would fail on it.
+    for file in tmp_path.glob("postings.parquet/*.parquet"):
+        file.write_bytes(b"unreadable")
+    for number, job_id in enumerate([11, 3, 12], 1):
+        add_rows(first, "posting_feed", [delivery(number, posting(job_id))])
+    one_by_one = replace(DEFAULTS, feed=Feed(files_per_batch=1))
+    result = pricing.stream_ridge_refresh(spark, first, f"{tmp_path}/out", settings=one_by_one)
+    assert result.first().n_train == 7
+
+
 @pytest.mark.parametrize(
     ("job", "owner", "step", "column", "expected"),
     [
