@@ -7,6 +7,7 @@ file of many. Null tokens, typing and all counting stay in Spark SQL.
 
 import csv
 import io
+import re
 import zipfile
 import zlib
 from collections import deque
@@ -26,6 +27,10 @@ from payscope.sources.workbook import sheet_records
 
 CSV, WORKBOOK = ".csv", ".xlsx"
 
+# A carriage return without a line feed is text. While a record is split, it is masked with a code
+# point that no UTF-8 file can hold.
+_LONE_RETURN, _MASK = r"\r(?!\n)", "\ud800"
+
 LOADED = "loaded"
 UNSUPPORTED = "unsupported"
 UNREADABLE = "unreadable"
@@ -173,11 +178,10 @@ def _checked_records(split: Callable[[bytes], Iterator[list]], content: bytes) -
 
 
 def _csv_records(content: bytes) -> Iterator[list[str]]:
+    """Only LF and CRLF end a record. Fields beyond the header's have no name, and go unread."""
     csv.field_size_limit(_LONGEST_FIELD)
-    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-    width = None
-    for record in filter(None, csv.reader(text, strict=True)):
-        width = width or len(record)
-        if len(record) > width:
-            raise ValueError("A record has more fields than the header")
-        yield record
+    lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="\n")
+    if not re.search(_LONE_RETURN.encode(), content):
+        return filter(None, csv.reader(lines, strict=True))
+    masked = csv.reader((re.sub(_LONE_RETURN, _MASK, line) for line in lines), strict=True)
+    return ([field.replace(_MASK, "\r") for field in record] for record in masked if record)

@@ -3,11 +3,13 @@
 import codecs
 import json
 import logging
+from dataclasses import replace
 
 import pytest
 
 from payscope.plans import ingest
 from payscope.schema import POSTING_COLUMNS, POSTING_SCHEMA
+from payscope.settings import DEFAULTS, Csv
 from payscope.sources import exports
 from payscope.sources.tables import read_postings
 from payscope.sources.text_values import NULL_TOKENS, typed
@@ -38,7 +40,7 @@ FILES = uploads(
     ("cut.xlsx", workbook_export(ADVERTS)[:-40]),
     ("unclosed.csv", csv_export(ADVERTS) + b'4,"never closed'),
     ("latin.csv", csv_export(ADVERTS) + "5,Été".encode("latin-1")),
-    ("wide.csv", csv_export(ADVERTS) + b"," * 17),
+    ("stray.csv", csv_export(ADVERTS) + b'4,"closed" too soon'),
 )
 VERDICTS = [
     *((number, "loaded", None, 3, 1, 2) for number in (1, 2, 3)),
@@ -177,3 +179,18 @@ def test_a_single_bad_export_is_an_error(spark, tmp_path, index, complaint):
     path.write_bytes(FILES[index]["file_bytes"])
     with pytest.raises(ValueError, match=complaint):
         read_postings(spark, str(path))
+
+
+@pytest.mark.parametrize(("multi_line", "gap"), [(True, "\r"), (False, "\t")])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_both_csv_readers_agree_on_irregular_records(spark, tmp_path, multi_line, gap, line_end):
+    adverts = [posting(1), posting(2, company="Acme|Labs"), posting(3)]
+    header, too_long, with_return, plain = csv_export(adverts).decode().splitlines()
+    lines = [header, f"{too_long},more,", with_return.replace("|", gap), "", "4,Short", plain, ""]
+    (tmp_path / "jobs.csv").write_bytes(line_end.join(lines).encode())
+
+    adverts[1]["company"] = f"Acme{gap}Labs"
+    expected = [*(tuple(advert.values()) for advert in adverts), (4, "Short", *[None] * 15)]
+    settings = replace(DEFAULTS, csv=Csv(multi_line))
+    assert_same_rows(ingest.scan_csv(spark, str(tmp_path)).drop("file_id"), expected)
+    assert_same_rows(read_postings(spark, f"{tmp_path}/jobs.csv", settings), expected)
