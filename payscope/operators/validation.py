@@ -24,10 +24,16 @@ _SPACING = r"[ \t\r\n\u00a0]+"
 
 
 def validate(postings: DataFrame, expected: Categories = DEFAULTS.categories) -> None:
-    """Warn about the most frequent unexpected categories, and log how much pay is missing."""
-    strays = stray_categories(postings, expected).orderBy(F.desc("n_rows"), "value")
-    for column, value, n_rows in strays.take(_VALUES_IN_WARNING):
+    """Warn about unexpected categories, the most frequent by name, and log missing pay."""
+    strays = stray_categories(postings, expected)
+    named = strays.orderBy(F.desc("n_rows"), "value").take(_VALUES_IN_WARNING)
+    for column, value, n_rows in named:
         log.warning("Unexpected %s value %r in %d rows", column, value, n_rows)
+    if len(named) == _VALUES_IN_WARNING:
+        n_values, n_rows = strays.agg(F.count("*"), F.sum("n_rows")).first()
+        if others := n_values - len(named):
+            n_rows -= sum(row.n_rows for row in named)
+            log.warning("%d more unexpected values occur %d times in all", others, n_rows)
     if log.isEnabledFor(logging.INFO):
         pay = missing_values(postings.select("salary_avg")).first()
         log.info("salary_avg is missing in %d of %d rows", pay.n_missing, pay.n_rows)

@@ -10,18 +10,20 @@ from payscope.runtime import new_folder, run_together
 from payscope.schema import SALARY_COLUMNS
 from payscope.settings import DEFAULTS, Settings
 from payscope.sources.storage import write_json, write_table
-from payscope.sources.tables import read_postings
+from payscope.sources.tables import load_postings, read_postings
 
 log = logging.getLogger(__name__)
 
 
-def clean_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_postings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The distinct postings with disclosed pay, with their skills parsed.
 
     Writes them as `labelled`, the rest as `unlabelled` for pricing, and `counts.json`.
     """
     out_dir = out_dir or new_folder(spark, "clean")
-    postings = read_postings(spark, data_dir)
+    postings = load_postings(spark, data_dir, settings)
     cleaned = labelled(postings).distinct().withColumn("skills_list", skill_items())
     kept, set_aside, raw_rows = run_together(
         spark,
@@ -50,6 +52,6 @@ def currency_correction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Convert salaries that were stored in rupees to USD, and write all rows as `corrected`."""
-    corrected = correct_currency(read_postings(spark, data_dir), settings.currency)
+    corrected = correct_currency(read_postings(spark, data_dir, settings), settings.currency)
     stored = write_table(corrected, f"{out_dir or new_folder(spark, 'currency')}/corrected")
     return stored.select("job_id", "country", "converted", *SALARY_COLUMNS)

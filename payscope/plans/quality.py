@@ -13,7 +13,8 @@ def unexpected_categories(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The countries and levels outside the expected sets, and how many rows have each."""
-    return validation.stray_categories(read_postings(spark, data_dir), settings.categories)
+    postings = read_postings(spark, data_dir, settings)
+    return validation.stray_categories(postings, settings.categories)
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,6 @@ def row_counts(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAU
     share = settings.split.test_share
     usable = "(labelled_rows - unusable_rows)"
     test = f"({usable} * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"
-    return account_for_rows(read_postings(spark, data_dir)).withColumns(
+    return account_for_rows(read_postings(spark, data_dir, settings)).withColumns(
         {"train_rows": F.expr(f"{usable} - {test}"), "test_rows": F.expr(test)}
     )
