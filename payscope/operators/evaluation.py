@@ -87,12 +87,13 @@ def _with_hot_jobs(distinct: DataFrame, raw: DataFrame) -> tuple[DataFrame, dict
     return stored, hot_keys(stored, ["job_id"])
 
 
-def scores(predicted: DataFrame, *groups: str) -> DataFrame:
-    """`n`, `mae`, `rmse` and `r2` of each group's `pred_log` against its `salary_avg`."""
+def scores(predicted: DataFrame, *groups: str, **others: Column) -> DataFrame:
+    """`n`, any `others`, and `mae`, `rmse` and `r2` of each group's `pred_log` against its pay."""
     error, target = residual(), log_salary()
     unexplained = F.try_divide(F.avg(F.pow(F.col("pred_log") - target, 2)), F.var_pop(target))
     return predicted.groupBy(*groups).agg(
         F.count("*").alias("n"),
+        *(aggregate.alias(name) for name, aggregate in others.items()),
         F.avg(F.abs(error)).alias("mae"),
         F.sqrt(F.avg(error * error)).alias("rmse"),
         F.when(varies(target), 1 - unexplained).alias("r2"),

@@ -125,7 +125,7 @@ def largest_misses_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
 def _pairs(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *kept: str
 ) -> DataFrame:
-    postings = read_postings(spark, data_dir)
+    postings = read_postings(spark, data_dir, settings)
     predictions = read_table(spark, data_dir, "model_predictions")
     pairs = evaluation.pair_predictions(postings, predictions, *kept)
     return evaluation.with_residuals(pairs, settings.features)
@@ -133,7 +133,7 @@ def _pairs(
 
 def _contest(spark: SparkSession, data_dir: str, settings: Settings) -> evaluation.Contest:
     return evaluation.hold_contest(
-        read_postings(spark, data_dir),
+        read_postings(spark, data_dir, settings),
         read_table(spark, data_dir, "model_predictions"),
         read_table(spark, data_dir, "candidate_models"),
         settings.features,

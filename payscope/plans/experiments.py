@@ -10,7 +10,7 @@ from payscope.functions.columns import UNKNOWN, or_unknown
 from payscope.functions.salary import in_usd, log_salary
 from payscope.models.linear import LinearModel
 from payscope.models.moments import collect_moments, moments_by, without_features
-from payscope.models.salary_model import RIDGE
+from payscope.models.salary_model import RIDGE, SalaryModel
 from payscope.models.selection import ridge_model
 from payscope.models.self_training import self_train
 from payscope.models.text_model import predict_with_text
@@ -20,11 +20,12 @@ from payscope.operators.features import with_base_features
 from payscope.operators.joins import join_lookup
 from payscope.operators.propagation import GROUPINGS, group_keys
 from payscope.operators.quantiles import group_medians
+from payscope.operators.target_encoding import TargetEncoder
 from payscope.operators.training_set import TrainingSet
 from payscope.plans.training import load_training_set
-from payscope.runtime import collect_bounded, local_table, run_together, stage
+from payscope.runtime import collect_bounded, local_table, new_folder, run_together, stage
 from payscope.settings import DEFAULTS, Settings
-from payscope.sources.tables import read_postings
+from payscope.sources.tables import load_postings
 
 # What is left out of the model that the others are compared with.
 NOTHING = "(nothing)"
@@ -82,12 +83,15 @@ def remote_experience_interaction(
     data = load_training_set(spark, data_dir, settings)
     term = "remote_x_experience"
     rows = data.rows.withColumn(term, F.col("is_remote_int") * F.col("experience_tier"))
-    wider = replace(data, rows=rows, space=replace(data.space, numeric=(*data.space.numeric, term)))
+    wider = replace(data, rows=rows)
+    space = replace(data.space, numeric=(*data.space.numeric, term))
     base, interaction = run_together(
-        spark, lambda: ridge_model(data).regressor, lambda: ridge_model(wider).regressor
+        spark,
+        lambda: ridge_model(data).regressor,
+        lambda: LinearModel.fit(wider.train, space, settings.ridge.alpha),
     )
     predictions = {"base": base.prediction(), "interaction": interaction.prediction()}
-    effect = interaction.coefficients[wider.space.names.index(term)]
+    effect = interaction.coefficients[space.names.index(term)]
     coefficient = F.when(F.col("variant") == "interaction", effect).alias("coefficient")
     scored = _score_each(wider.test, predictions, "variant")
     return scored.select("variant", "n", coefficient, "mae", "rmse", "r2")
@@ -152,12 +156,38 @@ def description_salary_model(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """For every row, the ridge prediction without the description's words and with them."""
-    data = TrainingSet.prepare(read_postings(spark, data_dir), settings, "description")
+    data = TrainingSet.prepare(load_postings(spark, data_dir, settings), settings, "description")
     base, rows = run_together(spark, lambda: ridge_model(data), lambda: predict_with_text(data))
     predicted = base.regressor.predict(rows, "pred_base")
     return predicted.select("job_id", "split", "log_salary", "pred_base", "pred_log")
 
 
+def target_encoded_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each row's pay codes for employer, title and location, and its prediction with and without.
+
+    Saves the encodings and the coefficients as one `model`, whose loaded copy prices the test rows
+    here. Fewer training rows than folds give no result.
+    """
+    rules, alpha = settings.target_encoding, settings.ridge.alpha
+    data = TrainingSet.prepare(load_postings(spark, data_dir, settings), settings, *rules.columns)
+    shown = ["job_id", "split", "log_salary"]
+    added = [*rules.codes.values(), "pred_base", "pred_log"]
+    if data.train.count() < settings.split.folds:
+        return data.rows.select(shown).limit(0).withColumns(dict.fromkeys(added, F.lit(0.0)))
+
+    base = ridge_model(data).regressor
+    encoder, train = TargetEncoder.fit(data.folds, rules, settings.split.folds)
+    space = replace(data.space, numeric=(*data.space.numeric, *rules.codes.values()))
+    fitted = LinearModel.fit(train, space, alpha)
+    path = f"{out_dir or new_folder(spark, 'encoded')}/model"
+    SalaryModel(RIDGE, fitted, settings.features, {"alpha": alpha}, encoder).save(spark, path)
+    sides = fitted.predict(train), SalaryModel.load(spark, path).price_engineered(data.test)
+    train, test = (base.predict(side, "pred_base").select(*shown, *added) for side in sides)
+    return train.unionByName(test)
+
+
 def semi_supervised_training(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -166,7 +196,7 @@ def semi_supervised_training(
     Iteration 0 is the supervised model; a negative `mae_change` is an improvement on it.
     Salaries are converted to USD first, so that no estimate is borrowed from a rupee figure.
     """
-    postings = read_postings(spark, data_dir)
+    postings = load_postings(spark, data_dir, settings)
     featured = with_base_features(unlabelled(postings), settings.features)
     others = distinct_postings(featured, *settings.features.inputs, **group_keys())
     data, pool = run_together(

@@ -1,5 +1,7 @@
 """Turning postings into model inputs."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,14 +9,20 @@ from payscope.functions import features, skills
 from payscope.functions.columns import quoted
 from payscope.functions.salary import can_be_modelled, log_salary
 from payscope.operators.cleaning import modelling_rows, unusable
-from payscope.operators.encoding import FeatureSpace
-from payscope.operators.features import engineered_rows, learn_space, with_matched_keywords
+from payscope.operators.encoding import FeatureSpace, column_summary, one_hot_columns
+from payscope.operators.features import (
+    engineered_rows,
+    learn_space,
+    with_base_features,
+    with_matched_keywords,
+)
 from payscope.operators.text import tfidf
 from payscope.operators.training_set import TrainingSet
 from payscope.runtime import local_table, new_folder, run_together
+from payscope.schema import POSTING_COLUMNS
 from payscope.settings import DEFAULTS, Settings
 from payscope.sources.storage import read_json, write_json, write_table
-from payscope.sources.tables import read_feed, read_keywords, read_postings
+from payscope.sources.tables import load_postings, read_feed, read_keywords, read_postings
 
 
 def build_features(
@@ -25,7 +33,7 @@ def build_features(
     Writes them as `features`, and labelled postings without a usable salary as `unusable`.
     """
     out_dir = out_dir or new_folder(spark, "features")
-    postings, rules = read_postings(spark, data_dir), settings.features
+    postings, rules = load_postings(spark, data_dir, settings), settings.features
     engineered = engineered_rows(postings, rules).select(
         "job_id",
         "log_salary",
@@ -40,6 +48,28 @@ def build_features(
     return stored
 
 
+def export_engineered_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write the wide table `engineered` for other tools, and describe each of its columns.
+
+    It has the distinct modelling rows with their text, their features, and a 0/1 column for each
+    level and country. See `stored_names` for how indicators that differ only in case stay apart.
+    """
+    postings, rules = load_postings(spark, data_dir, settings), settings.features
+    learned = feature_space(postings, settings)
+    space = replace(learned, vocabularies=dict(reversed(learned.vocabularies.items())))
+    rows = with_base_features(postings.where(can_be_modelled()).distinct(), rules).select(
+        *POSTING_COLUMNS,
+        skills.skill_items().alias("skills_list"),
+        log_salary().alias("log_salary"),
+        *map(quoted, ["is_senior", "experience_tier", *rules.skill_flags, "is_remote_int"]),
+    )
+    path = f"{out_dir or new_folder(spark, 'engineered')}/engineered"
+    stored = write_table(one_hot_columns(rows, space), path)
+    return column_summary(stored, len(space.names) - len(space.numeric))
+
+
 def parse_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's skills as an array, which is empty unless the text is a well-formed list."""
     return read_postings(spark, data_dir).select(
@@ -66,7 +96,7 @@ def seniority_flag(
 ) -> DataFrame:
     """Whether each posting's level counts as senior."""
     flag = features.is_senior(settings.features).cast("int").alias("is_senior")
-    return read_postings(spark, data_dir).select("job_id", "job_level", flag)
+    return read_postings(spark, data_dir, settings).select("job_id", "job_level", flag)
 
 
 def segment_label(
@@ -74,7 +104,7 @@ def segment_label(
 ) -> DataFrame:
     """The pay segment, premium or standard, that reports put each posting in."""
     label = features.segment(settings.features).alias("segment")
-    return read_postings(spark, data_dir).select("job_id", "job_level", label)
+    return read_postings(spark, data_dir, settings).select("job_id", "job_level", label)
 
 
 def experience_tier(
@@ -82,7 +112,7 @@ def experience_tier(
 ) -> DataFrame:
     """The tier of the experience that each posting requires."""
     tier = features.experience_tier(settings.features).alias("experience_tier")
-    return read_postings(spark, data_dir).select("job_id", "experience_required", tier)
+    return read_postings(spark, data_dir, settings).select("job_id", "experience_required", tier)
 
 
 def remote_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +126,8 @@ def one_hot(
 ) -> DataFrame:
     """Learn the vocabularies from postings, save them as `features.json`, and encode the feed."""
     path = f"{out_dir or new_folder(spark, 'encoder')}/features.json"
-    write_json(spark, path, feature_space(read_postings(spark, data_dir), settings).to_document())
+    postings = read_postings(spark, data_dir, settings)
+    write_json(spark, path, feature_space(postings, settings).to_document())
     saved = FeatureSpace.from_document(read_json(spark, path))
     return read_feed(spark, data_dir).select(
         "delivery_id",
@@ -110,7 +141,7 @@ def feature_columns(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The ordered allow-list of model inputs, which keeps salary columns out of the models."""
-    space = feature_space(read_postings(spark, data_dir), settings)
+    space = feature_space(read_postings(spark, data_dir, settings), settings)
     rows = [
         (place, name, "base" if place <= len(space.numeric) else "indicator")
         for place, name in enumerate(space.names, 1)
@@ -122,7 +153,7 @@ def design_matrix(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The feature vector and log salary of every posting that can be modelled."""
-    postings = read_postings(spark, data_dir)
+    postings = read_postings(spark, data_dir, settings)
     vector = feature_space(postings, settings).vector().alias("features")
     return engineered_rows(postings, settings.features).select("job_id", vector, "log_salary")
 
@@ -131,7 +162,7 @@ def description_tfidf(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The TF-IDF weights of each description's terms, learned from the training rows alone."""
-    data = TrainingSet.prepare(read_postings(spark, data_dir), settings, "description")
+    data = TrainingSet.prepare(load_postings(spark, data_dir, settings), settings, "description")
     return tfidf(data.rows, data.train, "job_id", "split")
 
 

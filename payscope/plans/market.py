@@ -7,6 +7,7 @@ from payscope.models.premiums import premiums_by_country
 from payscope.operators import market
 from payscope.operators.encoding import FeatureSpace
 from payscope.operators.features import engineered_rows
+from payscope.operators.trend import pay_trend
 from payscope.operators.versions import pay_revisions
 from payscope.runtime import new_folder, stage
 from payscope.settings import DEFAULTS, Settings
@@ -28,7 +29,8 @@ def market_scale_check(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each country's median salary against all other markets, to expose mixed currencies."""
-    return market.market_scales(read_postings(spark, data_dir), settings.currency.threshold)
+    postings = read_postings(spark, data_dir, settings)
+    return market.market_scales(postings, settings.currency.threshold)
 
 
 def disclosure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +42,7 @@ def seniority_premium(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How much more senior roles pay in each country and job family."""
-    return market.premium_for_seniority(read_postings(spark, data_dir), settings.features)
+    return market.premium_for_seniority(read_postings(spark, data_dir, settings), settings.features)
 
 
 def skill_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +58,10 @@ def adjusted_premiums(
     Level, experience and the other skills are held fixed. Rupee salaries are converted first.
     """
     rules = settings.features
-    rows = engineered_rows(read_postings(spark, data_dir), rules).drop("row_key")
+    rows = engineered_rows(read_postings(spark, data_dir, settings), rules).drop("row_key")
     rows = stage(rows.withColumn("log_salary", log_salary(in_usd("salary_avg", settings.currency))))
     controls = [column for column in rules.encoded_columns if column != "country"]
-    space = FeatureSpace.learn(rows, rules.base_features, controls)
+    space = FeatureSpace.learn(rows, rules.base_features, controls, rules.max_categories)
     return premiums_by_country(rows, space, ["is_remote_int", *rules.skill_flags])
 
 
@@ -84,3 +86,8 @@ def salary_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     Many of them mean that a stored salary soon goes stale as a label.
     """
     return pay_revisions(read_feed(spark, data_dir))
+
+
+def salary_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly and rolling four-week medians of advertised pay, per country and level."""
+    return pay_trend(read_feed(spark, data_dir))

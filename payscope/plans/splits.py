@@ -16,18 +16,18 @@ def split_stratified(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The seeded train and test split, in proportion by job level, that all models share."""
-    return _split(read_postings(spark, data_dir), settings.split).select(*_SHOWN, "split")
+    return _split(read_postings(spark, data_dir, settings), settings.split).select(*_SHOWN, "split")
 
 
 def split_random(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """A seeded train and test split of exact size, in which every row is drawn on its own."""
     uniform = replace(settings.split, stratify=None, by_job=False)
-    return _split(read_postings(spark, data_dir), uniform).select(*_SHOWN, "split")
+    return _split(read_postings(spark, data_dir, settings), uniform).select(*_SHOWN, "split")
 
 
 def kfold_assign(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The cross-validation fold of each training row."""
-    postings = read_postings(spark, data_dir)
+    postings = read_postings(spark, data_dir, settings)
     train = _split(postings, settings.split).where("split = 'train'")
     return assign_folds(train, postings, settings.split).select(*_SHOWN, "fold")
 

@@ -158,8 +158,8 @@ def ridge(x: np.ndarray, y: np.ndarray, alpha: float, weight: np.ndarray | None
 def scores(predicted_log: np.ndarray, salary: np.ndarray) -> tuple[int, float, float, float]:
     """The number of rows, MAE and RMSE in salary units, and R² in log units."""
     miss, y = np.expm1(predicted_log) - salary, np.log1p(salary)
-    r2 = 1 - np.mean((predicted_log - y) ** 2) / y.var()
-    return len(y), float(np.abs(miss).mean()), math.sqrt(np.mean(miss**2)), float(r2)
+    r2 = float(1 - np.mean((predicted_log - y) ** 2) / y.var()) if np.ptp(y) else None
+    return len(y), float(np.abs(miss).mean()), math.sqrt(np.mean(miss**2)), r2
 
 
 def tree(x: np.ndarray, y: np.ndarray, depth: int) -> Predictor:

@@ -35,13 +35,13 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A data folder with a thousand postings."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     """A data folder with enough postings for held-out accuracy to mean something."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -67,3 +67,9 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder whose tables have no rows."""
     tables = dict.fromkeys(building.SCHEMAS, [])
     return building.data_folder(tmp_path_factory.mktemp("empty"), **tables)
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample data")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
