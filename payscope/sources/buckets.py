@@ -48,18 +48,18 @@ class Buckets:
             dealt = rows.withColumn("slot", _slot(keys, piece)).repartition(count, "slot")
             writer = dealt.write.bucketBy(count, "slot").sortBy("slot")
             writer.saveAsTable(name, "parquet", path=_address(spark, f"{path}/{folder}"))
+        columns = dealt.schema.toNullable().toDDL()
         layout = {"folder": folder, "keys": keys, "count": count, "hot": list(hot.items())}
-        write_json(spark, f"{path}/layout.json", layout)
+        write_json(spark, f"{path}/layout.json", layout | {"columns": columns})
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Self:
         layout = read_json(spark, f"{path}/layout.json")
         address, count = _address(spark, f"{path}/{layout['folder']}"), layout["count"]
-        columns = spark.read.parquet(address).schema.toDDL()
         location = address.replace("\\", "\\\\").replace("'", "\\'")
         with _catalog_entry(spark) as name:
             spark.sql(
-                f"CREATE TABLE {name} ({columns}) USING parquet "
+                f"CREATE TABLE {name} ({layout['columns']}) USING parquet "
                 f"CLUSTERED BY (slot) SORTED BY (slot) INTO {count} BUCKETS LOCATION '{location}'"
             )
             return cls(spark.table(name), layout["keys"], count, dict(layout["hot"]))
