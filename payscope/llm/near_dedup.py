@@ -10,7 +10,6 @@
    group of close copies nor shared boilerplate causes quadratic work.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -27,15 +26,13 @@ from payscope.llm.documents import boxed, document_id, unboxed
 from payscope.llm.min_max_hash import BAND_PERMUTATIONS, band_keys, bands_needed, signature
 from payscope.llm.shingles import permutations, shingle_hashes, sorted_set
 from payscope.operators.joins import join_stored
-from payscope.runtime import scratch_tables, stage
+from payscope.runtime import Store, scratch_tables, stage
 
 # The load of one block. A document counts as its shingles plus a fixed share, which bounds the
 # number of documents in a block as well.
 BLOCK_LOAD = 2**19
 _DOCUMENT_LOAD = 256
 
-Store = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Resemblance:

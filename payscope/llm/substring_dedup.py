@@ -6,24 +6,28 @@
 3. An interval join merges the matches that overlap in both documents. Where enough hash functions
    agree, the two stretches are a candidate.
 4. The word hashes of just those stretches are brought together and compared.
+5. A document that shares only a min-hash can stand in the chain between two true holders. So where
+   a match is left unexplained, all windows of that min-hash are compared word for word, by grouping.
+   That way no verbatim repeat is ever missed.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from payscope.llm.batches import binary_column, map_texts, offsets_of, positions
+from payscope.llm.batches import binary_column, map_texts, offsets_of, owners, positions
 from payscope.llm.compact_windows import alike_stretches, compact_windows
 from payscope.llm.documents import WORD, boxed, document_id, unboxed
+from payscope.llm.intervals import merge_overlaps, uncovered
 from payscope.llm.ordering import Ranges
 from payscope.llm.shingles import permutations, run_hashes, shingle_hashes, word_hashes
 from payscope.operators.joins import hot_keys, is_hot, join_stored
-from payscope.runtime import scratch_tables, stage
+from payscope.runtime import Store, scratch_tables, stage
 
 # The holders of a very common window are matched in ranges of about this many ids.
 DOCUMENTS_PER_RANGE = 2_048
@@ -70,9 +74,12 @@ def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -
     texts = documents.select(document_id(), "text").dropna(subset="doc_id")
     with scratch_tables(documents.sparkSession) as store:
         windows = store(_windows(texts, rule))
-        candidates = stage(_candidates(_with_source(windows, texts), rule))
-    with scratch_tables(documents.sparkSession) as store:
-        return stage(_verified(_with_words(candidates, texts, rule, store), rule))
+        matches = store(_with_source(windows, texts))
+        candidates = store(_candidates(matches, rule))
+        verified = store(_verified(_with_words(candidates, texts, store), rule))
+        doubtful = _unexplained(windows, matches, verified, rule, store)
+        verbatim = uncovered(_verbatim(doubtful, texts, rule, store), verified)
+        return stage(verified.unionByName(verbatim))
 
 
 def trim_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -92,6 +99,7 @@ def drop_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule
 
 
 def _windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The compact windows of all texts, each with a `key` for its min-hash and hash function."""
     factors = permutations(rule.hashes, rule.seed)
 
     def find_windows(rows: pa.RecordBatch) -> list:
@@ -127,66 +135,62 @@ def _with_source(windows: DataFrame, texts: DataFrame) -> DataFrame:
     return ranged.withColumn("source", source).where(F.col("source").isNotNull())
 
 
+def _extent(rule: PassageRule, window: str = "", side: str = "") -> list[str]:
+    """The words from `start` to `end` that a window spans."""
+    return [
+        f"{window}centre - {window}`left` AS {side}start",
+        f"{window}centre + {window}`right` + {rule.shingle_words} AS `{side}end`",
+    ]
+
+
 def _candidates(matches: DataFrame, rule: PassageRule) -> DataFrame:
-    """The stretches of two documents, in shingles, over which enough hash functions agree."""
+    """The stretches of two documents over which enough hash functions agree."""
     in_common = F.least("left", "source.left") + F.least("right", "source.right") + 1
     spans = matches.where(in_common >= rule.threshold * rule.width).selectExpr(
         "doc_id",
         "source.doc_id AS source_id",
         f"shiftleft(1, int(key & {_MOST_HASHES - 1})) AS hash_bit",
-        "centre - `left` AS start",
-        "centre + `right` + 1 AS `end`",
-        "source.centre - source.left AS source_start",
-        "source.centre + source.right + 1 AS source_end",
-    )
-    pair = ["doc_id", "source_id"]
-    spans = spans.withColumn("run", _overlap_run("start", "end", pair))
-    spans = spans.withColumn("part", _overlap_run("source_start", "source_end", [*pair, "run"]))
-    merged = spans.groupBy(*pair, "run", "part").agg(
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        F.min("source_start").alias("source_start"),
-        F.max("source_end").alias("source_end"),
-        F.bit_count(F.bit_or("hash_bit")).alias("hashes"),
+        *_extent(rule),
+        *_extent(rule, "source.", "source_"),
     )
-    agreed = merged.where(F.col("hashes") >= rule.min_hashes).drop("run", "part", "hashes")
+    merged = merge_overlaps(spans, ["doc_id", "source_id"], hashes=F.bit_or("hash_bit"))
+    agreed = merged.where(F.bit_count("hashes") >= rule.min_hashes).drop("hashes")
     return agreed.withColumn("candidate", F.monotonically_increasing_id())
 
 
-def _overlap_run(start: str, end: str, group: list[str]) -> Column:
-    """Number the runs of overlapping intervals, in one sweep instead of pair by pair."""
-    order = Window.partitionBy(*group).orderBy(start)
-    reached = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    return F.count_if(F.col(start) >= reached).over(order)
+def _beside_texts(spans: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    """The texts that have spans, each once, with its `text_hash` and the spans as `wanted`."""
+    wanted = F.collect_list(F.struct(spans.drop("doc_id").columns)).alias("wanted")
+    holders = join_stored(texts, store(spans.groupBy("doc_id").agg(wanted)), ["doc_id"])
+    return holders.withColumn("text_hash", F.xxhash64("text"))
 
 
-def _with_words(
-    candidates: DataFrame,
-    texts: DataFrame,
-    rule: PassageRule,
-    store: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
+def _wanted_words(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+    """The `wanted` spans with the identity of their texts, and their word hashes with offsets."""
+    words, offsets = word_hashes(rows["text"])
+    text = owners(offsets_of(rows["wanted"].value_lengths().to_numpy()))
+    spans = pa.RecordBatch.from_struct_array(rows["wanted"].flatten())
+    for name in ("doc_id", "text_hash"):
+        spans = spans.append_column(name, rows[name].take(text))
+    first, last = (offsets[text] + spans[name].to_numpy() for name in ("start", "end"))
+    lengths = np.maximum(np.minimum(last, offsets[text + 1]) - first, 0)
+    return spans, words[positions(first, lengths)], offsets_of(lengths)
+
+
+def _with_words(candidates: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     """Each candidate as its `own` and its `source` stretch, with a 32-bit hash of every word."""
 
     def cut_stretches(rows: pa.RecordBatch) -> list:
-        words, offsets = word_hashes(rows["text"])
-        holder = rows["wanted"].value_parent_indices().to_numpy()
-        candidate, is_own, start, end = rows["wanted"].flatten().flatten()
-        first = offsets[holder] + start.to_numpy()
-        last = offsets[holder] + end.to_numpy() + rule.shingle_words - 1
-        lengths = np.maximum(np.minimum(last, offsets[holder + 1]) - first, 0)
-        cut = binary_column(words[positions(first, lengths)].astype(np.uint32), offsets_of(lengths))
-        doc_id, text_hash = (rows[name].take(holder) for name in ("doc_id", "text_hash"))
-        return [candidate, is_own, doc_id, text_hash, start, cut]
+        spans, words, offsets = _wanted_words(rows)
+        labels = spans.select(["candidate", "is_own", "doc_id", "text_hash", "start"])
+        return [*labels.columns, binary_column(words.astype(np.uint32), offsets)]
 
     sides = candidates.select("doc_id", "candidate", F.lit(True).alias("is_own"), "start", "end")
     sides = sides.union(
         candidates.select("source_id", "candidate", F.lit(False), "source_start", "source_end")
     )
-    wanted = F.collect_list(F.struct("candidate", "is_own", "start", "end")).alias("wanted")
-    holders = join_stored(texts, store(sides.groupBy("doc_id").agg(wanted)), ["doc_id"])
     stretches = map_texts(
-        holders.withColumn("text_hash", F.xxhash64("text")),
+        _beside_texts(sides, texts, store),
         cut_stretches,
         "candidate long, is_own boolean, doc_id long, text_hash long, start int, words binary",
     )
@@ -198,6 +202,7 @@ def _with_words(
 
 
 def _verified(candidates: DataFrame, rule: PassageRule) -> DataFrame:
+    """The passages within the candidates that really are alike."""
     places = [(name, pa.int32()) for name in ("start", "end", "source_start", "source_end")]
     layout = pa.list_(pa.struct([*places, ("similarity", pa.float64())]))
 
@@ -226,6 +231,49 @@ def _verified(candidates: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
+def _unexplained(
+    windows: DataFrame, matches: DataFrame, passages: DataFrame, rule: PassageRule, store: Store
+) -> DataFrame:
+    """The spans of all windows whose key has a match that no passage covers.
+
+    A verbatim repeat has a match under every hash function, so the first one is enough here.
+    """
+    of_first_hash = F.col("key").bitwiseAND(_MOST_HASHES - 1) == 0
+    matched = matches.where(of_first_hash).selectExpr("key", "doc_id", *_extent(rule))
+    keys = store(uncovered(matched, passages).select("key").distinct())
+    holders = join_stored(windows.where(of_first_hash), keys, ["key"], "semi")
+    return holders.selectExpr("doc_id", *_extent(rule))
+
+
+def _verbatim(spans: DataFrame, texts: DataFrame, rule: PassageRule, store: Store) -> DataFrame:
+    """The runs of `min_words` words within some spans that an earlier document's span has too."""
+
+    def list_runs(rows: pa.RecordBatch) -> list:
+        spans, words, offsets = _wanted_words(rows)
+        counts = np.maximum(np.diff(offsets) - rule.min_words + 1, 0)
+        hashes = run_hashes(words, rule.min_words)[positions(offsets[:-1], counts)].view(np.int64)
+        identity = spans.select(["doc_id", "text_hash"]).take(owners(offsets_of(counts)))
+        return [hashes, *identity.columns, positions(spans["start"].to_numpy(), counts)]
+
+    schema = "run_hash long, doc_id long, text_hash long, start int"
+    runs = store(map_texts(_beside_texts(spans, texts, store), list_runs, schema))
+    holders = runs.groupBy("run_hash").agg(
+        F.min(F.struct("doc_id", "start")).alias("source"), F.max("doc_id").alias("last_id")
+    )
+    firsts = store(holders.where(F.col("last_id") > F.col("source.doc_id")).drop("last_id"))
+    later = join_stored(runs, firsts, ["run_hash"]).where(F.col("doc_id") > F.col("source.doc_id"))
+    repeats = later.selectExpr(
+        "doc_id",
+        "text_hash",
+        "start",
+        f"start + {rule.min_words} AS `end`",
+        "source.doc_id AS source_id",
+        "source.start AS source_start",
+        f"source.start + {rule.min_words} AS source_end",
+    )
+    return merge_overlaps(repeats, ["doc_id", "text_hash", "source_id"], similarity=F.lit(1.0))
+
+
 def _trim(documents: DataFrame, rule: PassageRule) -> DataFrame:
     """The boxed documents with their repeats cut out. Only texts that have one go to Python."""
     identity = ["doc_id", "text_hash"]

@@ -37,7 +37,7 @@ def test_a_passage_stays_only_in_its_first_document(spark):
     one_short, long = PASSAGE.rpartition(" ")[0], prose(3, 200_000)
     texts = {
         10: (f"{prose(1, 30)} {PASSAGE} {prose(2, 30)}", None, 0),
-        20: (f"Before:\n{PASSAGE.upper().replace(' ', '\t ')}\n\nafter é", "Before:\nafter é", 50),
+        20: (f"Intro:\n{PASSAGE.upper().replace(' ', '\t ')}\n\nafter é", "Intro:\nafter é", 50),
         30: (f"{PASSAGE} {long} {PASSAGE}", f"{long} ", 100),
         40: (f"{prose(4, 70)} {one_short} {prose(5, 70)}", None, 0),
         50: (f"{prose(6, 80)} {prose(6, 80)}", None, 0),
@@ -62,6 +62,14 @@ def test_an_exact_passage_is_found_amid_heavy_edits(spark):
     assert 150 < found.start <= 171 and 230 <= found.end < 250 and found.similarity >= 0.8
 
 
+def test_a_document_with_only_fragments_does_not_hide_a_repeat(spark):
+    words = PASSAGE.split()
+    fragments = (f"{prose(n, 60)} {' '.join(words[n : n + 9])}" for n in range(0, 46, 5))
+    texts = [f"intro {PASSAGE}", " ".join(fragments), f"{PASSAGE} outro"]
+    found = repeated_passages(texts_table(spark, enumerate(texts))).drop("text_hash")
+    assert_same_rows(found, [(2, 0, 50, 0, 1, 51, 1.0)])
+
+
 def test_periodic_text_is_one_passage(spark):
     found = trim_passages(texts_table(spark, enumerate(["la di " * 40, "so " + "la di " * 5_000])))
     assert_same_rows(found.drop("passages"), [(0, "la di " * 40, 0), (1, "so ", 10_000)])
@@ -106,4 +114,4 @@ def test_the_report_removes_what_a_search_of_all_passages_finds(spark, larger_sa
             assert source_id < row.doc_id
             assert similarity == len(own & source) / len(own | source) >= 0.8
             removed.update((row.doc_id, place) for place in range(start, end))
-    assert len(repeated & removed) >= 0.995 * len(repeated) > 0
+    assert repeated and repeated <= removed
