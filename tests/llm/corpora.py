@@ -17,8 +17,8 @@ ODD_TEXTS = (
     "one",
     "123 456 !?",
     "  Two  WORDS\n\n",
-    "no break   wide\x1cspace\x00nul\u0085\n",
-    "été İstanbul ΟΔΟΣ. 漢字かな 🙂🙃 it's <|endoftext|>a.b,c",
+    "no\u00a0break \u2003 wide\x1cspace\x00nul\u0085\n",
+    "e\u0301te\u0301 İstanbul ΟΔΟΣ. 漢字かな 🙂🙃 it's <|endoftext|>a.b,c",
 )
 
 # The names of working columns and results, and one that needs quoting.

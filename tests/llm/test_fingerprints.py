@@ -32,7 +32,8 @@ def test_a_fingerprint_is_the_sum_of_its_paragraphs(spark):
 
 
 def test_order_does_not_count_and_repeats_do(spark):
-    plain, reordered, repeated, changed = fingerprints_of(spark, ["a\nb", "b\n\na", "a\nb\na", "a\nB"])
+    texts = ["a\nb", "b\n\na", "a\nb\na", "a\nB"]
+    plain, reordered, repeated, changed = fingerprints_of(spark, texts)
     assert plain == reordered and plain not in (repeated, changed)
 
 
@@ -61,13 +62,14 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
         return "\n".join(f"line {number}" for number in range(first, first + 90))
 
     others = texts_table(spark, enumerate([lines(0), lines(10), lines(45), lines(90), None]))
-    own = fingerprint("text")
-    measured = others.select("doc_id", likeness(own, fingerprint(F.lit(lines(0)))), likeness(own, own))
+    own, first = fingerprint("text"), fingerprint(F.lit(lines(0)))
+    measured = others.select("doc_id", likeness(own, first), likeness(own, own))
     _, to_first, to_itself = zip(*sorted(rows_of(measured)), strict=True)
     assert np.allclose(to_first, [1, 0.8, 1 / 3, 0, 0], atol=0.15)
     assert to_first[0] == 1 and set(to_itself) == {1}
 
 
 def test_fingerprinting_needs_neither_python_nor_a_shuffle(spark, sample_dir):
-    plan = plan_of(spark.read.parquet(f"{sample_dir}/documents.parquet").select(fingerprint("text")))
+    documents = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    plan = plan_of(documents.select(fingerprint("text")))
     assert not any(node in plan for node in ("Python", "Arrow", "Exchange"))

@@ -54,7 +54,7 @@ def verdicts(spark, model, texts) -> list[tuple]:
 
 
 def test_code_lengths_are_those_of_a_plain_context_model(spark, model):
-    texts = ["a", "a", ODD_TEXTS[-1], ODD_TEXTS[-2], *(prose(9, 20, own) for own in LETTERS.values())]
+    texts = ["a", "a", *ODD_TEXTS[-2:], *(prose(9, 20, own) for own in LETTERS.values())]
     for text, verdict in zip(texts, verdicts(spark, model, texts), strict=True):
         lessons = {lang: [own for taught, own in LESSONS if taught == lang] for lang in LETTERS}
         (least, winner), (most, _) = sorted((bits_by_hand(v, text), k) for k, v in lessons.items())
@@ -87,8 +87,8 @@ def test_a_very_long_text_is_judged_by_all_of_it(spark, model):
 
 
 def test_a_tie_goes_to_the_first_language(spark):
-    twins = LanguageModel.fit(local_table(spark, [("b", "ab"), ("a", "ab")], "lang string, text string"))
-    assert verdicts(spark, twins, ["ab"])[0][:2] == ("a", 0.5)
+    twins = local_table(spark, [("b", "ab"), ("a", "ab")], "lang string, text string")
+    assert verdicts(spark, LanguageModel.fit(twins), ["ab"])[0][:2] == ("a", 0.5)
 
 
 def test_the_filter_keeps_clear_cases_with_their_columns(spark, model):

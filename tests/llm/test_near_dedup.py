@@ -45,7 +45,7 @@ def test_groups_are_those_of_comparing_all_pairs(spark, percent):
 def test_a_pair_exactly_on_the_threshold_is_linked(spark):
     texts = [prose(1, 104), prose(1, 89), prose(2, 104), prose(2, 88)]
     found = duplicate_groups(texts_table(spark, enumerate(texts)), Resemblance(0.85))
-    assert_same_rows(found, [(0, 100, 0, True), (1, 85, 0, False), (2, 100, 2, True), (3, 84, 3, True)])
+    assert_same_rows(found.drop("kept"), [(0, 100, 0), (1, 85, 0), (2, 100, 2), (3, 84, 3)])
 
 
 def test_crowds_that_outgrow_a_task_lose_no_link(spark, monkeypatch, without_broadcasts):

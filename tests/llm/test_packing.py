@@ -80,7 +80,7 @@ def test_sequences_hold_the_ids_of_their_pieces(spark, word_file, word_ids):
     texts = ["a b c d", "e f", "g h i j k l"]
     pieces = cut_pieces(texts_table(spark, enumerate(texts)), word_file, capacity=8, end_id=9)
     sequences = assemble_sequences(pack_pieces(pieces, capacity=8)).collect()
-    found = [(row.doc_ids, row.offsets, np.frombuffer(row.ids, "<u4").tolist()) for row in sequences]
+    found = [(row.doc_ids, row.offsets, list(np.frombuffer(row.ids, "<u4"))) for row in sequences]
     first, second, third = ([*word_ids(text), 9] for text in texts)
     assert sorted(found) in (
         [([0, 1], [0, 5], first + second), ([2], [0], third)],

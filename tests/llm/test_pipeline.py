@@ -26,7 +26,7 @@ TEXTS = {
 def outputs(spark) -> list:
     """The input, and what each stage makes of the one before."""
     rows = [
-        (key, text, None if key == 5 else "xx", None if key == 9 else "web", text and len(text) or None)
+        (key, text, None if key == 5 else "xx", None if key == 9 else "web", len(text or ""))
         for key, text in TEXTS.items()
     ]
     tables = [with_clashing_columns(local_table(spark, [*rows, rows[3]], SCHEMA))]

@@ -44,7 +44,8 @@ def test_the_misfit_is_the_log_likelihood_and_its_slopes_are_right():
     loss, by_score, by_threshold = misfit(point[3:], grades, ordered_thresholds(point[:3]))
     measured = [(plain(point + step) - plain(point - step)) / 2e-6 for step in np.eye(23) * 1e-6]
     assert loss == pytest.approx(plain(point))
-    assert [*slopes_by_free(point[:3], by_threshold), *by_score] == pytest.approx(measured, abs=1e-5)
+    slopes = [*slopes_by_free(point[:3], by_threshold), *by_score]
+    assert slopes == pytest.approx(measured, abs=1e-5)
 
 
 def test_the_search_recovers_a_known_model():
@@ -57,7 +58,8 @@ def test_the_search_recovers_a_known_model():
         return loss, np.append(slopes_by_free(at[:3], by_threshold), by_score @ inputs)
 
     best = cumulative_link.minimize(objective, np.zeros(5), 50, 1e-8)
-    assert [*ordered_thresholds(best[:3]), *best[3:]] == pytest.approx(thresholds + weights, abs=0.07)
+    found = [*ordered_thresholds(best[:3]), *best[3:]]
+    assert found == pytest.approx(thresholds + weights, abs=0.07)
 
 
 def test_new_texts_get_the_grade_of_their_marks(spark, model):
@@ -76,9 +78,9 @@ def test_odd_and_very_long_texts_are_rated(spark, model):
 
 
 def test_features_do_not_depend_on_the_texts_around_them():
-    weights = np.random.default_rng(0).normal(size=BUCKETS)
-    alone = [text_features(pa.array([text], pa.string()), BUCKETS).dot(weights) for text in ODD_TEXTS]
-    assert text_features(pa.array(ODD_TEXTS), BUCKETS).dot(weights) == pytest.approx(np.ravel(alone))
+    texts, weights = pa.array(ODD_TEXTS), np.random.default_rng(0).normal(size=BUCKETS)
+    alone = [text_features(texts[n : n + 1], BUCKETS).dot(weights)[0] for n in range(len(texts))]
+    assert text_features(texts, BUCKETS).dot(weights) == pytest.approx(alone)
 
 
 def test_a_saved_model_selects_documents_with_their_columns(spark, model, tmp_path):

@@ -37,7 +37,8 @@ def words_by_hand(values: list[int]) -> list[int]:
 @given(BLOCKS)
 def test_each_word_takes_as_many_values_as_fit(blocks):
     words, offsets = simple8b.pack(*flat(blocks))
-    assert [one.tolist() for one in np.split(words, offsets[1:])[:-1]] == [*map(words_by_hand, blocks)]
+    by_block = [one.tolist() for one in np.split(words, offsets[1:])[:-1]]
+    assert by_block == [words_by_hand(block) for block in blocks]
 
 
 @settings(deadline=None)
