@@ -4,7 +4,7 @@ Late deliveries correct the days and weeks they belong to. None is dropped, so t
 watermark; the figures amount to one row per period and country.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,13 +13,14 @@ from payscope.functions.dates import utc_day, utc_week
 from payscope.operators.evaluation import with_residuals
 from payscope.runtime import new_folder
 from payscope.settings import DEFAULTS, Settings
-from payscope.sources.keyed_table import KeyedTable
+from payscope.sources.keyed_table import Combiner, KeyedTable
 from payscope.sources.tables import read_feed_stream
 from payscope.streaming.feed import catch_up, each_batch, state_settings
 from payscope.streaming.pricing import pricing_model
 from payscope.streaming.tables import new_labelled_rows
 
 _WEEKLY = ("week_start", "country_name")
+_SUMMED = ("n", "signed", "absolute")
 _ERROR_SUMS = "week_start date, country_name string, n bigint, signed double, absolute double"
 
 
@@ -70,9 +71,8 @@ def stream_bias_monitor(
     out_dir = out_dir or new_folder(spark, "stream-bias")
     feed = read_feed_stream(spark, data_dir, settings.feed.files_per_batch)
     model = pricing_model(spark, data_dir, out_dir, model_dir, settings)
-    table = KeyedTable(
-        spark, f"{out_dir}/weekly_errors", StructType.fromDDL(_ERROR_SUMS), _WEEKLY, _add_up
-    )
+    schema, add = StructType.fromDDL(_ERROR_SUMS), Combiner(_add_up, _add_two)
+    table = KeyedTable(spark, f"{out_dir}/weekly_errors", schema, _WEEKLY, add)
 
     def add_batch(batch: DataFrame, number: int) -> None:
         errors = with_residuals(model.price_engineered(batch)).select(
@@ -98,5 +98,9 @@ def stream_bias_monitor(
 
 
 def _add_up(errors: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("n", "signed", "absolute")]
-    return errors.groupBy(*_WEEKLY).agg(*sums)
+    return errors.groupBy(*_WEEKLY).agg(*(F.sum(name).alias(name) for name in _SUMMED))
+
+
+def _add_two(one: Column, other: Column) -> Column:
+    sums = ((one[name] + other[name]).alias(name) for name in _SUMMED)
+    return F.struct(*(one[name].alias(name) for name in _WEEKLY), *sums)
