@@ -89,16 +89,24 @@ def _links(groups: DataFrame, overlaps: DataFrame) -> DataFrame:
 
 
 def _iterate(groups: DataFrame, links: DataFrame, start: float, iterations: int) -> DataFrame:
-    """Each node's `mean` as the last iteration sees it."""
+    """Each node's `mean` as the last iteration sees it.
+
+    The links are dealt and sorted by the join keys once, so an iteration moves only the means.
+    """
     # Without shards, the sums are already partitioned for the next join, which saves a shuffle.
     keys = ["node"] if groups.agg(F.max("shards")).first()[0] == 1 else ["node", "shard"]
     first = F.col("anchor") + F.col("unknown") / F.col("size") * start
     means = groups.select("node", "shards", first.alias("mean"))
-    for done in range(1, iterations):
-        means = _flow(means, links, keys)
-        if done % _ITERATIONS_PER_CHECKPOINT == 0:
-            means = checkpoint(means)
-    return means
+    links = links.repartition(*keys).sortWithinPartitions(*keys).persist()
+    try:
+        links.count()
+        for done in range(1, iterations):
+            means = _flow(means, links, keys)
+            if done % _ITERATIONS_PER_CHECKPOINT == 0:
+                means = checkpoint(means)
+        return checkpoint(means)
+    finally:
+        links.unpersist()
 
 
 def _flow(means: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
