@@ -8,21 +8,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.runtime import parallelism
-from payscope.sources.tables import read_table
+from payscope.sources.storage import size_of
+from payscope.sources.tables import table_path
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_SMALL_TABLE_BYTES = 256 * 2**20
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `documents` table of a data folder."""
-    return spread(read_table(spark, data_dir, "documents"))
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `documents` table of a data folder.
 
-def spread(documents: DataFrame) -> DataFrame:
-    """Deal a table of a few small files over all cores. A larger table stays where it is."""
+    A small table in a few files is dealt over all cores. A larger one stays where it is.
+    """
+    path = table_path(spark, data_dir, "documents")
+    documents = spark.read.parquet(path)
     tasks = parallelism(documents)
-    if len(documents.inputFiles()) * 2 < tasks and documents.rdd.getNumPartitions() <= tasks:
+    if len(documents.inputFiles()) * 2 < tasks and size_of(spark, path) < _SMALL_TABLE_BYTES:
         return documents.repartition(tasks)
     return documents
 
