@@ -87,20 +87,14 @@ def _group(documents: DataFrame, rule: Resemblance) -> tuple[DataFrame, DataFram
     texts = documents.select(document_id(), "text")
     with scratch_tables(documents.sparkSession) as store:
         sketches = store(_sketches(texts, rule))
-        usable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        copies = store(_led_by_smallest(usable.select("doc_id", "set_hash"), "set_hash", store))
-        followers = copies.where(F.col("doc_id") != F.col("pivot"))
-        identity = ["doc_id", "set_hash"]
-        leaders = join_stored(usable, followers.select(identity), identity, "anti")
-        banded = leaders.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
-        members = store(_led_by_smallest(banded, "band", store).drop("band").distinct())
-
+        copies, members = _neighbourhoods(sketches, store)
         wanted = store(members.select("doc_id").distinct())
         sets = store(_shingle_sets(join_stored(texts, wanted, ["doc_id"], "semi"), rule))
+
         crowds = members.groupBy("pivot").agg(_blocks(F.sum(_load())).alias("blocks"))
         crowds = store(crowds.where(F.col("blocks") > 1))
         links = _confirm(_first_meetings(members, crowds), sets, rule, store)
-        components = connected_components(links.union(followers.select("doc_id", "pivot")))
+        components = connected_components(links.union(copies))
         if not crowds.isEmpty():
             crowded = join_stored(members, crowds[["pivot"]], ["pivot"], "semi")
             meetings = _later_meetings(_sociable(crowded, sets, rule, store), components, store)
@@ -109,6 +103,18 @@ def _group(documents: DataFrame, rule: Resemblance) -> tuple[DataFrame, DataFram
         return stage(sketches.select("doc_id", "n_shingles")), components
 
 
+def _neighbourhoods(sketches: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The link from each copy to its original, and the originals with each `pivot` they have."""
+    usable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    identity = ["doc_id", "set_hash"]
+    equal = _led_by_smallest(usable.select(identity), "set_hash", store)
+    copies = store(equal.where(F.col("doc_id") != F.col("pivot")))
+    originals = join_stored(usable, copies.select(identity), identity, "anti")
+    banded = originals.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+    members = store(_led_by_smallest(banded, "band", store).drop("band").distinct())
+    return copies.select("doc_id", "pivot"), members
+
+
 def _sketches(texts: DataFrame, rule: Resemblance) -> DataFrame:
     bands = bands_needed(rule.threshold, rule.miss_chance)
     factors = permutations(bands * BAND_PERMUTATIONS, rule.seed)
@@ -133,7 +139,8 @@ def _shingle_sets(texts: DataFrame, rule: Resemblance) -> DataFrame:
         offsets, shingles = offsets_of([len(one) for one in sets]), np.concatenate(sets)
         return [rows["doc_id"], pa.ListArray.from_arrays(offsets, shingles.view(np.int64))]
 
-    return map_texts(texts, list_sets, "doc_id long, shingles array<long>")
+    sets = map_texts(texts, list_sets, "doc_id long, shingles array<long>")
+    return sets.where(F.size("shingles") > 0)
 
 
 def _sets_of(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -142,9 +149,10 @@ def _sets_of(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def _led_by_smallest(rows: DataFrame, key: str, store: Store) -> DataFrame:
-    """The rows that share their key with another, each with the key's smallest id as `pivot`."""
-    groups = rows.groupBy(key).agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
-    return join_stored(rows, store(groups.where(F.col("size") > 1).drop("size")), [key])
+    """The rows whose key another id has too, each with the key's smallest id as `pivot`."""
+    groups = rows.groupBy(key).agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
+    shared = groups.where(F.col("last") > F.col("pivot")).drop("last")
+    return join_stored(rows, store(shared), [key])
 
 
 def _load() -> Column:
@@ -170,8 +178,8 @@ def _first_meetings(members: DataFrame, crowds: DataFrame) -> DataFrame:
 def _sociable(members: DataFrame, sets: DataFrame, rule: Resemblance, store: Store) -> DataFrame:
     """Leave out the members with so many shingles to themselves that they cannot have a link."""
     own = join_stored(sets, store(members.select("doc_id").distinct()), ["doc_id"], "semi")
-    listed = own.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles"))
-    holders = listed.groupBy("col").agg(
+    listed = own.withColumns({"size": F.size("shingles"), "shingle": F.explode("shingles")})
+    holders = listed.groupBy("shingle").agg(
         F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size")
     )
     private = holders.where(F.col("holders") == 1).groupBy("doc_id", "size").count()

@@ -78,6 +78,13 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert_same_rows(result, [(*row, *CLASHING_NAMES) for row in kept])
 
 
+def test_rows_that_share_an_id_are_one_document(spark):
+    text = prose(1, 100)
+    rows = [(1, text), (2, edited(text, 99)), (2, None), (2, "other words")]
+    expected = [(1, 96, 1, True), (2, 96, 1, False), (2, 0, 1, False), (2, 1, 1, False)]
+    assert_same_rows(duplicate_groups(texts_table(spark, rows)), expected)
+
+
 def test_no_documents_have_no_groups(spark):
     assert duplicate_groups(texts_table(spark, [])).isEmpty()
 
