@@ -12,6 +12,9 @@ from payscope.runtime import checkpoint
 
 BROADCAST_BYTES = 64 * 2**20
 
+# What a row takes up in a broadcast hash table beyond its values.
+_HASHED_ROW_BYTES = 80
+
 # A key is hot from about this many rows. Salting only the hottest of them is enough: no other
 # key can have more than one row in 10,000.
 HOT_KEY_ROWS = 10_000
@@ -115,12 +118,12 @@ def _salt(
 
 def fits_in_broadcast(table: DataFrame) -> bool:
     """Whether a stored table is small enough to be sent to every executor."""
-    return size_in_bytes(table) <= BROADCAST_BYTES
+    return size_in_bytes(table, _HASHED_ROW_BYTES) <= BROADCAST_BYTES
 
 
-def size_in_bytes(table: DataFrame) -> int:
+def size_in_bytes(table: DataFrame, row_bytes: int = 16) -> int:
     """Measure a stored table of text, numbers, and arrays and structs of numbers."""
-    sizes = ["16L"]
+    sizes = [f"{row_bytes}L"]
     for field in table.schema:
         name = quoted(field.name)
         if isinstance(field.dataType, StringType | BinaryType):
