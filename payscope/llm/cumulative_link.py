@@ -33,20 +33,20 @@ def misfit(
 
 
 def ordered_thresholds(free: np.ndarray) -> np.ndarray:
-    """Thresholds from the first one and the logs of their distances, so that any numbers do."""
-    return np.cumsum(np.append(free[:1], np.exp(free[1:])))
+    """Thresholds from any numbers: the first one, then the softplus of each other as a distance."""
+    return np.cumsum(np.append(free[:1], np.logaddexp(0, free[1:])))
 
 
 def slopes_by_free(free: np.ndarray, by_threshold: np.ndarray) -> np.ndarray:
     """Carry slopes by threshold back through `ordered_thresholds`."""
-    return np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(free[1:]))[: len(free)]
+    return np.cumsum(by_threshold[::-1])[::-1] * np.append(1, _sigmoid(free[1:]))
 
 
 def free_for_counts(counts: np.ndarray) -> np.ndarray:
     """The input of `ordered_thresholds` at which a score of 0 gives grades in these proportions."""
     below = np.cumsum(counts)[:-1]
     thresholds = np.log(below / (counts.sum() - below))
-    return np.append(thresholds[:1], np.log(np.diff(thresholds)))
+    return np.append(thresholds[:1], np.log(np.expm1(np.diff(thresholds))))
 
 
 def minimize(
