@@ -2,31 +2,42 @@
 
 Most tokenizers split a text into words before they look at its letters, and most words of a corpus
 have been seen before. So a text is cut where the tokenizer cuts it anyway, and each worker encodes
-a fragment only once. A tokenizer that does not cut there is found out, and gets whole texts.
+a fragment only once. A word of plain Latin letters even goes straight to the tokenizer's model,
+as nothing is left to split. Each shortcut is first tried on an awkward text, and a tokenizer for
+which it changes the result does without it.
 """
 
 import os
+import re
+import string
 from array import array
-from collections.abc import Callable
-from itertools import batched, chain, repeat
+from collections.abc import Callable, Container
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from payscope.llm.batches import binary_column, flat_bytes, offsets_of, positions
 
 # A worker forgets its fragments when they take more memory than this.
-CACHE_BYTES = 192 * 2**20
-_ENTRY_BYTES = 120
+CACHE_BYTES = 56 * 2**20
+
+# A fragment is known by a 128-bit hash, and found through the one slot that the hash points to.
+# Where two want the same slot, the other is simply encoded again.
+_SLOTS = 2**23
+
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 
 _PROBE = (
-    "  It's 1234.5, e.g. one word;two words?! I'll stop:\n\nNext\tline \r\n été ΟΔΟΣ."
-    "Σ façade.'s 漢字 🙂,  \nend   a... \x0b\x0c b "
+    "  It's 1234.5, e.g. one word;two words?! I'll stop:\n\nNext\tline \r\n e\u0301te\u0301 ΟΔΟΣ."
+    "Σ façade.'s 漢字 🙂,\u00a0 \nend\u2003  a... \x0b\x0c b "
 )
 
 
@@ -77,9 +88,11 @@ class FragmentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._with_spans = with_spans
-        self._forget()
-        self.cuts_words = True
-        self.cuts_words = self._passes_probe()
+        # The model alone knows nothing of character positions.
+        self.cuts_words, self.spelling = True, {} if with_spans else self._model_spelling()
+        if not self._passes_probe():
+            self.spelling = {}
+            self.cuts_words = self._passes_probe()
 
     def encode(self, texts: pa.Array) -> Tokens:
         data, offsets = flat_bytes(texts)
@@ -106,35 +119,57 @@ class FragmentEncoder:
 
     def _entries_of(self, fragments: np.ndarray) -> np.ndarray:
         """Where distinct fragments stand among the known ones, after the new ones are encoded."""
-        if self._held > CACHE_BYTES:
+        held = (self._hashes, self._bounds, self._ids, self._spans)
+        if sum(len(values) * values.itemsize for values in held) > CACHE_BYTES:
             self._forget()
-        entries = np.fromiter(map(self._known.get, fragments, repeat(-1)), np.int64, len(fragments))
-        new = fragments[entries < 0]
-        numbers = range(len(self._known), len(self._known) + len(new))
-        entries[entries < 0] = numbers
-        tokenizer, n_ids = self._tokenizer, len(self._ids)
-        encode = tokenizer.encode_batch if self._with_spans else tokenizer.encode_batch_fast
-        for some in batched((fragment.decode(errors="replace") for fragment in new), 1_024):
-            for encoding in encode(list(some), add_special_tokens=False):
+        digests = b"".join(map(xxhash.xxh3_128_digest, fragments))
+        hashes = np.frombuffer(digests, np.int64).reshape(-1, 2)
+        slots = hashes[:, 0] % _SLOTS
+        entries = self._slots[slots]
+        found = np.frombuffer(self._hashes, np.int64).reshape(-1, 2).take(entries, axis=0)
+        new = np.flatnonzero((found[:, 0] != hashes[:, 0]) | (found[:, 1] != hashes[:, 1]))
+        entries[new] = self._slots[slots[new]] = len(self._bounds) - 1 + np.arange(len(new))
+        self._hashes.frombytes(hashes[new].tobytes())
+        self._learn(fragments[new])
+        return entries
+
+    def _learn(self, fragments: np.ndarray) -> None:
+        tokenize = self._tokenizer.model.tokenize
+        for fragment in fragments:
+            text = fragment.decode(errors="replace")
+            if self.spelling and _PLAIN_WORD.fullmatch(text):
+                self._ids.fromlist([token.id for token in tokenize(text.translate(self.spelling))])
+            else:
+                encoding = self._tokenizer.encode(text, add_special_tokens=False)
                 self._ids.fromlist(encoding.ids)
-                self._bounds.append(len(self._ids))
                 if self._with_spans:
                     self._spans.extend(chain.from_iterable(encoding.offsets))
-        self._known.update(zip(new, numbers, strict=True))
-        token_bytes = (len(self._ids) - n_ids) * (12 if self._with_spans else 4)
-        self._held += _ENTRY_BYTES * len(new) + sum(map(len, new)) + token_bytes
-        return entries
+            self._bounds.append(len(self._ids))
 
     def _forget(self) -> None:
-        self._known: dict[bytes, int] = {}
-        self._ids, self._spans, self._bounds = array("I"), array("i"), array("q", [0])
-        self._held = 0
+        """Start with one empty entry, to which all slots point."""
+        self._slots = np.zeros(_SLOTS, np.int32)
+        self._hashes, self._bounds = array("q", [0, 0]), array("q", [0, 0])
+        self._ids, self._spans = array("I"), array("i")
+
+    def _model_spelling(self) -> dict[int, str]:
+        """What each plain letter, and a space before a word, has become when the model sees it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def spell(text: str) -> str:
+            text = text if normalizer is None else normalizer.normalize_str(text)
+            pieces = [(text, None)] if splitter is None else splitter.pre_tokenize_str(text)
+            return "".join(piece for piece, _ in pieces)
+
+        letters = {letter: spell(letter) for letter in _LETTERS}
+        return str.maketrans(letters | {" ": spell(" a").removesuffix(spell("a"))})
 
     def _passes_probe(self) -> bool:
         """Whether an awkward text with all special tokens comes out the same in fragments."""
         special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = _PROBE + "".join(f"a {token} b{token}c " for token in special)
+        probe = _PROBE + _LETTERS + "".join(f"a {token} b{token}c " for token in special)
         whole = self._tokenizer.encode(probe, add_special_tokens=False)
+        self._forget()
         pieced = self.encode(pa.array([probe]))
         same_spans = pieced.spans is None or np.array_equal(pieced.spans, whole.offsets)
         return pieced.ids.tolist() == whole.ids and same_spans
@@ -142,11 +177,14 @@ class FragmentEncoder:
 
 def _ends_word(data: np.ndarray) -> np.ndarray:
     """Between which bytes a word ends: before the white space or the punctuation after it."""
+    content = data.tobytes()
+
+    def among(members: Container[int]) -> np.ndarray:
+        return np.frombuffer(content.translate(bytes(byte in members for byte in range(256))), bool)
+
     is_space = (data == 0x20) | (data - 0x09 <= 0x0D - 0x09)
     is_solid = (data > 0x20) & (data != 0x7F)
     # The last but one byte of every space beyond ASCII is one of these.
-    for byte in (0x80, 0x81, 0x9A, 0xA0, 0xC2):
-        is_solid[1:] &= (data[:-1] != byte) | (data[1:] < 0x80)
+    is_solid[1:] &= ~among(b"\x80\x81\x9a\xa0\xc2")[:-1] | (data[1:] < 0x80)
     is_letter = (data | 0x20) - ord("a") < 26
-    is_stop = np.logical_or.reduce([data == byte for byte in b".,!?;:"])
-    return (is_solid[:-1] & is_space[1:]) | (is_letter[:-1] & is_stop[1:])
+    return (is_solid[:-1] & is_space[1:]) | (is_letter[:-1] & among(b'!"#$%&()*,.:;?')[1:])

@@ -1,3 +1,4 @@
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -11,15 +12,18 @@ from payscope.llm import tokenizing
 from payscope.llm.tokenizing import FragmentEncoder
 from tests.llm.corpora import ODD_TEXTS, prose
 
-SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["᠎", "​"]
-PARTS = [*SPACES, *" aZé.,!'1-Σ漢🙂́\x00", "'s", "'ll", "the", "<|endoftext|>"]
+SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["\u180e", "\u200b"]
+PARTS = [*SPACES, *" aZé.,!'1-Σ漢🙂\u0301\x00", "'s", "'ll", "the", "<|endoftext|>"]
 TEXTS = st.none() | st.text() | st.lists(st.sampled_from(PARTS + [" "] * 9)).map("".join)
 
 
-@pytest.fixture(scope="module", params=["word_file", "byte_file"])
+@pytest.fixture(scope="module", params=list(product(["word_file", "byte_file"], [False, True])))
 def encoders(request) -> tuple[FragmentEncoder, Tokenizer]:
-    definition = Path(request.getfixturevalue(request.param)).read_text()
-    return FragmentEncoder(definition, with_spans=True), Tokenizer.from_str(definition)
+    file, with_spans = request.param
+    definition = Path(request.getfixturevalue(file)).read_text()
+    encoder = FragmentEncoder(definition, with_spans)
+    assert encoder.cuts_words and bool(encoder.spelling) != with_spans
+    return encoder, Tokenizer.from_str(definition)
 
 
 def assert_encodes_alike(encoder: FragmentEncoder, tokenizer: Tokenizer, texts: list) -> None:
@@ -27,14 +31,14 @@ def assert_encodes_alike(encoder: FragmentEncoder, tokenizer: Tokenizer, texts:
     whole = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     assert np.diff(tokens.offsets).tolist() == [len(one) for one in whole]
     assert tokens.ids.tolist() == [token for one in whole for token in one.ids]
-    assert tokens.spans.tolist() == [list(span) for one in whole for span in one.offsets]
+    if tokens.spans is not None:
+        assert tokens.spans.tolist() == [list(span) for one in whole for span in one.offsets]
 
 
 @settings(deadline=None, max_examples=500)
 @given(st.lists(TEXTS))
 @example(list(ODD_TEXTS))
 def test_fragments_give_the_ids_and_spans_of_whole_texts(encoders, texts):
-    assert encoders[0].cuts_words
     assert_encodes_alike(*encoders, texts)
 
 
@@ -44,9 +48,16 @@ def test_forgetting_fragments_changes_nothing(encoders, monkeypatch):
         assert_encodes_alike(*encoders, [prose(seed, 50)])
 
 
+def test_fragments_that_want_the_same_slot_are_kept_apart(word_file, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_SLOTS", 4)
+    encoder = FragmentEncoder(Path(word_file).read_text())
+    for seed in (1, 2, 1):
+        assert_encodes_alike(encoder, Tokenizer.from_file(word_file), [prose(seed, 50)])
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(byte_file):
     tokenizer = Tokenizer.from_file(byte_file)
     tokenizer.normalizer = normalizers.Prepend("_")
-    encoder = FragmentEncoder(tokenizer.to_str(), with_spans=True)
+    encoder = FragmentEncoder(tokenizer.to_str())
     assert not encoder.cuts_words
     assert_encodes_alike(encoder, tokenizer, list(ODD_TEXTS))
