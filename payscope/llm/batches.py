@@ -10,12 +10,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python about a slice at a time, unless the session says otherwise.
+
+    By default it sends up to 64 MB, of which both sides then hold several copies.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES * 7 // 8)
+
 
 def map_texts(
     table: DataFrame, step: Callable[[pa.RecordBatch], Sequence], schema: str
@@ -24,6 +35,7 @@ def map_texts(
 
     A slice holds whole rows, so a task's memory follows `SLICE_BYTES` plus the longest text.
     """
+    send_small_batches(table.sparkSession)
     struct = StructType.fromDDL(schema)
     layout = to_arrow_schema(struct)
 

@@ -9,10 +9,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payscope.llm.batches import map_texts
+from payscope.llm.batches import map_texts, send_small_batches
 from payscope.llm.context_tree import LONGEST_CONTEXT, Level, code_lengths, gram_runs, grow_tree
 from payscope.llm.documents import boxed, unboxed
 from payscope.runtime import collect_bounded, local_table, stage
@@ -67,7 +67,8 @@ class LanguageModel:
         go to the first language by code point. A text that is null or has no letter is `und` with
         score 0 and null bits, and so is every text if no language was learned.
         """
-        spark: SparkSession = self.counts.sparkSession
+        spark = self.counts.sparkSession
+        send_small_batches(spark)
         shared, order = spark.sparkContext.broadcast(self._trees()), self.order
 
         @F.arrow_udf(_VERDICT)

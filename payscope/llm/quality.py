@@ -15,7 +15,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.llm.batches import binary_column, flat_bytes, map_texts, offsets_of, text_slices
+from payscope.llm.batches import (
+    binary_column,
+    flat_bytes,
+    map_texts,
+    offsets_of,
+    send_small_batches,
+    text_slices,
+)
 from payscope.llm.cumulative_link import (
     free_for_counts,
     minimize,
@@ -57,8 +64,8 @@ class QualityModel:
         """Learn from `text` and an integer `grade`, by maximum likelihood with a ridge penalty.
 
         Of more than `sample_documents` rows, about that many whole texts are drawn by a hash of
-        their content. Rows without a grade are left out, and repeated rows count each time. With
-        one grade the model always gives that one, and with none it gives null.
+        their content. Rows without a grade are left out, and repeated rows count once. With one
+        grade the model always gives that one, and with none it gives null.
         """
         rated = rated.select(F.col("grade").cast("long"), "text").dropna(subset="grade")
         with scratch_tables(rated.sparkSession) as store:
@@ -77,7 +84,9 @@ class QualityModel:
     def rate(self, at_least: int, text: str = "text") -> Column:
         """A struct of `expected_grade` and `tail_chance`, the chance of a grade of `at_least` or
         better. Texts are read whole, and a null one is rated as an empty one."""
-        shared = SparkSession.active().sparkContext.broadcast(vars(self))
+        spark = SparkSession.active()
+        send_small_batches(spark)
+        shared = spark.sparkContext.broadcast(vars(self))
 
         @F.arrow_udf("expected_grade double, tail_chance double")
         def rating(texts: pa.Array) -> pa.Array:
@@ -104,15 +113,18 @@ def keep_likely_good(
 
 
 def _featured_sample(rated: DataFrame, sample_documents: int) -> DataFrame:
+    """The features of the drawn texts, each dealt to a `block` of bounded size."""
+
     def featured(rows: pa.RecordBatch) -> list:
         buckets, values, offsets = text_features(rows["text"], BUCKETS)
         return [*rows.columns[:3], binary_column(buckets, offsets), binary_column(values, offsets)]
 
     size, draw = max(rated.count(), 1), F.pmod(F.xxhash64("text"), F.lit(2**40))
     block = draw % math.ceil(min(size, sample_documents) / _DOCUMENTS_PER_BLOCK)
-    drawn = rated.where(draw / 2**40 < sample_documents / size).select(block, draw, "grade", "text")
+    drawn = rated.where(draw / 2**40 < sample_documents / size)
+    drawn = drawn.select(block.alias("block"), draw.alias("draw"), "grade", "text")
     schema = "block long, draw long, grade long, buckets binary, values binary"
-    return map_texts(drawn, featured, schema)
+    return map_texts(drawn.distinct(), featured, schema)
 
 
 def _unpacked(rows: pa.Table, grades: np.ndarray) -> tuple[np.ndarray, Features]:
