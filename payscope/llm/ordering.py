@@ -11,6 +11,9 @@ from payscope.operators.joins import join_lookup
 # Beyond about this many ranges, they grow in size instead of in number.
 MOST_RANGES = 2**16
 
+# Only one drawn key in so many becomes a splitter, which evens out the sizes of the ranges.
+_DRAWS_PER_RANGE = 8
+
 
 @dataclass(frozen=True)
 class Ranges:
@@ -28,8 +31,11 @@ class Ranges:
         """Ranges of about `size` rows, or of that much `weight`."""
         keys = table.select(key.alias("key"), F.lit(weight).alias("weight"))
         total = keys.agg(F.sum("weight")).first()[0] or 0
-        drawn = keys.where(F.rand(0) * max(size, total / MOST_RANGES) < F.col("weight"))
-        listed = drawn.agg(F.sort_array(F.collect_set("key")).alias("splitters"))
+        step = max(size, total / MOST_RANGES) / _DRAWS_PER_RANGE
+        drawn = keys.where(F.rand(0) * step < F.col("weight"))
+        ordered = F.sort_array(F.collect_set("key"))
+        spaced = F.filter(ordered, lambda _, place: (place + 1) % _DRAWS_PER_RANGE == 0)
+        listed = drawn.agg(spaced.alias("splitters"))
         text, count = listed.select(F.to_json("splitters"), F.array_size("splitters")).first()
         return cls(key, F.from_json(F.lit(text), listed.schema[0].dataType), count + 1)
 
