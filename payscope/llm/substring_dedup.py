@@ -7,8 +7,8 @@
    agree, the two stretches are a candidate.
 4. The word hashes of just those stretches are brought together and compared.
 5. A document that shares only a min-hash can stand in the chain between two true holders. So where
-   a match is left unexplained, all windows of that min-hash are compared word for word, by grouping.
-   That way no verbatim repeat is ever missed.
+   a match is left unexplained, all windows of that min-hash are compared word for word, by
+   grouping. That way no verbatim repeat is ever missed.
 """
 
 from collections.abc import Iterator
