@@ -1,8 +1,10 @@
 """A forest or boosted model fitted by Spark ML, and what the two kinds share in fitting."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -22,17 +24,28 @@ _LARGEST_ROOT = math.isqrt(2**31 - 1)
 
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """A Spark ML model of log salary less `offset`, over the `tree_inputs` of a feature space."""
+    """Log salary as `offset` plus the mean of Spark ML `models` over a space's `tree_inputs`.
+
+    A forest is fitted in several parts, which count by their trees. A boosted model is one.
+    """
 
     space: FeatureSpace
-    model: RandomForestRegressionModel | GBTRegressionModel
+    models: Sequence[RandomForestRegressionModel | GBTRegressionModel]
     offset: float = 0.0
 
+    @property
+    def shares(self) -> list[float]:
+        sizes = [model.getNumTrees for model in self.models]
+        return [size / sum(sizes) for size in sizes]
+
     def predict(self, rows: DataFrame, name: str = "pred_log") -> DataFrame:
         """Add the predicted log salary."""
-        inputs = rows.drop(name).select(F.struct("*").alias("row"), feature_vector(self.space))
-        prediction = (F.col("prediction") + self.offset).alias(name)
-        return self.model.transform(inputs).select("row.*", prediction)
+        row, total = F.struct("*").alias("row"), F.lit(self.offset).alias("total")
+        predicted = rows.drop(name).select(row, feature_vector(self.space), total)
+        for model, share in zip(self.models, self.shares, strict=True):
+            total = F.col("total") + F.col("prediction") * share
+            predicted = model.transform(predicted).withColumn("total", total).drop("prediction")
+        return predicted.select("row.*", F.col("total").alias(name))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the squared error that the splits remove.
@@ -40,7 +53,8 @@ class TreeEnsemble:
         In a forest every tree counts the same. In a boosted model the later trees, which have
         little left to explain, count less.
         """
-        gains = self.model.featureImportances.toArray()[:-1].tolist()
+        by_model = [model.featureImportances.toArray()[:-1] for model in self.models]
+        gains = np.average(by_model, axis=0, weights=self.shares).tolist()
         whole = math.fsum(gains) or 1.0
         return {name: gain / whole for name, gain in zip(self.space.names, gains, strict=True)}
 

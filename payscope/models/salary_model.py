@@ -63,7 +63,7 @@ class SalaryModel:
         }
         if isinstance(regressor, TreeEnsemble):
             document |= {"trees": f"trees-{uuid.uuid4().hex}", "offset": regressor.offset}
-            PipelineModel([regressor.model]).save(f"{path}/{document['trees']}")
+            PipelineModel(list(regressor.models)).save(f"{path}/{document['trees']}")
         else:
             document |= {"intercept": regressor.intercept, "coefficients": regressor.coefficients}
         if self.encoder:
@@ -83,7 +83,7 @@ class SalaryModel:
         document = read_json(spark, f"{path}/model.json")
         space = FeatureSpace.from_document(document["features"])
         if "trees" in document:
-            (trees,) = PipelineModel.load(f"{path}/{document['trees']}").stages
+            trees = PipelineModel.load(f"{path}/{document['trees']}").stages
             regressor = TreeEnsemble(space, trees, document["offset"])
         else:
             regressor = LinearModel(space, document["intercept"], tuple(document["coefficients"]))

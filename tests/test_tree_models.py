@@ -111,11 +111,11 @@ def test_boosting_does_not_depend_on_the_partitioning(grid_rows):
 
 
 def test_a_stage_predicts_like_the_first_trees_of_a_forest_of_its_depth(grid_rows):
-    deep, shallow = (fit_forest(grid_rows, SPACE, Forest(6, depth)) for depth in (None, 2))
+    deep, shallow = (fit_forest(grid_rows, SPACE, Forest(28, depth)) for depth in (None, 2))
     predicted = shallow.predict(deep.predict(grid_rows, "deep"), "shallow")
     vectors = predicted.select("*", ensemble.feature_vector(SPACE))
-    predicted = deep.model.trees[0].transform(vectors).drop("features")
-    stages = [Stage(6, 30), Stage(6, 2), Stage(1, 30)]
+    predicted = deep.models[0].trees[0].transform(vectors).drop("features")
+    stages = [Stage(28, 30), Stage(28, 2), Stage(1, 30)]
     for row in predict_stages(deep, predicted, stages).collect():
         expected = [row.deep, row.shallow, row.prediction + deep.offset]
         assert row.predictions == pytest.approx(expected)
