@@ -116,11 +116,11 @@ def _windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _with_source(windows: DataFrame, texts: DataFrame) -> DataFrame:
-    """The windows that an earlier document shares, each with the last such one as `source`.
+    """The windows whose `key` an earlier document has, each with the last such one as `source`.
 
     A hot key is cut into ranges of ids, and the last window of each range is lent to the next.
     """
-    window = F.struct("doc_id", "centre", "left", "right")
+    window = F.struct(windows.drop("key").columns)
     ranged = windows.withColumn("range", F.lit(0))
     if hot := hot_keys(windows, ["key"]):
         common = is_hot(["key"], hot)
@@ -255,14 +255,9 @@ def _verbatim(spans: DataFrame, texts: DataFrame, rule: PassageRule, store: Stor
         identity = spans.select(["doc_id", "text_hash"]).take(owners(offsets_of(counts)))
         return [hashes, *identity.columns, positions(spans["start"].to_numpy(), counts)]
 
-    schema = "run_hash long, doc_id long, text_hash long, start int"
+    schema = "key long, doc_id long, text_hash long, start int"
     runs = store(map_texts(_beside_texts(spans, texts, store), list_runs, schema))
-    holders = runs.groupBy("run_hash").agg(
-        F.min(F.struct("doc_id", "start")).alias("source"), F.max("doc_id").alias("last_id")
-    )
-    firsts = store(holders.where(F.col("last_id") > F.col("source.doc_id")).drop("last_id"))
-    later = join_stored(runs, firsts, ["run_hash"]).where(F.col("doc_id") > F.col("source.doc_id"))
-    repeats = later.selectExpr(
+    repeats = _with_source(runs, texts).selectExpr(
         "doc_id",
         "text_hash",
         "start",
