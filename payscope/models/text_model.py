@@ -1,7 +1,7 @@
 """A ridge model over the structured features and the TF-IDF weights of the description."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import IDF, HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from payscope.models.ensemble import fixed_layout
 from payscope.operators.text import terms
 from payscope.operators.training_set import TrainingSet
-from payscope.runtime import stage
+from payscope.runtime import collect_bounded, stage
 
 HASH_BUCKETS = 2**18
 ALPHA = 1.0
@@ -26,12 +26,11 @@ def predict_with_text(
     n, spread = data.train.agg(F.count("*"), F.stddev_pop("log_salary")).first()
     if not n:
         raise ValueError("There are no training rows")
-    inputs = data.rows.withColumns(
-        {"terms": terms(), "structured": array_to_vector(data.space.vector())}
-    )
-    hasher = HashingTF(inputCol="terms", outputCol="counts", numFeatures=buckets)
-    counted = stage(hasher.transform(inputs).drop("description", "terms"))
+    hashed = F.transform(terms(), lambda term: F.pmod(F.hash(term), F.lit(buckets)).cast("string"))
+    inputs = stage(data.rows.withColumn("buckets", hashed).drop("description"))
+    inputs = inputs.withColumn("structured", array_to_vector(data.space.vector()))
     is_training = F.col("split") == "train"
+    counted = _bucket_counter(inputs.where(is_training), buckets).transform(inputs).drop("buckets")
     weighting = [
         IDF(inputCol="counts", outputCol="raw", minDocFreq=1),
         Normalizer(inputCol="raw", outputCol="text"),
@@ -55,3 +54,13 @@ def predict_with_text(
     ticket = F.xxhash64("features", "log_salary").alias("ticket")
     training = rows.where(is_training).select(ticket, "features", "log_salary")
     return learner.fit(fixed_layout(training, n, "ticket")).transform(rows).drop("features")
+
+
+def _bucket_counter(training: DataFrame, buckets: int) -> CountVectorizerModel:
+    """Counts the hash buckets that some training row fills.
+
+    The others could get no weight, and the solver would carry them through every one of its steps.
+    """
+    filled = training.select(F.explode("buckets").alias("bucket")).distinct()
+    names = sorted(row.bucket for row in collect_bounded(filled, buckets, "hash buckets"))
+    return CountVectorizerModel.from_vocabulary(names or ["none"], "buckets", "counts")
