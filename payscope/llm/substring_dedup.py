@@ -29,8 +29,8 @@ from payscope.llm.shingles import permutations, run_hashes, shingle_hashes, word
 from payscope.operators.joins import hot_keys, is_hot, join_stored
 from payscope.runtime import Store, scratch_tables, stage
 
-# The holders of a very common window are matched in ranges of about this many ids.
-DOCUMENTS_PER_RANGE = 2_048
+# A very common window is matched in ranges of ids that hold it about this many times.
+WINDOWS_PER_RANGE = 2_048
 
 # The low bits of a window's key say which hash function it is from.
 _MOST_HASHES = 16
@@ -74,7 +74,7 @@ def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -
     texts = documents.select(document_id(), "text").dropna(subset="doc_id")
     with scratch_tables(documents.sparkSession) as store:
         windows = store(_windows(texts, rule))
-        matches = store(_with_source(windows, texts))
+        matches = store(_with_source(windows))
         candidates = store(_candidates(matches, rule))
         verified = store(_verified(_with_words(candidates, texts, store), rule))
         doubtful = _unexplained(windows, matches, verified, rule, store)
@@ -115,16 +115,18 @@ def _windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
     return map_texts(texts, find_windows, "key long, doc_id long, centre int, left int, right int")
 
 
-def _with_source(windows: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_source(windows: DataFrame) -> DataFrame:
     """The windows whose `key` an earlier document has, each with the last such one as `source`.
 
     A hot key is cut into ranges of ids, and the last window of each range is lent to the next.
+    The ranges follow the hot windows, which may crowd in a few ids or repeat within a text.
     """
     window = F.struct(windows.drop("key").columns)
     ranged = windows.withColumn("range", F.lit(0))
     if hot := hot_keys(windows, ["key"]):
         common = is_hot(["key"], hot)
-        ranges = Ranges.of(texts, F.col("doc_id"), DOCUMENTS_PER_RANGE)
+        of_all_keys = WINDOWS_PER_RANGE * sum(hot.values()) // max(hot.values())
+        ranges = Ranges.of(windows.where(common), F.col("doc_id"), of_all_keys)
         ranged = windows.withColumn("range", F.when(common, ranges.number()).otherwise(0))
         lasts = ranged.where(common).groupBy("key", "range").agg(F.max(window).alias("last"))
         following = F.lead("range").over(Window.partitionBy("key").orderBy("range"))
@@ -257,7 +259,7 @@ def _verbatim(spans: DataFrame, texts: DataFrame, rule: PassageRule, store: Stor
 
     schema = "key long, doc_id long, text_hash long, start int"
     runs = store(map_texts(_beside_texts(spans, texts, store), list_runs, schema))
-    repeats = _with_source(runs, texts).selectExpr(
+    repeats = _with_source(runs).selectExpr(
         "doc_id",
         "text_hash",
         "start",

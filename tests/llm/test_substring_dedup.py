@@ -76,7 +76,7 @@ def test_periodic_text_is_one_passage(spark):
 
 
 def test_a_very_common_passage_is_chained_across_ranges(spark, monkeypatch, without_broadcasts):
-    monkeypatch.setattr(substring_dedup, "DOCUMENTS_PER_RANGE", 3)
+    monkeypatch.setattr(substring_dedup, "WINDOWS_PER_RANGE", 3)
     holders = [n for n in range(90) if not 40 <= n < 60]
     texts = [f"{prose(n, 20)} {PASSAGE * (n in holders)} {prose(n + 100, 9)}" for n in range(90)]
     found = repeated_passages(texts_table(spark, enumerate(texts)))
@@ -86,6 +86,17 @@ def test_a_very_common_passage_is_chained_across_ranges(spark, monkeypatch, with
     assert set(pairwise(holders)) <= set(pairs) and len(pairs) < 1.5 * len(holders)
 
 
+def test_a_window_that_crowds_in_few_documents_is_still_split(
+    spark, monkeypatch, without_broadcasts
+):
+    monkeypatch.setattr(substring_dedup, "WINDOWS_PER_RANGE", 200)
+    windows = spark.range(4_000).selectExpr("7L AS key", "id DIV 20 AS doc_id", "id % 20 AS start")
+    matches = substring_dedup._with_source(windows)
+    found = matches.select("doc_id", "start", "source.doc_id")
+    assert_same_rows(found, [(n // 20, n % 20, n // 20 - 1) for n in range(20, 4_000)])
+    assert max(count for _, count in rows_of(matches.groupBy("range").count())) < 1_000
+
+
 def test_emptied_documents_go_and_the_rest_keep_their_columns(spark):
     same = [(1, PASSAGE), (1, PASSAGE), (None, PASSAGE), (4, None), (5, "")]
     rows = [*same, (2, f" {PASSAGE}\n"), *[(3, f"{PASSAGE} tail")] * 2]
