@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from payscope.llm.shingles import sorted_set
+from payscope.llm.shingles import run_hashes, sorted_set
 
 
 class Windows(NamedTuple):
@@ -87,6 +87,20 @@ def alike_stretches(
         elif gaps.any():
             widest = np.flatnonzero(gaps == gaps.max())
             untried += np.split(run, [widest[len(widest) // 2] + 1])
+        else:
+            for first, last, at in _verbatim_runs(own[start:end], other, width):
+                yield start + first, start + last, at, at + last - first, 1.0
+
+
+def _verbatim_runs(own: np.ndarray, other: np.ndarray, width: int) -> Iterator[tuple[int, ...]]:
+    """The start and end of the runs of `width` or more that another has, and their start there."""
+    runs = run_hashes(own, width)
+    known, firsts = np.unique(run_hashes(other, width), return_index=True)
+    places = np.flatnonzero(_among(runs, known))
+    pairs = np.column_stack([places, firsts[np.searchsorted(known, runs[places])]])
+    for run in np.split(pairs, np.flatnonzero((np.diff(pairs, axis=0) != 1).any(axis=1)) + 1):
+        if len(run):
+            yield int(run[0, 0]), int(run[-1, 0]) + width, int(run[0, 1])
 
 
 def _shared_runs(shingles: np.ndarray, known: np.ndarray, longest_gap: int) -> list[np.ndarray]:

@@ -18,6 +18,13 @@ def merge_overlaps(spans: DataFrame, keys: Sequence[str], **aggregates: Column)
     return merged.drop("run", "part")
 
 
+def united(spans: DataFrame) -> DataFrame:
+    """The stretches from `start` to `end` that the overlapping spans of a `doc_id` make up."""
+    runs = spans.withColumn("run", _overlap_run("start", "end", ["doc_id"]))
+    extent = F.min("start").alias("start"), F.max("end").alias("end")
+    return runs.groupBy("doc_id", "run").agg(*extent).drop("run")
+
+
 def uncovered(spans: DataFrame, covers: DataFrame) -> DataFrame:
     """The spans that do not lie wholly within any of the `covers` of their `doc_id`."""
     covers = covers.select("doc_id", "start", F.col("end").alias("covers_until"))

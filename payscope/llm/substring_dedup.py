@@ -6,25 +6,28 @@
 3. An interval join merges the matches that overlap in both documents. Where enough hash functions
    agree, the two stretches are a candidate.
 4. The word hashes of just those stretches are brought together and compared.
-5. A document that shares only a min-hash can stand in the chain between two true holders. So where
-   a match is left unexplained, all windows of that min-hash are compared word for word, by
-   grouping. That way no verbatim repeat is ever missed.
+5. A document that is not alike enough can stand in the chain between two true holders. So where a
+   match is left unexplained, all windows of that min-hash are searched, and each stretch is
+   compared with earlier ones until its words are covered or none is left that could cover any.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
-from payscope.llm.batches import binary_column, map_texts, offsets_of, owners, positions
+from payscope.llm.batches import binary_column, flat_bytes, map_texts, offsets_of, owners, positions
 from payscope.llm.compact_windows import alike_stretches, compact_windows
 from payscope.llm.documents import WORD, boxed, document_id, unboxed
-from payscope.llm.intervals import merge_overlaps, uncovered
+from payscope.llm.intervals import merge_overlaps, uncovered, united
 from payscope.llm.ordering import Ranges
+from payscope.llm.partners import Holders, Stretch
 from payscope.llm.shingles import permutations, run_hashes, shingle_hashes, word_hashes
 from payscope.operators.joins import hot_keys, is_hot, join_stored
 from payscope.runtime import Store, scratch_tables, stage
@@ -32,6 +35,9 @@ from payscope.runtime import Store, scratch_tables, stage
 # A very common window is matched in ranges of ids that hold it about this many times.
 WINDOWS_PER_RANGE = 2_048
 
+# The holders of a common shingle are compared in blocks of about this many.
+STRETCHES_PER_BLOCK = 512
+
 # The low bits of a window's key say which hash function it is from.
 _MOST_HASHES = 16
 
@@ -78,8 +84,11 @@ def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -
         candidates = store(_candidates(matches, rule))
         verified = store(_verified(_with_words(candidates, texts, store), rule))
         doubtful = _unexplained(windows, matches, verified, rule, store)
-        verbatim = uncovered(_verbatim(doubtful, texts, rule, store), verified)
-        return stage(verified.unionByName(verbatim))
+        spans = store(_spelled_out(united(doubtful), texts, store))
+        shared = store(_shared_shingles(spans, rule))
+        searches = store(_searches(spans, shared, verified, rule))
+        further = store(_further_passages(_blocks(searches, spans, shared, store), rule))
+        return stage(_not_within(verified, further).unionByName(further))
 
 
 def trim_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -236,39 +245,178 @@ def _verified(candidates: DataFrame, rule: PassageRule) -> DataFrame:
 def _unexplained(
     windows: DataFrame, matches: DataFrame, passages: DataFrame, rule: PassageRule, store: Store
 ) -> DataFrame:
-    """The spans of all windows whose key has a match that no passage covers.
-
-    A verbatim repeat has a match under every hash function, so the first one is enough here.
-    """
-    of_first_hash = F.col("key").bitwiseAND(_MOST_HASHES - 1) == 0
-    matched = matches.where(of_first_hash).selectExpr("key", "doc_id", *_extent(rule))
+    """The spans of all windows whose key has a match that no passage covers."""
+    matched = matches.selectExpr("key", "doc_id", *_extent(rule))
     keys = store(uncovered(matched, passages).select("key").distinct())
-    holders = join_stored(windows.where(of_first_hash), keys, ["key"], "semi")
-    return holders.selectExpr("doc_id", *_extent(rule))
+    return join_stored(windows, keys, ["key"], "semi").selectExpr("doc_id", *_extent(rule))
 
 
-def _verbatim(spans: DataFrame, texts: DataFrame, rule: PassageRule, store: Store) -> DataFrame:
-    """The runs of `min_words` words within some spans that an earlier document's span has too."""
+def _spelled_out(spans: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    """The spans, each with a number as `span` and a 32-bit hash of all its `words`."""
 
-    def list_runs(rows: pa.RecordBatch) -> list:
+    def cut_spans(rows: pa.RecordBatch) -> list:
         spans, words, offsets = _wanted_words(rows)
-        counts = np.maximum(np.diff(offsets) - rule.min_words + 1, 0)
-        hashes = run_hashes(words, rule.min_words)[positions(offsets[:-1], counts)].view(np.int64)
-        identity = spans.select(["doc_id", "text_hash"]).take(owners(offsets_of(counts)))
-        return [hashes, *identity.columns, positions(spans["start"].to_numpy(), counts)]
-
-    schema = "key long, doc_id long, text_hash long, start int"
-    runs = store(map_texts(_beside_texts(spans, texts, store), list_runs, schema))
-    repeats = _with_source(runs).selectExpr(
-        "doc_id",
-        "text_hash",
-        "start",
-        f"start + {rule.min_words} AS `end`",
-        "source.doc_id AS source_id",
-        "source.start AS source_start",
-        f"source.start + {rule.min_words} AS source_end",
+        labels = spans.select(["doc_id", "text_hash", "start"])
+        return [*labels.columns, binary_column(words.astype(np.uint32), offsets)]
+
+    schema = "doc_id long, text_hash long, start int, words binary"
+    spelled = map_texts(_beside_texts(spans, texts, store), cut_spans, schema)
+    return spelled.withColumn("span", F.monotonically_increasing_id())
+
+
+def _shingles(words: bytes, rule: PassageRule) -> np.ndarray:
+    return run_hashes(np.frombuffer(words, np.uint32), rule.shingle_words)
+
+
+def _shared_shingles(spans: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each `place` in a `span` whose shingle another document has, and whether it `is_repeat`.
+
+    Shingles with the same `holders`, like those of a common line, have the same `circle`.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            data, offsets = flat_bytes(rows["words"])
+            counts = np.maximum(np.diff(offsets // 4) - rule.shingle_words + 1, 0)
+            keys = _shingles(data.tobytes(), rule)[positions(offsets[:-1] // 4, counts)]
+            listed = rows.select(["doc_id", "span"]).take(owners(offsets_of(counts)))
+            listed = listed.append_column("key", pa.array(keys.view(np.int64)))
+            yield listed.append_column("place", pa.array(positions(0, counts), pa.int32()))
+
+    schema = "doc_id long, span long, key long, place int"
+    shingles = spans.select("doc_id", "span", "words").mapInArrow(list_shingles, schema)
+    totals = {
+        "first": F.min("doc_id"),
+        "last": F.max("doc_id"),
+        "holders": F.count("*"),
+        "id_sum": F.sum(F.hash("doc_id")),
+    }
+    hot, of_key = hot_keys(shingles, ["key"]), Window.partitionBy("key")
+    counted = shingles.where(~is_hot(["key"], hot))
+    counted = counted.withColumns({name: total.over(of_key) for name, total in totals.items()})
+    if hot:
+        common = shingles.where(is_hot(["key"], hot))
+        summed = common.groupBy("key").agg(*(total.alias(name) for name, total in totals.items()))
+        counted = counted.unionByName(common.join(F.broadcast(summed), "key"))
+    return counted.where("first < last").selectExpr(
+        "span",
+        "place",
+        "xxhash64(id_sum, holders) AS circle",
+        "holders",
+        "doc_id > first AS is_repeat",
+    )
+
+
+def _searches(
+    spans: DataFrame, shared: DataFrame, passages: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """Each stretch that may hold a further passage as `own`, once per `circle` to look in."""
+    fields = {"start": pa.int32(), "words": pa.binary(), "is_open": pa.binary()}
+    layout = pa.list_(pa.struct(fields | {"circles": pa.list_(pa.int64())}))
+
+    def open_parts(start: int, words: bytes, repeats: pa.Scalar, covers: list) -> Iterator[tuple]:
+        shingles, is_open = _shingles(words, rule), np.ones(len(words) // 4, bool)
+        for first, last in covers or ():
+            is_open[max(first - start, 0) : max(last - start, 0)] = False
+        places, *values = (column.to_numpy() for column in repeats.values.flatten())
+        circles, holders = np.zeros((2, len(shingles)), np.int64)
+        circles[places], holders[places] = values
+        whole = Stretch(shingles, is_open, rule.width, rule.threshold)
+        for at, part in whole.open_parts(holders > 0):
+            inner = slice(at, at + len(part.shingles))
+            needed = part.needed_circles(circles[inner], holders[inner])
+            own_words = words[4 * at : 4 * (at + len(part.is_open))]
+            yield start + at, own_words, part.is_open.tobytes(), needed
+
+    @F.arrow_udf(from_arrow_type(layout))
+    def narrow(starts: pa.Array, words: pa.Array, repeats: pa.Array, covers: pa.Array) -> pa.Array:
+        rows = zip(starts.to_pylist(), words.to_pylist(), repeats, covers.to_pylist(), strict=True)
+        return pa.array([list(open_parts(*row)) for row in rows], layout)
+
+    identity = ["doc_id", "text_hash"]
+    covers = passages.groupBy(identity).agg(F.collect_set(F.array("start", "end")).alias("covers"))
+    listed = F.collect_list(F.struct("place", "circle", "holders")).alias("repeats")
+    repeats = shared.where("is_repeat").groupBy("span").agg(listed)
+    is_wide = F.array_max("repeats.place") - F.array_min("repeats.place") + 1 >= rule.width
+    rows = spans.join(repeats.where(is_wide), "span").join(covers, identity, "left")
+    parts = rows.select(*identity, F.inline(narrow("start", "words", "repeats", "covers")))
+    own = F.struct(*identity, *fields).alias("own")
+    return parts.select(own, F.explode("circles").alias("circle"))
+
+
+def _blocks(searches: DataFrame, spans: DataFrame, shared: DataFrame, store: Store) -> DataFrame:
+    """Every block of a circle's searches as `owns`, beside every block of its spans as `sources`.
+
+    Of identical spans, the earliest stands for all.
+    """
+
+    def dealt(words: str, count: str) -> Column:
+        return F.pmod(F.xxhash64(words), F.ceil(F.col(count) / STRETCHES_PER_BLOCK))
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / STRETCHES_PER_BLOCK) - 1))
+
+    circles = store(searches.groupBy("circle").agg(F.count("*").alias("n_owns")))
+    members = join_stored(shared.select("circle", "span").distinct(), circles, ["circle"])
+    earliest = F.min(F.struct("doc_id", "start")).alias("source")
+    sources = store(members.join(spans, "span").groupBy("circle", "n_owns", "words").agg(earliest))
+    sizes = store(sources.groupBy("circle", "n_owns").agg(F.count("*").alias("n_sources")))
+    owns = join_stored(searches, sizes, ["circle"]).select(
+        "circle", "own", dealt("own", "n_owns").alias("row"), every("n_sources").alias("column")
+    )
+    sources = join_stored(sources.drop("n_owns"), sizes, ["circle"]).select(
+        "circle",
+        F.struct("source.*", "words").alias("source"),
+        every("n_owns").alias("row"),
+        dealt("words", "n_sources").alias("column"),
+    )
+    blocks = owns.unionByName(sources, allowMissingColumns=True).groupBy("circle", "row", "column")
+    return blocks.agg(
+        F.collect_list("own").alias("owns"),
+        F.sort_array(F.collect_list("source")).alias("sources"),
+    )
+
+
+def _further_passages(blocks: DataFrame, rule: PassageRule) -> DataFrame:
+    """The passages that cover open words of a block's `owns`, from its earlier `sources`."""
+    schema = StructType.fromDDL(
+        "doc_id long, text_hash long, start int, `end` int, "
+        "source_id long, source_start int, source_end int, similarity double"
     )
-    return merge_overlaps(repeats, ["doc_id", "text_hash", "source_id"], similarity=F.lit(1.0))
+    layout, tail = to_arrow_type(ArrayType(schema)), rule.shingle_words - 1
+    limits = rule.width, rule.threshold, 2 * rule.shingle_words
+
+    def search_block(owns: list[dict], sources: list[dict]) -> Iterator[tuple]:
+        others = [_shingles(source["words"], rule) for source in sources]
+        holders, ids = Holders(others), [source["doc_id"] for source in sources]
+        for doc_id, text_hash, at, words, is_open in map(dict.values, owns):
+            is_open = np.frombuffer(is_open, bool)
+            own = Stretch(_shingles(words, rule), is_open, rule.width, rule.threshold)
+            for number in holders.worth_comparing(own, bisect_left(ids, doc_id)):
+                alike = alike_stretches(own.shingles, others[number], *limits)
+                there = sources[number]["start"]
+                for start, end, first, last, similarity in alike:
+                    if own.is_open[start : end + tail].any():
+                        own.is_open[start : end + tail] = False
+                        source = ids[number], there + first, there + last + tail
+                        yield doc_id, text_hash, at + start, at + end + tail, *source, similarity
+
+    @F.arrow_udf(ArrayType(schema))
+    def search(owns: pa.Array, sources: pa.Array) -> pa.Array:
+        pairs = ((mine.as_py(), theirs.as_py()) for mine, theirs in zip(owns, sources, strict=True))
+        return pa.array([list(search_block(*pair)) if all(pair) else [] for pair in pairs], layout)
+
+    # Several blocks can find the same passage, each with a source of its own.
+    found = blocks.select(F.inline(search("owns", "sources")))
+    place, source = schema.fieldNames()[:4], F.struct(schema.fieldNames()[4:])
+    return found.groupBy(place).agg(F.min(source).alias("source")).select(*place, "source.*")
+
+
+def _not_within(passages: DataFrame, longer: DataFrame) -> DataFrame:
+    """The passages that are not part of a longer one in the same text from the same source."""
+    same = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in ("doc_id", "text_hash")]
+    within = F.expr("a.source_id = b.source_id AND a.start >= b.start AND a.`end` <= b.`end`")
+    return passages.alias("a").join(longer.alias("b"), [*same, within], "anti")
 
 
 def _trim(documents: DataFrame, rule: PassageRule) -> DataFrame:

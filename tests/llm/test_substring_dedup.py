@@ -70,6 +70,29 @@ def test_a_document_with_only_fragments_does_not_hide_a_repeat(spark):
     assert_same_rows(found, [(2, 0, 50, 0, 1, 51, 1.0)])
 
 
+def test_a_differently_edited_copy_does_not_hide_the_original(spark):
+    # Made-up passages, each followed by two copies that are alike to it but not to each other.
+    originals = [prose(seed, 60) for seed in range(20)]
+    texts = [text for first in originals for text in (first, edited(first, 20), edited(first, 40))]
+    found = repeated_passages(texts_table(spark, enumerate(texts))).drop("text_hash")
+    assert_same_rows(found, [(n, 0, 60, n - n % 3, 0, 60, 51 / 61) for n in range(60) if n % 3])
+
+
+def test_the_original_is_found_among_many_blocks_of_holders(spark, monkeypatch, without_broadcasts):
+    monkeypatch.setattr(substring_dedup, "STRETCHES_PER_BLOCK", 4)
+    # Made-up edits, at places that differ between any two neighbours.
+    texts = [PASSAGE, *(edited(PASSAGE, 5 + n * 7 % 40) for n in range(40))]
+    found = trim_passages(texts_table(spark, enumerate(texts))).select("doc_id", "removed_words")
+    assert_same_rows(found, [(n, 50 if n else 0) for n in range(41)])
+
+
+def test_a_verbatim_run_is_found_in_a_patchwork_of_one_source(spark):
+    words = prose(1, 90).split()
+    source = " ".join([*words[:55], prose(2, 30), *words[51:]])
+    found = repeated_passages(texts_table(spark, enumerate([source, " ".join(words)])))
+    assert_same_rows(found.drop("text_hash"), [(1, 0, 55, 0, 0, 55, 1.0)])
+
+
 def test_periodic_text_is_one_passage(spark):
     found = trim_passages(texts_table(spark, enumerate(["la di " * 40, "so " + "la di " * 5_000])))
     assert_same_rows(found.drop("passages"), [(0, "la di " * 40, 0), (1, "so ", 10_000)])
