@@ -13,6 +13,9 @@ import numpy as np
 
 from payscope.llm.shingles import run_hashes, sorted_set
 
+# Keeps a stretch that is exactly at the threshold from being lost to rounding.
+ROUNDING = 1e-6
+
 
 class Windows(NamedTuple):
     """For each window: its sequence, the place of its node, and its reach to either side."""
@@ -59,39 +62,57 @@ def compact_windows(values: np.ndarray, offsets: np.ndarray, width: int) -> Wind
 
 
 def alike_stretches(
-    own: np.ndarray, other: np.ndarray, width: int, threshold: float, longest_gap: int
+    own: np.ndarray, other: np.ndarray, width: int, threshold: float
 ) -> Iterator[tuple[int, int, int, int, float]]:
     """Stretches of at least `width` shingles that have a counterpart in another sequence.
 
     Yields the start and end of each, those of its counterpart, and their Jaccard similarity. A
-    stretch starts and ends with shared shingles and bridges up to `longest_gap` others at a time.
-    One that is not similar enough is tried again as two, split at its widest gap.
+    stretch is first measured whole, from its first shared shingle to its last. One that is not
+    similar enough is tried again in parts, split at its gaps.
     """
     if len(own) >= width and np.array_equal(own, other):
         yield 0, len(own), 0, len(own), 1.0
         return
-    untried = _shared_runs(own, sorted_set(other), longest_gap)
+    known, firsts = np.unique(other, return_index=True)
+    untried = [np.flatnonzero(_among(own, known))]
     while untried:
         run = untried.pop()
-        start, end = int(run[0]), int(run[-1]) + 1
-        if end - start < width:
+        if not len(run) or run[-1] - run[0] + 1 < width:
             continue
-        gaps, mine = np.diff(run) - 1, sorted_set(own[start:end])
-        counterpart = max(_shared_runs(other, mine, longest_gap if gaps.any() else 0), key=len)
-        other_start, other_end = int(counterpart[0]), int(counterpart[-1]) + 1
-        theirs = sorted_set(other[other_start:other_end])
-        shared = np.count_nonzero(_among(theirs, mine))
-        similarity = shared / (len(mine) + len(theirs) - shared)
-        if similarity >= threshold and other_end - other_start >= threshold * width:
-            yield start, end, other_start, other_end, similarity
-        elif gaps.any():
-            widest = np.flatnonzero(gaps == gaps.max())
-            untried += np.split(run, [widest[len(widest) // 2] + 1])
+        start, end = int(run[0]), int(run[-1]) + 1
+        mine = sorted_set(own[start:end])
+        shares_enough = len(sorted_set(own[run])) / len(mine) >= threshold
+        if shares_enough and (counterpart := _counterpart(mine, other, width, threshold)):
+            yield start, end, *counterpart
+        elif len(run) < end - start:
+            untried += _likely_parts(run, firsts[np.searchsorted(known, own[run])], threshold)
         else:
             for first, last, at in _verbatim_runs(own[start:end], other, width):
                 yield start + first, start + last, at, at + last - first, 1.0
 
 
+def _counterpart(
+    mine: np.ndarray, other: np.ndarray, width: int, threshold: float
+) -> tuple[int, int, float] | None:
+    """The start, end and similarity of a stretch that is alike to a sorted set, if one is found.
+
+    Of the whole stretch and the parts that its gaps split it into, the most similar one counts.
+    """
+    best, untried = None, [np.flatnonzero(_among(other, mine))]
+    while untried:
+        run, least = untried.pop(), best[2] if best else threshold
+        start, end = int(run[0]), int(run[-1]) + 1
+        shared = len(sorted_set(other[run]))
+        if shared / len(mine) < least or end - start < threshold * width:
+            continue
+        similarity = shared / (len(mine) + len(sorted_set(other[start:end])) - shared)
+        if similarity >= least:
+            best = start, end, similarity
+        if len(run) < end - start:
+            untried += _split_at_widest_gap(run)
+    return best
+
+
 def _verbatim_runs(own: np.ndarray, other: np.ndarray, width: int) -> Iterator[tuple[int, ...]]:
     """The start and end of the runs of `width` or more that another has, and their start there."""
     runs = run_hashes(own, width)
@@ -103,12 +124,28 @@ def _verbatim_runs(own: np.ndarray, other: np.ndarray, width: int) -> Iterator[t
             yield int(run[0, 0]), int(run[-1, 0]) + width, int(run[0, 1])
 
 
-def _shared_runs(shingles: np.ndarray, known: np.ndarray, longest_gap: int) -> list[np.ndarray]:
-    """The places of the shingles that are in a sorted set, split where they lie far apart."""
-    places = np.flatnonzero(_among(shingles, known))
-    if not len(places):
-        return []
-    return np.split(places, np.flatnonzero(np.diff(places) > longest_gap + 1) + 1)
+def _likely_parts(places: np.ndarray, theirs: np.ndarray, threshold: float) -> list[np.ndarray]:
+    """Shared places, split around the longest part whose gaps on both sides allow the threshold.
+
+    The widest gap can lie within that part, so it decides only if the part is all of them.
+    """
+    cuts = np.flatnonzero(np.diff(places) > 1) + 1
+    gaps = (np.diff(places) - 1 + np.maximum(np.diff(theirs) - 1, 0))[cuts - 1]
+    bounds, lost = np.r_[0, cuts, len(places)], threshold * np.r_[0, np.cumsum(gaps)]
+    before, after = (1 - threshold) * bounds[:-1] - lost, (1 - threshold) * bounds[1:] - lost
+    highest = np.maximum.accumulate(after[::-1])[::-1]
+    ends = bounds[np.searchsorted(-highest, ROUNDING - before, "right")]
+    best = np.argmax(places[ends - 1] - places[bounds[:-1]])
+    if ends[best] - bounds[best] == len(places):
+        return _split_at_widest_gap(places)
+    return np.split(places, [bounds[best], ends[best]])
+
+
+def _split_at_widest_gap(places: np.ndarray) -> list[np.ndarray]:
+    steps = np.diff(places)
+    widest = np.flatnonzero(steps == steps.max())
+    cut = widest[len(widest) // 2] + 1
+    return [places[:cut], places[cut:]]
 
 
 def _among(shingles: np.ndarray, known: np.ndarray) -> np.ndarray:

@@ -9,14 +9,12 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 from payscope.llm.batches import offsets_of, owners, positions
+from payscope.llm.compact_windows import ROUNDING
 from payscope.llm.shingles import sorted_set
 
 # How many pairs of a holder and a shingle are looked at in one step.
 _PAIRS_AT_ONCE = 2**19
 
-# Keeps a stretch that is exactly at the threshold from being lost to rounding.
-_ROUNDING = 1e-6
-
 
 class Stretch:
     """Some `shingles` in order, with `is_open` for each of their words that no passage covers."""
@@ -78,7 +76,7 @@ class Stretch:
         lowest = np.minimum.accumulate(np.where(is_shared, totals - gains, np.inf), axis=-1)
         highest = np.maximum.accumulate(np.where(is_shared, totals, -np.inf)[..., ::-1], axis=-1)
         highest = highest[..., ::-1][..., self.width - 1 :]
-        return highest >= lowest[..., : highest.shape[-1]] - _ROUNDING
+        return highest >= lowest[..., : highest.shape[-1]] - ROUNDING
 
 
 class Holders:

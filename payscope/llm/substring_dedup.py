@@ -223,8 +223,7 @@ def _verified(candidates: DataFrame, rule: PassageRule) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(layout))
     def compare(own: pa.Array, source: pa.Array) -> pa.Array:
-        # Two changed words close together spoil up to two shingle lengths.
-        limits = rule.width, rule.threshold, 2 * rule.shingle_words
+        limits = rule.width, rule.threshold
         pairs = zip(shingles_of(own), shingles_of(source), strict=True)
         return pa.array([list(alike_stretches(*pair, *limits)) for pair in pairs], layout)
 
@@ -384,7 +383,7 @@ def _further_passages(blocks: DataFrame, rule: PassageRule) -> DataFrame:
         "source_id long, source_start int, source_end int, similarity double"
     )
     layout, tail = to_arrow_type(ArrayType(schema)), rule.shingle_words - 1
-    limits = rule.width, rule.threshold, 2 * rule.shingle_words
+    limits = rule.width, rule.threshold
 
     def search_block(owns: list[dict], sources: list[dict]) -> Iterator[tuple]:
         others = [_shingles(source["words"], rule) for source in sources]

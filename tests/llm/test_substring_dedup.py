@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from payscope.llm import queries, substring_dedup
 from payscope.llm.batches import offsets_of
-from payscope.llm.compact_windows import compact_windows
+from payscope.llm.compact_windows import alike_stretches, compact_windows
 from payscope.llm.substring_dedup import drop_repeated_passages, repeated_passages, trim_passages
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm import corpora
@@ -93,6 +93,22 @@ def test_a_verbatim_run_is_found_in_a_patchwork_of_one_source(spark):
     assert_same_rows(found.drop("text_hash"), [(1, 0, 55, 0, 0, 55, 1.0)])
 
 
+def test_a_passage_is_measured_whole_across_inserted_or_dropped_words(spark):
+    # Made-up passages of 90 words, with and without seven more in the middle.
+    plain = [f"{prose(n, 45)} {prose(n + 1, 45)}" for n in (1, 3)]
+    longer = [f"{prose(n, 45)} {prose(n + 10, 7)} {prose(n + 1, 45)}" for n in (1, 3)]
+    texts = [plain[0], longer[0], longer[1], plain[1]]
+    found = repeated_passages(texts_table(spark, enumerate(texts))).drop("text_hash")
+    assert_same_rows(found, [(1, 0, 97, 0, 0, 90, 82 / 97), (3, 0, 90, 2, 0, 97, 82 / 97)])
+
+
+def test_a_passage_is_kept_whole_though_the_widest_gap_lies_within_it():
+    other = np.arange(90, dtype=np.uint64)
+    own = other.copy()
+    own[np.r_[30:36, 66:71, 74:79, 82:87]] += 1_000
+    assert list(alike_stretches(own, other, 46, 0.8)) == [(0, 66, 0, 66, 60 / 72)]
+
+
 def test_periodic_text_is_one_passage(spark):
     found = trim_passages(texts_table(spark, enumerate(["la di " * 40, "so " + "la di " * 5_000])))
     assert_same_rows(found.drop("passages"), [(0, "la di " * 40, 0), (1, "so ", 10_000)])
