@@ -3,15 +3,18 @@
 Pieces are dealt by hash into partitions of bounded size, and each is packed by best-fit
 decreasing. A lower bound then certifies its number of sequences, or shows a gap. Partitions with a
 gap are paired: they pool the pieces of their unfilled sequences, pack those again, and share the
-result if it is better. Only lengths travel in all this, not tokens.
+result if it is better. That is repeated with new partners until it saves no sequence. Only lengths
+travel in all this, not tokens.
 """
 
+import itertools
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payscope.llm.batches import binary_column, cut_lists, map_texts, owners, positions
@@ -50,13 +53,17 @@ def cut_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = 2_048, partition_pieces: int = 32_768, exchanges: int = 2
+    pieces: DataFrame,
+    capacity: int = 2_048,
+    partition_pieces: int = 32_768,
+    exchanges: int | None = None,
 ) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces with a `doc_id`, a `piece` and a `length`.
 
     Also added are `partition`, and `partition_gap`: how many sequences it has beyond its lower
     bound, so 0 proves it optimal. Other columns are carried, except that these four are replaced.
     Ties go by a hash of id and piece, so the packing does not depend on the layout of the table.
+    Partitions exchange pieces for as long as that saves a sequence, unless `exchanges` limits it.
     """
     draw = F.xxhash64("doc_id", "piece").alias("draw")
     rows = boxed(pieces.drop(*_PLACEMENT), draw, F.col("length").cast("long"))
@@ -67,20 +74,26 @@ def pack_pieces(
         return _pack(partition, capacity)
 
     def exchange(pair: pd.DataFrame) -> pd.DataFrame:
-        return _exchange(pair, capacity)
+        return _exchange(pair.drop(columns="pair"), capacity)
 
     with scratch_tables(pieces.sparkSession) as store:
         dealt = rows.drop("document").withColumn("partition", F.pmod("draw", F.lit(partitions)))
         packed = store(dealt.groupBy("partition").applyInPandas(pack, _PACKED))
-        # Each time, a partition meets the one whose number differs in the next bit.
-        for bit in range(min(exchanges, (partitions - 1).bit_length())):
-            with_gap = packed.where(F.col("partition_gap") > 0)
-            if with_gap.isEmpty():
+        certified, n_before = [], math.inf
+        for turn in itertools.islice(itertools.count(), exchanges if partitions > 1 else 0):
+            sequences = packed.where(F.col("offset") == 0)
+            sizes = store(sequences.groupBy("partition", "partition_gap").count())
+            has_gap = F.col("partition_gap") > 0
+            totals = F.sum("count"), F.sum(F.when(has_gap, F.col("count"))), F.count_if(has_gap)
+            n_sequences, n_uncertified, n_partners = sizes.agg(*totals).first()
+            if n_partners < 2 or n_sequences == n_before:
                 break
-            pairs = with_gap.groupBy(F.col("partition").bitwiseOR(2**bit))
-            certified = packed.where(F.col("partition_gap") == 0)
-            packed = certified.union(store(pairs.applyInPandas(exchange, _PACKED)))
-        places = stage(packed.select("row", *_PLACEMENT))
+            certified.append(packed.where(~has_gap))
+            pairs = _pairs(sizes.where(has_gap), n_partners, turn)
+            paired = packed.join(F.broadcast(pairs), "partition")
+            packed = store(paired.groupBy("pair").applyInPandas(exchange, _PACKED))
+            n_before = n_uncertified
+        places = stage(reduce(DataFrame.union, certified, packed).select("row", *_PLACEMENT))
     return join_stored(rows, places, ["row"]).select("document.*", *_PLACEMENT)
 
 
@@ -94,6 +107,13 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _pairs(partitions: DataFrame, count: int, turn: int) -> DataFrame:
+    """A `pair` for each of `count` partitions, drawn anew each turn. An odd one joins the first."""
+    order = Window.orderBy(F.xxhash64("partition", F.lit(turn)), "partition")
+    pair = (F.row_number().over(order) - 1) % (count // 2)
+    return partitions.select("partition", pair.alias("pair"))
+
+
 def _pack(partition: pd.DataFrame, capacity: int) -> pd.DataFrame:
     if not partition["length"].between(1, capacity).all():
         raise ValueError(f"Every piece must have 1 to {capacity} tokens")
@@ -102,7 +122,7 @@ def _pack(partition: pd.DataFrame, capacity: int) -> pd.DataFrame:
 
 
 def _exchange(pair: pd.DataFrame, capacity: int) -> pd.DataFrame:
-    """Repack the unfilled sequences of two partitions together, and deal them out in turn."""
+    """Repack the unfilled sequences of paired partitions together, and deal them out in turn."""
     pair = pair.sort_values(["draw", "row"])
     is_loose = pair.groupby("sequence_id")["length"].transform("sum") < capacity
     loose = pair[is_loose]

@@ -76,6 +76,32 @@ def test_partitions_with_a_gap_save_sequences_by_exchange(spark):
         assert set(part.partition_gap) == {gap}
 
 
+@pytest.mark.parametrize(("with_gap", "sequences"), [((0, 4), 41), ((1, 2, 7), 37)])
+def test_partitions_with_a_gap_meet_whatever_their_numbers(spark, with_gap, sequences):
+    ids = spark.range(400).selectExpr("id", "pmod(xxhash64(id, 0), 8) AS partition").toPandas()
+    awkward, full = [20, 20, 24, 38, 42, 43], [100] * 6
+    rows = [
+        (doc_id, 0, length)
+        for partition, part in ids.groupby("partition")
+        for doc_id, length in zip(part.id, awkward if partition in with_gap else full)
+    ]
+    pieces = local_table(spark, rows, "doc_id long, piece int, length long")
+    packed = pack_pieces(pieces, 100, partition_pieces=6).toPandas()
+    assert_gapless(packed, 100)
+    assert len(packed) == 48 and packed.sequence_id.nunique() == sequences
+
+
+def test_exchanges_go_on_while_they_save_sequences(spark):
+    lengths = np.random.default_rng(0).integers(15, 60, 6_000).tolist()
+    rows = [(n, 0, length) for n, length in enumerate(lengths)]
+    pieces = local_table(spark, rows, "doc_id long, piece int, length long")
+    twice = pack_pieces(pieces, 100, partition_pieces=30, exchanges=2).toPandas()
+    packed = pack_pieces(pieces, 100, partition_pieces=30).toPandas()
+    assert_gapless(packed, 100)
+    assert sorted(packed.doc_id) == list(range(6_000))
+    assert packed.sequence_id.nunique() < twice.sequence_id.nunique()
+
+
 def test_sequences_hold_the_ids_of_their_pieces(spark, word_file, word_ids):
     texts = ["a b c d", "e f", "g h i j k l"]
     pieces = cut_pieces(texts_table(spark, enumerate(texts)), word_file, capacity=8, end_id=9)
