@@ -72,12 +72,14 @@ def snapped_target() -> Column:
     return F.rint(F.col("log_salary") / _TARGET_STEP) * _TARGET_STEP
 
 
-def fixed_layout(rows: DataFrame, n_rows: int, key: str, *order: str) -> DataFrame:
+def fixed_layout(
+    rows: DataFrame, n_rows: int, key: str, *order: str, per_partition: int | None = None
+) -> DataFrame:
     """Store rows in partitions and an order that follow from their content alone.
 
     Spark ML draws resamples and adds up sums by position, so this is what makes a fit repeatable.
     """
-    partitions = math.ceil(n_rows / ROWS_PER_PARTITION)
+    partitions = math.ceil(n_rows / (per_partition or ROWS_PER_PARTITION))
     return checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key, *order))
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from payscope.models import ensemble
+from payscope.models import boosting, ensemble
 from payscope.models.boosting import cell_sums, fit_boosting
 from payscope.models.forest import Stage, fit_forest, predict_stages
 from payscope.models.salary_model import SalaryModel
@@ -59,7 +59,7 @@ def _predicted(model, rows):
 
 @pytest.mark.parametrize("depth", [0, 1, 4, 9])
 def test_boosting_on_cell_sums_equals_boosting_on_the_rows(grid, grid_rows, monkeypatch, depth):
-    monkeypatch.setattr(ensemble, "ROWS_PER_PARTITION", 15)
+    monkeypatch.setattr(boosting, "CELLS_PER_PARTITION", 15)
     x, y = SPACE.expand(grid[0]), grid[2]
     boosted = fit_boosting(cell_sums(grid_rows, SPACE, "fold"), SPACE, Boosting(3, depth, 0.5))
     expected = brute_force.boosting(x, y, 3, depth, 0.5)(x[np.argsort(y)])
@@ -76,6 +76,20 @@ def test_a_step_is_found_exactly_among_very_many_values(spark):
     assert boosted.predict(rows).where("abs(pred_log - log_salary) > 1e-9").isEmpty()
 
 
+def test_boosting_spreads_some_thousand_cells_over_several_tasks(spark, monkeypatch):
+    fit, sizes = boosting.GBTRegressor.fit, []
+
+    def measured_fit(learner, table):
+        sizes.extend(n for _, n in rows_of(table.groupBy(F.spark_partition_id()).count()))
+        return fit(learner, table)
+
+    monkeypatch.setattr(boosting.GBTRegressor, "fit", measured_fit)
+    rows = spark.range(12_000).selectExpr("id AS x", "double(id % 7) AS log_salary")
+    space = FeatureSpace(("x",))
+    fit_boosting(cell_sums(rows, space), space, Boosting(1, 1, 1.0))
+    assert len(sizes) == 3 and max(sizes) < 5_000
+
+
 def test_boosting_predicts_the_training_rows_as_plain_boosting_does(spark, awkward_dir, matrix):
     plain = brute_force.boosting(matrix.x[matrix.train], matrix.y[matrix.train], 12, 3, 0.3)
     expected = [row for row in matrix.listing(plain(matrix.x)) if row[1] == "train"]
