@@ -11,6 +11,7 @@
    compared with earlier ones until its words are covered or none is left that could cover any.
 """
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -48,22 +49,32 @@ _PASSAGE = ("start", "end", "source_id", "source_start", "source_end", "similari
 class PassageRule:
     """What counts as a repeat: `min_words` words whose shingle sets reach `threshold`.
 
-    A pair of stretches is examined if `min_hashes` of the `hashes` functions put them together.
+    A pair of stretches is examined at once if `min_hashes` functions put them together, and in the
+    later search if any one does. There are so many `hashes` that none does, for a shortest passage
+    right at the threshold, with a chance of at most `miss_chance`.
     """
 
     min_words: int = 50
     threshold: float = 0.8
     shingle_words: int = 5
-    hashes: int = 4
+    miss_chance: float = 1e-4
     min_hashes: int = 2
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not 1 <= self.min_hashes <= self.hashes <= _MOST_HASHES:
-            raise ValueError(f"Choose 1 <= min_hashes <= hashes <= {_MOST_HASHES}")
+        if not (0 < self.threshold <= 1 and 0 < self.miss_chance < 1 and self.min_hashes >= 1):
+            raise ValueError("Choose 0 < threshold <= 1, 0 < miss_chance < 1 and min_hashes >= 1")
+        if self.hashes > _MOST_HASHES:
+            raise ValueError(f"This rule needs more than {_MOST_HASHES} hash functions")
         if self.min_words <= self.shingle_words:
             raise ValueError("A passage must be longer than a shingle")
 
+    @property
+    def hashes(self) -> int:
+        """The number of hash functions, each of which agrees with a chance of `threshold`."""
+        needed = math.log(self.miss_chance, 1 - self.threshold) if self.threshold < 1 else 1
+        return max(math.ceil(needed), self.min_hashes)
+
     @property
     def width(self) -> int:
         """The number of shingles in the shortest passage."""

@@ -109,6 +109,23 @@ def test_a_passage_is_kept_whole_though_the_widest_gap_lies_within_it():
     assert list(alike_stretches(own, other, 46, 0.8)) == [(0, 66, 0, 66, 60 / 72)]
 
 
+def test_the_number_of_hashes_follows_from_the_miss_chance():
+    rule = substring_dedup.PassageRule
+    rules = rule(), rule(miss_chance=1e-7), rule(threshold=0.5), rule(threshold=1)
+    assert [each.hashes for each in rules] == [6, 11, 14, 2]
+    with pytest.raises(ValueError, match="hash functions"):
+        rule(threshold=0.5, miss_chance=1e-7)
+
+
+def test_a_tiny_miss_chance_finds_all_shortest_passages_right_at_the_threshold(spark):
+    # Made-up passages, each followed by a copy with one word changed.
+    texts = [text for n in range(2_000) for text in (prose(n, 50), edited(prose(n, 50), 25))]
+    rule = substring_dedup.PassageRule(miss_chance=1e-7)
+    found = repeated_passages(texts_table(spark, enumerate(texts)), rule)
+    expected = [(n, 0, 50) for n in range(1, 4_000, 2)]
+    assert_same_rows(found.select("doc_id", "start", "end"), expected)
+
+
 def test_periodic_text_is_one_passage(spark):
     found = trim_passages(texts_table(spark, enumerate(["la di " * 40, "so " + "la di " * 5_000])))
     assert_same_rows(found.drop("passages"), [(0, "la di " * 40, 0), (1, "so ", 10_000)])
