@@ -96,9 +96,8 @@ def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -
         verified = store(_verified(_with_words(candidates, texts, store), rule))
         doubtful = _unexplained(windows, matches, verified, rule, store)
         spans = store(_spelled_out(united(doubtful), texts, store))
-        shared = store(_shared_shingles(spans, rule))
-        searches = store(_searches(spans, shared, verified, rule))
-        further = store(_further_passages(_blocks(searches, spans, shared, store), rule))
+        parts = store(_dense_parts(spans, _shared_shingles(spans, rule), verified, rule))
+        further = store(_further_passages(_blocks(parts, rule, store), rule))
         return stage(_not_within(verified, further).unionByName(further))
 
 
@@ -281,7 +280,8 @@ def _shingles(words: bytes, rule: PassageRule) -> np.ndarray:
 def _shared_shingles(spans: DataFrame, rule: PassageRule) -> DataFrame:
     """Each `place` in a `span` whose shingle another document has, and whether it `is_repeat`.
 
-    Shingles with the same `holders`, like those of a common line, have the same `circle`.
+    Shingles with the same `holders`, like those of a common line, have the same `circle`. Its upper
+    half follows from the first holder, and circles that agree in it are searched as one.
     """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -311,53 +311,68 @@ def _shared_shingles(spans: DataFrame, rule: PassageRule) -> DataFrame:
     return counted.where("first < last").selectExpr(
         "span",
         "place",
-        "xxhash64(id_sum, holders) AS circle",
+        "shiftleft(bigint(hash(first)), 32) | (xxhash64(id_sum, holders) & 4294967295) AS circle",
         "holders",
         "doc_id > first AS is_repeat",
     )
 
 
-def _searches(
+def _dense_parts(
     spans: DataFrame, shared: DataFrame, passages: DataFrame, rule: PassageRule
 ) -> DataFrame:
-    """Each stretch that may hold a further passage as `own`, once per `circle` to look in."""
-    fields = {"start": pa.int32(), "words": pa.binary(), "is_open": pa.binary()}
-    layout = pa.list_(pa.struct(fields | {"circles": pa.list_(pa.int64())}))
+    """The parts of spans that share enough to hold a further passage (`is_own`) or its source.
 
-    def open_parts(start: int, words: bytes, repeats: pa.Scalar, covers: list) -> Iterator[tuple]:
+    The former list the `circles` to look in, the latter all theirs, with a first and last place.
+    """
+    places = pa.struct({"circle": pa.int64(), "first": pa.int32(), "last": pa.int32()})
+    fields = {"is_own": pa.bool_(), "start": pa.int32(), "words": pa.binary()}
+    fields |= {"is_open": pa.binary(), "recurring": pa.int32(), "circles": pa.list_(places)}
+    layout, shortest = pa.list_(pa.struct(fields)), math.ceil(rule.threshold * rule.width)
+
+    def parts_of(start: int, words: bytes, known: pa.Scalar, covers: list) -> Iterator[tuple]:
         shingles, is_open = _shingles(words, rule), np.ones(len(words) // 4, bool)
+        where, *values = (column.to_numpy() for column in known.values.flatten())
+        circles, holders, is_repeat = columns = np.zeros((3, len(shingles)), np.int64)
+        columns[:, where] = values
+        source = Stretch(shingles, is_open, shortest, rule.threshold)
+        for at, part in source.open_parts(holders > 0):
+            held = np.flatnonzero(holders[at : at + len(part.shingles)])
+            names, firsts = np.unique(circles[at + held] >> 32, return_index=True)
+            lasts = np.unique(circles[at + held[::-1]] >> 32, return_index=True)[1]
+            listed = np.column_stack([names, held[firsts], held[::-1][lasts]]).tolist()
+            inner, recurring = words[4 * at : 4 * (at + len(part.is_open))], (~part.is_first).sum()
+            yield False, start + at, inner, None, int(recurring), list(map(tuple, listed))
         for first, last in covers or ():
             is_open[max(first - start, 0) : max(last - start, 0)] = False
-        places, *values = (column.to_numpy() for column in repeats.values.flatten())
-        circles, holders = np.zeros((2, len(shingles)), np.int64)
-        circles[places], holders[places] = values
-        whole = Stretch(shingles, is_open, rule.width, rule.threshold)
-        for at, part in whole.open_parts(holders > 0):
-            inner = slice(at, at + len(part.shingles))
-            needed = part.needed_circles(circles[inner], holders[inner])
-            own_words = words[4 * at : 4 * (at + len(part.is_open))]
-            yield start + at, own_words, part.is_open.tobytes(), needed
+        if not (is_open.any() and is_repeat.any()):
+            return
+        own, earlier = Stretch(shingles, is_open, rule.width, rule.threshold), holders * is_repeat
+        for at, part in own.open_parts(earlier > 0):
+            within = slice(at, at + len(part.shingles))
+            needed = part.needed_circles(circles[within], earlier[within])
+            inner = words[4 * at : 4 * (at + len(part.is_open))]
+            listed = [(circle, None, None) for circle in {circle >> 32 for circle in needed}]
+            yield True, start + at, inner, part.is_open.tobytes(), None, listed
 
     @F.arrow_udf(from_arrow_type(layout))
-    def narrow(starts: pa.Array, words: pa.Array, repeats: pa.Array, covers: pa.Array) -> pa.Array:
-        rows = zip(starts.to_pylist(), words.to_pylist(), repeats, covers.to_pylist(), strict=True)
-        return pa.array([list(open_parts(*row)) for row in rows], layout)
+    def narrow(starts: pa.Array, words: pa.Array, known: pa.Array, covers: pa.Array) -> pa.Array:
+        rows = zip(starts.to_pylist(), words.to_pylist(), known, covers.to_pylist(), strict=True)
+        return pa.array([list(parts_of(*row)) for row in rows], layout)
 
     identity = ["doc_id", "text_hash"]
     covers = passages.groupBy(identity).agg(F.collect_set(F.array("start", "end")).alias("covers"))
-    listed = F.collect_list(F.struct("place", "circle", "holders")).alias("repeats")
-    repeats = shared.where("is_repeat").groupBy("span").agg(listed)
-    is_wide = F.array_max("repeats.place") - F.array_min("repeats.place") + 1 >= rule.width
-    rows = spans.join(repeats.where(is_wide), "span").join(covers, identity, "left")
-    parts = rows.select(*identity, F.inline(narrow("start", "words", "repeats", "covers")))
-    own = F.struct(*identity, *fields).alias("own")
-    return parts.select(own, F.explode("circles").alias("circle"))
+    shingle = F.struct("place", "circle", "holders", F.col("is_repeat").cast("int").alias("repeat"))
+    known = shared.groupBy("span").agg(F.collect_list(shingle).alias("known"))
+    is_wide = F.array_max("known.place") - F.array_min("known.place") + 1 >= shortest
+    rows = spans.join(known.where(is_wide), "span").join(covers, identity, "left")
+    return rows.select(*identity, F.inline(narrow("start", "words", "known", "covers")))
 
 
-def _blocks(searches: DataFrame, spans: DataFrame, shared: DataFrame, store: Store) -> DataFrame:
-    """Every block of a circle's searches as `owns`, beside every block of its spans as `sources`.
+def _blocks(parts: DataFrame, rule: PassageRule, store: Store) -> DataFrame:
+    """Every block of a circle's own parts as `owns`, beside every block of its `sources`.
 
-    Of identical spans, the earliest stands for all.
+    A source is kept as far as a counterpart of the circle's longest own part can reach. Of
+    identical ones, the earliest stands for all.
     """
 
     def dealt(words: str, count: str) -> Column:
@@ -366,17 +381,32 @@ def _blocks(searches: DataFrame, spans: DataFrame, shared: DataFrame, store: Sto
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / STRETCHES_PER_BLOCK) - 1))
 
-    circles = store(searches.groupBy("circle").agg(F.count("*").alias("n_owns")))
-    members = join_stored(shared.select("circle", "span").distinct(), circles, ["circle"])
-    earliest = F.min(F.struct("doc_id", "start")).alias("source")
-    sources = store(members.join(spans, "span").groupBy("circle", "n_owns", "words").agg(earliest))
-    sizes = store(sources.groupBy("circle", "n_owns").agg(F.count("*").alias("n_sources")))
+    own = F.struct("doc_id", "text_hash", "start", "words", "is_open").alias("own")
+    searches = parts.where("is_own").select(own, F.explode("circles.circle").alias("circle"))
+    longest = F.ceil(F.max(F.length("own.words")) / 4 / rule.threshold).cast("int").alias("reach")
+    circles = store(searches.groupBy("circle").agg(F.count("*").alias("n_owns"), longest))
+    members = parts.where("NOT is_own").selectExpr(
+        "doc_id", "start", "words", "recurring", "inline(circles)"
+    )
+    members = join_stored(members, circles, ["circle"]).selectExpr(
+        "circle",
+        "n_owns",
+        "greatest(`first` - reach - recurring, 0) AS cut",
+        "doc_id",
+        "start + cut AS start",
+        "substring(words, 4 * cut + 1, 4 * (`last` + reach + recurring - cut)) AS words",
+    )
+    members = members.withColumn("digest", F.unhex(F.md5("words")))
+    firsts = store(members.groupBy("circle", "n_owns", "digest").agg(F.min("doc_id").alias("id")))
+    earliest = firsts.selectExpr("circle", "digest", "id AS doc_id")
+    sources = join_stored(members, earliest, earliest.columns, "semi")
+    sizes = store(firsts.groupBy("circle", "n_owns").agg(F.count("*").alias("n_sources")))
     owns = join_stored(searches, sizes, ["circle"]).select(
         "circle", "own", dealt("own", "n_owns").alias("row"), every("n_sources").alias("column")
     )
     sources = join_stored(sources.drop("n_owns"), sizes, ["circle"]).select(
         "circle",
-        F.struct("source.*", "words").alias("source"),
+        F.struct("doc_id", "start", "words").alias("source"),
         every("n_owns").alias("row"),
         dealt("words", "n_sources").alias("column"),
     )
