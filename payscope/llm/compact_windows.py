@@ -62,13 +62,18 @@ def compact_windows(values: np.ndarray, offsets: np.ndarray, width: int) -> Wind
 
 
 def alike_stretches(
-    own: np.ndarray, other: np.ndarray, width: int, threshold: float
+    own: np.ndarray,
+    other: np.ndarray,
+    width: int,
+    threshold: float,
+    is_open: np.ndarray | None = None,
 ) -> Iterator[tuple[int, int, int, int, float]]:
     """Stretches of at least `width` shingles that have a counterpart in another sequence.
 
     Yields the start and end of each, those of its counterpart, and their Jaccard similarity. A
     stretch is first measured whole, from its first shared shingle to its last. One that is not
-    similar enough is tried again in parts, split at its gaps.
+    similar enough is tried again in parts, split at its gaps. Given `is_open` for each word, parts
+    without an open one are passed over.
     """
     if len(own) >= width and np.array_equal(own, other):
         yield 0, len(own), 0, len(own), 1.0
@@ -80,6 +85,8 @@ def alike_stretches(
         if not len(run) or run[-1] - run[0] + 1 < width:
             continue
         start, end = int(run[0]), int(run[-1]) + 1
+        if is_open is not None and not is_open[start : end + len(is_open) - len(own)].any():
+            continue
         mine = sorted_set(own[start:end])
         shares_enough = len(sorted_set(own[run])) / len(mine) >= threshold
         if shares_enough and (counterpart := _counterpart(mine, other, width, threshold)):

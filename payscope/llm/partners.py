@@ -1,20 +1,38 @@
 """Finding, among all the holders of a stretch's shingles, those that it repeats.
 
 A stretch can be alike to another only where nearly all its shingles are shared. That is cheap to
-work out, and rules out most holders without ruling out any passage.
+work out, and rules out most holders without ruling out any passage. Edited copies of one text share
+long runs in the same order, so their similarity is bounded from the ends of those runs alone.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 from payscope.llm.batches import offsets_of, owners, positions
 from payscope.llm.compact_windows import ROUNDING
-from payscope.llm.shingles import sorted_set
 
 # How many pairs of a holder and a shingle are looked at in one step.
 _PAIRS_AT_ONCE = 2**19
 
+# Keeps a bound that is summed over all holders from being lost to rounding.
+_LEEWAY = 0.01
+
+
+class Runs(NamedTuple):
+    """Runs of shingles that a stretch shares, in the order of their `holder` and their `start`.
+
+    `there` is a run's start among the holder's distinct shingles. One that `recurs` in the holder
+    is a run of its own.
+    """
+
+    holder: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    there: np.ndarray
+    recurs: np.ndarray
+
 
 class Stretch:
     """Some `shingles` in order, with `is_open` for each of their words that no passage covers."""
@@ -54,20 +72,70 @@ class Stretch:
                 passed_over = tried
         return needed
 
-    def promising(self, is_shared: np.ndarray) -> Iterator[int]:
-        """The rows of shared shingles that could cover a word which is open at their turn."""
-        rows = np.flatnonzero(is_shared.any(axis=1))
-        possible = self._could_be_alike(is_shared[rows])
-        while (gains := (possible & self._has_open_word()).sum(axis=1)).any():
-            best = gains.argmax()
-            yield int(rows[best])
-            gains[best] = 0
-            rows, possible = rows[gains > 0], possible[gains > 0]
+    def promising(self, is_shared: np.ndarray, hopeful: Callable[[], np.ndarray]) -> Iterator[int]:
+        """The rows of shared shingles that could cover a word which is open at their turn.
+
+        Whenever words have been covered, `hopeful` says which rows are still worth a look.
+        """
+        rows, possible = np.arange(len(is_shared)), self._could_be_alike(is_shared)
+        tolerable = possible & self._has_few_strangers(is_shared)
+        while len(rows):
+            has_open = self._has_open_word()
+            rows = rows[(tolerable[rows] & has_open).any(axis=1)]
+            gains = np.count_nonzero(possible[rows] & has_open, axis=1)
+            n_open = np.count_nonzero(self.is_open)
+            for best in np.argsort(-gains, kind="stable")[: np.count_nonzero(gains)]:
+                yield int(rows[best])
+                gains[best] = 0
+                if np.count_nonzero(self.is_open) < n_open:
+                    break
+            rows = rows[gains > 0]
+            if len(rows):
+                rows = rows[hopeful()[rows]]
+
+    def hopeful_runs(self, runs: Runs) -> Runs:
+        """The runs of those holders whose gaps on both sides allow a passage with an open word.
+
+        A passage reaches from one run to another, and its counterpart over some of the runs
+        between them. That holds if each shared shingle occurs once and in the same order, so any
+        other holder is kept.
+        """
+        holder, start, end, there, recurs = runs
+        if not len(holder):
+            return runs
+        lengths, distinct = end - start, offsets_of(self.is_first)
+        is_kept = recurs.copy()
+        is_kept[1:] |= (holder[1:] == holder[:-1]) & (there[1:] < (there + lengths)[:-1])
+
+        # Shared shingles less `threshold` times the union, as a part for each end of the passage.
+        shared = offsets_of(lengths)[:-1]
+        surplus = shared - self.threshold * (there - shared)
+        opening = _highest_from(-surplus, holder) + self.threshold * distinct[start]
+        closing = _highest_until(surplus + lengths, holder) - self.threshold * distinct[end]
+
+        beyond, tail = len(self.is_open) + self.width, self.min_words - self.width
+        open_words = np.where(self.is_open, np.arange(len(self.is_open)), len(self.is_open))
+        next_open = np.minimum.accumulate(open_words[::-1])[::-1]
+        least_end = np.maximum(start + self.width, next_open[start] + 1 - tail)
+        last = np.searchsorted(holder * beyond + end, holder * beyond + least_end)
+        best = opening + np.append(_highest_from(closing, holder), 0)[last]
+        is_kept |= (np.append(holder, -1)[last] == holder) & (best >= -_LEEWAY)
+        is_hopeful = np.bincount(holder[is_kept], minlength=holder[-1] + 1)[holder] > 0
+        return Runs(*(column[is_hopeful] for column in runs))
 
     def _has_open_word(self) -> np.ndarray:
         counted = offsets_of(self.is_open)
         return counted[self.min_words :] > counted[: -self.min_words]
 
+    def _has_few_strangers(self, is_shared: np.ndarray) -> np.ndarray:
+        """For each run of `width` shingles, whether all distinct shared ones together can make up
+        for its unshared ones. In periodic text they are few, however many places they fill."""
+        strangers = np.cumsum(self.is_first & ~is_shared, axis=1, dtype=np.int32)
+        within = strangers[:, self.width - 1 :].copy()
+        within[:, 1:] -= strangers[:, : -self.width]
+        shared = np.count_nonzero(self.is_first & is_shared, axis=1, keepdims=True)
+        return within <= shared * (1 / self.threshold - 1) + ROUNDING
+
     def _could_be_alike(self, is_shared: np.ndarray) -> np.ndarray:
         """For each run of `width` shingles, whether it lies between two shared ones from which on
         and up to which enough are shared. An unshared shingle counts once, as it does in a set."""
@@ -80,23 +148,80 @@ class Stretch:
 
 
 class Holders:
-    """An index from shingles to the numbers of the sequences that hold them."""
+    """An index from shingles to their places in some numbered sequences."""
 
     def __init__(self, sequences: Sequence[np.ndarray]):
-        sets = [sorted_set(sequence) for sequence in sequences]
-        shingles = np.concatenate(sets)
-        order = np.argsort(shingles)
-        self.shingles = shingles[order]
-        self.numbers = owners(offsets_of(list(map(len, sets))))[order]
+        shingles, recurs = zip(*map(_first_occurrences, sequences), strict=True)
+        sizes = np.array(list(map(len, shingles)))
+        self.numbers, self.places = owners(offsets_of(sizes)), positions(0, sizes)
+        self.recurs = np.concatenate(recurs)
+        self.known, codes = np.unique(np.concatenate(shingles), return_inverse=True)
+        follows = (self.places > 0) & ~self.recurs & ~np.roll(self.recurs, 1)
+        self.starts = _Borders(codes, np.where(follows, np.roll(codes, 1), -1))
+        self.ends = _Borders(codes, np.roll(np.where(follows, codes, -1), -1))
 
     def worth_comparing(self, own: Stretch, count: int) -> Iterator[int]:
         """Those of the first `count` sequences that could cover a word which is still open."""
-        firsts = np.searchsorted(self.shingles, own.shingles)
-        counts = np.searchsorted(self.shingles, own.shingles, "right") - firsts
-        numbers, places = self.numbers[positions(firsts, counts)], owners(offsets_of(counts))
+        runs = self._shared_runs(own.shingles, count)
         step = max(1, _PAIRS_AT_ONCE // len(own.shingles))
-        for first in range(0, count, step):
-            is_shared = np.zeros((min(step, count - first), len(own.shingles)), bool)
-            in_step = (numbers >= first) & (numbers < first + len(is_shared))
-            is_shared[numbers[in_step] - first, places[in_step]] = True
-            yield from (first + row for row in own.promising(is_shared))
+        while len((runs := own.hopeful_runs(runs)).holder):
+            cut = np.searchsorted(runs.holder, (runs.holder[0] // step + 1) * step)
+            yield from _most_promising_first(own, Runs(*(column[:cut] for column in runs)))
+            runs = Runs(*(column[cut:] for column in runs))
+
+    def _shared_runs(self, shingles: np.ndarray, count: int) -> Runs:
+        """What the first `count` sequences share, at a cost per run rather than per shingle."""
+        codes = np.searchsorted(self.known, shingles)
+        codes[self.known.take(codes, mode="clip") != shingles] = -1
+
+        def in_order(entries: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            wanted = np.flatnonzero(self.numbers[entries] < count)
+            order = wanted[np.argsort(self.numbers[entries[wanted]] * len(codes) + places[wanted])]
+            return entries[order], places[order]
+
+        firsts, starts = in_order(*self.starts.find(codes, np.append(-1, codes[:-1])))
+        ends = in_order(*self.ends.find(codes, np.append(codes[1:], -1)))[1] + 1
+        return Runs(self.numbers[firsts], starts, ends, self.places[firsts], self.recurs[firsts])
+
+
+class _Borders:
+    """Numbered shingles, sorted by their neighbour on one side. -1 stands for none."""
+
+    def __init__(self, codes: np.ndarray, neighbours: np.ndarray):
+        pairs = (codes << 32) + neighbours + 1
+        self.entries = np.argsort(pairs)
+        self.pairs = pairs[self.entries]
+
+    def find(self, codes: np.ndarray, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The entries with one of some shingles but not its neighbour, and that shingle's place."""
+        places = np.flatnonzero(codes >= 0)
+        lowest, same = codes[places] << 32, neighbours[places] + 1
+        limits = lowest, lowest + same, lowest + same + (same > 0), lowest + 2**32
+        firsts, ends = np.searchsorted(self.pairs, np.column_stack(limits).reshape(-1, 2)).T
+        counts = ends - firsts
+        return self.entries[positions(firsts, counts)], places.repeat(2).repeat(counts)
+
+
+def _most_promising_first(own: Stretch, runs: Runs) -> Iterator[int]:
+    numbers, rows = np.unique(runs.holder, return_inverse=True)
+    is_shared, lengths = np.zeros((len(numbers), len(own.shingles)), bool), runs.end - runs.start
+    is_shared[rows.repeat(lengths), positions(runs.start, lengths)] = True
+    for row in own.promising(is_shared, lambda: np.isin(numbers, own.hopeful_runs(runs).holder)):
+        yield int(numbers[row])
+
+
+def _first_occurrences(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles in the order that they come in, and whether each comes again."""
+    _, firsts, counts = np.unique(shingles, return_index=True, return_counts=True)
+    order = np.argsort(firsts)
+    return shingles[firsts[order]], counts[order] > 1
+
+
+def _highest_until(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The running maximum within each of some ascending groups."""
+    lift = groups * np.ceil(np.ptp(values) + 1)
+    return np.maximum.accumulate(values + lift) - lift
+
+
+def _highest_from(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    return _highest_until(values[::-1], -groups[::-1])[::-1]

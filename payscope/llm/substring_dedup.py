@@ -31,7 +31,7 @@ from payscope.llm.ordering import Ranges
 from payscope.llm.partners import Holders, Stretch
 from payscope.llm.shingles import permutations, run_hashes, shingle_hashes, word_hashes
 from payscope.operators.joins import hot_keys, is_hot, join_stored
-from payscope.runtime import Store, scratch_tables, stage
+from payscope.runtime import Store, collect_bounded, parallelism, scratch_tables, stage
 
 # A very common window is matched in ranges of ids that hold it about this many times.
 WINDOWS_PER_RANGE = 2_048
@@ -39,6 +39,9 @@ WINDOWS_PER_RANGE = 2_048
 # The holders of a common shingle are compared in blocks of about this many.
 STRETCHES_PER_BLOCK = 512
 
+# Blocks take far longer than their size suggests, so a task gets about this many of their pairs.
+PAIRS_PER_TASK = 2**16
+
 # The low bits of a window's key say which hash function it is from.
 _MOST_HASHES = 16
 
@@ -96,7 +99,7 @@ def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -
         verified = store(_verified(_with_words(candidates, texts, store), rule))
         doubtful = _unexplained(windows, matches, verified, rule, store)
         spans = store(_spelled_out(united(doubtful), texts, store))
-        parts = store(_dense_parts(spans, _shared_shingles(spans, rule), verified, rule))
+        parts = store(_dense_parts(spans, verified, rule, store))
         further = store(_further_passages(_blocks(parts, rule, store), rule))
         return stage(_not_within(verified, further).unionByName(further))
 
@@ -277,11 +280,14 @@ def _shingles(words: bytes, rule: PassageRule) -> np.ndarray:
     return run_hashes(np.frombuffer(words, np.uint32), rule.shingle_words)
 
 
-def _shared_shingles(spans: DataFrame, rule: PassageRule) -> DataFrame:
+def _shared_shingles(spans: DataFrame, rule: PassageRule) -> tuple[DataFrame, np.ndarray]:
     """Each `place` in a `span` whose shingle another document has, and whether it `is_repeat`.
 
     Shingles with the same `holders`, like those of a common line, have the same `circle`. Its upper
     half follows from the first holder, and circles that agree in it are searched as one.
+
+    Very common shingles get no rows. They come as an array of their keys in order, their circles,
+    their numbers of holders and their first holders, for each task to look up.
     """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -304,21 +310,19 @@ def _shared_shingles(spans: DataFrame, rule: PassageRule) -> DataFrame:
     hot, of_key = hot_keys(shingles, ["key"]), Window.partitionBy("key")
     counted = shingles.where(~is_hot(["key"], hot))
     counted = counted.withColumns({name: total.over(of_key) for name, total in totals.items()})
-    if hot:
-        common = shingles.where(is_hot(["key"], hot))
-        summed = common.groupBy("key").agg(*(total.alias(name) for name, total in totals.items()))
-        counted = counted.unionByName(common.join(F.broadcast(summed), "key"))
-    return counted.where("first < last").selectExpr(
-        "span",
-        "place",
-        "shiftleft(bigint(hash(first)), 32) | (xxhash64(id_sum, holders) & 4294967295) AS circle",
-        "holders",
-        "doc_id > first AS is_repeat",
+    circle = "shiftleft(bigint(hash(first)), 32) | (xxhash64(id_sum, holders) & 4294967295)"
+    shared = counted.where("first < last").selectExpr(
+        "span", "place", f"{circle} AS circle", "holders", "doc_id > first AS is_repeat"
     )
+    by_key = shingles.where(is_hot(["key"], hot)).groupBy("key")
+    summed = by_key.agg(*(total.alias(name) for name, total in totals.items()))
+    summed = summed.where("first < last").selectExpr("key", circle, "holders", "first")
+    common = sorted(collect_bounded(summed, len(hot), "very common shingles"))
+    return shared, np.array(common, np.int64).reshape(-1, 4).T.copy()
 
 
 def _dense_parts(
-    spans: DataFrame, shared: DataFrame, passages: DataFrame, rule: PassageRule
+    spans: DataFrame, passages: DataFrame, rule: PassageRule, store: Store
 ) -> DataFrame:
     """The parts of spans that share enough to hold a further passage (`is_own`) or its source.
 
@@ -328,12 +332,23 @@ def _dense_parts(
     fields = {"is_own": pa.bool_(), "start": pa.int32(), "words": pa.binary()}
     fields |= {"is_open": pa.binary(), "recurring": pa.int32(), "circles": pa.list_(places)}
     layout, shortest = pa.list_(pa.struct(fields)), math.ceil(rule.threshold * rule.width)
+    shared, common = _shared_shingles(spans, rule)
 
-    def parts_of(start: int, words: bytes, known: pa.Scalar, covers: list) -> Iterator[tuple]:
+    def parts_of(
+        doc_id: int, start: int, words: bytes, covers: list | None, known: pa.Scalar
+    ) -> Iterator[tuple]:
         shingles, is_open = _shingles(words, rule), np.ones(len(words) // 4, bool)
-        where, *values = (column.to_numpy() for column in known.values.flatten())
         circles, holders, is_repeat = columns = np.zeros((3, len(shingles)), np.int64)
-        columns[:, where] = values
+        if known.is_valid:
+            where, *values = (column.to_numpy() for column in known.values.flatten())
+            columns[:, where] = values
+        if common.size:
+            keys = shingles.view(np.int64)
+            nearest = common.take(np.searchsorted(common[0], keys), axis=1, mode="clip")
+            nearest[3] = nearest[3] < doc_id
+            np.copyto(columns, nearest[1:], where=nearest[0] == keys)
+        if not len(held := np.flatnonzero(holders)) or held[-1] - held[0] + 1 < shortest:
+            return
         source = Stretch(shingles, is_open, shortest, rule.threshold)
         for at, part in source.open_parts(holders > 0):
             held = np.flatnonzero(holders[at : at + len(part.shingles)])
@@ -342,7 +357,7 @@ def _dense_parts(
             listed = np.column_stack([names, held[firsts], held[::-1][lasts]]).tolist()
             inner, recurring = words[4 * at : 4 * (at + len(part.is_open))], (~part.is_first).sum()
             yield False, start + at, inner, None, int(recurring), list(map(tuple, listed))
-        for first, last in covers or ():
+        for first, last in map(dict.values, covers or ()):
             is_open[max(first - start, 0) : max(last - start, 0)] = False
         if not (is_open.any() and is_repeat.any()):
             return
@@ -355,17 +370,17 @@ def _dense_parts(
             yield True, start + at, inner, part.is_open.tobytes(), None, listed
 
     @F.arrow_udf(from_arrow_type(layout))
-    def narrow(starts: pa.Array, words: pa.Array, known: pa.Array, covers: pa.Array) -> pa.Array:
-        rows = zip(starts.to_pylist(), words.to_pylist(), known, covers.to_pylist(), strict=True)
+    def narrow(spans: pa.Array, known: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in spans.flatten()), known, strict=True)
         return pa.array([list(parts_of(*row)) for row in rows], layout)
 
-    identity = ["doc_id", "text_hash"]
-    covers = passages.groupBy(identity).agg(F.collect_set(F.array("start", "end")).alias("covers"))
+    identity, cover = ["doc_id", "text_hash"], F.struct("start", "end")
+    covers = store(passages.groupBy(identity).agg(F.collect_set(cover).alias("covers")))
     shingle = F.struct("place", "circle", "holders", F.col("is_repeat").cast("int").alias("repeat"))
-    known = shared.groupBy("span").agg(F.collect_list(shingle).alias("known"))
-    is_wide = F.array_max("known.place") - F.array_min("known.place") + 1 >= shortest
-    rows = spans.join(known.where(is_wide), "span").join(covers, identity, "left")
-    return rows.select(*identity, F.inline(narrow("start", "words", "known", "covers")))
+    known = shared.repartition("span").groupBy("span").agg(F.collect_list(shingle).alias("known"))
+    rows = join_stored(spans, covers, identity, "left").join(known.hint("merge"), "span", "left")
+    span = F.struct("doc_id", "start", "words", "covers")
+    return rows.select(*identity, F.inline(narrow(span, "known")))
 
 
 def _blocks(parts: DataFrame, rule: PassageRule, store: Store) -> DataFrame:
@@ -410,8 +425,10 @@ def _blocks(parts: DataFrame, rule: PassageRule, store: Store) -> DataFrame:
         every("n_owns").alias("row"),
         dealt("words", "n_sources").alias("column"),
     )
-    blocks = owns.unionByName(sources, allowMissingColumns=True).groupBy("circle", "row", "column")
-    return blocks.agg(
+    pairs = sizes.agg(F.sum(F.col("n_owns") * F.col("n_sources"))).first()[0] or 0
+    tasks, block = parallelism(parts) + pairs // PAIRS_PER_TASK, ["circle", "row", "column"]
+    blocks = owns.unionByName(sources, allowMissingColumns=True).repartition(tasks, *block)
+    return blocks.groupBy(block).agg(
         F.collect_list("own").alias("owns"),
         F.sort_array(F.collect_list("source")).alias("sources"),
     )
@@ -433,7 +450,7 @@ def _further_passages(blocks: DataFrame, rule: PassageRule) -> DataFrame:
             is_open = np.frombuffer(is_open, bool)
             own = Stretch(_shingles(words, rule), is_open, rule.width, rule.threshold)
             for number in holders.worth_comparing(own, bisect_left(ids, doc_id)):
-                alike = alike_stretches(own.shingles, others[number], *limits)
+                alike = alike_stretches(own.shingles, others[number], *limits, own.is_open)
                 there = sources[number]["start"]
                 for start, end, first, last, similarity in alike:
                     if own.is_open[start : end + tail].any():

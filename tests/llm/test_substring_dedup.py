@@ -8,7 +8,10 @@ from hypothesis import strategies as st
 from payscope.llm import queries, substring_dedup
 from payscope.llm.batches import offsets_of
 from payscope.llm.compact_windows import alike_stretches, compact_windows
+from payscope.llm.partners import Holders, Stretch
+from payscope.llm.shingles import run_hashes
 from payscope.llm.substring_dedup import drop_repeated_passages, repeated_passages, trim_passages
+from payscope.runtime import local_table
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm import corpora
 from tests.llm.corpora import CLASHING_NAMES, ODD_TEXTS, edited, prose, texts_table, words_of
@@ -109,6 +112,51 @@ def test_a_passage_is_kept_whole_though_the_widest_gap_lies_within_it():
     assert list(alike_stretches(own, other, 46, 0.8)) == [(0, 66, 0, 66, 60 / 72)]
 
 
+def _changed(words, places, seed):
+    changed = words.copy()
+    changed[places] = np.random.default_rng(seed).integers(10**6, 10**9, len(places))
+    return changed
+
+
+def test_copies_whose_gaps_rule_out_a_passage_are_not_compared():
+    # Made-up word hashes: over 80% of the shingles are shared, but the similarity is below 0.7.
+    words = np.arange(1, 61, dtype=np.uint32)
+    own = Stretch(run_hashes(_changed(words, [20, 40], 0), 5), np.ones(60, bool), 46, 0.8)
+    copies = [run_hashes(_changed(words, [59], seed), 5) for seed in range(1, 200)]
+    assert not list(Holders(copies).worth_comparing(own, len(copies)))
+
+
+@pytest.mark.parametrize("vocabulary", [3, 10, 10_000])
+def test_no_holder_that_covers_a_word_is_passed_over(vocabulary):
+    rng = np.random.default_rng(vocabulary)
+
+    def copy_of(words):
+        for at in rng.integers(0, len(words), rng.integers(0, 9)):
+            inserted = np.roll(words, rng.integers(200))[: rng.choice([0, 1, 1, 2, 8])]
+            words = np.r_[words[:at], inserted, words[at + rng.integers(0, 3) :]]
+        return run_hashes(words, 5)
+
+    for _ in range(60):
+        words = rng.integers(0, vocabulary, rng.integers(70, 200)).astype(np.uint32)
+        mine, *others = (copy_of(words) for _ in range(12))
+        expected = np.ones(len(mine) + 4, bool)
+        own = Stretch(mine, expected, 46, 0.8)
+        for other in others[:9]:
+            for start, end, *_ in alike_stretches(mine, other, 46, 0.8):
+                expected[start : end + 4] = False
+        for number in Holders(others).worth_comparing(own, 9):
+            for start, end, *_ in alike_stretches(mine, others[number], 46, 0.8, own.is_open):
+                own.is_open[start : end + 4] = False
+        assert own.is_open.tolist() == expected.tolist()
+
+
+def test_very_common_shingles_get_one_entry_instead_of_a_row_per_holder(spark, without_broadcasts):
+    rows = [(n, n, np.arange(50, dtype=np.uint32).tobytes()) for n in range(5, 65)]
+    spans = local_table(spark, rows, "doc_id long, span long, words binary")
+    shared, common = substring_dedup._shared_shingles(spans, substring_dedup.PassageRule())
+    assert shared.isEmpty() and common[2:].T.tolist() == [[60, 5]] * 46
+
+
 def test_the_number_of_hashes_follows_from_the_miss_chance():
     rule = substring_dedup.PassageRule
     rules = rule(), rule(miss_chance=1e-7), rule(threshold=0.5), rule(threshold=1)
