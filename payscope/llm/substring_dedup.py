@@ -31,7 +31,14 @@ from payscope.llm.ordering import Ranges
 from payscope.llm.partners import Holders, Stretch
 from payscope.llm.shingles import permutations, run_hashes, shingle_hashes, word_hashes
 from payscope.operators.joins import hot_keys, is_hot, join_stored
-from payscope.runtime import Store, collect_bounded, parallelism, scratch_tables, stage
+from payscope.runtime import (
+    Store,
+    collect_bounded,
+    parallelism,
+    scratch_tables,
+    short_lived_shuffles,
+    stage,
+)
 
 # A very common window is matched in ranges of ids that hold it about this many times.
 WINDOWS_PER_RANGE = 2_048
@@ -92,13 +99,17 @@ def repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -
     one document. Null, empty and short texts hold no passage, and rows without an id take no part.
     """
     texts = documents.select(document_id(), "text").dropna(subset="doc_id")
-    with scratch_tables(documents.sparkSession) as store:
-        windows = store(_windows(texts, rule))
-        matches = store(_with_source(windows))
-        candidates = store(_candidates(matches, rule))
-        verified = store(_verified(_with_words(candidates, texts, store), rule))
-        doubtful = _unexplained(windows, matches, verified, rule, store)
-        spans = store(_spelled_out(united(doubtful), texts, store))
+    spark = documents.sparkSession
+    with short_lived_shuffles(spark), scratch_tables(spark) as store:
+        with scratch_tables(spark) as store_for_matching:
+            with scratch_tables(spark) as store_for_linking:
+                windows = store_for_linking(_windows(texts, rule))
+                linked = store_for_matching(_with_source(windows, with_firsts=True))
+            matches = linked.where(F.col("source").isNotNull())
+            candidates = store(_candidates(matches, rule))
+            verified = store(_verified(_with_words(candidates, texts, store), rule))
+            doubtful = _unexplained(linked, matches, verified, rule, store)
+            spans = store(_spelled_out(united(doubtful), texts, store))
         parts = store(_dense_parts(spans, verified, rule, store))
         further = store(_further_passages(_blocks(parts, rule, store), rule))
         return stage(_not_within(verified, further).unionByName(further))
@@ -137,9 +148,11 @@ def _windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
     return map_texts(texts, find_windows, "key long, doc_id long, centre int, left int, right int")
 
 
-def _with_source(windows: DataFrame) -> DataFrame:
+def _with_source(windows: DataFrame, with_firsts: bool = False) -> DataFrame:
     """The windows whose `key` an earlier document has, each with the last such one as `source`.
 
+    `with_firsts` adds the windows that only later documents share, with a null `source`.
+
     A hot key is cut into ranges of ids, and the last window of each range is lent to the next.
     The ranges follow the hot windows, which may crowd in a few ids or repeat within a text.
     """
@@ -156,7 +169,12 @@ def _with_source(windows: DataFrame) -> DataFrame:
         ranged = ranged.unionByName(lent)
     holders = Window.partitionBy("key", "range").orderBy("doc_id")
     source = F.max(window).over(holders.rangeBetween(Window.unboundedPreceding, -1))
-    return ranged.withColumn("source", source).where(F.col("source").isNotNull())
+    everyone = holders.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    linked = ranged.withColumns({"source": source, "last_id": F.max("doc_id").over(everyone)})
+    is_wanted = F.col("source").isNotNull()
+    if with_firsts:
+        is_wanted |= (F.col("doc_id") < F.col("last_id")) | is_hot(["key"], hot)
+    return linked.where(is_wanted).drop("last_id")
 
 
 def _extent(rule: PassageRule, window: str = "", side: str = "") -> list[str]:

@@ -1,10 +1,12 @@
 from itertools import pairwise
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from payscope import runtime
 from payscope.llm import queries, substring_dedup
 from payscope.llm.batches import offsets_of
 from payscope.llm.compact_windows import alike_stretches, compact_windows
@@ -201,6 +203,20 @@ def test_a_window_that_crowds_in_few_documents_is_still_split(
     assert max(count for _, count in rows_of(matches.groupBy("range").count())) < 1_000
 
 
+def test_the_windows_are_off_the_disk_before_all_holders_are_searched(spark, monkeypatch, tmp_path):
+    search, stored = substring_dedup._shared_shingles, set()
+
+    def watched_search(*arguments):
+        for file in tmp_path.rglob("*.parquet"):
+            stored.update(pq.read_schema(file).names)
+        return search(*arguments)
+
+    monkeypatch.setattr(substring_dedup, "_shared_shingles", watched_search)
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: str(tmp_path))
+    assert repeated_passages(texts_table(spark, enumerate([PASSAGE] * 2))).count() == 1
+    assert "words" in stored and "centre" not in stored
+
+
 def test_emptied_documents_go_and_the_rest_keep_their_columns(spark):
     same = [(1, PASSAGE), (1, PASSAGE), (None, PASSAGE), (4, None), (5, "")]
     rows = [*same, (2, f" {PASSAGE}\n"), *[(3, f"{PASSAGE} tail")] * 2]
