@@ -1,6 +1,10 @@
 """TF-IDF weights of the words in job descriptions."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope.operators.joins import fits_in_broadcast, join_lookup
@@ -54,9 +58,9 @@ def inverse_frequency(n_documents: int) -> Column:
 def tfidf(documents: DataFrame, training: DataFrame, *kept: str) -> DataFrame:
     """One row per document and term known from `training`, with unit-length `weight`s.
 
-    Term rows far outnumber documents, so they are never shuffled. Documents are spread and sorted
-    by their `row_key` before they unfold, and meet the vocabulary where they are: its common terms
-    by broadcast, and its rare ones, if it is too large for that, as a column of their own.
+    Term rows far outnumber documents, so they are neither shuffled nor sorted. Documents, each with
+    its own `row_key`, unfold and meet the vocabulary where they are: its common terms by broadcast,
+    and its rare ones, if it is too large for that, as a column of their own.
     """
     documents = documents.select("*", "row_key.*")
     vocabulary = checkpoint(document_frequencies(training))
@@ -67,16 +71,40 @@ def tfidf(documents: DataFrame, training: DataFrame, *kept: str) -> DataFrame:
         common = _common_terms(vocabulary)
         documents = documents.join(_rare_terms(documents, vocabulary, common), _KEY, "left")
 
-    placed = documents.repartition(*_KEY).sortWithinPartitions(*_KEY)
     known = (
-        term_counts(placed, *_KEY, *kept, "rare")
+        term_counts(documents, *_KEY, *kept, "rare")
         .join(F.broadcast(common), "term", "left")
         .withColumn("df", F.coalesce("df", F.try_element_at("rare", "term")))
         .where(F.col("df").isNotNull())
     )
     raw = F.col("tf") * inverse_frequency(training.count())
-    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*_KEY)))
-    return known.select(*kept, "term", "tf", "df", (raw / length).alias("weight"))
+    weighted = known.select(*_KEY, *kept, "term", "tf", "df", raw.alias("weight"))
+    return weighted.mapInArrow(_unit_length, weighted.drop(*_KEY).schema)
+
+
+def _unit_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Scale each document's weights. Its rows follow one another, but may span several batches."""
+    waiting = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*waiting, batch])
+        numbers = _document_numbers(rows)
+        last = np.searchsorted(numbers, numbers[-1])
+        yield from _scaled(rows[:last], numbers[:last])
+        waiting = rows[last:].to_batches()
+    if waiting:
+        rows = pa.Table.from_batches(waiting)
+        yield from _scaled(rows, _document_numbers(rows))
+
+
+def _document_numbers(rows: pa.Table) -> np.ndarray:
+    high, low = (rows[half].to_numpy() for half in _KEY)
+    return np.cumsum(np.append(False, (high[1:] != high[:-1]) | (low[1:] != low[:-1])))
+
+
+def _scaled(rows: pa.Table, numbers: np.ndarray) -> list[pa.RecordBatch]:
+    raw = rows["weight"].to_numpy()
+    weights = pa.array(raw / np.sqrt(np.bincount(numbers, raw * raw))[numbers])
+    return rows.drop_columns([*_KEY, "weight"]).append_column("weight", weights).to_batches()
 
 
 def _occurrences(documents: DataFrame, *kept: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 
 from payscope.cli import available_jobs
+from payscope.operators import text
 
 
 def _plan(spark, data_dir, job):
@@ -49,3 +51,15 @@ def test_the_skills_are_parsed_once_for_all_keywords(spark, sample_dir, job):
 @pytest.mark.parametrize("job", ["largest_misses_by_company", "skill_demand"])
 def test_top_rows_are_chosen_before_the_shuffle(spark, sample_dir, job):
     assert re.search(r"row_number\(\), \d+, Partial", _plan(spark, sample_dir, job))
+
+
+def test_term_rows_are_not_sorted(spark, awkward_dir):
+    plan = _plan(spark, awkward_dir, "description_tfidf")
+    assert not re.search(r"\) (Sort|Window|Exchange)", plan)
+
+
+def test_weights_have_unit_length_across_batches():
+    rows = pa.table({"high": [1] * 6, "low": [1, 1, 1, 1, 2, 2], "weight": [2.0] * 4 + [3.0, 4.0]})
+    for size in range(1, 7):
+        scaled = pa.Table.from_batches(text._unit_length(iter(rows.to_batches(size))))
+        assert scaled.to_pydict() == {"weight": [0.5] * 4 + [0.6, 0.8]}
