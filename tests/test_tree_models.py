@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from payscope.models import boosting, ensemble
+from payscope.models import boosting, ensemble, resampling
+from payscope.models import forest as forests
 from payscope.models.boosting import cell_sums, fit_boosting
 from payscope.models.forest import Stage, fit_forest, predict_stages
 from payscope.models.salary_model import SalaryModel
@@ -118,6 +119,41 @@ def test_a_forest_is_close_to_a_plain_one_whatever_the_partitioning(grid, grid_r
     assert predicted == _predicted(fit_forest(grid_rows.repartition(7), SPACE, forest), grid_rows)
 
 
+def test_a_forest_of_many_rows_is_grown_on_one_row_per_cell(grid, grid_rows, monkeypatch, tmp_path):
+    fit, sizes = forests.RandomForestRegressor.fit, []
+
+    def measured_fit(learner, table):
+        sizes.append(table.count())
+        return fit(learner, table)
+
+    monkeypatch.setattr(forests.RandomForestRegressor, "fit", measured_fit)
+    monkeypatch.setattr(forests, "ROWS_WORTH_SUMMING", 100)
+    fitted = fit_forest(grid_rows, SPACE, Forest(n_trees=28, max_depth=None))
+    assert len(sizes) == 28 and max(sizes) == 36
+    x, y, predicted = SPACE.expand(grid[0]), grid[2], _predicted(fitted, grid_rows)
+    assert predicted == pytest.approx(brute_force.forest(x, y, 28, 30)(x)[np.argsort(y)], abs=0.08)
+
+    staged = predict_stages(fitted, grid_rows, [Stage(28, 30)]).orderBy("log_salary")
+    assert [row.predictions[0] for row in staged.collect()] == pytest.approx(predicted)
+    SalaryModel("forest", fitted, DEFAULTS.features).save(grid_rows.sparkSession, str(tmp_path))
+    loaded = SalaryModel.load(grid_rows.sparkSession, str(tmp_path)).regressor
+    assert _predicted(loaded, grid_rows) == predicted
+    assert loaded.importances() == pytest.approx(fitted.importances())
+
+
+def test_each_resample_draws_rows_one_by_one_whatever_the_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(resampling, "ROWS_PER_LOT", 150)
+    rows = spark.range(800).selectExpr("array(double(id % 2)) cell", "id DIV 4 ticket", "3D target")
+    first, second = (
+        sorted(rows_of(resampling.resampled_cells(own, FeatureSpace(("x",)), 200, seed=1)))
+        for own in (rows, rows.repartition(7))
+    )
+    assert first == second and [list(row[0]) for row in first] == [[0, 0], [1, 0]]
+    counts, totals = np.array([row[1:] for row in first]).reshape(-1, 2).T
+    assert (counts.mean(), counts.std()) == pytest.approx((400, 20), abs=3)
+    assert totals.tolist() == (3 * counts).tolist()
+
+
 def test_boosting_does_not_depend_on_the_partitioning(grid_rows):
     layouts = (cell_sums(rows, SPACE) for rows in (grid_rows, grid_rows.repartition(7)))
     first, second = (fit_boosting(sums, SPACE, Boosting(4, 3, 0.3)) for sums in layouts)
