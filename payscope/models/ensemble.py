@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope.operators.encoding import FeatureSpace
-from payscope.runtime import checkpoint
+from payscope.operators.joins import join_lookup
+from payscope.runtime import checkpoint, parallelism
 
 ROWS_PER_PARTITION = 100_000
 
@@ -39,13 +40,22 @@ class TreeEnsemble:
         return [size / sum(sizes) for size in sizes]
 
     def predict(self, rows: DataFrame, name: str = "pred_log") -> DataFrame:
-        """Add the predicted log salary."""
-        row, total = F.struct("*").alias("row"), F.lit(self.offset).alias("total")
-        predicted = rows.drop(name).select(row, feature_vector(self.space), total)
+        """Add the predicted log salary. In a batch table, equal features walk the trees once."""
+        boxed = rows.drop(name).select(F.struct("*").alias("row"), tree_inputs(self.space))
+        if rows.isStreaming:
+            predicted = self._with_total(boxed)
+        else:
+            cells = boxed.select("inputs").distinct().repartition(parallelism(rows))
+            predicted = join_lookup(boxed, self._with_total(cells), ["inputs"], "left")
+        return predicted.select("row.*", F.col("total").alias(name))
+
+    def _with_total(self, rows: DataFrame) -> DataFrame:
+        start = {"features": array_to_vector("inputs"), "total": F.lit(self.offset)}
+        predicted = rows.withColumns(start)
         for model, share in zip(self.models, self.shares, strict=True):
             total = F.col("total") + F.col("prediction") * share
             predicted = model.transform(predicted).withColumn("total", total).drop("prediction")
-        return predicted.select("row.*", F.col("total").alias(name))
+        return predicted.drop("features")
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the squared error that the splits remove.

@@ -277,6 +277,20 @@ def test_importances_find_what_pay_depends_on(spark, tmp_path):
     assert unused == sorted(unused) and "skill_aws" in unused
 
 
+def test_equal_features_walk_the_trees_once(grid_rows, monkeypatch):
+    fitted = fit_forest(grid_rows, SPACE, Forest(2, max_depth=2))
+    transform, sizes = fitted.models[0].transform, []
+
+    def measured_transform(table):
+        sizes.append(table.count())
+        return transform(table)
+
+    monkeypatch.setattr(fitted.models[0], "transform", measured_transform)
+    predicted = transform(fitted.predict(grid_rows).select("*", ensemble.feature_vector(SPACE)))
+    assert sizes == [36]
+    assert predicted.where(F.col("pred_log") == F.col("prediction") + fitted.offset).count() == 324
+
+
 def test_a_single_training_row_is_its_own_forest(spark, tmp_path):
     data_dir = data_folder(tmp_path, postings=[posting(1), posting(2, country=None)])
     predicted = training.fit_random_forest(spark, data_dir, settings=SMALL).select("pred_log")
