@@ -11,7 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from payscope.llm.shingles import run_hashes, sorted_set
+from payscope.llm.batches import offsets_of
+from payscope.llm.shingles import previous_places, run_hashes
 
 # Keeps a stretch that is exactly at the threshold from being lost to rounding.
 ROUNDING = 1e-6
@@ -75,44 +76,62 @@ def alike_stretches(
     similar enough is tried again in parts, split at its gaps. Given `is_open` for each word, parts
     without an open one are passed over.
     """
-    if len(own) >= width and np.array_equal(own, other):
+    if len(own) < width or not len(other):
+        return
+    if np.array_equal(own, other):
         yield 0, len(own), 0, len(own), 1.0
         return
-    known, firsts = np.unique(other, return_index=True)
-    untried = [np.flatnonzero(_among(own, known))]
+    order = other.argsort(kind="stable")
+    known = other[order]
+    theirs = order.take(known.searchsorted(own), mode="clip")
+    shared = (other[theirs] == own).nonzero()[0]
+    if not len(shared) or shared[-1] - shared[0] + 1 < width:
+        return
+    untried, previous, firsts = [shared], previous_places(own), None
     while untried:
-        run = untried.pop()
-        if not len(run) or run[-1] - run[0] + 1 < width:
+        if not len(run := untried.pop()):
+            continue
+        start, end = run.item(0), run.item(-1) + 1
+        if end - start < width:
             continue
-        start, end = int(run[0]), int(run[-1]) + 1
         if is_open is not None and not is_open[start : end + len(is_open) - len(own)].any():
             continue
-        mine = sorted_set(own[start:end])
-        shares_enough = len(sorted_set(own[run])) / len(mine) >= threshold
-        if shares_enough and (counterpart := _counterpart(mine, other, width, threshold)):
+        size, counterpart = np.count_nonzero(previous[start:end] < start), None
+        if np.count_nonzero(previous[run] < start) / size >= threshold:
+            if firsts is None:
+                firsts, their_previous = order[known.searchsorted(other)], previous_places(other)
+            is_mine = np.zeros(len(other), bool)
+            is_mine[theirs[run]] = True
+            places = is_mine[firsts].nonzero()[0]
+            counterpart = _counterpart(places, their_previous, int(size), width, threshold)
+        if counterpart:
             yield start, end, *counterpart
         elif len(run) < end - start:
-            untried += _likely_parts(run, firsts[np.searchsorted(known, own[run])], threshold)
+            untried += _likely_parts(run, theirs[run], threshold)
         else:
             for first, last, at in _verbatim_runs(own[start:end], other, width):
                 yield start + first, start + last, at, at + last - first, 1.0
 
 
 def _counterpart(
-    mine: np.ndarray, other: np.ndarray, width: int, threshold: float
+    places: np.ndarray, previous: np.ndarray, size: int, width: int, threshold: float
 ) -> tuple[int, int, float] | None:
-    """The start, end and similarity of a stretch that is alike to a sorted set, if one is found.
+    """The start, end and similarity of a stretch that is alike to a set, if one is found.
 
-    Of the whole stretch and the parts that its gaps split it into, the most similar one counts.
+    Given are the `places` of the set's members in a sequence, that sequence's `previous_places`,
+    and the set's `size`. Of the whole stretch and the parts that its gaps split it into, the most
+    similar one counts.
     """
-    best, untried = None, [np.flatnonzero(_among(other, mine))]
+    best, untried = None, [places]
     while untried:
         run, least = untried.pop(), best[2] if best else threshold
-        start, end = int(run[0]), int(run[-1]) + 1
-        shared = len(sorted_set(other[run]))
-        if shared / len(mine) < least or end - start < threshold * width:
+        start, end = run.item(0), run.item(-1) + 1
+        if len(run) / size < least or end - start < threshold * width:
+            continue
+        shared = int(np.count_nonzero(previous[run] < start))
+        if shared / size < least:
             continue
-        similarity = shared / (len(mine) + len(sorted_set(other[start:end])) - shared)
+        similarity = shared / (size + int(np.count_nonzero(previous[start:end] < start)) - shared)
         if similarity >= least:
             best = start, end, similarity
         if len(run) < end - start:
@@ -136,21 +155,24 @@ def _likely_parts(places: np.ndarray, theirs: np.ndarray, threshold: float) -> l
 
     The widest gap can lie within that part, so it decides only if the part is all of them.
     """
-    cuts = np.flatnonzero(np.diff(places) > 1) + 1
-    gaps = (np.diff(places) - 1 + np.maximum(np.diff(theirs) - 1, 0))[cuts - 1]
-    bounds, lost = np.r_[0, cuts, len(places)], threshold * np.r_[0, np.cumsum(gaps)]
-    before, after = (1 - threshold) * bounds[:-1] - lost, (1 - threshold) * bounds[1:] - lost
+    lasts = (places[1:] - places[:-1] > 1).nonzero()[0]
+    cuts = lasts + 1
+    gaps = places[cuts] - places[lasts] + np.maximum(theirs[cuts] - theirs[lasts], 1) - 2
+    bounds, lost = np.concatenate([[0], cuts, [len(places)]]), threshold * offsets_of(gaps)
+    gained = (1 - threshold) * bounds
+    before, after = gained[:-1] - lost, gained[1:] - lost
     highest = np.maximum.accumulate(after[::-1])[::-1]
-    ends = bounds[np.searchsorted(-highest, ROUNDING - before, "right")]
-    best = np.argmax(places[ends - 1] - places[bounds[:-1]])
-    if ends[best] - bounds[best] == len(places):
+    ends = bounds[(-highest).searchsorted(ROUNDING - before, "right")]
+    best = (places[ends - 1] - places[bounds[:-1]]).argmax()
+    start, end = bounds.item(best), ends.item(best)
+    if end - start == len(places):
         return _split_at_widest_gap(places)
-    return np.split(places, [bounds[best], ends[best]])
+    return [places[:start], places[start:end], places[end:]]
 
 
 def _split_at_widest_gap(places: np.ndarray) -> list[np.ndarray]:
-    steps = np.diff(places)
-    widest = np.flatnonzero(steps == steps.max())
+    steps = places[1:] - places[:-1]
+    widest = (steps == steps[steps.argmax()]).nonzero()[0]
     cut = widest[len(widest) // 2] + 1
     return [places[:cut], places[cut:]]
 

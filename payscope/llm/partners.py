@@ -5,17 +5,22 @@ work out, and rules out most holders without ruling out any passage. Edited copi
 long runs in the same order, so their similarity is bounded from the ends of those runs alone.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from payscope.llm.batches import offsets_of, owners, positions
+from payscope.llm.batches import offsets_of, owners, positions, run_offsets
 from payscope.llm.compact_windows import ROUNDING
+from payscope.llm.shingles import previous_places
 
 # How many pairs of a holder and a shingle are looked at in one step.
 _PAIRS_AT_ONCE = 2**19
 
+# How many circles of a stretch are tried in one step.
+_CIRCLES_AT_ONCE = 24
+
 # Keeps a bound that is summed over all holders from being lost to rounding.
 _LEEWAY = 0.01
 
@@ -34,6 +39,29 @@ class Runs(NamedTuple):
     recurs: np.ndarray
 
 
+def dense_ranges(
+    is_shared: np.ndarray, is_first: np.ndarray, offsets: np.ndarray, width: int, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the parts of many sequences whose shared shingles could be a passage.
+
+    A shingle `is_first` if its sequence has not had it before.
+    """
+    sizes, shared = np.diff(offsets), is_shared.nonzero()[0]
+    counts = np.diff(shared.searchsorted(offsets))
+    counted = offsets_of(is_shared | is_first)
+    passed = counted[shared] - counted[offsets[:-1]].repeat(counts)
+    # The totals of each sequence lie below all earlier ones, so no part reaches across two.
+    drop = (2 * offsets[:-1] + sizes + np.arange(len(sizes))).repeat(counts)
+    before = positions(0, counts) - threshold * passed - drop
+    highest = np.maximum.accumulate((before + (1 - threshold))[::-1])[::-1]
+    ends = shared[(-highest).searchsorted(ROUNDING - before, "right") - 1] + 1
+    is_wide = ends - shared >= width
+    starts, ends = shared[is_wide], np.maximum.accumulate(ends[is_wide])
+    is_border = np.ones(len(starts) + 1, bool)
+    is_border[1:-1] = (starts[1:] > ends[:-1] - width + 1) | (np.diff(drop[is_wide]) > 0)
+    return starts[is_border[:-1]], ends[is_border[1:]]
+
+
 class Stretch:
     """Some `shingles` in order, with `is_open` for each of their words that no passage covers."""
 
@@ -41,19 +69,7 @@ class Stretch:
         self.shingles, self.is_open = shingles, is_open.copy()
         self.width, self.threshold = width, threshold
         self.min_words = width + len(is_open) - len(shingles)
-        self.is_first = np.zeros(len(shingles), bool)
-        self.is_first[np.unique(shingles, return_index=True)[1]] = True
-
-    def open_parts(self, is_shared: np.ndarray) -> Iterator[tuple[int, "Stretch"]]:
-        """The parts, with their starts, in which shared shingles could make a further passage."""
-        starts = np.flatnonzero(self._could_be_alike(is_shared))
-        if not len(starts):
-            return
-        for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1):
-            is_open = self.is_open[run[0] : run[-1] + self.min_words]
-            if is_open.any():
-                shingles = self.shingles[run[0] : run[-1] + self.width]
-                yield int(run[0]), Stretch(shingles, is_open, self.width, self.threshold)
+        self.is_first = previous_places(shingles) < 0
 
     def needed_circles(self, circles: np.ndarray, holders: np.ndarray) -> list[int]:
         """Circles of which every passage with an open word shares one, the smaller the better.
@@ -61,16 +77,27 @@ class Stretch:
         Given are each shingle's circle and number of holders, which is 0 if none is earlier. The
         largest circles are passed over for as long as they make no such passage by themselves.
         """
-        is_shared = holders > 0
-        sized = set(zip(holders[is_shared].tolist(), circles[is_shared].tolist(), strict=True))
-        needed, passed_over, has_open = [], np.zeros(len(circles), bool), self._has_open_word()
-        for _, circle in sorted(sized, reverse=True):
-            tried = passed_over | (is_shared & (circles == circle))
-            if (self._could_be_alike(tried) & has_open).any():
-                needed.append(circle)
-            else:
-                passed_over = tried
-        return needed
+        bounds = run_offsets(circles, holders)
+        is_shared = holders[bounds[:-1]] > 0
+        start, end = bounds[:-1][is_shared], bounds[1:][is_shared]
+        sized = list(zip(holders[start].tolist(), circles[start].tolist(), strict=True))
+        ranked = sorted(set(sized), reverse=True)
+        rank_of = {circle: rank for rank, circle in enumerate(ranked)}
+        ranks = np.array([rank_of[circle] for circle in sized])
+        makes_passage = self._passage_test(start, end)
+        needed, passed_over = [], np.zeros(len(ranks), bool)
+        for first in range(0, len(ranked), _CIRCLES_AT_ONCE):
+            waiting = np.arange(first, min(first + _CIRCLES_AT_ONCE, len(ranked)))
+            while len(waiting):
+                # A circle that is needed now stays so, whichever others are passed over first.
+                members = ranks == waiting[:, None]
+                is_needed = makes_passage(passed_over | members)
+                needed += waiting[is_needed].tolist()
+                if len(waiting := waiting[~is_needed]):
+                    tried = passed_over | np.logical_or.accumulate(members[~is_needed])
+                    harmless = len(waiting) - np.count_nonzero(makes_passage(tried))
+                    passed_over, waiting = tried[harmless - 1], waiting[harmless:]
+        return [ranked[rank][1] for rank in sorted(needed)]
 
     def promising(self, is_shared: np.ndarray, hopeful: Callable[[], np.ndarray]) -> Iterator[int]:
         """The rows of shared shingles that could cover a word which is open at their turn.
@@ -90,8 +117,9 @@ class Stretch:
                 if np.count_nonzero(self.is_open) < n_open:
                     break
             rows = rows[gains > 0]
-            if len(rows):
-                rows = rows[hopeful()[rows]]
+            if not len(rows) or not self.is_open.any():
+                return
+            rows = rows[hopeful()[rows]]
 
     def hopeful_runs(self, runs: Runs) -> Runs:
         """The runs of those holders whose gaps on both sides allow a passage with an open word.
@@ -123,6 +151,26 @@ class Stretch:
         is_hopeful = np.bincount(holder[is_kept], minlength=holder[-1] + 1)[holder] > 0
         return Runs(*(column[is_hopeful] for column in runs))
 
+    def _passage_test(
+        self, start: np.ndarray, end: np.ndarray
+    ) -> Callable[[np.ndarray], np.ndarray]:
+        """Tells, for rows that each choose among some runs, if those could cover an open word."""
+        distinct = self.threshold * offsets_of(self.is_first)
+        lost_before, lost_after = distinct[start], distinct[end]
+        worth = (1 - self.threshold) * (end - start) + lost_after - lost_before
+        openings = np.append(self._has_open_word().nonzero()[0], len(self.shingles))
+        least_end = openings[openings.searchsorted(start)] + self.width
+        last_start = least_end.searchsorted(end, "right") - 1
+        can_close = last_start >= 0
+
+        def makes_passage(is_chosen: np.ndarray) -> np.ndarray:
+            totals = (is_chosen * worth).cumsum(axis=1)
+            before = np.where(is_chosen, totals - (worth + lost_before), np.inf)
+            lowest = np.minimum.accumulate(before, axis=1).take(last_start, axis=1)
+            return (is_chosen & can_close & (totals - lowest >= lost_after - ROUNDING)).any(axis=1)
+
+        return makes_passage
+
     def _has_open_word(self) -> np.ndarray:
         counted = offsets_of(self.is_open)
         return counted[self.min_words :] > counted[: -self.min_words]
@@ -151,14 +199,23 @@ class Holders:
     """An index from shingles to their places in some numbered sequences."""
 
     def __init__(self, sequences: Sequence[np.ndarray]):
-        shingles, recurs = zip(*map(_first_occurrences, sequences), strict=True)
-        sizes = np.array(list(map(len, shingles)))
-        self.numbers, self.places = owners(offsets_of(sizes)), positions(0, sizes)
-        self.recurs = np.concatenate(recurs)
-        self.known, codes = np.unique(np.concatenate(shingles), return_inverse=True)
-        follows = (self.places > 0) & ~self.recurs & ~np.roll(self.recurs, 1)
-        self.starts = _Borders(codes, np.where(follows, np.roll(codes, 1), -1))
-        self.ends = _Borders(codes, np.roll(np.where(follows, codes, -1), -1))
+        shingles = np.concatenate(sequences)
+        numbers = owners(offsets_of(list(map(len, sequences))))
+        order = shingles.argsort()
+        bounds = run_offsets(shingles[order])
+        self.known, codes = shingles[order[bounds[:-1]]], owners(bounds)
+
+        # A sequence is entered with its distinct shingles, in the order that they come in.
+        order = np.sort((codes << 32) + order) & (2**32 - 1)
+        bounds = run_offsets(codes, numbers[order])
+        counts, coded = np.zeros((2, len(shingles)), np.int64)
+        counts[order[bounds[:-1]]], coded[order] = bounds[1:] - bounds[:-1], codes
+        firsts = counts.nonzero()[0]
+        self.numbers, self.recurs, codes = numbers[firsts], counts[firsts] > 1, coded[firsts]
+        self.places = positions(0, np.bincount(self.numbers))
+        follows = (self.places[1:] > 0) & ~(self.recurs[1:] | self.recurs[:-1])
+        self.starts = _Borders(codes, np.concatenate([[-1], np.where(follows, codes[:-1], -1)]))
+        self.ends = _Borders(codes, np.concatenate([np.where(follows, codes[1:], -1), [-1]]))
 
     def worth_comparing(self, own: Stretch, count: int) -> Iterator[int]:
         """Those of the first `count` sequences that could cover a word which is still open."""
@@ -174,13 +231,14 @@ class Holders:
         codes = np.searchsorted(self.known, shingles)
         codes[self.known.take(codes, mode="clip") != shingles] = -1
 
-        def in_order(entries: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            wanted = np.flatnonzero(self.numbers[entries] < count)
-            order = wanted[np.argsort(self.numbers[entries[wanted]] * len(codes) + places[wanted])]
-            return entries[order], places[order]
-
-        firsts, starts = in_order(*self.starts.find(codes, np.append(-1, codes[:-1])))
-        ends = in_order(*self.ends.find(codes, np.append(codes[1:], -1)))[1] + 1
+        padded = np.concatenate([[-1], codes, [-1]])
+        firsts, starts = self.starts.find(codes, padded[:-2])
+        lasts, ends = self.ends.find(codes, padded[2:])
+        n_entries = self.numbers.searchsorted(count)
+        opened, closed = (firsts < n_entries).nonzero()[0], (lasts < n_entries).nonzero()[0]
+        order = opened[((self.numbers[firsts[opened]] << 32) + starts[opened]).argsort()]
+        firsts, starts = firsts[order], starts[order]
+        ends = np.sort((self.numbers[lasts[closed]] << 32) + ends[closed] + 1) & (2**32 - 1)
         return Runs(self.numbers[firsts], starts, ends, self.places[firsts], self.recurs[firsts])
 
 
@@ -189,37 +247,39 @@ class _Borders:
 
     def __init__(self, codes: np.ndarray, neighbours: np.ndarray):
         pairs = (codes << 32) + neighbours + 1
-        self.entries = np.argsort(pairs)
-        self.pairs = pairs[self.entries]
+        self.entries = pairs.argsort()
+        pairs = pairs[self.entries]
+        self.by_code, self.by_pair = offsets_of(np.bincount(codes)), run_offsets(pairs)
+        self.pairs = pairs[self.by_pair[:-1]]
 
     def find(self, codes: np.ndarray, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The entries with one of some shingles but not its neighbour, and that shingle's place."""
-        places = np.flatnonzero(codes >= 0)
-        lowest, same = codes[places] << 32, neighbours[places] + 1
-        limits = lowest, lowest + same, lowest + same + (same > 0), lowest + 2**32
-        firsts, ends = np.searchsorted(self.pairs, np.column_stack(limits).reshape(-1, 2)).T
-        counts = ends - firsts
-        return self.entries[positions(firsts, counts)], places.repeat(2).repeat(counts)
+        places = (codes >= 0).nonzero()[0]
+        codes, neighbours = codes[places], neighbours[places]
+        pairs = (codes << 32) + neighbours + 1
+        at = self.pairs.searchsorted(pairs)
+        is_known = (self.pairs.take(at, mode="clip") == pairs) & (neighbours >= 0)
+        firsts = np.concatenate([self.by_code[codes], self.by_pair[at + is_known]])
+        counts = np.concatenate([self.by_pair[at], self.by_code[codes + 1]]) - firsts
+        return self.entries[positions(firsts, counts)], np.concatenate([places] * 2).repeat(counts)
 
 
 def _most_promising_first(own: Stretch, runs: Runs) -> Iterator[int]:
-    numbers, rows = np.unique(runs.holder, return_inverse=True)
+    bounds = run_offsets(runs.holder)
+    numbers, rows = runs.holder[bounds[:-1]], owners(bounds)
     is_shared, lengths = np.zeros((len(numbers), len(own.shingles)), bool), runs.end - runs.start
-    is_shared[rows.repeat(lengths), positions(runs.start, lengths)] = True
-    for row in own.promising(is_shared, lambda: np.isin(numbers, own.hopeful_runs(runs).holder)):
-        yield int(numbers[row])
+    is_shared.ravel()[positions(rows * len(own.shingles) + runs.start, lengths)] = True
 
+    def hopeful() -> np.ndarray:
+        return np.bincount(own.hopeful_runs(runs).holder, minlength=numbers[-1] + 1)[numbers] > 0
 
-def _first_occurrences(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles in the order that they come in, and whether each comes again."""
-    _, firsts, counts = np.unique(shingles, return_index=True, return_counts=True)
-    order = np.argsort(firsts)
-    return shingles[firsts[order]], counts[order] > 1
+    for row in own.promising(is_shared, hopeful):
+        yield int(numbers[row])
 
 
 def _highest_until(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """The running maximum within each of some ascending groups."""
-    lift = groups * np.ceil(np.ptp(values) + 1)
+    lift = groups * float(math.ceil(values.max() - values.min() + 1))
     return np.maximum.accumulate(values + lift) - lift
 
 

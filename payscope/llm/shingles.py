@@ -25,7 +25,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every run of `width` word hashes."""
     count = max(len(words) - width + 1, 0)
-    hashes = np.zeros(count, np.uint64)
+    words, hashes = words.astype(np.uint64, copy=False), np.zeros(count, np.uint64)
     for place in range(width):
         hashes += words[place : place + count]
         hashes *= _SPREAD
@@ -51,6 +51,15 @@ def sorted_set(hashes: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
+def previous_places(hashes: np.ndarray) -> np.ndarray:
+    """For each hash, the last place before it that holds the same one, or -1."""
+    order = hashes.argsort(kind="stable")
+    ordered, previous = hashes[order], np.full(len(hashes), -1)
+    again = (ordered[1:] == ordered[:-1]).nonzero()[0]
+    previous[order[again + 1]] = order[again]
+    return previous
+
+
 def permutations(count: int, seed: int) -> np.ndarray:
     """Odd factors. Multiplying by one of them permutes the 32-bit numbers."""
     factors = [xxhash.xxh32_intdigest(f"{seed}:{number}".encode()) | 1 for number in range(count)]

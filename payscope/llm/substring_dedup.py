@@ -15,22 +15,41 @@ import math
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema, to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from payscope.llm.batches import binary_column, flat_bytes, map_texts, offsets_of, owners, positions
+from payscope.llm.batches import (
+    binary_column,
+    flat_bytes,
+    flat_fields,
+    map_texts,
+    offsets_of,
+    owners,
+    positions,
+    run_offsets,
+    text_slices,
+)
 from payscope.llm.compact_windows import alike_stretches, compact_windows
 from payscope.llm.documents import WORD, boxed, document_id, unboxed
 from payscope.llm.intervals import merge_overlaps, uncovered, united
 from payscope.llm.ordering import Ranges
-from payscope.llm.partners import Holders, Stretch
-from payscope.llm.shingles import permutations, run_hashes, shingle_hashes, word_hashes
-from payscope.operators.joins import hot_keys, is_hot, join_stored
+from payscope.llm.partners import Holders, Stretch, dense_ranges
+from payscope.llm.records import map_buckets, recurring
+from payscope.llm.shingles import (
+    permutations,
+    previous_places,
+    run_hashes,
+    shingle_hashes,
+    word_hashes,
+)
+from payscope.operators.joins import hot_in_sample, hot_keys, is_hot, join_stored, sample_share
 from payscope.runtime import (
     Store,
     collect_bounded,
@@ -49,6 +68,9 @@ STRETCHES_PER_BLOCK = 512
 # Blocks take far longer than their size suggests, so a task gets about this many of their pairs.
 PAIRS_PER_TASK = 2**16
 
+# Spans are narrowed this many bytes of word hashes at a time, as each word needs many numbers.
+_SPAN_BYTES = 2**18
+
 # The low bits of a window's key say which hash function it is from.
 _MOST_HASHES = 16
 
@@ -167,14 +189,31 @@ def _with_source(windows: DataFrame, with_firsts: bool = False) -> DataFrame:
         following = F.lead("range").over(Window.partitionBy("key").orderBy("range"))
         lent = lasts.select("key", "last.*", following.alias("range")).dropna()
         ranged = ranged.unionByName(lent)
-    holders = Window.partitionBy("key", "range").orderBy("doc_id")
-    source = F.max(window).over(holders.rangeBetween(Window.unboundedPreceding, -1))
-    everyone = holders.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    linked = ranged.withColumns({"source": source, "last_id": F.max("doc_id").over(everyone)})
-    is_wanted = F.col("source").isNotNull()
-    if with_firsts:
-        is_wanted |= (F.col("doc_id") < F.col("last_id")) | is_hot(["key"], hot)
-    return linked.where(is_wanted).drop("last_id")
+    names, fields = ranged.columns, windows.drop("key").columns
+    schema = ranged.withColumn("source", window).schema.toNullable()
+    flagged = ranged.withColumn("is_hot", is_hot(["key"], hot))
+    kinds = [to_arrow_type(field.dataType).to_pandas_dtype() for field in flagged.schema]
+    layout = np.dtype({"names": flagged.columns, "formats": kinds})
+
+    def listing(rows: pa.RecordBatch) -> list[np.ndarray]:
+        return [column.to_numpy(zero_copy_only=False) for column in rows.columns]
+
+    def link(rows: np.ndarray) -> list:
+        may_link = rows["is_hot"].copy()
+        may_link[recurring(rows["key"].copy())] = True
+        rows = rows.compress(may_link)
+        rows = rows.take(np.lexsort([rows[name] for name in reversed(["key", "range", *fields])]))
+        groups = run_offsets(rows["key"], rows["range"])
+        holders = run_offsets(rows["key"], rows["range"], rows["doc_id"])
+        group, holder = owners(groups), owners(holders)
+        is_first = holders[holder] == groups[group]
+        is_last = holders[holder + 1] == groups[group + 1]
+        wanted = (~is_first | with_firsts & (~is_last | rows["is_hot"])).nonzero()[0]
+        source = [rows[name][holders[holder[wanted]] - 1] for name in fields]
+        sources = pa.StructArray.from_arrays(source, fields, mask=pa.array(is_first[wanted]))
+        return [*(rows[name][wanted] for name in names), sources]
+
+    return map_buckets(flagged, listing, layout, ["key", "range"], windows.count(), link, schema)
 
 
 def _extent(rule: PassageRule, window: str = "", side: str = "") -> list[str]:
@@ -248,14 +287,10 @@ def _verified(candidates: DataFrame, rule: PassageRule) -> DataFrame:
     places = [(name, pa.int32()) for name in ("start", "end", "source_start", "source_end")]
     layout = pa.list_(pa.struct([*places, ("similarity", pa.float64())]))
 
-    def shingles_of(column: pa.Array) -> Iterator[np.ndarray]:
-        for words in column.to_numpy(zero_copy_only=False):
-            yield run_hashes(np.frombuffer(words, np.uint32), rule.shingle_words)
-
     @F.arrow_udf(from_arrow_type(layout))
     def compare(own: pa.Array, source: pa.Array) -> pa.Array:
         limits = rule.width, rule.threshold
-        pairs = zip(shingles_of(own), shingles_of(source), strict=True)
+        pairs = zip(_shingle_lists(own, rule), _shingle_lists(source, rule), strict=True)
         return pa.array([list(alike_stretches(*pair, *limits)) for pair in pairs], layout)
 
     found = candidates.select("own", "source", F.inline(compare("own.words", "source.words")))
@@ -294,8 +329,18 @@ def _spelled_out(spans: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     return spelled.withColumn("span", F.monotonically_increasing_id())
 
 
-def _shingles(words: bytes, rule: PassageRule) -> np.ndarray:
-    return run_hashes(np.frombuffer(words, np.uint32), rule.shingle_words)
+def _shingles(words: pa.Array, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of a column of word hashes, with offsets."""
+    data, offsets = flat_bytes(words)
+    counts = np.maximum(np.diff(offsets // 4) - rule.shingle_words + 1, 0)
+    runs = run_hashes(data.view(np.uint32), rule.shingle_words)
+    return runs[positions(offsets[:-1] // 4, counts)].view(np.int64), offsets_of(counts)
+
+
+def _shingle_lists(words: pa.Array, rule: PassageRule) -> list[np.ndarray]:
+    data, offsets = flat_bytes(words)
+    runs, tail = run_hashes(data.view(np.uint32), rule.shingle_words), rule.shingle_words - 1
+    return [runs[start : max(end - tail, 0)] for start, end in pairwise((offsets // 4).tolist())]
 
 
 def _shared_shingles(spans: DataFrame, rule: PassageRule) -> tuple[DataFrame, np.ndarray]:
@@ -307,35 +352,59 @@ def _shared_shingles(spans: DataFrame, rule: PassageRule) -> tuple[DataFrame, np
     Very common shingles get no rows. They come as an array of their keys in order, their circles,
     their numbers of holders and their first holders, for each task to look up.
     """
+    spans, share = spans.select("doc_id", "span", "words"), sample_share()
+    layout = np.dtype(
+        [("key", "i8"), ("doc_id", "i8"), ("id_hash", "i4"), ("span", "i8"), ("place", "i4")]
+    )
+
+    def sample_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            keys, _ = _shingles(rows["words"], rule)
+            generator = np.random.default_rng(rows["span"][:1].to_pylist())
+            yield pa.record_batch({"key": keys[generator.random(len(keys)) < share]})
+
+    hot = np.array(list(hot_in_sample(spans.mapInArrow(sample_keys, "key long"))), np.int64)
+
+    def listing(rows: pa.RecordBatch, of_hot_keys: bool = False) -> list[np.ndarray]:
+        keys, offsets = _shingles(rows["words"], rule)
+        is_common = pc.is_in(keys, pa.array(hot)).to_numpy(zero_copy_only=False)
+        wanted = np.flatnonzero(is_common == of_hot_keys)
+        span = owners(offsets)[wanted]
+        labels = (rows[name].to_numpy()[span] for name in ("doc_id", "id_hash", "span"))
+        return [keys[wanted], *labels, wanted - offsets[span]]
 
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_hot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            data, offsets = flat_bytes(rows["words"])
-            counts = np.maximum(np.diff(offsets // 4) - rule.shingle_words + 1, 0)
-            keys = _shingles(data.tobytes(), rule)[positions(offsets[:-1] // 4, counts)]
-            listed = rows.select(["doc_id", "span"]).take(owners(offsets_of(counts)))
-            listed = listed.append_column("key", pa.array(keys.view(np.int64)))
-            yield listed.append_column("place", pa.array(positions(0, counts), pa.int32()))
-
-    schema = "doc_id long, span long, key long, place int"
-    shingles = spans.select("doc_id", "span", "words").mapInArrow(list_shingles, schema)
-    totals = {
-        "first": F.min("doc_id"),
-        "last": F.max("doc_id"),
-        "holders": F.count("*"),
-        "id_sum": F.sum(F.hash("doc_id")),
-    }
-    hot, of_key = hot_keys(shingles, ["key"]), Window.partitionBy("key")
-    counted = shingles.where(~is_hot(["key"], hot))
-    counted = counted.withColumns({name: total.over(of_key) for name, total in totals.items()})
+            yield pa.record_batch(listing(rows, of_hot_keys=True)[:3], list(layout.names[:3]))
+
+    def count_holders(rows: np.ndarray) -> list:
+        rows = rows.take(recurring(rows["key"].copy()))
+        offsets, ids = run_offsets(rows["key"]), rows["doc_id"]
+        first, last = (end.reduceat(ids, offsets[:-1]) for end in (np.minimum, np.maximum))
+        id_sum, key = np.diff(offsets_of(rows["id_hash"])[offsets]), owners(offsets)
+        shared = np.flatnonzero((first < last)[key])
+        totals = (total[key[shared]] for total in (first, np.diff(offsets), id_sum))
+        return [*(rows[name][shared] for name in ("doc_id", "span", "place")), *totals]
+
+    hashed = spans.withColumn("id_hash", F.hash("doc_id"))
+    n_words = (spans.agg(F.sum(F.length("words"))).first()[0] or 0) // 4
+    schema = StructType.fromDDL(
+        "doc_id long, span long, place int, first long, holders long, id_sum long"
+    )
+    counted = map_buckets(hashed, listing, layout, ["key"], n_words, count_holders, schema)
     circle = "shiftleft(bigint(hash(first)), 32) | (xxhash64(id_sum, holders) & 4294967295)"
-    shared = counted.where("first < last").selectExpr(
+    shared = counted.selectExpr(
         "span", "place", f"{circle} AS circle", "holders", "doc_id > first AS is_repeat"
     )
-    by_key = shingles.where(is_hot(["key"], hot)).groupBy("key")
-    summed = by_key.agg(*(total.alias(name) for name, total in totals.items()))
+    by_key = hashed.mapInArrow(list_hot, "key long, doc_id long, id_hash int").groupBy("key")
+    summed = by_key.agg(
+        F.min("doc_id").alias("first"),
+        F.max("doc_id").alias("last"),
+        F.count("*").alias("holders"),
+        F.sum("id_hash").alias("id_sum"),
+    )
     summed = summed.where("first < last").selectExpr("key", circle, "holders", "first")
-    common = sorted(collect_bounded(summed, len(hot), "very common shingles"))
+    common = sorted(collect_bounded(summed, len(hot), "very common shingles")) if len(hot) else []
     return shared, np.array(common, np.int64).reshape(-1, 4).T.copy()
 
 
@@ -346,59 +415,97 @@ def _dense_parts(
 
     The former list the `circles` to look in, the latter all theirs, with a first and last place.
     """
-    places = pa.struct({"circle": pa.int64(), "first": pa.int32(), "last": pa.int32()})
-    fields = {"is_own": pa.bool_(), "start": pa.int32(), "words": pa.binary()}
-    fields |= {"is_open": pa.binary(), "recurring": pa.int32(), "circles": pa.list_(places)}
-    layout, shortest = pa.list_(pa.struct(fields)), math.ceil(rule.threshold * rule.width)
+    schema = StructType.fromDDL(
+        "doc_id long, text_hash long, is_own boolean, start int, words binary, is_open binary, "
+        "recurring int, circles array<struct<circle long, first int, last int>>"
+    )
+    layout = to_arrow_schema(schema)
     shared, common = _shared_shingles(spans, rule)
 
-    def parts_of(
-        doc_id: int, start: int, words: bytes, covers: list | None, known: pa.Scalar
-    ) -> Iterator[tuple]:
-        shingles, is_open = _shingles(words, rule), np.ones(len(words) // 4, bool)
-        circles, holders, is_repeat = columns = np.zeros((3, len(shingles)), np.int64)
-        if known.is_valid:
-            where, *values = (column.to_numpy() for column in known.values.flatten())
-            columns[:, where] = values
-        if common.size:
-            keys = shingles.view(np.int64)
-            nearest = common.take(np.searchsorted(common[0], keys), axis=1, mode="clip")
-            nearest[3] = nearest[3] < doc_id
-            np.copyto(columns, nearest[1:], where=nearest[0] == keys)
-        if not len(held := np.flatnonzero(holders)) or held[-1] - held[0] + 1 < shortest:
-            return
-        source = Stretch(shingles, is_open, shortest, rule.threshold)
-        for at, part in source.open_parts(holders > 0):
-            held = np.flatnonzero(holders[at : at + len(part.shingles)])
-            names, firsts = np.unique(circles[at + held] >> 32, return_index=True)
-            lasts = np.unique(circles[at + held[::-1]] >> 32, return_index=True)[1]
-            listed = np.column_stack([names, held[firsts], held[::-1][lasts]]).tolist()
-            inner, recurring = words[4 * at : 4 * (at + len(part.is_open))], (~part.is_first).sum()
-            yield False, start + at, inner, None, int(recurring), list(map(tuple, listed))
-        for first, last in map(dict.values, covers or ()):
-            is_open[max(first - start, 0) : max(last - start, 0)] = False
-        if not (is_open.any() and is_repeat.any()):
-            return
-        own, earlier = Stretch(shingles, is_open, rule.width, rule.threshold), holders * is_repeat
-        for at, part in own.open_parts(earlier > 0):
-            within = slice(at, at + len(part.shingles))
-            needed = part.needed_circles(circles[within], earlier[within])
-            inner = words[4 * at : 4 * (at + len(part.is_open))]
-            listed = [(circle, None, None) for circle in {circle >> 32 for circle in needed}]
-            yield True, start + at, inner, part.is_open.tobytes(), None, listed
-
-    @F.arrow_udf(from_arrow_type(layout))
-    def narrow(spans: pa.Array, known: pa.Array) -> pa.Array:
-        rows = zip(*(column.to_pylist() for column in spans.flatten()), known, strict=True)
-        return pa.array([list(parts_of(*row)) for row in rows], layout)
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch["words"], _SPAN_BYTES):
+                marked = _MarkedSpans(batch[rows], common, rule)
+                yield pa.record_batch(marked.source_parts(), schema=layout)
+                yield pa.record_batch(marked.own_parts(), schema=layout)
 
     identity, cover = ["doc_id", "text_hash"], F.struct("start", "end")
     covers = store(passages.groupBy(identity).agg(F.collect_set(cover).alias("covers")))
     shingle = F.struct("place", "circle", "holders", F.col("is_repeat").cast("int").alias("repeat"))
     known = shared.repartition("span").groupBy("span").agg(F.collect_list(shingle).alias("known"))
     rows = join_stored(spans, covers, identity, "left").join(known.hint("merge"), "span", "left")
-    span = F.struct("doc_id", "start", "words", "covers")
-    return rows.select(*identity, F.inline(narrow(span, "known")))
+    return rows.select(*identity, "start", "words", "covers", "known").mapInArrow(narrow, schema)
+
+
+class _MarkedSpans:
+    """Some spans laid end to end, with the circle and the number of holders of every shingle."""
+
+    def __init__(self, rows: pa.RecordBatch, common: np.ndarray, rule: PassageRule):
+        self.rows, self.rule = rows, rule
+        data, offsets = flat_bytes(rows["words"])
+        self.words, self.word_offsets = data.view(np.uint32), offsets // 4
+        self.shingles, self.offsets = _shingles(rows["words"], rule)
+        self.span, self.previous = owners(self.offsets), previous_places(self.shingles)
+        self.is_first = self.previous < self.offsets[self.span]
+        self.circles, self.holders, self.is_repeat = marks = np.zeros((3, len(self.span)), np.int64)
+        span, place, *values = flat_fields(rows["known"])
+        marks[:, self.offsets[span] + place] = values
+        entry = pc.index_in(self.shingles, pa.array(common[0])).fill_null(-1).to_numpy()
+        places = np.flatnonzero(entry >= 0)
+        _, circles, holders, first = common[:, entry[places]]
+        marks[:, places] = circles, holders, first < rows["doc_id"].to_numpy()[self.span[places]]
+
+    def source_parts(self) -> list:
+        shortest = math.ceil(self.rule.threshold * self.rule.width)
+        starts, ends = self._dense(self.holders > 0, shortest)
+        places, part = positions(starts, ends - starts), owners(offsets_of(ends - starts))
+        again = np.bincount(part[self.previous[places] >= starts[part]], minlength=len(starts))
+        held = np.flatnonzero(self.holders[places])
+        places, part, names = places[held], part[held], self.circles[places[held]] >> 32
+        order = ((part << 32) + names).argsort(kind="stable")
+        bounds, within = run_offsets(part[order], names[order]), places - starts[part]
+        firsts, lasts = order[bounds[:-1]], order[bounds[1:] - 1]
+        listed = names[firsts], within[firsts], within[lasts]
+        circles = pa.ListArray.from_arrays(
+            offsets_of(np.bincount(part[firsts], minlength=len(starts))),
+            pa.StructArray.from_arrays(listed, ["circle", "first", "last"]),
+        )
+        return [*self._cut(starts, ends, is_own=False), pa.nulls(len(starts)), again, circles]
+
+    def own_parts(self) -> list:
+        rule, earlier, is_open = self.rule, self.holders * self.is_repeat, self._open_words()
+        starts, ends = self._dense(earlier > 0, rule.width)
+        firsts, lasts = self._word_ranges(starts, ends)
+        n_open, flags, circles = offsets_of(is_open), [], []
+        parts = np.column_stack([starts, ends, firsts, lasts])[n_open[lasts] > n_open[firsts]]
+        for start, end, first, last in parts.tolist():
+            own = Stretch(self.shingles[start:end], is_open[first:last], rule.width, rule.threshold)
+            needed = own.needed_circles(self.circles[start:end], earlier[start:end])
+            flags.append(own.is_open.tobytes())
+            circles.append([(name, None, None) for name in {circle >> 32 for circle in needed}])
+        return [*self._cut(*parts.T[:2], is_own=True), flags, pa.nulls(len(parts)), circles]
+
+    def _dense(self, is_shared: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        return dense_ranges(is_shared, self.is_first, self.offsets, width, self.rule.threshold)
+
+    def _open_words(self) -> np.ndarray:
+        span, *covers = flat_fields(self.rows["covers"])
+        first, last = self.word_offsets[span], self.word_offsets[span + 1]
+        covers = np.clip(covers + (first - self.rows["start"].to_numpy()[span]), first, last)
+        begun, ended = (np.bincount(side, minlength=len(self.words) + 1) for side in covers)
+        return np.cumsum(begun - ended)[:-1] == 0
+
+    def _word_ranges(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        shift = (self.word_offsets - self.offsets)[self.span[starts]]
+        return starts + shift, ends + shift + self.rule.shingle_words - 1
+
+    def _cut(self, starts: np.ndarray, ends: np.ndarray, is_own: bool) -> list:
+        """The identity of the text, `is_own`, the `start` and the `words` of ranges of shingles."""
+        span, (firsts, lasts) = self.span[starts], self._word_ranges(starts, ends)
+        identity = (self.rows[name].take(span) for name in ("doc_id", "text_hash"))
+        start = self.rows["start"].to_numpy()[span] + starts - self.offsets[span]
+        words, offsets = self.words[positions(firsts, lasts - firsts)], offsets_of(lasts - firsts)
+        return [*identity, np.full(len(span), is_own), start, binary_column(words, offsets)]
 
 
 def _blocks(parts: DataFrame, rule: PassageRule, store: Store) -> DataFrame:
@@ -461,15 +568,19 @@ def _further_passages(blocks: DataFrame, rule: PassageRule) -> DataFrame:
     layout, tail = to_arrow_type(ArrayType(schema)), rule.shingle_words - 1
     limits = rule.width, rule.threshold
 
-    def search_block(owns: list[dict], sources: list[dict]) -> Iterator[tuple]:
-        others = [_shingles(source["words"], rule) for source in sources]
-        holders, ids = Holders(others), [source["doc_id"] for source in sources]
-        for doc_id, text_hash, at, words, is_open in map(dict.values, owns):
-            is_open = np.frombuffer(is_open, bool)
-            own = Stretch(_shingles(words, rule), is_open, rule.width, rule.threshold)
+    def search_block(owns: pa.Array, sources: pa.Array) -> Iterator[tuple]:
+        own_ids, ids = owns.field("doc_id").to_pylist(), sources.field("doc_id").to_pylist()
+        if not own_ids or not (n_earlier := bisect_left(ids, max(own_ids))):
+            return
+        others = _shingle_lists(sources.field("words")[:n_earlier], rule)
+        holders, starts = Holders(others), sources.field("start").to_pylist()
+        labels = (owns.field(name).to_pylist() for name in ("text_hash", "start", "is_open"))
+        mine = zip(own_ids, *labels, _shingle_lists(owns.field("words"), rule), strict=True)
+        for doc_id, text_hash, at, is_open, shingles in mine:
+            own = Stretch(shingles, np.frombuffer(is_open, bool), *limits)
             for number in holders.worth_comparing(own, bisect_left(ids, doc_id)):
                 alike = alike_stretches(own.shingles, others[number], *limits, own.is_open)
-                there = sources[number]["start"]
+                there = starts[number]
                 for start, end, first, last, similarity in alike:
                     if own.is_open[start : end + tail].any():
                         own.is_open[start : end + tail] = False
@@ -478,8 +589,8 @@ def _further_passages(blocks: DataFrame, rule: PassageRule) -> DataFrame:
 
     @F.arrow_udf(ArrayType(schema))
     def search(owns: pa.Array, sources: pa.Array) -> pa.Array:
-        pairs = ((mine.as_py(), theirs.as_py()) for mine, theirs in zip(owns, sources, strict=True))
-        return pa.array([list(search_block(*pair)) if all(pair) else [] for pair in pairs], layout)
+        pairs = ((mine.values, theirs.values) for mine, theirs in zip(owns, sources, strict=True))
+        return pa.array([list(search_block(*pair)) for pair in pairs], layout)
 
     # Several blocks can find the same passage, each with a source of its own.
     found = blocks.select(F.inline(search("owns", "sources")))

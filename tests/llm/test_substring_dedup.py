@@ -7,10 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from payscope import runtime
-from payscope.llm import queries, substring_dedup
+from payscope.llm import queries, records, substring_dedup
 from payscope.llm.batches import offsets_of
 from payscope.llm.compact_windows import alike_stretches, compact_windows
-from payscope.llm.partners import Holders, Stretch
+from payscope.llm.partners import Holders, Stretch, dense_ranges
 from payscope.llm.shingles import run_hashes
 from payscope.llm.substring_dedup import drop_repeated_passages, repeated_passages, trim_passages
 from payscope.runtime import local_table
@@ -159,6 +159,60 @@ def test_very_common_shingles_get_one_entry_instead_of_a_row_per_holder(spark, w
     assert shared.isEmpty() and common[2:].T.tolist() == [[60, 5]] * 46
 
 
+def _starts_of_dense_runs(is_shared, is_first, width):
+    gains = offsets_of(np.where(is_shared, 1, -4 * is_first))
+    return {
+        start
+        for first in np.flatnonzero(is_shared)
+        for last in np.flatnonzero(is_shared)
+        if gains[last + 1] >= gains[first]
+        for start in range(first, last - width + 2)
+    }
+
+
+def test_many_spans_are_narrowed_at_once_as_each_would_be_alone():
+    rng = np.random.default_rng(0)
+    offsets = offsets_of(rng.integers(0, 40, 200))
+    is_shared, is_first = rng.random((2, offsets[-1])) < 0.75
+    starts, ends = dense_ranges(is_shared, is_first, offsets, 8, 0.8)
+    assert [at for start, end in zip(starts, ends) for at in range(start, end - 7)] == [
+        start + at
+        for start, end in pairwise(offsets)
+        for at in sorted(_starts_of_dense_runs(is_shared[start:end], is_first[start:end], 8))
+    ]
+
+
+def test_the_largest_circles_are_passed_over_while_they_make_no_passage():
+    rng = np.random.default_rng(0)
+    for _ in range(40):
+        circles = rng.integers(0, 50, 40).repeat(rng.integers(1, 4, 40))
+        own = Stretch(rng.integers(0, 99, len(circles)), rng.random(len(circles) + 4) < 0.1, 8, 0.8)
+        holders, needed, passed_over = circles // 5, [], []
+        for circle in sorted(set(circles[holders > 0]), reverse=True):
+            tried = np.isin(circles, [*passed_over, circle])
+            starts = _starts_of_dense_runs(tried, own.is_first, 8)
+            covers_a_word = any(own.is_open[start : start + 12].any() for start in starts)
+            (needed if covers_a_word else passed_over).append(circle)
+        assert own.needed_circles(circles, holders) == needed
+
+
+def test_records_meet_in_buckets_whose_number_follows_theirs(spark, monkeypatch):
+    monkeypatch.setattr(records, "RECORDS_PER_BUCKET", 100)
+    rows = spark.range(20_000).selectExpr("xxhash64(id % 5000) AS key")
+    schema = rows.selectExpr("key AS records", "key AS keys").schema
+    buckets = records.map_buckets(
+        rows,
+        lambda batch: [batch["key"].to_numpy()],
+        np.dtype([("key", "i8")]),
+        ["key"],
+        20_000,
+        lambda bucket: [[len(bucket)], [len(set(bucket["key"]))]],
+        schema,
+    )
+    sizes, keys = np.array(rows_of(buckets)).T
+    assert (sizes.sum(), keys.sum()) == (20_000, 5_000) and sizes.max() < 200
+
+
 def test_the_number_of_hashes_follows_from_the_miss_chance():
     rule = substring_dedup.PassageRule
     rules = rule(), rule(miss_chance=1e-7), rule(threshold=0.5), rule(threshold=1)
