@@ -1,5 +1,7 @@
 """Forests and boosting, against trees that are grown on the rows themselves."""
 
+import gc
+import weakref
 from dataclasses import replace
 
 import numpy as np
@@ -171,6 +173,25 @@ def test_a_stage_predicts_like_the_first_trees_of_a_forest_of_its_depth(grid_row
         assert row.predictions == pytest.approx(expected)
 
 
+def test_a_forest_that_is_only_tried_lets_each_part_go(grid_rows, monkeypatch):
+    monkeypatch.setattr(forests, "ROWS_WORTH_SUMMING", 100)
+    monkeypatch.setattr(forests, "TREES_PER_PART", 2)
+    stages = [Stage(5, 2), Stage(3, 1)]
+    expected = predict_stages(fit_forest(grid_rows, SPACE, Forest(5, 2, 7)), grid_rows, stages)
+    as_one, alive, counts = forests._as_one, weakref.WeakSet(), []
+
+    def watched_part(trees):
+        alive.add(part := as_one(trees))
+        gc.collect()
+        counts.append(len(alive))
+        return part
+
+    monkeypatch.setattr(forests, "_as_one", watched_part)
+    tried = forests.try_stages(grid_rows, grid_rows, SPACE, stages, seed=7)
+    assert sorted(map(repr, tried.collect())) == sorted(map(repr, expected.collect()))
+    assert len(counts) == 3 and max(counts) <= 2
+
+
 def _cross_validated(grid, fit, *settings):
     x, folds, y = SPACE.expand(grid[0]), grid[1], grid[2]
     sides = [(folds != fold, folds == fold) for fold in range(3)]
