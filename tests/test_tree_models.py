@@ -1,6 +1,7 @@
 """Forests and boosting, against trees that are grown on the rows themselves."""
 
 import gc
+import threading
 import weakref
 from dataclasses import replace
 
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from payscope.models import boosting, ensemble, resampling
+from payscope.models import boosting, ensemble, resampling, tuning
 from payscope.models import forest as forests
 from payscope.models.boosting import cell_sums, fit_boosting
 from payscope.models.forest import Stage, fit_forest, predict_stages
@@ -210,6 +211,18 @@ def test_the_boosting_search_equals_one_fit_per_candidate_and_fold(grid, grid_ro
     assert search.best == candidates[np.argmin(expected)]
 
 
+def test_the_folds_of_large_forests_are_not_held_at_the_same_time(grid_rows, monkeypatch):
+    threads = set()
+
+    def perfect_trial(train, rows, *_):
+        threads.add(threading.get_ident())
+        return rows.withColumn("predictions", F.array("log_salary"))
+
+    monkeypatch.setattr(tuning, "try_stages", perfect_trial)
+    assert search_forests(grid_rows, SPACE, [Forest(200, None)]).errors == [0]
+    assert len(threads) == 1
+
+
 def test_the_forest_search_is_close_to_one_fit_per_candidate_and_fold(grid, grid_rows):
     candidates = ForestGrid(max_depth=(1, 3, None), n_trees=(30,)).candidates(seed=1)
     expected = [_cross_validated(grid, brute_force.forest, 30, own.depth) for own in candidates]
