@@ -363,7 +363,7 @@ def _shared_shingles(spans: DataFrame, rule: PassageRule) -> tuple[DataFrame, np
             generator = np.random.default_rng(rows["span"][:1].to_pylist())
             yield pa.record_batch({"key": keys[generator.random(len(keys)) < share]})
 
-    hot = np.array(list(hot_in_sample(spans.mapInArrow(sample_keys, "key long"))), np.int64)
+    hot = np.array(sorted(hot_in_sample(spans.mapInArrow(sample_keys, "key long"))), np.int64)
 
     def listing(rows: pa.RecordBatch, of_hot_keys: bool = False) -> list[np.ndarray]:
         keys, offsets = _shingles(rows["words"], rule)
@@ -373,9 +373,19 @@ def _shared_shingles(spans: DataFrame, rule: PassageRule) -> tuple[DataFrame, np
         labels = (rows[name].to_numpy()[span] for name in ("doc_id", "id_hash", "span"))
         return [keys[wanted], *labels, wanted - offsets[span]]
 
-    def list_hot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_hot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each very common shingle of a task, however many holders it has there."""
+        holders, id_sum = np.zeros((2, len(hot)), np.int64)
+        first, last = np.full(len(hot), 2**63 - 1), np.full(len(hot), -(2**63))
         for rows in batches:
-            yield pa.record_batch(listing(rows, of_hot_keys=True)[:3], list(layout.names[:3]))
+            keys, ids, id_hashes, *_ = listing(rows, of_hot_keys=True)
+            entry = hot.searchsorted(keys)
+            np.minimum.at(first, entry, ids)
+            np.maximum.at(last, entry, ids)
+            np.add.at(holders, entry, 1)
+            np.add.at(id_sum, entry, id_hashes.astype(np.int64))
+        totals = {"key": hot, "first": first, "last": last, "holders": holders, "id_sum": id_sum}
+        yield pa.record_batch({name: total[holders > 0] for name, total in totals.items()})
 
     def count_holders(rows: np.ndarray) -> list:
         rows = rows.take(recurring(rows["key"].copy()))
@@ -396,12 +406,13 @@ def _shared_shingles(spans: DataFrame, rule: PassageRule) -> tuple[DataFrame, np
     shared = counted.selectExpr(
         "span", "place", f"{circle} AS circle", "holders", "doc_id > first AS is_repeat"
     )
-    by_key = hashed.mapInArrow(list_hot, "key long, doc_id long, id_hash int").groupBy("key")
+    tally = "key long, first long, last long, holders long, id_sum long"
+    by_key = hashed.mapInArrow(count_hot, tally).groupBy("key")
     summed = by_key.agg(
-        F.min("doc_id").alias("first"),
-        F.max("doc_id").alias("last"),
-        F.count("*").alias("holders"),
-        F.sum("id_hash").alias("id_sum"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.sum("holders").alias("holders"),
+        F.sum("id_sum").alias("id_sum"),
     )
     summed = summed.where("first < last").selectExpr("key", circle, "holders", "first")
     common = sorted(collect_bounded(summed, len(hot), "very common shingles")) if len(hot) else []

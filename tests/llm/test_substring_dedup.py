@@ -13,6 +13,7 @@ from payscope.llm.compact_windows import alike_stretches, compact_windows
 from payscope.llm.partners import Holders, Stretch, dense_ranges
 from payscope.llm.shingles import run_hashes
 from payscope.llm.substring_dedup import drop_repeated_passages, repeated_passages, trim_passages
+from payscope.operators import joins
 from payscope.runtime import local_table
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm import corpora
@@ -159,6 +160,22 @@ def test_very_common_shingles_get_one_entry_instead_of_a_row_per_holder(spark, w
     assert shared.isEmpty() and common[2:].T.tolist() == [[60, 5]] * 46
 
 
+def test_the_holders_of_very_common_shingles_are_counted_within_each_task(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1_000)
+    words = f"X'{np.arange(50, dtype=np.uint32).tobytes().hex()}' AS words"
+    spans = spark.range(-7, 2_993, 1, 3).selectExpr("id AS doc_id", "id + 7 AS span", words)
+    map_in_arrow, steps = type(spans).mapInArrow, []
+
+    def watched_step(*arguments):
+        steps.append(map_in_arrow(*arguments))
+        return steps[-1]
+
+    monkeypatch.setattr(type(spans), "mapInArrow", watched_step)
+    _, common = substring_dedup._shared_shingles(spans, substring_dedup.PassageRule())
+    assert common[2:].T.tolist() == [[3_000, -7]] * 46 and len(set(common[1])) == 1
+    assert steps[-1].count() == 3 * 46
+
+
 def _starts_of_dense_runs(is_shared, is_first, width):
     gains = offsets_of(np.where(is_shared, 1, -4 * is_first))
     return {
