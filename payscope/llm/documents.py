@@ -13,6 +13,7 @@ from payscope.sources.tables import table_path
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]"
 
 _SMALL_TABLE_BYTES = 256 * 2**20
 

@@ -37,7 +37,7 @@ from payscope.llm.batches import (
     text_slices,
 )
 from payscope.llm.compact_windows import alike_stretches, compact_windows
-from payscope.llm.documents import WORD, boxed, document_id, unboxed
+from payscope.llm.documents import SPACE, WORD, boxed, document_id, unboxed
 from payscope.llm.intervals import merge_overlaps, uncovered, united
 from payscope.llm.ordering import Ranges
 from payscope.llm.partners import Holders, Stretch, dense_ranges
@@ -617,36 +617,49 @@ def _not_within(passages: DataFrame, longer: DataFrame) -> DataFrame:
 
 
 def _trim(documents: DataFrame, rule: PassageRule) -> DataFrame:
-    """The boxed documents with their repeats cut out. Only texts that have one go to Python."""
+    """The boxed documents with their repeats cut out, one row at a time.
+
+    The cut is an expression, as Spark holds every row in memory that waits for a Python function.
+    """
     identity = ["doc_id", "text_hash"]
     listed = F.sort_array(F.collect_set(F.struct(*_PASSAGE))).alias("passages")
     repeats = stage(repeated_passages(documents, rule).groupBy(identity).agg(listed))
     rows = boxed(documents, document_id(), F.xxhash64("text").alias("text_hash"))
-
-    @F.arrow_udf("text string, removed_words long")
-    def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-        spans = zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist(), strict=True)
-        trimmed = [_cut_words(text, *span) if text else (None, 0) for text, *span in spans]
-        return pa.array(trimmed, pa.struct({"text": pa.string(), "removed_words": pa.int64()}))
-
-    affected = F.when(F.col("passages").isNotNull(), F.col("document.text"))
-    trimmed = cut.asNondeterministic()(affected, "passages.start", "passages.end")
-    rows = join_stored(rows, repeats, identity, "left").withColumn("trimmed", trimmed)
-    text = F.coalesce("trimmed.text", "document.text")
+    text, passages = F.col("document.text"), F.col("passages")
+    whole = F.struct(text.alias("text"), F.lit(0).cast("long").alias("removed_words"))
+    trimmed = F.when(passages.isNull(), whole).otherwise(_cut_words(text, passages))
+    # Unpacked by a generator, so that a filter on the result does not cut each text again.
+    rows = join_stored(rows, repeats, identity, "left").select("*", F.inline(F.array(trimmed)))
     return rows.select(
         "doc_id",
-        F.col("document").withField("text", text).alias("document"),
-        "trimmed.removed_words",
+        F.col("document").withField("text", F.col("text")).alias("document"),
+        "removed_words",
         F.coalesce("passages", F.array()).alias("passages"),
     )
 
 
-def _cut_words(text: str, starts: list[int], ends: list[int]) -> tuple[str, int]:
-    """A text without the words in some ranges, and how many those were."""
-    data = np.frombuffer(text.encode(), np.uint8)
-    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-    openings = np.append(np.flatnonzero(in_word & ~np.append(False, in_word[:-1])), len(data))
-    is_kept = np.ones(len(data), bool)
-    for start, end in zip(starts, ends, strict=True):
-        is_kept[openings[start] : openings[end]] = False
-    return data[is_kept].tobytes().decode(), int(np.count_nonzero(~is_kept[openings[:-1]]))
+def _cut_words(text: Column, passages: Column) -> Column:
+    """The `text` without the words of some passages in order of `start`, and `removed_words`."""
+
+    def cut(words: Column) -> Column:
+        def kept_until(done: Column, place: Column) -> Column:
+            between = F.slice(words, done.reached + 1, F.greatest(place - done.reached, F.lit(0)))
+            return F.concat(done.text, F.array_join(between, "")).alias("text")
+
+        def skip(done: Column, passage: Column) -> Column:
+            reached = F.greatest(done.reached, passage.end)
+            removed = done.removed + reached - F.greatest(done.reached, passage.start)
+            return progress(kept_until(done, passage.start), removed, reached)
+
+        def finish(done: Column) -> Column:
+            return F.struct(kept_until(done, F.size(words)), done.removed.alias("removed_words"))
+
+        indent = F.regexp_extract(text, f"^{SPACE}*", 0)
+        start = progress(indent, F.lit(0).cast("long"), F.lit(0))
+        return F.aggregate(passages, start, skip, finish)
+
+    def progress(kept: Column, removed: Column, reached: Column) -> Column:
+        return F.struct(kept.alias("text"), removed.alias("removed"), reached.alias("reached"))
+
+    # As the argument of a function, the words are found once and not once per passage.
+    return F.transform(F.array(F.regexp_extract_all(text, F.lit(f"{WORD}{SPACE}*"), 0)), cut)[0]

@@ -296,6 +296,27 @@ def test_emptied_documents_go_and_the_rest_keep_their_columns(spark):
     assert_same_rows(result, [(*row, *CLASHING_NAMES) for row in [*same, *[(3, "tail")] * 2]])
 
 
+def test_texts_are_cut_once_and_without_waiting_for_python(spark, monkeypatch):
+    # Made-up passages that overlap, nest and touch, in a text with every kind of white space.
+    text = "\n a\tb\u00a0c\r\n🙂\x0b\x0cd  e\x85 f\u2028 g "
+    cuts = [
+        ([], text, 0),
+        ([(0, 1), (6, 7)], "\n b\u00a0c\r\n🙂\x0b\x0cd  e\x85 f\u2028 ", 2),
+        ([(1, 5), (2, 3), (4, 6)], "\n a\tg ", 5),
+        ([(3, 4), (2, 3), (5, 6)], "\n a\tb\u00a0c\r\ne\x85 g ", 3),
+    ]
+    texts = texts_table(spark, enumerate([text] * len(cuts)))
+    rows = [(n, *span, -1, *span, 1.0) for n, (spans, *_) in enumerate(cuts) for span in spans]
+    source = "source_id long, source_start int, source_end int, similarity double"
+    passages = local_table(spark, rows, f"doc_id long, start int, `end` int, {source}")
+    passages = passages.join(texts.selectExpr("doc_id", "xxhash64(text) AS text_hash"), "doc_id")
+    monkeypatch.setattr(substring_dedup, "repeated_passages", lambda *_: passages)
+    expected = [(n, left, removed) for n, (_, left, removed) in enumerate(cuts)]
+    assert_same_rows(trim_passages(texts).drop("passages"), expected)
+    plan = drop_repeated_passages(texts)._jdf.queryExecution().optimizedPlan().toString()
+    assert "EvalPython" not in plan and plan.count("regexp_extract_all(") == 1
+
+
 def test_no_documents_have_no_passages(spark):
     assert trim_passages(texts_table(spark, [])).isEmpty()
 
