@@ -211,6 +211,31 @@ def test_the_boosting_search_equals_one_fit_per_candidate_and_fold(grid, grid_ro
     assert search.best == candidates[np.argmin(expected)]
 
 
+@pytest.mark.parametrize(("n_folds", "rate", "n_fits"), [(5, 0.95, 1), (9, 0.5, 2), (2, 1.0, 2)])
+def test_the_folds_of_a_boosting_search_share_a_fit(spark, monkeypatch, n_folds, rate, n_fits):
+    rng, space = np.random.default_rng(n_folds), FeatureSpace(("a", "b"))
+    # The last row gives one fold a cell of its own, below all others.
+    codes = np.array([*np.ndindex(6, 4, n_folds), (-1, 0, 1)], float)
+    x, folds = codes[:, :2], codes[:, 2]
+    y = 11 + np.sin(x[:, 0]) * x[:, 1] + folds / 4 + rng.normal(0, 0.3, len(x))
+    rows = zip(*x.T.tolist(), map(int, folds), y.tolist())
+    rows = local_table(spark, rows, "a double, b double, fold int, log_salary double")
+    fit, learners = boosting.GBTRegressor.fit, []
+
+    def counted_fit(learner, table):
+        learners.append(learner)
+        return fit(learner, table)
+
+    def plain_error(new):
+        return np.abs(brute_force.boosting(x[~new], y[~new], 8, 2, rate)(x[new]) - y[new]).mean()
+
+    monkeypatch.setattr(boosting.GBTRegressor, "fit", counted_fit)
+    monkeypatch.setattr(boosting, "CELLS_PER_PARTITION", 20)
+    search = search_boosting(rows, cell_sums(rows, space, "fold"), space, [Boosting(8, 2, rate)])
+    expected = np.mean([plain_error(folds == fold) for fold in range(n_folds)])
+    assert search.errors == pytest.approx([expected]) and len(learners) == n_fits
+
+
 def test_the_folds_of_large_forests_are_not_held_at_the_same_time(grid_rows, monkeypatch):
     threads = set()
 
