@@ -2,7 +2,8 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet and read again,
 so a lost executor never costs more than the stage at hand. All but the last return the columns
-that they were given, whatever those are called, and no rows in give no rows out.
+that they were given, whatever those are called, and no rows in give no rows out. A stage first
+frees the memory of those before it, so that their needs do not add up.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from payscope.llm.mixing import mix_sources
 from payscope.llm.near_dedup import drop_near_duplicates
 from payscope.llm.queries import MIX, packing_layout
 from payscope.llm.substring_dedup import drop_repeated_passages
-from payscope.runtime import stage
+from payscope.runtime import shrink_heaps, stage
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,6 +23,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null texts and texts without a letter go. A row with a null `lang` is judged like any other.
     """
+    shrink_heaps(spark)
     return keep_identified(docs, LanguageModel.fit(docs))
 
 
@@ -30,6 +32,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts without words and rows without an id are in no group, and stay.
     """
+    shrink_heaps(spark)
     return drop_near_duplicates(docs)
 
 
@@ -39,6 +42,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     A document of which nothing is left goes. Null and short texts stay as they are, and `n_chars`
     is counted anew.
     """
+    shrink_heaps(spark)
     trimmed = drop_repeated_passages(docs)
     if "n_chars" not in docs.columns:
         return trimmed
@@ -50,11 +54,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A document that is taken twice is two equal rows.
     """
+    shrink_heaps(spark)
     return mix_sources(docs, MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row, repeats included, in sequences of 2,048 tokens. A null text is empty."""
+    shrink_heaps(spark)
     return packing_layout(docs)
 
 

@@ -24,6 +24,9 @@ from payscope.llm.tokenizing import shared_encoder
 from payscope.operators.joins import join_stored
 from payscope.runtime import scratch_tables, stage
 
+# Encoding takes many times the memory of its text, beside the tokenizer that a worker holds.
+_ENCODED_BYTES = 2**19
+
 _PLACEMENT = ("sequence_id", "offset", "partition", "partition_gap")
 _PACKED = (
     "row long, draw long, length long, partition long, "
@@ -49,7 +52,7 @@ def cut_pieces(
         return [rows["doc_id"].take(owners(texts)), number, number * capacity, np.diff(pieces), ids]
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_texts(documents.select(document_id(), "text"), cut, schema)
+    return map_texts(documents.select(document_id(), "text"), cut, schema, _ENCODED_BYTES)
 
 
 def pack_pieces(

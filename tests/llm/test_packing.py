@@ -5,8 +5,9 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from payscope.llm import queries
+from payscope.llm import packing, queries
 from payscope.llm.bin_packing import best_fit_decreasing, lower_bound
 from payscope.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from payscope.runtime import local_table
@@ -122,3 +123,17 @@ def test_the_report_wastes_hardly_any_room(spark, larger_sample_dir):
     packed = queries.packed_pieces(spark, larger_sample_dir).toPandas()
     assert_gapless(packed, 2_048)
     assert packed.length.sum() > 0.99 * 2_048 * packed.sequence_id.nunique()
+
+
+def test_little_text_is_encoded_at_a_time(spark, word_file, word_ids, monkeypatch):
+    encode, text = packing.shared_encoder(spark, word_file), prose(1, 1_000)
+
+    def bounded(texts):
+        if texts.nbytes > 600_000:
+            raise MemoryError
+        return encode(texts)
+
+    monkeypatch.setattr(packing, "shared_encoder", lambda *_: bounded)
+    documents = spark.range(400, numPartitions=1).toDF("doc_id").withColumn("text", F.lit(text))
+    tokens = cut_pieces(documents, word_file).agg(F.sum("length")).first()[0]
+    assert tokens == 400 * (len(word_ids(text)) + 1)

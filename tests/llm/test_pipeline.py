@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from payscope import runtime
 from payscope.runtime import local_table, stage
 from tests.comparing import rows_of
 from tests.llm.corpora import edited, prose, with_clashing_columns
@@ -63,3 +64,27 @@ def test_the_small_source_is_repeated_and_every_copy_is_packed(outputs, word_ids
 def test_a_run_over_no_documents_packs_nothing(spark, tmp_path):
     local_table(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def garbage_collections(spark) -> int:
+    collectors = spark._jvm.java.lang.management.ManagementFactory.getGarbageCollectorMXBeans()
+    kind = spark._jvm.Class.forName("java.lang.management.GarbageCollectorMXBean")
+    count = kind.getMethod("getCollectionCount", None)
+    return sum(count.invoke(collector, None) for collector in collectors)
+
+
+def test_every_stage_frees_the_memory_of_those_before_it(spark, monkeypatch):
+    def stop(session):
+        raise InterruptedError
+
+    monkeypatch.setattr(corpus_pipeline, "shrink_heaps", stop)
+    for _, apply in corpus_pipeline.STAGES:
+        with pytest.raises(InterruptedError):
+            apply(spark, local_table(spark, [], SCHEMA), "unused")
+
+
+def test_on_a_cluster_the_tasks_shrink_their_heaps_as_well(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "is_local", lambda _: False)
+    before = garbage_collections(spark)
+    runtime.shrink_heaps(spark)
+    assert garbage_collections(spark) >= before + 2
