@@ -144,6 +144,21 @@ def test_a_forest_of_many_rows_is_grown_on_one_row_per_cell(grid, grid_rows, mon
     assert loaded.importances() == pytest.approx(fitted.importances())
 
 
+def test_deep_trees_on_sums_are_not_resent_for_each_level(grid_rows, monkeypatch):
+    fit, remembering = forests.RandomForestRegressor.fit, []
+
+    def compared_fit(learner, table):
+        remembering.append(learner.getCacheNodeIds())
+        model, plain = fit(learner, table), fit(learner, table, {learner.cacheNodeIds: False})
+        assert model.toDebugString.splitlines()[1:] == plain.toDebugString.splitlines()[1:]
+        return model
+
+    monkeypatch.setattr(forests.RandomForestRegressor, "fit", compared_fit)
+    monkeypatch.setattr(forests, "ROWS_WORTH_SUMMING", 100)
+    fit_forest(grid_rows, SPACE, Forest(n_trees=2, max_depth=20))
+    assert remembering == [True, True]
+
+
 def test_each_resample_draws_rows_one_by_one_whatever_the_partitioning(spark, monkeypatch):
     monkeypatch.setattr(resampling, "ROWS_PER_LOT", 150)
     rows = spark.range(800).selectExpr("array(double(id % 2)) cell", "id DIV 4 ticket", "3D target")
