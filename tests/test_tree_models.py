@@ -251,6 +251,19 @@ def test_the_folds_of_a_boosting_search_share_a_fit(spark, monkeypatch, n_folds,
     assert search.errors == pytest.approx([expected]) and len(learners) == n_fits
 
 
+def test_equal_features_of_a_fold_walk_the_boosted_trees_once(grid_rows, monkeypatch):
+    transform, sizes = boosting.GBTRegressionModel.transform, []
+
+    def measured_transform(model, table):
+        sizes.append((model.getNumTrees, table.count()))
+        return transform(model, table)
+
+    monkeypatch.setattr(boosting.GBTRegressionModel, "transform", measured_transform)
+    candidates = [Boosting(1, 1, 0.5), Boosting(2, 1, 0.5)]
+    search_boosting(grid_rows, cell_sums(grid_rows, SPACE, "fold"), SPACE, candidates)
+    assert sizes == [(2, 3 * 36), (3, 3 * 36)]
+
+
 def test_the_folds_of_large_forests_are_not_held_at_the_same_time(grid_rows, monkeypatch):
     threads = set()
 
